@@ -12,7 +12,7 @@ from tollbook.storage.warehouse import Warehouse
 def spark(tmp_path_factory):
     """A session in a zone with an odd offset and daylight saving, since no result may depend on that."""
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -34,12 +34,15 @@ def settings(spark):
 
     def change(values):
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -8,9 +8,18 @@ from pathlib import Path
 import duckdb
 
 from tollbook.schema import USAGE_COLUMNS
+from tollbook.session import BUSY_KEY_ROWS, MAX_BROADCAST_BYTES
 from tollbook.sources.dataset import TABLE_SCHEMAS
 from tollbook.sources.local import local_table
 
+# Settings under which small data takes the paths meant for large data: no broadcasts, and many busy keys.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    MAX_BROADCAST_BYTES.name: "0",
+    BUSY_KEY_ROWS.name: "10",
+}
+
 
 def at(text):
     """A UTC instant from ISO text."""

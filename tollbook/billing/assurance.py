@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
 from tollbook.operators.running import as_of, time_blocks
+from tollbook.operators.skew import Lookup
 from tollbook.schema import EVENT_IDENTITY
-from tollbook.storage import scratch
 
 # Events that agree in these differ only in their time.
 _SAME_CHARGE = [name for name in EVENT_IDENTITY if name != utc.EVENT_TIME]
@@ -43,8 +43,8 @@ def match_refunds(events: DataFrame, lookback: timedelta = timedelta(days=30)) -
     refunds = events.where("charge < 0").selectExpr(
         "customer_id", "event_start_time", "event_type", "rate_plan_id", "-charge AS charge"
     )
-    refunded = scratch.broadcast_if_small(refunds.select(*_SAME_CHARGE).distinct())
-    charges = events.join(refunded, _SAME_CHARGE, "left_semi").withColumnRenamed("event_start_time", "instant")
+    refunded = Lookup.computed(refunds.select(*_SAME_CHARGE).distinct())
+    charges = refunded.join(events, _SAME_CHARGE, "semi").withColumnRenamed("event_start_time", "instant")
     just_before = utc.shifted("event_start_time", -lookback - utc.MICROSECOND)
     counted = as_of(
         refunds.withColumn("instant", F.explode(F.array(just_before, "event_start_time"))),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
 from tollbook.operators.running import busy_key_blocks, running
+from tollbook.operators.skew import Lookup
 
 BILL_TABLE = "monthly_bills"
 
@@ -26,10 +27,9 @@ def monthly_bills(events: DataFrame, rate_plans: DataFrame) -> DataFrame:
         measures.money_sum("usage_charge").alias("usage_charge"),
         measures.money_sum("refunds").alias("refunds"),
     )
-    return usage.join(rate_plans, "rate_plan_id", "left").selectExpr(
-        *usage.columns,
-        "monthly_fee",
-        "cast(usage_charge + refunds + coalesce(monthly_fee, 0) AS decimal(28, 2)) AS amount_due",
+    fees = Lookup.of(rate_plans.select("rate_plan_id", "monthly_fee"))
+    return fees.join(usage, ["rate_plan_id"], "left").selectExpr(
+        "*", "cast(usage_charge + refunds + coalesce(monthly_fee, 0) AS decimal(28, 2)) AS amount_due"
     )
 
 
@@ -38,7 +38,8 @@ def exhausted_allowances(events: DataFrame, rate_plans: DataFrame) -> DataFrame:
     group = ["customer_id", "rate_plan_id", "month_start", "voice_allowance"]
     calls = events.where("event_type = 'VOICE' AND charge >= 0").where(measures.has_billable_duration())
     limited = (
-        calls.join(rate_plans.where("voice_allowance IS NOT NULL"), "rate_plan_id")
+        Lookup.of(rate_plans.select("rate_plan_id", "voice_allowance").dropna())
+        .join(calls, ["rate_plan_id"])
         .withColumn("month_start", utc.month_start())
         .select(*group, "event_start_time", "duration")
     )

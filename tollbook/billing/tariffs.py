@@ -3,7 +3,6 @@
 An event costs a setup fee plus a unit price for every started unit of its duration.
 """
 
-import math
 from datetime import datetime
 from functools import reduce
 
@@ -12,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
 from tollbook.functions.measures import CORE_SERVICES
-from tollbook.storage import scratch
+from tollbook.operators.skew import Lookup
 
-PLANS_PER_PAGE = 1_000
+PAGE_BYTES = 2**17
 
 
 def _product(price: str, quantity: str) -> str:
@@ -35,14 +34,11 @@ def tariff_periods(tariffs: DataFrame) -> DataFrame:
 
 def audit_charges(events: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Re-rate every charge but refunds, and total by plan and service what was billed too much and too little."""
-    periods = tariff_periods(tariffs).withColumnsRenamed({"rate_plan_id": "tariff_plan", "event_type": "tariff_type"})
-    in_force = F.expr("""
-        rate_plan_id = tariff_plan AND event_type = tariff_type
-        AND event_start_time >= valid_from AND coalesce(event_start_time < valid_to, true)""")
+    in_force = "event_start_time >= valid_from AND coalesce(event_start_time < valid_to, true)"
     return (
-        events.where("charge >= 0")
+        Lookup.of(tariff_periods(tariffs))
+        .join(events.where("charge >= 0"), ["rate_plan_id", "event_type"], "left", in_force)
         .withColumn("units", measures.billed_units())
-        .join(periods, in_force, "left")
         .withColumn("excess", F.expr(f"charge - setup_fee - {_product('unit_price', 'units')}"))
         .groupBy("rate_plan_id", F.col("event_type").alias("service_type"))
         .agg(
@@ -62,10 +58,10 @@ def cheapest_plans(events: DataFrame, rate_plans: DataFrame, tariffs: DataFrame,
     Cost is linear in usage, so a customer is first reduced to seven numbers. These are priced against
     a page of the catalog at a time, inside one row; no row is made for each customer and plan.
     """
-    offers, offer_count = scratch.materialize_measured(_offers(rate_plans, tariffs, as_of), F.count("*"))
-    page_count = max(1, math.ceil(offer_count / PLANS_PER_PAGE))
-    pages = offers.groupBy(F.expr(f"pmod(hash(rate_plan_id), {page_count}) AS page")).agg(
-        F.collect_list(F.struct(*offers.columns)).alias("offers")
+    offers = Lookup.computed(_offers(rate_plans, tariffs, as_of))
+    page_count = offers.size // PAGE_BYTES + 1
+    pages = offers.rows.groupBy(F.expr(f"pmod(hash(rate_plan_id), {page_count}) AS page")).agg(
+        F.collect_list(F.struct(*offers.rows.columns)).alias("offers")
     )
 
     usage, amounts = [], [_product("offer.monthly_fee", "active_months")]
@@ -78,14 +74,17 @@ def cheapest_plans(events: DataFrame, rate_plans: DataFrame, tariffs: DataFrame,
             _product(f"offer.{service}_setup_fee", f"{service}_events"),
             _product(f"offer.{service}_unit_price", f"{service}_units"),
         ]
-    best_on_page = f"array_min(transform(offers, offer -> struct({_total(*amounts)} AS cost, offer.rate_plan_id AS plan)))"
-    return (
-        events.where(F.col("event_type").isin(*CORE_SERVICES) & F.expr("charge >= 0") & measures.has_billable_duration())
+    priced = f"struct({_total(*amounts)} AS cost, offer.rate_plan_id AS plan)"
+    customers = (
+        events.where(F.col("event_type").isin(*CORE_SERVICES) & measures.has_billable_duration())
+        .where("charge >= 0")
         .groupBy("customer_id")
         .agg(F.count_distinct(utc.month_start()).alias("active_months"), *usage)
-        .withColumn("page", F.expr(f"explode(sequence(0, {page_count - 1}))"))
-        .join(F.broadcast(pages) if offer_count <= scratch.MAX_BROADCAST_ROWS else pages, "page")
-        .selectExpr("customer_id", "active_months", f"{best_on_page} AS best")
+    )
+    return (
+        Lookup(pages, offers.size)
+        .join(customers.withColumn("page", F.expr(f"explode(sequence(0, {page_count - 1}))")), ["page"])
+        .selectExpr("customer_id", "active_months", f"array_min(transform(offers, offer -> {priced})) AS best")
         .groupBy("customer_id", "active_months")
         .agg(F.expr("min(best).plan AS best_plan_id"), F.expr("min(best).cost AS best_cost"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import measures
 from tollbook.operators.graphs import connected_components, roll_up_trees
+from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
 
 
@@ -18,9 +19,7 @@ def tree_charges(subscribers: DataFrame, events: DataFrame) -> DataFrame:
     """
     parents = subscribers.selectExpr("customer_id AS parent_id", "true AS parent_is_listed")
     accounts = scratch.materialize(
-        _with_own_charge(subscribers, events)
-        .join(parents, "parent_id", "left")
-        .selectExpr(
+        _with_own_charge(Lookup.of(parents).join(subscribers, ["parent_id"], "left"), events).selectExpr(
             "customer_id AS node",
             "if(parent_is_listed AND parent_id <> customer_id, parent_id, NULL) AS parent",
             "own_charge AS weight",
@@ -34,30 +33,43 @@ def tree_charges(subscribers: DataFrame, events: DataFrame) -> DataFrame:
 def households(subscribers: DataFrame, events: DataFrame) -> DataFrame:
     """Join subscribers into households through shared e-mail addresses and payers, over chains of any length.
 
-    A household is named by its lowest customer id.
+    A household is named by its lowest customer id. The graph that is searched has a node for each
+    shared address or payer and an edge for each subscriber who has both, so a payer of millions is one node.
     """
-    components = connected_components(_links(subscribers)).withColumnRenamed("node", "customer_id")
-    # Unlinked subscribers each get a name of their own rather than all sharing a null.
+    address = f"translate(trim(email), '{ascii_uppercase}', '{ascii_lowercase}')"
+    tied = subscribers.selectExpr("customer_id", f"{address} AS address", "payer_ref")
+    anchored = tied
+    for tie, node in (("address", "a"), ("payer_ref", "b")):
+        anchored = Lookup.computed(_shared_values(tied, tie, node)).join(anchored, [tie], "left").drop(tie)
     members = scratch.materialize(
-        _with_own_charge(subscribers, events)
-        .join(components, "customer_id", "left")
-        .selectExpr("customer_id", "own_charge", "struct(component, if(component IS NULL, customer_id, NULL)) AS household")
+        _with_own_charge(anchored, events).withColumn("node", F.coalesce("a", "b", "customer_id"))
+    )
+
+    # Nodes without edges are each a household, rather than all sharing a null.
+    nodes = scratch.materialize(
+        members.groupBy("node")
+        .agg(F.min("customer_id").alias("lowest_id"), F.count("*").alias("size"), F.sum("own_charge").alias("charge"))
+        .join(connected_components(members), "node", "left")
+        .withColumn("household", F.expr("coalesce(string(component), string(node))"))
     )
-    totals = members.groupBy("household").agg(
-        F.min("customer_id").alias("household_id"),
-        F.count("*").alias("household_size"),
-        measures.money_sum("own_charge").alias("household_charge"),
+    totals = nodes.groupBy("household").agg(
+        F.min("lowest_id").alias("household_id"),
+        F.sum("size").alias("household_size"),
+        measures.money_sum("charge").alias("household_charge"),
     )
-    return members.join(totals, "household").drop("household", "own_charge")
+    placed = Lookup.of(nodes.select("node", "household")).join(members.select("customer_id", "node"), ["node"])
+    return Lookup.of(totals).join(placed, ["household"]).drop("node", "household")
 
 
-def _links(subscribers: DataFrame) -> DataFrame:
-    """Link each subscriber to the lowest one with the same address or payer: n edges for n, not n²."""
-    address = f"translate(trim(email), '{ascii_uppercase}', '{ascii_lowercase}')"
-    ties = subscribers.selectExpr("customer_id", f"stack(2, 'email', {address}, 'payer', payer_ref) AS (kind, value)")
-    ties = ties.where("trim(value) <> ''")
-    shared = ties.groupBy("kind", "value").agg(F.min("customer_id").alias("b"), F.count("*").alias("sharers"))
-    return ties.join(shared.where("sharers > 1"), ["kind", "value"]).selectExpr("customer_id AS a", "b")
+def _shared_values(subscribers: DataFrame, column: str, node: str) -> DataFrame:
+    """The non-blank values of a column that several subscribers have, each named by the lowest of them."""
+    return (
+        subscribers.where(f"trim({column}) <> ''")
+        .groupBy(column)
+        .agg(F.min("customer_id").alias(node), F.count("*").alias("sharers"))
+        .where("sharers > 1")
+        .drop("sharers")
+    )
 
 
 def _with_own_charge(subscribers: DataFrame, events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
+from tollbook.operators.skew import Lookup
 from tollbook.storage.warehouse import Warehouse
 
 FACT_TABLE = "fact_usage"
@@ -51,14 +52,15 @@ def quarterly_report(warehouse: Warehouse) -> DataFrame:
     """Events, customers and revenue by quarter, weekend or not, customer segment and plan family."""
     # Summing per customer before joining the large customer dimension leaves no busy key in that join.
     per_customer = (
-        warehouse.read(FACT_TABLE)
-        .join(warehouse.read("dim_date"), "date_key")
+        Lookup.of(warehouse.read("dim_date"))
+        .join(warehouse.read(FACT_TABLE), ["date_key"])
         .groupBy("event_quarter", "is_weekend", "customer_key", "rate_plan_key")
         .agg(measures.event_count(), F.sum("charge").alias("charge"))
     )
     return (
-        per_customer.join(warehouse.read("dim_customer"), "customer_key")
-        .join(warehouse.read("dim_rate_plan"), "rate_plan_key")
+        Lookup.of(warehouse.read("dim_rate_plan").select("rate_plan_key", "plan_family"))
+        .join(per_customer, ["rate_plan_key"])
+        .join(warehouse.read("dim_customer"), "customer_key")
         .groupBy("event_quarter", "is_weekend", "segment", "plan_family")
         .agg(F.sum("event_count").alias("event_count"), measures.customer_count(), measures.total_charge())
     )

@@ -87,8 +87,7 @@ def csv_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every usable delivered line into the fact table, quarantine the rest, and report by file."""
-    inbox = scratch.new_folder(spark)
-    replay.restore_files(read_table(spark, data_dir, "usage_lines"), inbox)
+    inbox = replay.restore_files(read_table(spark, data_dir, "usage_lines"))
     warehouse = working_copy(spark, data_dir)
     report = loading.load_deliveries(warehouse, list_deliveries(spark, inbox), OnError.QUARANTINE, replay.LINE_ENDING)
     return report.select("file_id", "lines_read", "lines_quarantined", "rows_inserted", "duplicates", "inserted_charge")

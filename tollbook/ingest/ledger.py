@@ -1,11 +1,15 @@
 """Counting each event once over any number of increments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tollbook.functions import utc
+from tollbook.functions.keys import is_identified
 from tollbook.operators import dedup
-from tollbook.schema import BATCH_ORDER, USAGE_COLUMNS, USAGE_SCHEMA, ddl
+from tollbook.schema import BATCH_ORDER, EVENT_IDENTITY
+from tollbook.sources.dataset import TABLE_SCHEMAS
 from tollbook.storage.increments import IncrementLog
 from tollbook.storage.warehouse import Warehouse
 
@@ -17,13 +21,20 @@ class EventLedger:
     table partitioned by event month it needs no executor memory and is read only where events arrive.
     """
 
-    def __init__(self, warehouse: Warehouse, consumer: str) -> None:
-        schema = StructType.fromDDL(f"batch_id bigint, row_id bigint, {ddl(USAGE_SCHEMA)}, event_month string")
+    def __init__(self, warehouse: Warehouse, consumer: str, details: Sequence[str] = ()) -> None:
+        """``details`` are the staged columns, beyond the identifying ones, that the consumer needs."""
+        self._details = list(details)
+        staged = StructType.fromDDL(TABLE_SCHEMAS["usage_staged"])
+        schema = StructType([staged[name] for name in (*EVENT_IDENTITY, *details)]).add("event_month", "string")
         self._log = IncrementLog(warehouse, f"{consumer}_events", schema, ["event_month"])
 
     def admit(self, increment: int, staged: DataFrame, counted_elsewhere: DataFrame | None = None) -> DataFrame:
-        """Record and return the first row of each complete event that no earlier increment brought."""
-        events = dedup.first_per_event(staged.select(*BATCH_ORDER, *USAGE_COLUMNS), BATCH_ORDER)
+        """Record and return each complete event that no earlier increment brought, with its first row's details."""
+        if self._details:
+            needed = dict.fromkeys([*EVENT_IDENTITY, *BATCH_ORDER, *self._details])
+            events = dedup.first_per_event(staged.select(*needed), BATCH_ORDER)
+        else:
+            events = staged.where(is_identified()).select(*dedup.IDENTITY_BY_TIME).distinct()
         if counted_elsewhere is not None:
             events = dedup.absent_from(events, counted_elsewhere)
         if self._log.has_rows_before(increment):

@@ -17,6 +17,7 @@ from tollbook.functions import measures, utc
 from tollbook.functions.keys import is_identified
 from tollbook.ingest import parsing, validation
 from tollbook.operators import dedup
+from tollbook.operators.skew import Lookup
 from tollbook.quality import alerts
 from tollbook.schema import BATCH_ORDER, FILE_ORDER, USAGE_COLUMNS
 from tollbook.sources.database import EventDatabase
@@ -92,20 +93,21 @@ def stage_deliveries(
     verdicts = [Verdict(**row) for row in judged.toArrow().sort_by("file_id").to_pylist()]
 
     if any(verdict.lines_quarantined for verdict in verdicts):
-        quarantine_lines(warehouse, parsing.rejected_lines(parsed).join(manifest.drop("received_at"), "file_id"))
+        names = Lookup.counted(manifest.drop("received_at"), len(deliveries))
+        quarantine_lines(warehouse, names.join(parsing.rejected_lines(parsed), ["file_id"]))
     failed = [verdict for verdict in verdicts if not verdict.passed]
     if not failed:
         return verdicts, parsing.usable_rows(parsed)
 
-    failures = local_table(
+    failures = Lookup.local(
         spark,
         [(verdict.file_id, verdict.file_name, verdict.subject, verdict.body) for verdict in failed],
         "file_id bigint, source string, subject string, body string",
     )
-    alerts.record(warehouse, alerts.CRITICAL, failures)
+    alerts.record(warehouse, alerts.CRITICAL, failures.rows)
     if on_error == OnError.FAIL:
         raise (ValueError if failed[0].received_at else FileNotFoundError)(failed[0].body)
-    return verdicts, parsing.usable_rows(parsed).join(failures, "file_id", "left_anti")
+    return verdicts, failures.join(parsing.usable_rows(parsed), ["file_id"], "anti")
 
 
 def quarantine_lines(warehouse: Warehouse, rejects: DataFrame) -> None:
@@ -137,17 +139,17 @@ def load_batches(warehouse: Warehouse, staged: DataFrame, on_error: OnError = On
     """Load typed rows with a batch_id and row_id. Returns what this adds to the batch log, a row per batch."""
     with scratch.scope(warehouse.spark):
         counts = validation.check_required_fields(staged).select("batch_id", "row_count", "rows_incomplete", "loadable")
-        batches, any_incomplete = scratch.materialize_measured(counts, F.expr("any(NOT loadable)"))
+        batches, faulty = scratch.materialize_measured(counts, F.expr("count_if(NOT loadable)"))
         loaded = F.lit(True) if OnError(on_error) == OnError.QUARANTINE else F.col("loadable")
-        if any_incomplete:
+        if faulty:
             incomplete = staged.where(~is_identified()).select(*BATCH_ORDER, *USAGE_COLUMNS).hint("rebalance")
             warehouse.append(ROW_QUARANTINE, incomplete.withColumn("quarantined_at", F.current_timestamp()))
-        if any_incomplete and on_error != OnError.QUARANTINE:
+        if faulty and on_error != OnError.QUARANTINE:
             failed = batches.where(~loaded)
             alerts.record(warehouse, alerts.CRITICAL, _batch_failures(failed))
             if on_error == OnError.FAIL:
                 raise ValueError(f"Staged rows lack identifying values; see {warehouse.sql_name(ROW_QUARANTINE)}.")
-            staged = staged.join(failed, "batch_id", "left_anti")
+            staged = Lookup.counted(failed, faulty).join(staged, ["batch_id"], "anti")
 
         insertion = insert_new_events(warehouse.facts, staged, BATCH_ORDER)
         sources = batches.withColumn("loaded", loaded).selectExpr(

@@ -19,16 +19,12 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
     The count is 0 for a blank line and null for one whose quoting is broken. Empty fields are null.
     """
-    kept = lines.columns
-    return (
-        lines.selectExpr(*kept, f"{fields.split_line('raw_line')} AS parts")
-        .selectExpr(
-            *kept,
-            "array_size(parts) AS field_count",
-            *(f"if(array_size(parts) = {FIELD_COUNT}, parts[{i}], NULL) AS {name}" for i, name in enumerate(USAGE_COLUMNS)),
-        )
-        .selectExpr(*kept, "field_count", *(f"{fields.unquote(name)} AS {name}" for name in USAGE_COLUMNS))
-    )
+    texts = [
+        f"if(array_size(parts) = {FIELD_COUNT}, nullif(parts[{position}], ''), NULL) AS {name}"
+        for position, name in enumerate(USAGE_COLUMNS)
+    ]
+    split = lines.selectExpr("*", f"{fields.split_line('raw_line')} AS parts")
+    return split.selectExpr(*lines.columns, "array_size(parts) AS field_count", *texts)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tollbook.functions import measures, utc
 from tollbook.lifecycle import retention
-from tollbook.storage import scratch
+from tollbook.operators.skew import Lookup
 from tollbook.storage.table import Table
 from tollbook.storage.warehouse import Warehouse
 
@@ -75,7 +75,5 @@ def _not_yet_archived(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     if not (shared_months := set(archive.partitions()) & set(warehouse.facts.partitions())):
         return dated
     coverage = archive.read().where(F.col("event_month").isin(shared_months))
-    covered = scratch.broadcast_if_small(coverage.select(*_GRAIN, "covers_before", "covers_loaded"))
-    same_group = [dated[name] == covered[name] for name in _GRAIN]
-    is_covered = F.expr("event_start_time < covers_before AND loaded_at <= covers_loaded")
-    return dated.join(covered, [*same_group, is_covered], "left_anti")
+    covered = Lookup.of(coverage.select(*_GRAIN, "covers_before", "covers_loaded"))
+    return covered.join(dated, _GRAIN, "anti", "event_start_time < covers_before AND loaded_at <= covers_loaded")

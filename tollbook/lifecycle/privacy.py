@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
 from tollbook.operators.running import range_blocks, running
+from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
 from tollbook.storage.warehouse import Warehouse
 
@@ -23,25 +24,24 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """
     facts = warehouse.facts
     with scratch.scope(warehouse.spark):
-        orders = scratch.broadcast_if_small(
+        orders = Lookup.computed(
             requests.where("request_kind = 'ERASE' AND customer_id IS NOT NULL")
             .groupBy("customer_id")
             .agg(F.max("requested_at").alias("erased_until"), F.count("*").alias("request_count"))
         )
         is_erased = F.expr("coalesce(event_start_time <= erased_until, false)")
         tallies, months = scratch.materialize_measured(
-            facts.read()
-            .join(orders, "customer_id")
+            orders.join(facts.read(), ["customer_id"])
             .groupBy("customer_id", "event_month")
             .agg(F.count_if(is_erased).alias("erased"), F.count_if(~is_erased).alias("kept")),
             F.expr("collect_set(if(erased > 0, event_month, NULL))"),
         )
         if months:
-            survivors = facts.in_months(months).join(orders, "customer_id", "left").where(~is_erased)
+            survivors = orders.join(facts.in_months(months), ["customer_id"], "left").where(~is_erased)
             facts.replace_partitions(months, survivors)
 
         totals = tallies.groupBy("customer_id").agg(F.sum("erased").alias("rows_erased"), F.sum("kept").alias("rows_left"))
-        proof = orders.join(totals, "customer_id", "left").fillna(0, ["rows_erased", "rows_left"])
+        proof = orders.rows.join(totals, "customer_id", "left").fillna(0, ["rows_erased", "rows_left"])
         erased_at = utc.instant(datetime.now(UTC))
         warehouse.append(ERASURE_LOG, proof.withColumn("erased_at", erased_at))
     return warehouse.read(ERASURE_LOG).where(F.col("erased_at") == erased_at).drop("erased_at")
@@ -54,18 +54,20 @@ def itemise(events: DataFrame, requests: DataFrame) -> DataFrame:
     with their customer's active days and only then with events. That spreads a busy customer over many
     join keys and compares no event with requests for other days.
     """
-    asked = requests.where("request_kind = 'ITEMISE'").select("request_id", "customer_id", "period_from", "period_to")
+    periods = requests.where("request_kind = 'ITEMISE'").select("request_id", "customer_id", "period_from", "period_to")
     dated = events.select(*_ITEM_COLUMNS, utc.slot_start(utc.DAY).alias("day"))
     asked_days = (
-        dated.join(asked, "customer_id", "left_semi")
+        Lookup.of(periods.select("customer_id"))
+        .join(dated, ["customer_id"], "semi")
         .groupBy("customer_id", "day")
         .agg(F.min("event_start_time").alias("earliest"), F.max("event_start_time").alias("latest"))
-        .join(asked, "customer_id")
+        .join(periods, "customer_id")
         .where("coalesce(latest >= period_from, true) AND coalesce(earliest < period_to, true)")
         .drop("earliest", "latest")
     )
     items = (
-        dated.join(scratch.broadcast_if_small(asked_days), ["customer_id", "day"])
+        Lookup.computed(asked_days)
+        .join(dated, ["customer_id", "day"])
         .where("coalesce(event_start_time >= period_from, true) AND coalesce(event_start_time < period_to, true)")
         .select("request_id", *_ITEM_COLUMNS)
     )

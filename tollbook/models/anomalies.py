@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
 from tollbook.operators.running import range_blocks, running
+from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
 
 NIGHT_ENDS_AT_HOUR = 5
@@ -48,8 +49,8 @@ def score_days(events: DataFrame, subscribers: DataFrame) -> DataFrame:
     length = " + ".join(f"pow(greatest({name}_z, 0), 2)" for name in _SIGNALS)
     named = ", ".join(f"struct({name}_z AS z, '{name}' AS name)" for name in _SIGNALS)
     return (
-        days.withColumns(own_sums)
-        .join(scratch.broadcast_if_small(segments), "peer_group")
+        Lookup.computed(segments)
+        .join(days.withColumns(own_sums), ["peer_group"])
         .selectExpr("customer_id", "event_date", "segment", "event_count", "total_charge", *z_scores)
         .selectExpr("*", f"sqrt({length}) AS anomaly_score", f"greatest({named}).name AS main_signal")
     )

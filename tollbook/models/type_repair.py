@@ -9,6 +9,7 @@ with a weight per class, this needs no fixed list of types, and null is simply o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
 
 
@@ -57,9 +58,13 @@ def learn_patterns(labelled: DataFrame) -> DataFrame:
 
 def predict_types(rows: DataFrame, patterns: DataFrame) -> DataFrame:
     """Add a ``predicted_type``, which never looks at the row's own type. It is null only without patterns."""
-    model = scratch.broadcast_if_small(patterns.selectExpr("pattern", "struct(confidence, likely_type) AS guess"))
-    guessed, guesses = rows, []
-    for number, key in enumerate(_pattern_keys()):
-        guesses.append(f"guess_{number}")
-        guessed = guessed.withColumn("pattern", F.expr(key)).join(model.toDF("pattern", guesses[-1]), "pattern", "left")
-    return guessed.select(*rows.columns, F.greatest(*guesses)["likely_type"].alias("predicted_type"))
+    model = Lookup.computed(patterns.selectExpr("pattern", "struct(confidence, likely_type) AS guess"))
+    keys = _pattern_keys()
+    guessed = rows
+    for number, key in enumerate(keys):
+        matched = model.join(guessed.withColumn("pattern", F.expr(key)), ["pattern"], "left")
+        guessed = matched.withColumnRenamed("guess", f"guess_{number}")
+        if not model.is_small:
+            guessed = scratch.materialize(guessed)
+    best = F.greatest(*(f"guess_{number}" for number in range(len(keys))))
+    return guessed.select(*rows.columns, best["likely_type"].alias("predicted_type"))

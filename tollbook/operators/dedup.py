@@ -1,5 +1,6 @@
 """Keeping one row per event, within arriving rows and against stored ones."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from tollbook.functions import utc
 from tollbook.functions.keys import event_hash, is_identified
 from tollbook.schema import EVENT_IDENTITY
-from tollbook.storage.scratch import MAX_BROADCAST_ROWS
+from tollbook.session import MAX_BROADCAST_BYTES
 
 # Spark's sorts compare the first column cheaply, and the time is the one that rarely ties.
 IDENTITY_BY_TIME = sorted(EVENT_IDENTITY, key=lambda name: name != utc.EVENT_TIME)
 
+_BYTES_PER_HASH = 48
+
 
 def first_per_event(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Each event's first row in ``order``, with its number of ``copies``; incomplete rows are left out.
@@ -36,18 +39,21 @@ def absent_from(events: DataFrame, stored: DataFrame) -> DataFrame:
     return events.join(stored, IDENTITY_BY_TIME, "left_anti")
 
 
-def possible_matches(stored: DataFrame, arriving: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def possible_matches(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Narrow a table partitioned by ``event_month`` to a superset of the events that are arriving.
 
     Months without arrivals are not read. Months with only a few, the stragglers of a late feed, are
     filtered by the broadcast hashes of those few, so that one late row doesn't cost the shuffle of a
-    whole month. At most ``max_broadcast`` hashes are broadcast; busier months are passed on whole.
+    whole month. As many months are filtered as fit into one broadcast; the others are passed on whole.
     """
-    dated = arriving.where(is_identified()).select(utc.month_of().alias("event_month"), event_hash().alias("hash"))
-    sizes = dict(dated.groupBy("event_month").count().collect())
-    by_size = sorted(sizes, key=sizes.get)
-    sparse = [month for month, total in zip(by_size, accumulate(map(sizes.get, by_size))) if total <= max_broadcast]
-    in_sparse_month = F.col("event_month").isin(sparse)
-    hashes = F.broadcast(dated.where(in_sparse_month).select("hash"))
-    filtered = stored.where(in_sparse_month).join(hashes, event_hash() == F.col("hash"), "left_semi")
-    return filtered.unionByName(stored.where(F.col("event_month").isin(by_size[len(sparse) :])))
+    dated = arriving.where(is_identified()).select(utc.month_start().alias("first_day"), event_hash().alias("hash"))
+    counts = dated.groupBy("first_day").agg(F.count("*").alias("rows"))
+    months = sorted(counts.select("rows", "first_day", utc.month_text(F.col("first_day")).alias("name")).collect())
+    room = MAX_BROADCAST_BYTES.value(arriving.sparkSession) // _BYTES_PER_HASH
+    fitting = bisect_right(list(accumulate(month.rows for month in months)), room)
+    sparse, dense = (
+        stored.where(F.col("event_month").isin([month.name for month in part]))
+        for part in (months[:fitting], months[fitting:])
+    )
+    hashes = dated.where(F.col("first_day").isin([month.first_day for month in months[:fitting]])).select("hash")
+    return sparse.join(F.broadcast(hashes), event_hash() == F.col("hash"), "left_semi").unionByName(dense)

@@ -1,7 +1,7 @@
 """Graph algorithms whose number of passes grows with the logarithm of the longest chain.
 
-Every pass is written to scratch space, which keeps plans short and survives lost executors. Only one
-number per pass comes back to decide whether to go on. Hubs are harmless: neighbours are combined by
+Every pass is written to scratch space, which keeps plans short and survives lost executors. Only a few
+numbers per pass come back to decide whether to go on. Hubs are harmless: neighbours are combined by
 partial aggregation and are never gathered into a list.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.measures import or_zero
+from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
 
 
@@ -28,19 +29,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if merges and not remaining:
             break
         merge = _lowest_hash_nearby(edges)
-        merges.append(merge)
+        merges.append((merge, 2 * remaining))
         for end in ("a", "b"):
-            edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+            renamed = Lookup.counted(merge.toDF(end, "merged"), 2 * remaining).join(edges, [end])
+            edges = renamed.drop(end).withColumnRenamed("merged", end)
 
     # A component is named by the pass in which it became a single node, and by that node.
-    components = None
-    for number, merge in reversed(list(enumerate(merges))):
+    later = None
+    for number, (merge, node_limit) in reversed(list(enumerate(merges))):
         name = F.struct(F.lit(number).alias("pass"), "merged")
-        if components is not None:
-            merge = merge.join(components.withColumnRenamed("node", "merged"), "merged", "left")
-            name = F.coalesce("component", name)
-        components = merge.select("node", name.alias("component"))
-    return components
+        if later:
+            merge, name = later.join(merge, ["merged"], "left"), F.coalesce("component", name)
+        later = Lookup.counted(merge.select(F.col("node").alias("merged"), name.alias("component")), node_limit)
+        if not later.is_small:
+            later = Lookup.computed(later.rows)
+    return later.rows.withColumnRenamed("merged", "node")
 
 
 def _lowest_hash_nearby(edges: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def roll_up_trees(nodes: DataFrame) -> DataFrame:
     or under a cycle are left out. The method is pointer doubling: before each pass a node knows its
     ancestor ``reach`` steps up and has summed its descendants fewer than ``reach`` steps down.
     """
-    active = scratch.materialize(
+    active, count = scratch.materialize_measured(
         nodes.selectExpr(
             "node",
             "parent AS ancestor",
@@ -64,27 +67,28 @@ def roll_up_trees(nodes: DataFrame) -> DataFrame:
             "if(parent IS NULL, 0, NULL) AS depth",
             "1L AS size",
             "weight AS total",
-        )
+        ),
+        F.count("*"),
     )
     finished, reach, deepest = [], 1, 0
     # Depths have no holes, so once the deepest known node falls short of the reach, none is deeper.
     while deepest == reach - 1:
-        doubled, deepest = scratch.materialize_measured(_double_reach(active, reach), F.max("depth"))
+        progress = F.expr("array(max(depth), count_if(NOT is_final))")
+        doubled, (deepest, count) = scratch.materialize_measured(_double_reach(active, count, reach), progress)
         finished.append(doubled.where("is_final").drop("is_final"))
         active = doubled.where("NOT is_final").drop("is_final")
         reach *= 2
     return reduce(DataFrame.unionByName, finished, active).where("root IS NOT NULL").drop("ancestor")
 
 
-def _double_reach(nodes: DataFrame, reach: int) -> DataFrame:
+def _double_reach(nodes: DataFrame, count: int, reach: int) -> DataFrame:
     above = nodes.selectExpr("node AS ancestor", "struct(ancestor, root, depth) AS above")
     below = (
         nodes.where("ancestor IS NOT NULL")
         .groupBy(F.col("ancestor").alias("node"))
         .agg(F.sum("size").alias("size_below"), F.sum("total").alias("total_below"))
     )
-    # Nodes that have found their root bypass the lookup; their null keys would all meet in one task.
-    climbed = nodes.join(above, "ancestor").unionByName(nodes.where("ancestor IS NULL"), allowMissingColumns=True)
+    climbed = Lookup.counted(above, count).join(nodes, ["ancestor"], "left")
     weight_type = nodes.schema["total"].dataType
     return climbed.join(below, "node", "left").select(
         "node",

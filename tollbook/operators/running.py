@@ -19,14 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import utc
+from tollbook.operators.skew import busy_keys, is_among
 from tollbook.storage import scratch
 
 # Output name -> (function, input). The function must be able to merge its own results: sum, min or max.
 Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
 
-BUSY_KEY_ROWS = 2_000
-MAX_BUSY_KEYS = 10_000
-
 
 def running(
     rows: DataFrame,
@@ -94,15 +92,13 @@ def time_blocks(time: str, width: timedelta = utc.HOUR) -> Column:
 def busy_key_blocks(rows: DataFrame, key: str, time: str) -> Column:
     """Blocks of time for the busiest values of an integer ``key`` in ``rows``; null for all others.
 
-    A key that stays whole has at most ``BUSY_KEY_ROWS`` rows or one ``MAX_BUSY_KEYS``-th of all rows.
     Blocks narrow as the busiest key grows, which balances their size against their number.
     """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > BUSY_KEY_ROWS)
-    busy = dict(counts.orderBy(F.desc("count")).take(MAX_BUSY_KEYS))
+    busy = busy_keys(rows, key)
     if not busy:
         return F.lit(None).cast("bigint")
     width = min(utc.DAY, timedelta(days=90) / math.sqrt(max(busy.values())))
-    return F.when(F.expr(f"{key} IN ({', '.join(map(str, busy))})"), time_blocks(time, width))
+    return F.when(is_among(key, busy), time_blocks(time, width))
 
 
 def range_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

@@ -5,7 +5,6 @@ from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tollbook.functions import utc
 from tollbook.ingest.loading import OnError, load_deliveries
@@ -14,11 +13,12 @@ from tollbook.quality import alerts, checks
 from tollbook.reporting import views
 from tollbook.sources.deliveries import list_deliveries
 from tollbook.sources.local import local_table
-from tollbook.storage import scratch
 from tollbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+NO_ROWS_SUBJECT = "No Rows Processed"
+
 RUN_LOG = "etl_runs"
 _RUN_LOG_COLUMNS = """
     as_of timestamp, files_loaded bigint, files_failed bigint, lines_skipped bigint, rows_staged bigint,
@@ -70,6 +70,8 @@ def run_etl(
     report = RunReport(
         as_of, **_load_totals(file_log), future_date_count=future_date_count, rows_deleted=rows_deleted, issues=issues
     )
+    if report.files_loaded and not report.rows_staged:
+        alerts.record_one(warehouse, alerts.WARNING, input_path, NO_ROWS_SUBJECT, "The delivered files held no rows.")
     warehouse.append(RUN_LOG, local_table(spark, [astuple(report)], _RUN_LOG_COLUMNS))
     log.info("Run finished: %s", report)
     return report
@@ -79,12 +81,10 @@ def check_fact_table(warehouse: Warehouse, as_of: datetime) -> tuple[int, list[s
     """Run the quality checks on the newest months and alert; return the future events and the issues."""
     facts = warehouse.facts
     newest = facts.in_months(facts.months_from(as_of - checks.LOOKBACK))
-    with scratch.scope(warehouse.spark):
-        findings = scratch.materialize(checks.check_events(newest, as_of).withColumn("source", F.lit(facts.name)))
-        future_date_count, issues = findings.select("future_date_count", "issues.message").first()
-        if issues:
-            log.warning("Quality issues in %s: %s", facts.name, " ".join(issues))
-            alerts.record(warehouse, alerts.WARNING, alerts.about_issues(findings))
+    findings = checks.check_events(newest, as_of)
+    future_date_count, issues, body = findings.select("future_date_count", "issues.message", alerts.issue_lines()).first()
+    if issues:
+        alerts.record_one(warehouse, alerts.WARNING, facts.name, alerts.QUALITY_SUBJECT, body)
     return future_date_count, issues
 
 

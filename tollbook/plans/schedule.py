@@ -18,6 +18,7 @@ from tollbook.functions import utc
 from tollbook.ingest.loading import OnError, Verdict, stage_deliveries
 from tollbook.lifecycle import retention
 from tollbook.operators import dedup
+from tollbook.operators.skew import Lookup
 from tollbook.quality import alerts, checks
 from tollbook.reporting import views
 from tollbook.sources.deliveries import Delivery, manifest_of
@@ -82,7 +83,8 @@ def _run_together(facts: FactTable, rows: DataFrame, runs: list[Verdict], retent
     future_until = F.greatest(_first_run_where(has_passed, never=len(runs)), "run").alias("future_until")
 
     stored = facts.read().withColumn("run", F.lit(-1)).withColumn("deleted_in", deleted_in)
-    arrivals = rows.join(schedule.select("file_id", "run"), "file_id").withColumn("deleted_in", deleted_in)
+    run_numbers = Lookup.counted(schedule.select("file_id", "run"), len(runs))
+    arrivals = run_numbers.join(rows, ["file_id"]).withColumn("deleted_in", deleted_in)
     stays = dedup.first_per_event(arrivals, order=["run", "line_no"], within=["deleted_in"])
     if facts.partitions():
         stays = stays.join(dedup.possible_matches(stored, arrivals), [*dedup.IDENTITY_BY_TIME, "deleted_in"], "left_anti")

@@ -1,10 +1,15 @@
 """The alert table. Jobs only record alerts; mailing or paging is left to whatever watches the table."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.sources.local import local_table
 from tollbook.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 ALERT_TABLE = "alerts"
 
 CRITICAL = "critical"
@@ -21,7 +26,17 @@ def record(warehouse: Warehouse, severity: str, alerts: DataFrame) -> None:
     warehouse.append(ALERT_TABLE, stamped.hint("rebalance"))
 
 
+def record_one(warehouse: Warehouse, severity: str, source: str, subject: str, body: str) -> None:
+    log.warning("%s (%s):\n%s", subject, source, body)
+    alert = local_table(warehouse.spark, [(source, subject, body)], "source string, subject string, body string")
+    record(warehouse, severity, alert)
+
+
+def issue_lines() -> Column:
+    """The messages of a finding's ``issues`` as a bulleted list."""
+    return F.array_join(F.expr("transform(issues, issue -> '- ' || issue.message)"), "\n")
+
+
 def about_issues(findings: DataFrame) -> DataFrame:
     """Keep the findings that have ``issues``, and give each a ``subject`` and a ``body`` that lists them."""
-    body = F.array_join(F.transform("issues", lambda issue: F.concat(F.lit("- "), issue["message"])), "\n")
-    return findings.where("size(issues) > 0").withColumns({"subject": F.lit(QUALITY_SUBJECT), "body": body})
+    return findings.where("size(issues) > 0").withColumns({"subject": F.lit(QUALITY_SUBJECT), "body": issue_lines()})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions import utc
-from tollbook.storage import scratch
+from tollbook.operators.skew import Lookup
 
 LOOKBACK = utc.DAY
 
@@ -35,8 +35,8 @@ def check_events(events: DataFrame, as_of: datetime, lookback: timedelta = LOOKB
 
 def check_batches(staged: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Run both checks on each batch alone, ``as_of`` the arrival of its last row."""
-    clocks = scratch.broadcast_if_small(staged.groupBy("batch_id").agg(F.max("received_at").alias("as_of")))
-    return _findings(staged.join(clocks, "batch_id"), lookback, "batch_id", "as_of")
+    clocks = Lookup.computed(staged.groupBy("batch_id").agg(F.max("received_at").alias("as_of")))
+    return _findings(clocks.join(staged, ["batch_id"]), lookback, "batch_id", "as_of")
 
 
 def missing_values(events: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:

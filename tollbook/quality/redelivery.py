@@ -9,6 +9,7 @@ through a file's rarest lines. A header that every file carries thus makes no pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
 
 
@@ -16,8 +17,8 @@ def overlapping_files(lines: DataFrame) -> DataFrame:
     """Pairs of files that have in common at least half of the smaller one's distinct, non-empty lines."""
     groups = scratch.materialize(_line_groups(lines))
     memberships = groups.selectExpr("explode(holders) AS file_id", "size(holders) AS spread", "holders", "lines")
-    files = scratch.broadcast_if_small(_file_profiles(memberships))
-    sized = memberships.join(files, "file_id")
+    files = Lookup.computed(_file_profiles(memberships))
+    sized = files.join(memberships, ["file_id"])
 
     # Each pair is found from the side of its smaller file.
     candidates = (
@@ -25,7 +26,7 @@ def overlapping_files(lines: DataFrame) -> DataFrame:
         .select("file_id", "file_lines", F.explode("holders").alias("partner_id"), "lines")
         .groupBy("file_id", "file_lines", "partner_id")
         .agg(F.sum("lines").alias("rare_shared"))
-        .join(files.selectExpr("file_id AS partner_id", "file_lines AS partner_lines"), "partner_id")
+        .join(files.rows.selectExpr("file_id AS partner_id", "file_lines AS partner_lines"), "partner_id")
         .where("file_lines < partner_lines OR (file_lines = partner_lines AND file_id < partner_id)")
     )
     common = sized.where("spread > rare_spread").selectExpr("file_id AS holder", "holders", "lines")

@@ -30,7 +30,7 @@ class UsageSummary:
         keys = ", ".join(f"{dimension} {_DIMENSION_TYPES[dimension]}" for dimension in dimensions)
         self._totals = UpsertTable(warehouse, name, StructType.fromDDL(f"{keys}, {_MEASURE_COLUMNS}"), dimensions)
         self._members = IncrementLog(warehouse, f"{name}_customers", StructType.fromDDL(f"{keys}, customer_id bigint"))
-        self._ledger = EventLedger(warehouse, name)
+        self._ledger = EventLedger(warehouse, name, details=["duration", "month"])
 
     def read(self) -> DataFrame:
         """The groups, each with the ``increment`` that last changed it and the ``events_added`` then."""

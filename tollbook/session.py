@@ -1,14 +1,36 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark settings that suit these jobs, and the settings of the jobs themselves.
 
-from collections.abc import Mapping
+All of them only affect speed. Nor do results depend on the session's time zone or ANSI mode.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-# These only affect speed. Results depend neither on them nor on the session's time zone or ANSI mode.
+
+@dataclass(frozen=True)
+class Setting:
+    """A number that can be changed through the session's configuration."""
+
+    name: str
+    default: int
+
+    def value(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+# The measured size up to which a job broadcasts one side of a join.
+MAX_BROADCAST_BYTES = Setting("spark.tollbook.maxBroadcastBytes", 64 * 2**20)
+# The number of rows beyond which a key is worth splitting across tasks.
+BUSY_KEY_ROWS = Setting("spark.tollbook.busyKeyRows", 2_000)
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -18,3 +40,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("tollbook").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one of Spark's settings for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.keys import event_key, is_identified
 from tollbook.operators.running import running
+from tollbook.operators.skew import Lookup
 from tollbook.schema import USAGE_COLUMNS
 from tollbook.storage import scratch
 
@@ -20,20 +21,17 @@ def stratified_sample(events: DataFrame, one_in: int = 100, margin: float = 6.0)
     and stratified sampling", 2013). Should that leave a stratum short, the margin is widened.
     """
     complete = events.where(is_identified()).select(event_key().alias("event_uuid"), *USAGE_COLUMNS)
-    strata = scratch.broadcast_if_small(
+    strata = Lookup.computed(
         complete.groupBy(*_STRATUM).agg(
             F.expr("count(*) AS stratum_size"), F.expr(f"(count(*) + {one_in - 1}) div {one_in} AS quota")
         )
     )
     likely_rank = F.expr("double(conv(substr(event_uuid, 1, 12), 16, 10)) / pow(16, 12) * stratum_size")
+    sized = strata.join(complete, _STRATUM)
     while True:
-        candidates = scratch.materialize(
-            complete.join(strata, _STRATUM).where(likely_rank <= F.expr(f"quota + {margin} * (sqrt(quota) + 3)"))
-        )
-        found = candidates.groupBy(*_STRATUM).count()
-        if strata.unionByName(found, allowMissingColumns=True).groupBy(*_STRATUM).agg(
-            F.expr("coalesce(max(count), 0) < max(quota) AS is_short")
-        ).where("is_short").isEmpty():
+        candidates = scratch.materialize(sized.where(likely_rank <= F.expr(f"quota + {margin} * (sqrt(quota) + 3)")))
+        filled = candidates.groupBy(*_STRATUM, "quota").count().where("count >= quota")
+        if strata.rows.join(filled, _STRATUM, "left_anti").isEmpty():
             break
         margin = 4 * margin + 1
 

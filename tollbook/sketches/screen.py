@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tollbook.functions import utc
 from tollbook.functions.keys import event_hash, is_identified
-from tollbook.storage import scratch
+from tollbook.operators.skew import Lookup
 from tollbook.storage.warehouse import Warehouse
 
 SCREEN_TABLE = "event_screen"
@@ -36,7 +36,8 @@ class EventScreen:
         hashed = _hashed(events)
         sizes = hashed.groupBy("event_month").agg(F.expr(f"ceil(count(*) / {_EVENTS_PER_BLOCK}) AS block_count"))
         blocks = (
-            hashed.join(scratch.broadcast_if_small(sizes), "event_month")
+            Lookup.computed(sizes)
+            .join(hashed, ["event_month"])
             .groupBy("event_month", "block_count", F.expr(f"{_BLOCK} AS block"))
             .agg(*(F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BITS.items()))
         )
@@ -45,14 +46,12 @@ class EventScreen:
     def screen(self, rows: DataFrame) -> DataFrame:
         """Add ``maybe_stored`` to the complete rows. Where it is false, the event is certainly new."""
         blocks = self._table.read()
-        sizes = scratch.broadcast_if_small(blocks.select("event_month", "block_count").distinct())
+        sizes = Lookup.computed(blocks.select("event_month", "block_count").distinct())
+        addressed = sizes.join(_hashed(rows.where(is_identified())), ["event_month"], "left")
         all_bits_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in _BITS.items())
         return (
-            _hashed(rows.where(is_identified()))
-            .join(sizes, "event_month", "left")
-            # In a month without a filter, the hash keeps rows spread out on their way to matching nothing.
-            .withColumn("block", F.expr(f"coalesce({_BLOCK}, hash)"))
-            .join(blocks.drop("block_count"), ["event_month", "block"], "left")
+            Lookup.of(blocks.drop("block_count"))
+            .join(addressed.withColumn("block", F.expr(_BLOCK)), ["event_month", "block"], "left")
             .selectExpr(*rows.columns, f"coalesce({all_bits_set}, false) AS maybe_stored")
         )
 

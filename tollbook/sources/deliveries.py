@@ -14,8 +14,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tollbook.operators.skew import Lookup
 from tollbook.sources.local import local_table
-from tollbook.storage import files, scratch
+from tollbook.storage import files
 
 _NAME_WITH_ID = re.compile(r".*/file_id=(-?\d+)")
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
@@ -114,8 +115,6 @@ def number_lines(text: DataFrame, splits: DataFrame, ids: dict[str, int]) -> Dat
     shift = F.sum("lines").over(in_order) - F.expr("lines + first_counter - 1")
     file_ids = local_table(text.sparkSession, ids.items(), "delivery string, file_id bigint")
     shifts = splits.join(file_ids, "delivery").select("part", "split_start", "file_id", shift.alias("shift"))
-    return (
-        text.withColumn("counter", F.monotonically_increasing_id())
-        .join(scratch.broadcast_if_small(shifts), ["part", "split_start"])
-        .selectExpr("file_id", "counter + shift AS line_no", "raw_line")
-    )
+    counted = text.withColumn("counter", F.monotonically_increasing_id())
+    shifted = Lookup.computed(shifts).join(counted, ["part", "split_start"])
+    return shifted.selectExpr("file_id", "counter + shift AS line_no", "raw_line")

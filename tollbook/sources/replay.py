@@ -9,6 +9,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.operators.skew import Lookup
+from tollbook.sources.deliveries import list_deliveries
 from tollbook.storage import files, scratch
 
 # Restored files end their lines like this and no other way, so a stray carriage return stays in its line.
@@ -18,14 +20,15 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ROWS_PER_TASK_ID = 2**33
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write archived lines (file_id, line_no, raw_line) as the deliveries ``<folder>/file_id=<id>``.
+def restore_files(lines: DataFrame) -> str:
+    """Write archived lines (file_id, line_no, raw_line) into a new scratch folder, and return it.
 
-    A large delivery is written by many tasks, as consecutive part files.
+    Each delivery becomes a folder ``file_id=<id>``. A large one is written by many tasks, as consecutive parts.
     """
     first_lines = lines.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"))
     ordered = (
-        lines.join(scratch.broadcast_if_small(first_lines), "file_id")
+        Lookup.computed(first_lines)
+        .join(lines, ["file_id"])
         .repartitionByRange("file_id", "line_no")
         .sortWithinPartitions("file_id", "line_no")
         .withColumn("row_in_task", F.monotonically_increasing_id() % _ROWS_PER_TASK_ID)
@@ -35,19 +38,29 @@ def restore_files(lines: DataFrame, folder: str) -> None:
         _BYTE_ORDER_MARK
     )
     text = F.concat(F.when(needs_signature, _BYTE_ORDER_MARK).otherwise(""), "raw_line")
+    folder = scratch.new_folder(lines.sparkSession)
     ordered.select("file_id", text).write.mode("append").partitionBy("file_id").text(folder, lineSep=LINE_ENDING)
+    return folder
 
 
 def restore_deliveries(manifest: DataFrame, lines: DataFrame) -> str:
-    """Restore the deliveries of a manifest, empty ones too, into a new scratch folder, and return it."""
-    spark = lines.sparkSession
-    folder = scratch.new_folder(spark)
-    restore_files(lines, folder)
+    """Like ``restore_files``, but also with the received deliveries that have no lines."""
+    folder = restore_files(lines)
     for (file_id,) in manifest.where("received_at IS NOT NULL").select("file_id").collect():
-        files.ensure_folder(spark, f"{folder}/file_id={file_id}")
+        files.ensure_folder(lines.sparkSession, f"{folder}/file_id={file_id}")
     return folder
 
 
+def deliver_in_waves(lines: DataFrame, inbox: str, waves: int) -> Iterator[None]:
+    """Move the restored deliveries into ``inbox`` in the order of their ids, pausing after each wave."""
+    spark = lines.sparkSession
+    waiting = list_deliveries(spark, restore_files(lines))
+    for start, end in pairwise(sorted({len(waiting) * wave // waves for wave in range(waves + 1)})):
+        for delivery in waiting[start:end]:
+            files.move_into(spark, delivery.entry, inbox)
+        yield
+
+
 def in_waves(rows: DataFrame, column: str, waves: int) -> Iterator[DataFrame]:
     """Cut all rows into at most ``waves`` consecutive ranges of the values of an id column."""
     shares = [wave / waves for wave in range(1, waves)]

@@ -60,12 +60,13 @@ class FactTable(Table):
         """Append events that are known to be complete, distinct and absent from the table."""
         loaded_at = datetime.now(UTC)
         source = F.col(source_column) if source_column else F.lit(None).cast("bigint")
-        dated = events.select(*USAGE_COLUMNS, source.alias("source_id"), utc.month_of().alias("event_month"))
+        dated = events.select(*USAGE_COLUMNS, source.alias("source_id"), utc.month_start().alias("event_month"))
         written = Observation()
         # Keys are added after the shuffle, which they would widen by a third. Counting there, in the
         # stage that writes, stays exact when tasks are retried.
         self.append(
             self.balanced(dated)
+            .withColumn("event_month", utc.month_text(F.col("event_month")))
             .observe(written, F.count("*").alias("rows"), F.collect_set("event_month").alias("months"))
             .withColumns({"event_uuid": event_key(), "loaded_at": utc.instant(loaded_at)})
         )

@@ -43,6 +43,12 @@ def ensure_folder(spark: SparkSession, path: str) -> bool:
     return not file_system.exists(hadoop_path) and file_system.mkdirs(hadoop_path)
 
 
+def move_into(spark: SparkSession, entry: Entry, folder: str) -> None:
+    file_system, source = locate(spark, entry.path)
+    if not file_system.rename(source, locate(spark, f"{folder}/{entry.name}")[1]):
+        raise OSError(f"'{entry.path}' could not be moved into '{folder}'.")
+
+
 def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     """What a folder holds, or what a file name or glob matches, without hidden entries."""
     file_system, hadoop_path = locate(spark, path)

@@ -25,13 +25,14 @@ class IncrementLog:
         return any(int(written) < increment for written in self.table.partitions())
 
     def before(self, increment: int) -> DataFrame:
-        return self.table.read().where(F.col("increment") < increment)
+        """The rows of earlier increments. If there are none, Spark can tell while planning and skips joins."""
+        return self.table.read().where(f"increment < {increment}" if self.has_rows_before(increment) else "false")
 
     def write(self, increment: int, rows: DataFrame) -> DataFrame:
         """Store an increment's rows and return them as stored."""
-        self.table.overwrite(
-            rows.hint("rebalance", *self.table.partition_by[1:]).withColumn("increment", F.lit(increment))
-        )
+        if inner_partitions := self.table.partition_by[1:]:
+            rows = rows.hint("rebalance", *inner_partitions)
+        self.table.overwrite(rows.withColumn("increment", F.lit(increment)))
         return self.table.read().where(F.col("increment") == increment).drop("increment")
 
 

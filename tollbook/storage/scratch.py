@@ -1,7 +1,6 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-A result written there survives the loss of any executor, ends the lineage of an iterative job, and
-has a known size, on which Spark bases its choice between a broadcast and a shuffle join.
+A result written there survives the loss of any executor and ends the lineage of an iterative job.
 Only folders created here, under fresh random names, are ever removed.
 """
 
@@ -13,12 +12,9 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from tollbook.storage import files
 
-MAX_BROADCAST_ROWS = 1_000_000
-
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -74,9 +70,3 @@ def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare narrow rows for a join: broadcast if their count allows it, otherwise shuffled."""
-    stored, count = materialize_measured(rows, F.count("*"))
-    return F.broadcast(stored) if count <= max_rows else stored

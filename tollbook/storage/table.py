@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollbook.schema import ddl
+from tollbook.session import overridden
 from tollbook.storage import files
 
 
@@ -79,9 +80,9 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        # Spark's default timestamp encoding has no min/max statistics, so time filters couldn't skip data.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         data_columns = [name for name in self.columns if name not in self.partition_by]
-        rows.select(*data_columns, *self.partition_by).write.insertInto(self.name, overwrite)
+        # Spark's default timestamp encoding has no min/max statistics, so time filters couldn't skip data.
+        with overridden(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+            rows.select(*data_columns, *self.partition_by).write.insertInto(self.name, overwrite)
         # A stream writes through a copy of the session, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(self.name)

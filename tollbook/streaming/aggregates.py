@@ -13,6 +13,7 @@ from tollbook.functions import measures, utc
 from tollbook.ingest.ledger import EventLedger
 from tollbook.quality.checks import LOOKBACK
 from tollbook.reporting.summary import UsageSummary
+from tollbook.session import overridden
 from tollbook.storage.increments import UpsertTable
 from tollbook.storage.warehouse import Warehouse
 from tollbook.streaming import runner
@@ -21,6 +22,7 @@ DISTRIBUTION_TABLE = "live_usage_distribution"
 HOURLY_TABLE = "hourly_usage"
 QUALITY_TABLE = "quality_windows"
 
+_HOURLY_STATE_STORES = 4
 _HOURLY_COLUMNS = "hour_start timestamp, plan_family string, event_count bigint, total_charge decimal(28,8)"
 _QUALITY_COUNTS = {
     "total_rows_checked": "count(*)",
@@ -85,4 +87,6 @@ def maintain_quality_windows(warehouse: Warehouse, staged: DataFrame, every: str
         )
         warehouse.replace(QUALITY_TABLE, windows)
 
-    return runner.start(hourly, warehouse, QUALITY_TABLE, consume, every, output_mode="complete")
+    # A stream keeps as many state stores as its session had shuffle partitions when it first started.
+    with overridden(staged.sparkSession, "spark.sql.shuffle.partitions", _HOURLY_STATE_STORES):
+        return runner.start(hourly, warehouse, QUALITY_TABLE, consume, every, output_mode="complete")

@@ -11,6 +11,7 @@ from tollbook.functions import measures
 from tollbook.ingest.ledger import EventLedger
 from tollbook.operators.running import range_blocks, running
 from tollbook.operators.sessions import SESSION_GAP, activity_spans, session_totals, with_session_start
+from tollbook.operators.skew import Lookup
 from tollbook.schema import BATCH_ORDER
 from tollbook.storage.increments import IncrementLog, UpsertTable
 from tollbook.storage.warehouse import Warehouse
@@ -69,7 +70,7 @@ def raise_spend_alerts(
 
     A refund lowers the running total but never withdraws an alert or allows a second one.
     """
-    ledger = EventLedger(warehouse, SPEND_ALERT_TABLE)
+    ledger = EventLedger(warehouse, SPEND_ALERT_TABLE, details=BATCH_ORDER)
     spend = UpsertTable(warehouse, "monthly_spend", StructType.fromDDL(_SPEND_COLUMNS), _ACCOUNT_MONTH)
     alerts = IncrementLog(warehouse, SPEND_ALERT_TABLE, StructType.fromDDL(_ALERT_COLUMNS))
 
@@ -104,10 +105,11 @@ def _spend_changes(known: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _first_rows_over_limit(events: DataFrame, at_risk: DataFrame) -> DataFrame:
-    charges = events.join(at_risk, _ACCOUNT_MONTH).select(
-        *_ACCOUNT_MONTH, *BATCH_ORDER, "charge", "opening_charge", "spend_limit"
+    accounts = Lookup.computed(at_risk.select(*_ACCOUNT_MONTH, "opening_charge", "spend_limit"))
+    blocks = range_blocks(
+        accounts.join(events.select(*_ACCOUNT_MONTH, *BATCH_ORDER, "charge"), _ACCOUNT_MONTH),
+        [*_ACCOUNT_MONTH, *BATCH_ORDER],
     )
-    blocks = range_blocks(charges, [*_ACCOUNT_MONTH, *BATCH_ORDER])
     return (
         running(blocks, _ACCOUNT_MONTH, BATCH_ORDER, F.col("block"), {"added": (F.sum, F.col("charge"))})
         .withColumn("running_charge", measures.money(F.col("opening_charge") + measures.money(F.col("added"))))

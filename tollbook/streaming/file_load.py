@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.ingest import parsing
 from tollbook.ingest.loading import insert_new_events
+from tollbook.operators.skew import Lookup
 from tollbook.schema import FILE_ORDER
 from tollbook.sources import deliveries
-from tollbook.sources.local import local_table
 from tollbook.storage import files, scratch
 from tollbook.storage.increments import IncrementLog
 from tollbook.storage.warehouse import Warehouse
@@ -42,7 +42,7 @@ def _load_increment(warehouse: Warehouse, depth: int, increment: int, text: Data
     parsed = scratch.materialize(parsing.parse_lines(deliveries.number_lines(text, splits, ids)))
 
     names = [(file_id, unquote(path.rpartition("/")[2])) for path, file_id in ids.items()]
-    named = local_table(text.sparkSession, names, "file_id bigint, file_name string")
-    rejects = parsing.rejected_lines(parsed).join(named, "file_id")
+    named = Lookup.local(text.sparkSession, names, "file_id bigint, file_name string")
+    rejects = named.join(parsing.rejected_lines(parsed), ["file_id"]).hint("rebalance")
     IncrementLog(warehouse, STREAM_QUARANTINE, rejects.schema).write(increment, rejects)
     insert_new_events(warehouse.facts, parsing.usable_rows(parsed), FILE_ORDER)

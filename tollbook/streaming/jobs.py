@@ -22,8 +22,7 @@ WAVES = 3
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into the fact table as they arrive, and return the table."""
     warehouse, inbox = working_copy(spark, data_dir), scratch.new_folder(spark)
-    for wave in replay.in_waves(read_table(spark, data_dir, "usage_lines"), "file_id", WAVES):
-        replay.restore_files(wave, inbox)
+    for _ in replay.deliver_in_waves(read_table(spark, data_dir, "usage_lines"), inbox, WAVES):
         file_load.load_on_arrival(warehouse, inbox, line_ending=replay.LINE_ENDING).awaitTermination()
     return warehouse.facts.events()
 
