@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """Change session settings for the length of one test."""
     before = {}
 

@@ -66,18 +66,16 @@ def tuples(frame, *columns):
     ]
 
 
-def ordered(rows):
-    def sort_key(row):
-        exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
-        return [str(exact), [f"{value:.6e}" if isinstance(value, float) else str(value) for value in row]]
-
-    return sorted(rows, key=sort_key)
+def _exact_values_first(row):
+    exact = [value for value in row if value is not None and not isinstance(value, float)]
+    spelled = [str(value.normalize() if isinstance(value, Decimal) else value) for value in exact]
+    return spelled, [f"{value + 0:.6e}" if isinstance(value, float) else str(value is None) for value in row]
 
 
 def assert_same_rows(actual, expected):
     """Equal in any order: exactly, except that floats may differ in their last digits."""
     assert len(actual) == len(expected)
-    for got, wanted in zip(ordered(actual), ordered(expected), strict=True):
+    for got, wanted in zip(*(sorted(rows, key=_exact_values_first) for rows in (actual, expected)), strict=True):
         assert all(_same(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 

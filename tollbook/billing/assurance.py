@@ -1,4 +1,4 @@
-"""Revenue assurance: charges that look doubled, refunds without a cause, and sudden jumps in spend."""
+"""Revenue assurance: doubled charges, overlapping calls, refunds without a cause, sudden jumps in spend."""
 
 from datetime import timedelta
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
-from tollbook.operators.running import as_of, time_blocks
+from tollbook.operators.running import Blocks, as_of, running
 from tollbook.operators.skew import Lookup
 from tollbook.schema import EVENT_IDENTITY
 
@@ -34,6 +34,25 @@ def repeated_charges(events: DataFrame, within: timedelta = timedelta(seconds=2)
     )
 
 
+def overlapping_calls(events: DataFrame) -> DataFrame:
+    """Calls that begin while an earlier call of the same customer is still going on.
+
+    That points to a record rated twice under different values, or to a cloned SIM. Calls that begin
+    together are ordered by plan and charge. ``busy_until`` is the latest end of the earlier calls.
+    """
+    calls = events.where(measures.is_call()).select(*EVENT_IDENTITY, measures.call_end().alias("call_end"))
+    compared = running(
+        calls,
+        keys=["customer_id"],
+        order=["event_start_time", "rate_plan_id", "charge"],
+        aggregates={"busy_until": (F.max, F.col("call_end"))},
+        blocks=Blocks.of_busy_keys(calls, "customer_id", "event_start_time"),
+        include_current=False,
+    )
+    overlap = utc.micros_between("event_start_time", F.least("call_end", "busy_until")) / utc.micros(utc.SECOND)
+    return compared.where("event_start_time < busy_until").withColumn("overlap_seconds", overlap)
+
+
 def match_refunds(events: DataFrame, lookback: timedelta = timedelta(days=30)) -> DataFrame:
     """For each refund, count the opposite charges of the ``lookback`` up to it and give the latest one's time.
 
@@ -50,14 +69,15 @@ def match_refunds(events: DataFrame, lookback: timedelta = timedelta(days=30)) -
         refunds.withColumn("instant", F.explode(F.array(just_before, "event_start_time"))),
         charges,
         keys=_SAME_CHARGE,
-        block=time_blocks("instant"),
         aggregates={"charges": (F.sum, F.lit(1)), "latest": (F.max, F.col("instant"))},
+        blocks=Blocks.of_time("instant"),
     )
     return (
         counted.fillna(0, ["charges"])
         .groupBy(*EVENT_IDENTITY)
         .agg(F.expr("max(charges) - min(charges) AS candidate_count"), F.max("latest").alias("original_time"))
-        .withColumns({"charge": -F.col("charge"), "original_time": F.expr("if(candidate_count > 0, original_time, NULL)")})
+        .withColumn("charge", -F.col("charge"))
+        .withColumn("original_time", F.expr("if(candidate_count > 0, original_time, NULL)"))
     )
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
-from tollbook.operators.running import busy_key_blocks, running
+from tollbook.operators.running import Blocks, running
 from tollbook.operators.skew import Lookup
+from tollbook.schema import EVENT_IDENTITY
+from tollbook.storage import scratch
 
 BILL_TABLE = "monthly_bills"
 
@@ -15,21 +17,31 @@ def monthly_bills(events: DataFrame, rate_plans: DataFrame) -> DataFrame:
 
     Amounts keep their eight decimals; only ``amount_due`` is rounded, once, to cents.
     """
-    by_plan = events.groupBy("customer_id", utc.month_start().alias("month_start"), "rate_plan_id").agg(
-        F.max("event_start_time").alias("last_used"),
-        measures.event_count(),
-        F.expr("sum(greatest(charge, 0)) AS usage_charge"),
-        F.expr("sum(least(charge, 0)) AS refunds"),
-    )
-    usage = by_plan.groupBy("customer_id", utc.month_text(F.col("month_start")).alias("event_month")).agg(
-        F.expr("max(struct(last_used, rate_plan_id)).rate_plan_id AS rate_plan_id"),
-        F.sum("event_count").alias("event_count"),
-        measures.money_sum("usage_charge").alias("usage_charge"),
-        measures.money_sum("refunds").alias("refunds"),
-    )
-    fees = Lookup.of(rate_plans.select("rate_plan_id", "monthly_fee"))
-    return fees.join(usage, ["rate_plan_id"], "left").selectExpr(
-        "*", "cast(usage_charge + refunds + coalesce(monthly_fee, 0) AS decimal(28, 2)) AS amount_due"
+    return _bills(_usage_by_plan(events), rate_plans)
+
+
+def bill_corrections(stored: DataFrame, late_events: DataFrame, rate_plans: DataFrame) -> DataFrame:
+    """How events that aren't stored yet change the bills of their months; only those bills are recomputed.
+
+    ``billed_amount`` is null where the customer had no bill. A late event can also change a month's last
+    plan and with it the fee, so ``adjustment`` is not simply the sum of the late charges.
+    """
+    bill = ["customer_id", "event_month"]
+    late = scratch.materialize(late_events.select(*EVENT_IDENTITY, utc.month_of().alias("event_month")))
+    dated = stored.select(*EVENT_IDENTITY, utc.month_of().alias("event_month"))
+    affected = Lookup.computed(late.select(*bill).distinct())
+    billed = scratch.materialize(_usage_by_plan(affected.join(dated, bill, "semi")))
+    before = _bills(billed, rate_plans).selectExpr(*bill, "event_count AS billed_events", "amount_due AS billed_amount")
+    return (
+        _bills(billed.unionByName(_usage_by_plan(late)), rate_plans)
+        .join(before, bill, "left")
+        .selectExpr(
+            *bill,
+            "event_count - coalesce(billed_events, 0) AS late_events",
+            "billed_amount",
+            "amount_due AS corrected_amount",
+            "cast(amount_due - coalesce(billed_amount, 0) AS decimal(28, 2)) AS adjustment",
+        )
     )
 
 
@@ -43,9 +55,9 @@ def exhausted_allowances(events: DataFrame, rate_plans: DataFrame) -> DataFrame:
         .withColumn("month_start", utc.month_start())
         .select(*group, "event_start_time", "duration")
     )
-    block = busy_key_blocks(calls, "customer_id", "event_start_time")
+    blocks = Blocks.of_busy_keys(calls, "customer_id", "event_start_time")
     return (
-        running(limited, group, ["event_start_time"], block, {"seconds": (F.sum, F.ceil("duration"))})
+        running(limited, group, ["event_start_time"], {"seconds": (F.sum, F.ceil("duration"))}, blocks)
         .where("seconds > voice_allowance")
         .groupBy(*group)
         .agg(F.max("seconds").alias("used_seconds"), F.min("event_start_time").alias("exceeded_at"))
@@ -58,3 +70,25 @@ def exhausted_allowances(events: DataFrame, rate_plans: DataFrame) -> DataFrame:
             "exceeded_at",
         )
     )
+
+
+def _usage_by_plan(events: DataFrame) -> DataFrame:
+    return events.groupBy("customer_id", utc.month_start().alias("month_start"), "rate_plan_id").agg(
+        F.max("event_start_time").alias("last_used"),
+        measures.event_count(),
+        F.expr("sum(greatest(charge, 0)) AS usage_charge"),
+        F.expr("sum(least(charge, 0)) AS refunds"),
+    )
+
+
+def _bills(by_plan: DataFrame, rate_plans: DataFrame) -> DataFrame:
+    usage = by_plan.groupBy("customer_id", utc.month_text(F.col("month_start")).alias("event_month")).agg(
+        F.expr("max(struct(last_used, rate_plan_id)).rate_plan_id AS rate_plan_id"),
+        F.sum("event_count").alias("event_count"),
+        measures.money_sum("usage_charge").alias("usage_charge"),
+        measures.money_sum("refunds").alias("refunds"),
+    )
+    fees = Lookup.of(rate_plans.select("rate_plan_id", "monthly_fee"))
+    return fees.join(usage, ["rate_plan_id"], "left").selectExpr(
+        "*", "cast(usage_charge + refunds + coalesce(monthly_fee, 0) AS decimal(28, 2)) AS amount_due"
+    )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.billing import assurance, bills, tariffs
+from tollbook.functions import utc
+from tollbook.operators import dedup
 from tollbook.sources.dataset import SNAPSHOT_TIME, read_table, read_tables
 from tollbook.storage.warehouse import Warehouse
 
@@ -12,6 +14,11 @@ def double_billing_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return assurance.repeated_charges(read_table(spark, data_dir, "usage_facts"))
 
 
+def overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the calls that a customer began while still on another, a sign of double rating or a cloned SIM."""
+    return assurance.overlapping_calls(read_table(spark, data_dir, "usage_facts"))
+
+
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look for the charge that each refund reverses in the 30 days before it."""
     return assurance.match_refunds(read_table(spark, data_dir, "usage_facts"))
@@ -28,6 +35,15 @@ def customer_monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark).replace(bills.BILL_TABLE, due, partition_by="event_month").select(*due.columns)
 
 
+def late_usage_rebilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the corrections that newly staged events make to the bills of months already closed."""
+    stored, staged, rate_plans = read_tables(spark, data_dir, "usage_facts", "usage_staged", "rate_plans")
+    is_closed = f"event_start_time < {utc.instant_sql(utc.midnight(SNAPSHOT_TIME.replace(day=1)))}"
+    billed = stored.where(is_closed)
+    late_events = dedup.absent_from(dedup.distinct_events(staged.where(is_closed)), billed)
+    return bills.bill_corrections(billed, late_events, rate_plans)
+
+
 def allowance_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the call with which a customer passed their plan's voice allowance in each month."""
     return bills.exhausted_allowances(*read_tables(spark, data_dir, "usage_facts", "rate_plans"))

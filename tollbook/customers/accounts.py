@@ -26,7 +26,12 @@ def tree_charges(subscribers: DataFrame, events: DataFrame) -> DataFrame:
         )
     )
     return accounts.join(roll_up_trees(accounts), "node", "left").selectExpr(
-        "node AS customer_id", "weight AS own_charge", "root AS root_id", "depth", "size AS tree_size", "total AS tree_charge"
+        "node AS customer_id",
+        "weight AS own_charge",
+        "root AS root_id",
+        "depth",
+        "size AS tree_size",
+        "total AS tree_charge",
     )
 
 

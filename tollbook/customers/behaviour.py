@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
-from tollbook.operators.running import as_of, busy_key_blocks, running
+from tollbook.operators.running import Blocks, as_of, running
 from tollbook.operators.sessions import SESSION_GAP, activity_spans, session_totals, with_session_start
 
 
@@ -70,8 +70,8 @@ def plan_moves(events: DataFrame) -> DataFrame:
         usage,
         keys=["customer_id"],
         order=["event_start_time", F.desc("rate_plan_id")],
-        block=busy_key_blocks(usage, "customer_id", "event_start_time"),
         aggregates={"previous": (F.max, F.struct("event_start_time", "rate_plan_id"))},
+        blocks=Blocks.of_busy_keys(usage, "customer_id", "event_start_time"),
         include_current=False,
     )
     return (
@@ -102,8 +102,8 @@ def campaign_effects(contacts: DataFrame, events: DataFrame, span: timedelta = t
         probes,
         events.withColumnRenamed("event_start_time", "instant"),
         keys=["customer_id"],
-        block=busy_key_blocks(events, "customer_id", "instant"),
         aggregates={"events": (F.sum, F.lit(1)), "charge": (F.sum, F.col("charge"))},
+        blocks=Blocks.of_busy_keys(events, "customer_id", "instant"),
     )
     differences = {
         f"{measure}_{side}": f"CASE edge WHEN {edge} THEN -{measure} WHEN {edge + 1} THEN {measure} END"

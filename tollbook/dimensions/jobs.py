@@ -30,4 +30,11 @@ def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_usage_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly usage by the segment and area that applied when each event happened."""
-    return subscribers.usage_by_segment(*read_tables(spark, data_dir, "usage_facts", "subscribers", "subscriber_updates"))
+    tables = read_tables(spark, data_dir, "usage_facts", "subscribers", "subscriber_updates")
+    return subscribers.usage_by_segment(*tables)
+
+
+def usage_outside_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the usage of customers who were unknown, deleted or not yet activated when it happened."""
+    tables = read_tables(spark, data_dir, "usage_facts", "subscribers", "subscriber_updates")
+    return subscribers.usage_without_subscription(*tables)

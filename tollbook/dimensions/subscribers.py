@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollbook.functions import measures, utc
-from tollbook.operators.running import as_of, busy_key_blocks, running, time_blocks
+from tollbook.operators.running import Blocks, as_of, running
 from tollbook.storage import scratch
 from tollbook.storage.warehouse import Warehouse
 
@@ -69,19 +69,21 @@ def history(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
     ``valid_from`` is inclusive and null for the registered values; ``valid_to`` is exclusive and null
     for a period that still lasts. A deletion ends a period, and a change that alters nothing doesn't.
     """
-    effective = changes.where("changed_at IS NOT NULL").groupBy("customer_id", "changed_at").agg(F.max(_version()).alias("version"))
+    dated = changes.where("changed_at IS NOT NULL")
+    effective = dated.groupBy("customer_id", "changed_at").agg(F.max(_version()).alias("version"))
     registered = _as_registered(subscribers).select("customer_id", "changed_at", _version().alias("version"))
-    hour = time_blocks("changed_at")
+    versions = registered.unionByName(effective)
+    hours = Blocks.of_time("changed_at")
 
     previous = {"previous": (F.max, F.col("version"))}
     turns = scratch.materialize(
-        running(registered.unionByName(effective), ["customer_id"], ["changed_at"], hour, previous, include_current=False)
+        running(versions, ["customer_id"], ["changed_at"], previous, hours, include_current=False)
         .where("previous.state IS DISTINCT FROM version.state")
         .select("customer_id", "changed_at", "version.state.*")
     )
     following = {"valid_to": (F.min, F.col("changed_at"))}
     return (
-        running(turns, ["customer_id"], [F.desc("changed_at")], -hour, following, include_current=False)
+        running(turns, ["customer_id"], [F.desc("changed_at")], following, Blocks(-hours.number), include_current=False)
         .where("NOT is_deleted")
         .selectExpr("customer_id", "changed_at AS valid_from", "valid_to", "segment", "area")
     )
@@ -92,6 +94,44 @@ def usage_by_segment(events: DataFrame, subscribers: DataFrame, changes: DataFra
 
     Both are null for a customer who was deleted or unknown then.
     """
+    return (
+        _with_version(events, subscribers, changes)
+        .select(utc.month_start("instant").alias("event_month"), "version.state.*", "customer_id", "charge")
+        .groupBy("event_month", "segment", "area")
+        .agg(measures.event_count(), measures.customer_count(), measures.total_charge())
+        .withColumn("event_month", utc.month_text(F.col("event_month")))
+    )
+
+
+def usage_without_subscription(events: DataFrame, subscribers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Usage that nobody can be billed for, by customer and ``reason``.
+
+    At the time of the event the customer was ``unknown``, ``deleted``, or ``not_activated`` yet.
+    """
+    reason = """CASE
+        WHEN is_deleted IS NULL THEN 'unknown'
+        WHEN is_deleted THEN 'deleted'
+        WHEN event_date < activated_on THEN 'not_activated'
+    END"""
+    return (
+        _with_version(events, subscribers, changes)
+        .groupBy("customer_id", utc.date_of("instant").alias("event_date"), "version.state.is_deleted")
+        .agg(measures.event_count(), F.sum("charge").alias("charge"))
+        .join(subscribers, "customer_id", "left")
+        .withColumn("reason", F.expr(reason))
+        .where("reason IS NOT NULL")
+        .groupBy("customer_id", "reason")
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            measures.total_charge(),
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
+        )
+    )
+
+
+def _with_version(events: DataFrame, subscribers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each event's customer_id, instant and charge, with the ``version`` of the customer then, if any."""
     usage = events.selectExpr("customer_id", "event_start_time AS instant", "charge")
     versions = (
         _as_registered(subscribers)
@@ -99,14 +139,8 @@ def usage_by_segment(events: DataFrame, subscribers: DataFrame, changes: DataFra
         .withColumn("instant", F.col("changed_at"))
     )
     both = usage.select("customer_id").unionByName(versions.select("customer_id"))
-    block = busy_key_blocks(both, "customer_id", "instant")
-    return (
-        as_of(usage, versions, ["customer_id"], block, {"version": (F.max, _version())})
-        .select(utc.month_start("instant").alias("event_month"), "version.state.*", "customer_id", "charge")
-        .groupBy("event_month", "segment", "area")
-        .agg(measures.event_count(), measures.customer_count(), measures.total_charge())
-        .withColumn("event_month", utc.month_text(F.col("event_month")))
-    )
+    blocks = Blocks.of_busy_keys(both, "customer_id", "instant")
+    return as_of(usage, versions, ["customer_id"], {"version": (F.max, _version())}, blocks)
 
 
 def _as_registered(subscribers: DataFrame) -> DataFrame:

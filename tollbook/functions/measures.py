@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tollbook.schema import MONEY_TOTAL
 
 MAX_BILLABLE_DURATION = 10**9
+MAX_CALL_SECONDS = 7 * 24 * 3600
 
 # The services that profiles and plan comparisons single out; all others count as "other".
 CORE_SERVICES = ("VOICE", "DATA", "SMS")
@@ -55,6 +56,16 @@ def billed_units() -> Column:
     return F.when(has_billable_duration(), F.ceil("duration"))
 
 
+def is_call() -> Column:
+    """True for a voice call that took place: not a refund, and of a believable length."""
+    return F.expr(f"event_type = 'VOICE' AND charge >= 0 AND duration > 0 AND duration <= {MAX_CALL_SECONDS}")
+
+
+def call_end() -> Column:
+    """The first instant at which a call is over; it lasts its duration in started seconds."""
+    return F.expr("timestamp_micros(unix_micros(event_start_time) + ceil(duration) * 1000000)")
+
+
 def service_counts() -> list[Column]:
     """The aggregates ``voice_events``, ``data_events``, ``sms_events`` and ``other_events``."""
     service = F.col("event_type")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions import measures
-from tollbook.functions.keys import is_identified
-from tollbook.operators.dedup import IDENTITY_BY_TIME, absent_from
-from tollbook.schema import EVENT_DETAILS, EVENT_IDENTITY, USAGE_COLUMNS
+from tollbook.functions import measures, utc
+from tollbook.functions.keys import event_key, is_identified
+from tollbook.operators.dedup import absent_from
+from tollbook.schema import EVENT_DETAILS, EVENT_IDENTITY, IDENTITY_BY_TIME, USAGE_COLUMNS
 
 
 def account_for_rows(staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -72,3 +72,25 @@ def control_totals(facts: DataFrame) -> DataFrame:
         measures.total_duration(),
         measures.total_charge(),
     )
+
+
+def audit_constraints(facts: DataFrame) -> DataFrame:
+    """Check, month by month, what a database's primary key would enforce and Parquet can't.
+
+    ``doubled_rows`` are further copies of an event, as two writers at once could leave. ``wrong_keys``
+    don't match their row's content, and ``misplaced_rows`` lie in another month's partition, where
+    neither loads nor retention would look for them.
+    """
+    is_misplaced = ~F.col("event_month").eqNullSafe(utc.month_of())
+    return (
+        facts.groupBy(*IDENTITY_BY_TIME, "event_month")
+        .agg(F.count("*").alias("copies"), F.count_if(F.col("event_uuid") == event_key()).alias("right_keys"))
+        .groupBy("event_month")
+        .agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("sum(copies - 1) AS doubled_rows"),
+            F.expr("sum(copies - right_keys) AS wrong_keys"),
+            F.sum(F.col("copies") * is_misplaced.cast("int")).alias("misplaced_rows"),
+        )
+        .withColumn("is_sound", F.expr("doubled_rows + wrong_keys + misplaced_rows = 0"))
+    )

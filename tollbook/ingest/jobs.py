@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.keys import event_key
-from tollbook.ingest import accounting, loading, parsing, validation
+from tollbook.ingest import accounting, loading, parsing, repair, validation
 from tollbook.ingest.loading import OnError
 from tollbook.operators import dedup
 from tollbook.quality import alerts
-from tollbook.schema import USAGE_COLUMNS
+from tollbook.schema import BATCH_ORDER, USAGE_COLUMNS
 from tollbook.sources import replay
 from tollbook.sources.database import EventDatabase
 from tollbook.sources.dataset import read_table, read_tables, working_copy
@@ -117,3 +117,16 @@ def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loading.load_database(database, staged)
     loading.load_database(database, staged)
     return database.read()
+
+
+def fact_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged rows, then verify that every stored event is unique, rightly keyed and in its month."""
+    facts = working_copy(spark, data_dir).facts
+    loading.insert_new_events(facts, read_table(spark, data_dir, "usage_staged"), BATCH_ORDER)
+    return accounting.audit_constraints(facts.read())
+
+
+def missing_plan_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose for each staged row without a rate plan the one that its customer was last billed under."""
+    proposed = repair.propose_plans(*read_tables(spark, data_dir, "usage_staged", "usage_facts"))
+    return proposed.select("row_id", "customer_id", "event_start_time", "proposed_plan_id", "plan_seen_at")

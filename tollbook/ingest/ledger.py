@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tollbook.functions import utc
-from tollbook.functions.keys import is_identified
 from tollbook.operators import dedup
-from tollbook.schema import BATCH_ORDER, EVENT_IDENTITY
+from tollbook.schema import BATCH_ORDER, EVENT_IDENTITY, IDENTITY_BY_TIME
 from tollbook.sources.dataset import TABLE_SCHEMAS
 from tollbook.storage.increments import IncrementLog
 from tollbook.storage.warehouse import Warehouse
@@ -34,9 +33,10 @@ class EventLedger:
             needed = dict.fromkeys([*EVENT_IDENTITY, *BATCH_ORDER, *self._details])
             events = dedup.first_per_event(staged.select(*needed), BATCH_ORDER)
         else:
-            events = staged.where(is_identified()).select(*dedup.IDENTITY_BY_TIME).distinct()
+            events = dedup.distinct_events(staged)
         if counted_elsewhere is not None:
             events = dedup.absent_from(events, counted_elsewhere)
         if self._log.has_rows_before(increment):
             events = dedup.absent_from(events, dedup.possible_matches(self._log.before(increment), staged))
-        return self._log.write(increment, events.withColumn("event_month", utc.month_of()))
+        by_time = events.repartitionByRange(*IDENTITY_BY_TIME)
+        return self._log.write(increment, by_time.withColumn("event_month", utc.month_of()))

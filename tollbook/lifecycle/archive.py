@@ -28,9 +28,8 @@ _ARCHIVE_COLUMNS = """
 def archive_and_delete(warehouse: Warehouse, limit: datetime) -> int:
     """Sum the events before ``limit`` into the archive and then delete them; return how many went."""
     facts, archive = warehouse.facts, _archive(warehouse)
-    expired = facts.in_months(facts.months_until(limit)).where(F.col("event_start_time") < utc.instant(limit))
     totals = (
-        _not_yet_archived(expired, warehouse)
+        _not_yet_archived(facts.between(end=limit), warehouse)
         .groupBy("event_month", *_GRAIN)
         .agg(
             measures.event_count(),

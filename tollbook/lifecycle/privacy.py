@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
-from tollbook.operators.running import range_blocks, running
+from tollbook.operators.running import running
 from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
 from tollbook.storage.warehouse import Warehouse
@@ -40,7 +40,9 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
             survivors = orders.join(facts.in_months(months), ["customer_id"], "left").where(~is_erased)
             facts.replace_partitions(months, survivors)
 
-        totals = tallies.groupBy("customer_id").agg(F.sum("erased").alias("rows_erased"), F.sum("kept").alias("rows_left"))
+        totals = tallies.groupBy("customer_id").agg(
+            F.sum("erased").alias("rows_erased"), F.sum("kept").alias("rows_left")
+        )
         proof = orders.rows.join(totals, "customer_id", "left").fillna(0, ["rows_erased", "rows_left"])
         erased_at = utc.instant(datetime.now(UTC))
         warehouse.append(ERASURE_LOG, proof.withColumn("erased_at", erased_at))
@@ -71,12 +73,7 @@ def itemise(events: DataFrame, requests: DataFrame) -> DataFrame:
         .where("coalesce(event_start_time >= period_from, true) AND coalesce(event_start_time < period_to, true)")
         .select("request_id", *_ITEM_COLUMNS)
     )
-    numbered = running(
-        range_blocks(items, ["request_id", *_ITEM_ORDER]),
-        keys=["request_id"],
-        order=_ITEM_ORDER,
-        block=F.col("block"),
-        aggregates={"item_no": (F.sum, F.lit(1)), "running_charge": (F.sum, F.col("charge"))},
-    )
+    totals = {"item_no": (F.sum, F.lit(1)), "running_charge": (F.sum, F.col("charge"))}
+    numbered = running(items, ["request_id"], _ITEM_ORDER, totals)
     running_charge = measures.money(F.col("running_charge")).alias("running_charge")
     return numbered.select("request_id", "item_no", *_ITEM_COLUMNS, running_charge)

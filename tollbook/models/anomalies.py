@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
-from tollbook.operators.running import range_blocks, running
+from tollbook.operators.running import running
 from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
 
@@ -59,8 +59,8 @@ def score_days(events: DataFrame, subscribers: DataFrame) -> DataFrame:
 def review_queue(scored: DataFrame, min_score: float = 4.0) -> DataFrame:
     """All days that score at least ``min_score``, with a ``review_rank`` from 1 for the most unusual."""
     order = [F.desc("anomaly_score"), "customer_id", "event_date"]
-    flagged = range_blocks(scored.where(F.col("anomaly_score") >= min_score), order)
-    ranked = running(flagged, [], order, F.col("block"), {"review_rank": (F.sum, F.lit(1))})
+    flagged = scratch.materialize(scored.where(F.col("anomaly_score") >= min_score))
+    ranked = running(flagged, [], order, {"review_rank": (F.sum, F.lit(1))})
     return ranked.select("review_rank", *scored.columns)
 
 
@@ -68,7 +68,12 @@ def _daily_signals(events: DataFrame, subscribers: DataFrame) -> DataFrame:
     at_night = F.pmod(utc.slot_number(utc.HOUR), F.lit(24)) < NIGHT_ENDS_AT_HOUR
     return (
         events.groupBy("customer_id", utc.date_of().alias("event_date"))
-        .agg(measures.event_count(), measures.total_charge(), F.count_if(at_night).alias("night_events"), *measures.service_counts())
+        .agg(
+            measures.event_count(),
+            measures.total_charge(),
+            F.count_if(at_night).alias("night_events"),
+            *measures.service_counts(),
+        )
         .join(subscribers.select("customer_id", "segment"), "customer_id", "left")
         .selectExpr(
             "customer_id",

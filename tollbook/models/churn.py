@@ -54,12 +54,12 @@ def score_churn(events: DataFrame, scoring_date: date, horizon_days: int = 60) -
 
 def _snapshots(events: DataFrame, scoring_date: date, horizon: int, lags: list[int]) -> DataFrame:
     """Features and outcome of the customers who were active ``lag`` days before the scoring date."""
-    day = utc.micros(utc.DAY)
+    time_of_day = utc.micros_between(utc.slot_start(utc.DAY), "event_start_time") / utc.micros(utc.DAY)
     days = (
         events.withColumn("day", F.datediff(utc.date_of(), F.lit(scoring_date)))
         .where(utc.on_dates(scoring_date, -max(lags) - horizon, horizon))
         .groupBy("customer_id", "day")
-        .agg(F.expr("count(*) AS events"), F.expr(f"max(pmod(unix_micros(event_start_time), {day})) / {day} AS last_use"))
+        .agg(F.count("*").alias("events"), F.max(time_of_day).alias("last_use"))
     )
     return (
         days.withColumn("lag", F.explode(F.lit(lags)))

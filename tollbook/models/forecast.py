@@ -22,6 +22,7 @@ def forecast_daily_events(
     """
     # Days are numbered from the origin. All that lie before the history share one number.
     day = F.greatest(F.datediff(utc.date_of(), F.lit(origin)), F.lit(-history_days - 1))
+    first_known_day = F.expr(f"greatest(least(first_day, -7), -{history_days})")
     calendar = (
         events.where(F.col("event_start_time") < utc.instant(utc.midnight(origin) + horizon_days * utc.DAY))
         .groupBy(F.col("event_type").alias("service_type"), day.alias("day"))
@@ -29,7 +30,7 @@ def forecast_daily_events(
         .groupBy("service_type")
         .agg(F.min("day").alias("first_day"), F.expr("map_from_entries(collect_list(struct(day, count))) AS counts"))
         .where("first_day < 0")
-        .withColumn("day", F.expr(f"explode(sequence(greatest(least(first_day, -7), -{history_days}), {horizon_days - 1}))"))
+        .withColumn("day", F.explode(F.sequence(first_known_day, F.lit(horizon_days - 1))))
         .selectExpr(
             "service_type",
             "day",
@@ -46,11 +47,8 @@ def forecast_daily_events(
         calendar.withColumn("past", F.sort_array(F.collect_list("seen").over(weekday)))
         .withColumn("past", F.expr(middle_half))
         .withColumn("typical", F.expr("aggregate(past, 0D, (total, events) -> total + events) / size(past)"))
-        .select(
-            "service_type",
-            F.date_add(F.lit(origin), "day").alias("event_date"),
-            "actual_events",
-            "naive_events",
-            (F.col("typical") * F.median(recent_ratio).over(service)).alias("forecast_events"),
-        )
+        .withColumn("forecast_events", F.col("typical") * F.median(recent_ratio).over(service))
+        .where("day >= 0")
+        .withColumn("event_date", F.date_add(F.lit(origin), "day"))
+        .select("service_type", "event_date", "actual_events", "naive_events", "forecast_events")
     )

@@ -39,7 +39,8 @@ def missing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the service type of staged rows that have none, and of the latest rows as a test."""
     staged = read_table(spark, data_dir, "usage_staged")
     is_training = F.expr(f"event_type IS NOT NULL AND received_at < {utc.instant_sql(TYPE_TRAINING_END)}")
-    predicted = type_repair.predict_types(staged.where(~is_training), type_repair.learn_patterns(staged.where(is_training)))
+    patterns = type_repair.learn_patterns(staged.where(is_training))
+    predicted = type_repair.predict_types(staged.where(~is_training), patterns)
     return predicted.select("row_id", "event_type", "predicted_type")
 
 

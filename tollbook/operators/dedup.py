@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import utc
 from tollbook.functions.keys import event_hash, is_identified
-from tollbook.schema import EVENT_IDENTITY
+from tollbook.schema import IDENTITY_BY_TIME
 from tollbook.session import MAX_BROADCAST_BYTES
 
-# Spark's sorts compare the first column cheaply, and the time is the one that rarely ties.
-IDENTITY_BY_TIME = sorted(EVENT_IDENTITY, key=lambda name: name != utc.EVENT_TIME)
-
 _BYTES_PER_HASH = 48
 
 
@@ -34,6 +31,11 @@ def first_per_event(rows: DataFrame, order: Sequence[str], within: Sequence[str]
     )
 
 
+def distinct_events(rows: DataFrame) -> DataFrame:
+    """Just the identifying values of each complete event, which is cheaper than finding its first row."""
+    return rows.where(is_identified()).select(*IDENTITY_BY_TIME).distinct()
+
+
 def absent_from(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of ``events`` whose event ``stored`` lacks."""
     return events.join(stored, IDENTITY_BY_TIME, "left_anti")

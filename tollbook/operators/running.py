@@ -2,18 +2,14 @@
 
 A window puts a whole group into one task. Here a group is cut into consecutive *blocks* instead. The
 blocks' totals are accumulated first, which is little work, and each block then starts from the total
-of those before it. The result is that of the plain window, and no task sees more than a block.
-
-There are three ways to choose blocks:
-
-* ``time_blocks``, or any other expression that rises with the order;
-* ``busy_key_blocks``, which cuts only the few keys that need it and so saves the others a shuffle;
-* ``range_blocks``, which is balanced for any order and distribution, at the price of a write.
+of those before it. The result is that of the plain window, and no window spans more than a block.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,50 +21,87 @@ from tollbook.storage import scratch
 # Output name -> (function, input). The function must be able to merge its own results: sum, min or max.
 Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
 
+_BEFORE_ALL_BLOCKS = -(2**62)
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """How to cut groups: by a ``number`` that never falls as the order rises.
+
+    If ``only`` is given, just the groups for which it holds are cut, and the others are handled whole.
+    """
+
+    number: Column
+    only: Column | None = None
+
+    @classmethod
+    def of_time(cls, time: str, width: timedelta = utc.HOUR) -> Self:
+        """Blocks of equal length in time. Null times, which sort first, get a block before all others."""
+        return cls(F.coalesce(utc.slot_number(width, time), F.lit(_BEFORE_ALL_BLOCKS)))
+
+    @classmethod
+    def of_busy_keys(cls, rows: DataFrame, key: str, time: str) -> Self:
+        """Blocks of time for only the busiest values of an integer ``key``, which saves the others two shuffles.
+
+        Blocks narrow as the busiest key grows, which balances their size against their number.
+        """
+        busy = busy_keys(rows, key)
+        width = min(utc.DAY, timedelta(days=90) / math.sqrt(max(busy.values(), default=1)))
+        return cls(cls.of_time(time, width).number, only=is_among(key, busy))
+
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    block: Column,
     aggregates: Aggregates,
+    blocks: Blocks | None = None,
     include_current: bool = True,
 ) -> DataFrame:
     """Add to each row the aggregates of its group's rows up to it, or only of those before it.
 
-    Within a group, ``block`` must never fall as ``order`` rises. A group whose ``block`` is null
-    throughout is small enough to be handled in one piece.
+    Without ``blocks``, the rows are cut into equal ranges of keys and order. That is balanced for any
+    data, but costs a write, since Spark would choose other boundaries each time it evaluated them.
     """
-    inputs = rows.withColumns({"_block": block, **{name: value for name, (_, value) in aggregates.items()}})
-    merged = {name: function(name) for name, (function, _) in aggregates.items()}
-
-    blocks = Window.partitionBy(*keys).orderBy("_block")
-    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        inputs.where("_block IS NOT NULL")
-        .groupBy(*keys, "_block")
-        .agg(*(total.alias(name) for name, total in merged.items()))
-        .withColumns({"_nth": F.row_number().over(blocks), **{n: t.over(earlier_blocks) for n, t in merged.items()}})
-        .where("_nth > 1")
-        .drop("_nth")
-    )
+    last_range = None
+    if blocks is None:
+        ranges = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+        rows, last_range = scratch.materialize_measured(ranges, F.max("_block"))
+        blocks = Blocks(F.col("_block"), only=F.lit(bool(last_range)))
+
+    is_cut = F.lit(True) if blocks.only is None else blocks.only
+    values = {name: value for name, (_, value) in aggregates.items()}
+    totals = {name: function(name) for name, (function, _) in aggregates.items()}
+    inputs = rows.withColumns({**values, "_block": F.when(is_cut, blocks.number), "_is_input": F.lit(True)})
+    entries = inputs.unionByName(_opening_totals(inputs.where(is_cut), keys, totals), allowMissingColumns=True)
+    if last_range:
+        entries = entries.repartitionById(last_range + 1, "_block")
 
     so_far = (
         Window.partitionBy(*keys, "_block")
         .orderBy("_is_input", *order)
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
+    accumulated = entries.withColumns({name: total.over(so_far) for name, total in totals.items()})
+    return accumulated.where("_is_input").drop("_is_input", "_block")
+
+
+def _opening_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """For each block but a group's first, one row with the totals of the blocks before it."""
+    in_order = Window.partitionBy(*keys).orderBy("_block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        inputs.withColumn("_is_input", F.lit(True))
-        .unionByName(openings.withColumn("_is_input", F.lit(False)), allowMissingColumns=True)
-        .withColumns({name: total.over(so_far) for name, total in merged.items()})
-        .where("_is_input")
-        .drop("_is_input", "_block")
+        rows.groupBy(*keys, "_block")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({name: total.over(earlier) for name, total in totals.items()})
+        .withColumns({"_place": F.row_number().over(in_order), "_is_input": F.lit(False)})
+        .where("_place > 1")
+        .drop("_place")
     )
 
 
 def as_of(
-    probes: DataFrame, history: DataFrame, keys: Sequence[str], block: Column, aggregates: Aggregates
+    probes: DataFrame, history: DataFrame, keys: Sequence[str], aggregates: Aggregates, blocks: Blocks | None = None
 ) -> DataFrame:
     """Add to each probe the aggregates of its key's history up to the probe's instant, inclusive.
 
@@ -81,30 +114,4 @@ def as_of(
         entries.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
     )
     by_name = {name: (function, F.col(name)) for name, (function, _) in aggregates.items()}
-    return running(timeline, keys, ["instant", "_is_probe"], block, by_name).where("_is_probe").drop("_is_probe")
-
-
-def time_blocks(time: str, width: timedelta = utc.HOUR) -> Column:
-    """Blocks of equal length in time. Null times, which sort first, get a block before all others."""
-    return F.coalesce(utc.slot_number(width, time), F.lit(-(2**62)))
-
-
-def busy_key_blocks(rows: DataFrame, key: str, time: str) -> Column:
-    """Blocks of time for the busiest values of an integer ``key`` in ``rows``; null for all others.
-
-    Blocks narrow as the busiest key grows, which balances their size against their number.
-    """
-    busy = busy_keys(rows, key)
-    if not busy:
-        return F.lit(None).cast("bigint")
-    width = min(utc.DAY, timedelta(days=90) / math.sqrt(max(busy.values())))
-    return F.when(is_among(key, busy), time_blocks(time, width))
-
-
-def range_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Add a ``block`` that cuts the rows into ranges of ``order`` of about equal size.
-
-    Start ``order`` with the grouping keys. The result is stored, since Spark would choose other
-    boundaries each time it evaluated the partitioning.
-    """
-    return scratch.materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    return running(timeline, keys, ["instant", "_is_probe"], by_name, blocks).where("_is_probe").drop("_is_probe")

@@ -80,12 +80,11 @@ def run_etl(
 def check_fact_table(warehouse: Warehouse, as_of: datetime) -> tuple[int, list[str]]:
     """Run the quality checks on the newest months and alert; return the future events and the issues."""
     facts = warehouse.facts
-    newest = facts.in_months(facts.months_from(as_of - checks.LOOKBACK))
-    findings = checks.check_events(newest, as_of)
-    future_date_count, issues, body = findings.select("future_date_count", "issues.message", alerts.issue_lines()).first()
+    findings = checks.check_events(facts.between(start=as_of - checks.LOOKBACK), as_of)
+    future_events, issues, body = findings.select("future_date_count", "issues.message", alerts.issue_lines()).first()
     if issues:
         alerts.record_one(warehouse, alerts.WARNING, facts.name, alerts.QUALITY_SUBJECT, body)
-    return future_date_count, issues
+    return future_events, issues
 
 
 def _load_totals(file_log: DataFrame) -> dict[str, int]:

@@ -21,6 +21,7 @@ from tollbook.operators import dedup
 from tollbook.operators.skew import Lookup
 from tollbook.quality import alerts, checks
 from tollbook.reporting import views
+from tollbook.schema import IDENTITY_BY_TIME
 from tollbook.sources.deliveries import Delivery, manifest_of
 from tollbook.sources.local import local_table
 from tollbook.storage import scratch
@@ -87,7 +88,7 @@ def _run_together(facts: FactTable, rows: DataFrame, runs: list[Verdict], retent
     arrivals = run_numbers.join(rows, ["file_id"]).withColumn("deleted_in", deleted_in)
     stays = dedup.first_per_event(arrivals, order=["run", "line_no"], within=["deleted_in"])
     if facts.partitions():
-        stays = stays.join(dedup.possible_matches(stored, arrivals), [*dedup.IDENTITY_BY_TIME, "deleted_in"], "left_anti")
+        stays = stays.join(dedup.possible_matches(stored, arrivals), [*IDENTITY_BY_TIME, "deleted_in"], "left_anti")
     stays = scratch.materialize(stays)
 
     spans = reduce(DataFrame.unionByName, (part.select("run", "deleted_in", future_until) for part in (stored, stays)))

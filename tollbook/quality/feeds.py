@@ -53,11 +53,13 @@ def arrival_delays(staged: DataFrame) -> DataFrame:
 def silent_stretches(events: DataFrame, min_hours: int = 2) -> DataFrame:
     """Find the runs of clock hours, between two of its events, in which a service had none."""
     # One row per service and hour is left for the window, however busy the service is.
-    hours = events.select(F.col("event_type").alias("service_type"), utc.slot_start(utc.HOUR).alias("gap_end")).distinct()
-    previous_hour_end = F.lag(utc.shifted("gap_end", utc.HOUR)).over(Window.partitionBy("service_type").orderBy("gap_end"))
+    hours = events.select(F.col("event_type").alias("service_type"), utc.slot_start(utc.HOUR).alias("gap_end"))
+    in_order = Window.partitionBy("service_type").orderBy("gap_end")
+    previous_hour_end = F.lag(utc.shifted("gap_end", utc.HOUR)).over(in_order)
     silent_hours = F.expr(f"(unix_micros(gap_end) - unix_micros(gap_start)) div {utc.micros(utc.HOUR)}")
     return (
-        hours.select("service_type", previous_hour_end.alias("gap_start"), "gap_end")
+        hours.distinct()
+        .select("service_type", previous_hour_end.alias("gap_start"), "gap_end")
         .withColumn("silent_hours", silent_hours)
         .where(F.col("silent_hours") >= min_hours)
     )

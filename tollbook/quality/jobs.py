@@ -33,7 +33,8 @@ def future_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each staged batch as of its arrival, and record an alert for every batch with issues."""
     raised = alerts.about_issues(scratch.materialize(checks.check_batches(read_table(spark, data_dir, "usage_staged"))))
-    alerts.record(Warehouse.temporary(spark), alerts.WARNING, raised.withColumn("source", F.expr("'batch ' || batch_id")))
+    by_batch = raised.withColumn("source", F.expr("'batch ' || batch_id"))
+    alerts.record(Warehouse.temporary(spark), alerts.WARNING, by_batch)
     return raised.selectExpr("batch_id", "as_of", "subject", "size(issues) AS issue_count", "body AS issue_lines")
 
 

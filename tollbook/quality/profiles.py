@@ -73,4 +73,5 @@ def orphans(events: DataFrame, subscribers: DataFrame, rate_plans: DataFrame) ->
         missing = usage.join(listed, key, "left_anti").withColumnRenamed(key, "missing_id")
         return missing.select(F.lit(dimension).alias("dimension"), "*")
 
-    return unlisted("customer", "customer_id", subscribers).unionByName(unlisted("rate_plan", "rate_plan_id", rate_plans))
+    customers = unlisted("customer", "customer_id", subscribers)
+    return customers.unionByName(unlisted("rate_plan", "rate_plan_id", rate_plans))

@@ -67,7 +67,10 @@ def _file_profiles(memberships: DataFrame) -> DataFrame:
         memberships.groupBy("file_id", "spread")
         .agg(F.sum("lines").alias("lines"))
         .withColumns(
-            {"file_lines": F.sum("lines").over(whole_file), "as_rare": F.sum("lines").over(whole_file.orderBy("spread"))}
+            {
+                "file_lines": F.sum("lines").over(whole_file),
+                "as_rare": F.sum("lines").over(whole_file.orderBy("spread")),
+            }
         )
         .where("as_rare * 2 > file_lines")
         .groupBy("file_id", "file_lines")

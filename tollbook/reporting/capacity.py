@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
-from tollbook.operators.running import running, time_blocks
-
-LONGEST_CALL = timedelta(weeks=1)
+from tollbook.operators.running import Blocks, running
 
 
 def active_customers(events: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
@@ -42,33 +40,28 @@ def active_customers(events: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
 def concurrent_call_peaks(events: DataFrame) -> DataFrame:
     """Each date's greatest number of voice calls in progress, and the first instant at which it is reached.
 
-    A call lasts its duration in started seconds, and is over at its end. Calls are cut at midnight,
-    which makes every date a sweep of its own over the instants at which calls begin and end.
+    Calls are cut at midnight, which makes every date a sweep of its own over the instants at which
+    calls begin and end. A call that ends just as another begins doesn't overlap it.
     """
     day = utc.micros(utc.DAY)
-    calls = events.where(
-        f"event_type = 'VOICE' AND charge >= 0 AND duration > 0 AND duration <= {LONGEST_CALL // utc.SECOND}"
-    ).selectExpr(
-        "event_start_time",
-        f"timestamp_micros(unix_micros(event_start_time) + ceil(duration) * {utc.micros(utc.SECOND)} - 1) AS last_moment",
-    )
+    days_touched = F.sequence(utc.slot_number(utc.DAY), utc.slot_number(utc.DAY, "last_moment"))
+    begins = f"greatest(event_start_time, timestamp_micros(day * {day}))"
     changes = (
-        calls.withColumn("day", F.explode(F.sequence(utc.slot_number(utc.DAY), utc.slot_number(utc.DAY, "last_moment"))))
-        .selectExpr(
-            "day",
-            f"""stack(2, greatest(event_start_time, timestamp_micros(day * {day})), 1,
-                         timestamp_micros(unix_micros(last_moment) + 1), -1) AS (instant, change)""",
-        )
+        events.where(measures.is_call())
+        .withColumn("call_end", measures.call_end())
+        .withColumn("last_moment", utc.shifted("call_end", -utc.MICROSECOND))
+        .withColumn("day", F.explode(days_touched))
+        .selectExpr("day", f"stack(2, {begins}, 1, call_end, -1) AS (instant, change)")
         .where(f"unix_micros(instant) < (day + 1) * {day}")
         .groupBy("day", "instant")
         .agg(F.sum("change").alias("change"))
     )
-    block = time_blocks("instant", timedelta(minutes=5))
+    blocks = Blocks.of_time("instant", timedelta(minutes=5))
     return (
-        running(changes, ["day"], ["instant"], block, {"calls": (F.sum, F.col("change"))})
+        running(changes, ["day"], ["instant"], {"calls": (F.sum, F.col("change"))}, blocks)
         .groupBy("day")
-        .agg(F.expr("min(struct(-calls AS fewer_calls, instant)) AS peak"))
-        .selectExpr("date_from_unix_date(int(day)) AS event_date", "-peak.fewer_calls AS peak_calls", "peak.instant AS peak_time")
+        .agg(F.expr("min(struct(-calls AS negated, instant AS peak_time)) AS peak"))
+        .selectExpr("date_from_unix_date(int(day)) AS event_date", "-peak.negated AS peak_calls", "peak.peak_time")
     )
 
 
@@ -89,13 +82,13 @@ def monthly_usage_percentiles(events: DataFrame, percents: Sequence[int] = (50,
     )
     sizes = histogram.groupBy(*group).agg(F.sum("count").alias("customer_months"))
     # Up to a value u this makes about sqrt(u) blocks of at most about sqrt(u) distinct values each.
-    block = F.expr("floor(sqrt(units))")
+    blocks = Blocks(F.expr("floor(sqrt(units))"))
     return (
-        running(histogram, group, ["units"], block, {"position": (F.sum, F.col("count"))})
+        running(histogram, group, ["units"], {"position": (F.sum, F.col("count"))}, blocks)
         .join(sizes, group)
         .groupBy(*group, "customer_months")
         .agg(
-            *(F.expr(f"min(units) FILTER (WHERE position * 100 >= customer_months * {p}) AS p{p}_units") for p in percents),
+            *(F.expr(f"min(if(position * 100 >= customer_months * {p}, units, NULL)) AS p{p}_units") for p in percents),
             F.max("units").alias("max_units"),
         )
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
-from tollbook.operators.running import range_blocks, running
+from tollbook.operators.running import running
+from tollbook.storage import scratch
 
 
 def cube(events: DataFrame) -> DataFrame:
@@ -64,13 +65,12 @@ def top_customers(events: DataFrame, places: int = 10) -> DataFrame:
 
 def spend_deciles(events: DataFrame) -> DataFrame:
     """Cut all customers into exact tenths by falling spend, and show each tenth's share of revenue."""
-    order = [F.desc("spend"), "customer_id"]
-    spenders = range_blocks(events.groupBy("customer_id").agg(measures.money_sum("charge").alias("spend")), order)
+    spenders = scratch.materialize(events.groupBy("customer_id").agg(measures.money_sum("charge").alias("spend")))
     so_far = Window.orderBy("decile")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = measures.ratio(F.sum("total_charge").over(so_far), F.sum("total_charge").over(overall))
     return (
-        running(spenders, [], order, F.col("block"), {"place": (F.sum, F.lit(1))})
+        running(spenders, [], [F.desc("spend"), "customer_id"], {"place": (F.sum, F.lit(1))})
         .withColumn("customers", spenders.agg(F.count("*")).scalar())
         .groupBy(F.expr("int((place - 1) * 10 div customers + 1) AS decile"))
         .agg(

@@ -1,7 +1,6 @@
 """A stored usage report that is brought up to date from new rows alone."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,20 +56,16 @@ class UsageSummary:
         unknown = present.join(self._members.before(increment).select(member), "member", "left_anti")
         newcomers = self._members.write(increment, unknown.select("member.*"))
 
-        contributions = [
-            events.selectExpr(
-                *dimensions, "1L AS event_count", "duration AS total_duration", "charge AS total_charge", "1L AS events_added"
-            ),
-            newcomers.selectExpr(*dimensions, "1L AS customer_count"),
-            self._totals.before(increment).drop("events_added"),
-        ]
+        additions = events.selectExpr(
+            *dimensions, "1L AS event_count", "1L AS events_added", "duration AS total_duration", "charge"
+        )
+        earlier = self._totals.before(increment).drop("events_added").withColumnRenamed("total_charge", "charge")
+        additive = ("event_count", "customer_count", "total_duration", "events_added")
         changed = (
-            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), contributions)
+            additions.unionByName(newcomers.selectExpr(*dimensions, "1L AS customer_count"), allowMissingColumns=True)
+            .unionByName(earlier, allowMissingColumns=True)
             .groupBy(*dimensions)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("event_count", "customer_count", "total_duration", "events_added")),
-                measures.money_sum("total_charge").alias("total_charge"),
-            )
+            .agg(*(F.sum(name).alias(name) for name in additive), measures.total_charge())
             .where("events_added > 0")
         )
         self._totals.upsert(increment, changed)

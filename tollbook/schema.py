@@ -34,6 +34,8 @@ USAGE_COLUMNS = tuple(USAGE_SCHEMA.fieldNames())
 # Rows that agree in the identity columns are one event, whatever their details say.
 EVENT_IDENTITY = ("customer_id", "event_start_time", "event_type", "rate_plan_id", "charge")
 EVENT_DETAILS = tuple(name for name in USAGE_COLUMNS if name not in EVENT_IDENTITY)
+# The identity for grouping, joining and sorting: sorts compare their first column cheaply, and times rarely tie.
+IDENTITY_BY_TIME = ["event_start_time", "customer_id", "event_type", "rate_plan_id", "charge"]
 
 # The order in which rows arrive. Of several copies of an event, the first in this order counts.
 FILE_ORDER = ("file_id", "line_no")

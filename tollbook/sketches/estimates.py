@@ -52,6 +52,7 @@ def charge_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99))
     The KLL sketches hold charges as whole hundred-millionths, since a double can't hold 18 digits.
     """
     group = ["service_type", "rate_plan_id"]
+    quantiles = {f"p{p}_charge": f"kll_sketch_get_quantile_bigint(sketch, {p / 100}D)" for p in percents}
     return (
         events.select(F.col("event_type").alias("service_type"), "rate_plan_id", "charge", _lane().alias("lane"))
         .groupBy(*group, "lane")
@@ -61,10 +62,7 @@ def charge_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99))
         .selectExpr(
             *group,
             "kll_sketch_get_n_bigint(sketch) AS event_count",
-            *(
-                f"cast(kll_sketch_get_quantile_bigint(sketch, {p / 100}D) * 0.00000001 AS decimal(18, 8)) AS p{p}_charge"
-                for p in percents
-            ),
+            *(f"cast({units} * 0.00000001 AS decimal(18, 8)) AS {name}" for name, units in quantiles.items()),
         )
     )
 

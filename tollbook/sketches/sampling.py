@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.keys import event_key, is_identified
-from tollbook.operators.running import running
+from tollbook.operators.running import Blocks, running
 from tollbook.operators.skew import Lookup
 from tollbook.schema import USAGE_COLUMNS
 from tollbook.storage import scratch
@@ -35,6 +35,6 @@ def stratified_sample(events: DataFrame, one_in: int = 100, margin: float = 6.0)
             break
         margin = 4 * margin + 1
 
-    block = F.floor(likely_rank / _ROWS_PER_BLOCK)
-    ranked = running(candidates, _STRATUM, ["event_uuid"], block, {"place": (F.sum, F.lit(1))})
+    blocks = Blocks(F.floor(likely_rank / _ROWS_PER_BLOCK))
+    ranked = running(candidates, _STRATUM, ["event_uuid"], {"place": (F.sum, F.lit(1))}, blocks)
     return ranked.where("place <= quota").select("event_uuid", *USAGE_COLUMNS, "stratum_size")

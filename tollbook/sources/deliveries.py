@@ -45,10 +45,11 @@ def list_deliveries(spark: SparkSession, path: str, manifest: DataFrame | None =
         if manifest is None:
             return [Delivery(1, path)]
         entries = []
-    ids = assign_ids([entry.url_path for entry in entries])
-    found = {ids[entry.url_path]: entry for entry in entries}
     if manifest is None:
-        return [Delivery(file_id, entry.name, entry.modified_at, entry) for file_id, entry in sorted(found.items())]
+        ids = assign_ids([entry.url_path for entry in entries])
+        listed = (Delivery(ids[entry.url_path], entry.name, entry.modified_at, entry) for entry in entries)
+        return sorted(listed, key=lambda delivery: delivery.file_id)
+    found = {_stated_id(entry.url_path): entry for entry in entries}
     announced = manifest.select("file_id", "file_name", "received_at").toArrow().to_pylist()
     return [
         Delivery(**row, entry=found[row["file_id"]])
@@ -60,12 +61,17 @@ def list_deliveries(spark: SparkSession, path: str, manifest: DataFrame | None =
 
 def assign_ids(url_paths: Sequence[str]) -> dict[str, int]:
     """Each delivery's id: that in its name if all are named ``file_id=<id>``, else its place in name order."""
-    ids = {path: int(match[1]) for path in url_paths if (match := _NAME_WITH_ID.fullmatch(path))}
-    if len(set(ids.values())) == len(url_paths):
+    ids = {path: _stated_id(path) for path in url_paths}
+    if len(set(ids.values()) - {None}) == len(url_paths):
         return ids
     return {path: place for place, path in enumerate(sorted(url_paths), start=1)}
 
 
+def _stated_id(url_path: str) -> int | None:
+    match = _NAME_WITH_ID.fullmatch(url_path)
+    return int(match[1]) if match else None
+
+
 def manifest_of(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     rows = [(delivery.file_id, delivery.file_name, delivery.received_at) for delivery in deliveries]
     return local_table(spark, rows, "file_id bigint, file_name string, received_at timestamp")

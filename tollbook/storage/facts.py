@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tollbook.functions import utc
 from tollbook.functions.keys import event_key
-from tollbook.schema import USAGE_COLUMNS, USAGE_SCHEMA
+from tollbook.schema import IDENTITY_BY_TIME, USAGE_COLUMNS, USAGE_SCHEMA
 from tollbook.storage.table import Table
 
 FACT_SCHEMA = StructType(
@@ -46,10 +46,15 @@ class FactTable(Table):
     def in_months(self, months: Collection[str]) -> DataFrame:
         return self.read().where(F.col("event_month").isin(*months))
 
-    def months_from(self, moment: datetime) -> list[str]:
-        """The stored months that can hold events at or after ``moment``."""
-        first = utc.as_utc(moment)
-        return [month for month in self.partitions() if _year_and_month(month) >= (first.year, first.month)]
+    def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The events from ``start`` up to but excluding ``end``, read from only the months that can hold them."""
+        months = set(self.months_until(end) if end else self.partitions())
+        bounds = [f"event_start_time < {utc.instant_sql(end)}"] if end else []
+        if start:
+            first = utc.as_utc(start)
+            months = {month for month in months if _year_and_month(month) >= (first.year, first.month)}
+            bounds.append(f"event_start_time >= {utc.instant_sql(start)}")
+        return self.in_months(months).where(" AND ".join(bounds) or "true")
 
     def months_until(self, moment: datetime) -> list[str]:
         """The stored months that can hold events at or before ``moment``."""
@@ -57,16 +62,19 @@ class FactTable(Table):
         return [month for month in self.partitions() if _year_and_month(month) <= (last.year, last.month)]
 
     def insert(self, events: DataFrame, source_column: str | None = None) -> Insertion:
-        """Append events that are known to be complete, distinct and absent from the table."""
+        """Append events that are known to be complete, distinct and absent from the table.
+
+        Tasks get equal ranges of time, so a huge month is split and each file covers a narrow period.
+        """
         loaded_at = datetime.now(UTC)
         source = F.col(source_column) if source_column else F.lit(None).cast("bigint")
-        dated = events.select(*USAGE_COLUMNS, source.alias("source_id"), utc.month_start().alias("event_month"))
         written = Observation()
         # Keys are added after the shuffle, which they would widen by a third. Counting there, in the
         # stage that writes, stays exact when tasks are retried.
         self.append(
-            self.balanced(dated)
-            .withColumn("event_month", utc.month_text(F.col("event_month")))
+            events.select(*USAGE_COLUMNS, source.alias("source_id"))
+            .repartitionByRange(*IDENTITY_BY_TIME)
+            .withColumn("event_month", utc.month_of())
             .observe(written, F.count("*").alias("rows"), F.collect_set("event_month").alias("months"))
             .withColumns({"event_uuid": event_key(), "loaded_at": utc.instant(loaded_at)})
         )

@@ -5,7 +5,7 @@ again after a crash, at whatever point, therefore gives the same rows. This is w
 refreshes exactly-once on plain Parquet, and it keeps the cost of a write proportional to the change.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +30,6 @@ class IncrementLog:
 
     def write(self, increment: int, rows: DataFrame) -> DataFrame:
         """Store an increment's rows and return them as stored."""
-        if inner_partitions := self.table.partition_by[1:]:
-            rows = rows.hint("rebalance", *inner_partitions)
         self.table.overwrite(rows.withColumn("increment", F.lit(increment)))
         return self.table.read().where(F.col("increment") == increment).drop("increment")
 
@@ -59,11 +57,13 @@ class UpsertTable:
         """The current rows, each with the ``increment`` that last changed it."""
         return self._warehouse.read(self._name)
 
-    def before(self, increment: int, matching: DataFrame | None = None) -> DataFrame:
-        """The table as an increment finds it; ``matching`` narrows it to given values of key columns."""
-        versions = self._versions.before(increment)
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
+    def before(self, increment: int, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as an increment finds it.
+
+        ``narrow`` filters the versions before the newest is picked, which saves shuffling those of
+        untouched keys. Whenever it keeps a version, it must keep that key's newer ones too.
+        """
+        versions = narrow(self._versions.before(increment))
         return versions.sparkSession.sql(self._newest_versions_sql, versions=versions).drop("increment")
 
     def upsert(self, increment: int, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,7 +27,7 @@ class Warehouse:
         self.database = database
         self._tables: dict[str, Table] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.root)}")
-        registered = dict(spark.sql(f"DESCRIBE DATABASE {database}").collect())["Location"]
+        registered = unquote(spark.catalog.getDatabase(database).locationUri)
         if files.qualified(spark, registered) != self.root:
             raise ValueError(f"The database '{database}' already belongs to the folder '{registered}'.")
 

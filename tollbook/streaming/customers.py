@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tollbook.functions import measures
+from tollbook.functions import measures, utc
 from tollbook.ingest.ledger import EventLedger
-from tollbook.operators.running import range_blocks, running
+from tollbook.operators.running import running
 from tollbook.operators.sessions import SESSION_GAP, activity_spans, session_totals, with_session_start
 from tollbook.operators.skew import Lookup
 from tollbook.schema import BATCH_ORDER
@@ -20,6 +20,7 @@ from tollbook.streaming import runner
 SESSION_TABLE = "live_sessions"
 SPEND_ALERT_TABLE = "spend_alerts"
 
+_SESSION_KEY = ["customer_id", "session_start"]
 _ACCOUNT_MONTH = ["customer_id", "event_month"]
 _SESSION_COLUMNS = """
     customer_id bigint, session_start timestamp, last_event_time timestamp,
@@ -36,25 +37,34 @@ def maintain_sessions(
 ) -> StreamingQuery:
     """Keep every customer's sessions. A late event may extend a session or join several into one."""
     ledger = EventLedger(warehouse, SESSION_TABLE)
-    sessions = UpsertTable(warehouse, SESSION_TABLE, StructType.fromDDL(_SESSION_COLUMNS), ["customer_id", "session_start"])
+    sessions = UpsertTable(warehouse, SESSION_TABLE, StructType.fromDDL(_SESSION_COLUMNS), _SESSION_KEY)
 
     def consume(increment: int, rows: DataFrame) -> None:
         events = ledger.admit(increment, rows)
-        known = sessions.before(increment, matching=events.select("customer_id").distinct())
+        known = sessions.before(increment, lambda versions: _within_reach(versions, events, gap))
         sessions.upsert(increment, _session_changes(known, activity_spans(events, gap), gap))
 
     return runner.start(staged, warehouse, SESSION_TABLE, consume, every)
 
 
+def _within_reach(sessions: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that come within ``gap`` of the period in which their customer has new events."""
+    reach = events.groupBy(F.col("customer_id").alias("active_id")).agg(
+        F.min(utc.shifted("event_start_time", -gap)).alias("earliest"),
+        F.max(utc.shifted("event_start_time", gap)).alias("latest"),
+    )
+    is_near = F.expr("customer_id = active_id AND last_event_time >= earliest AND session_start <= latest")
+    return sessions.join(reach, is_near, "left_semi")
+
+
 def _session_changes(known: DataFrame, new_spans: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that new spans create or alter, and deletions of the known ones that they absorb."""
     old_spans = known.withColumnRenamed("session_start", "first_event_time").withColumn("is_new", F.lit(False))
     spans = with_session_start(new_spans.withColumn("is_new", F.lit(True)).unionByName(old_spans), gap)
     # An absorbed session counts towards the one it is now part of, and leaves a deletion under its old start.
-    roles = """inline(if(
-        is_new OR first_event_time = session_start,
-        array(struct(session_start AS start, false AS is_deleted)),
-        array(struct(session_start AS start, false AS is_deleted), struct(first_event_time AS start, true AS is_deleted))))"""
+    part = "struct(session_start AS start, false AS is_deleted)"
+    deletion = "struct(first_event_time AS start, true AS is_deleted)"
+    roles = f"inline(if(is_new OR first_event_time = session_start, array({part}), array({part}, {deletion})))"
     return (
         spans.selectExpr("*", roles)
         .groupBy("customer_id", F.col("start").alias("session_start"), "is_deleted")
@@ -76,7 +86,8 @@ def raise_spend_alerts(
 
     def consume(increment: int, rows: DataFrame) -> None:
         events = ledger.admit(increment, rows)
-        known = spend.before(increment, matching=events.select(*_ACCOUNT_MONTH).distinct())
+        touched = events.select(*_ACCOUNT_MONTH).distinct()
+        known = spend.before(increment, lambda versions: versions.join(touched, _ACCOUNT_MONTH, "left_semi"))
         at_risk = (
             spend.upsert(increment, _spend_changes(known, events))
             .join(subscribers.select("customer_id", "spend_limit"), "customer_id")
@@ -106,12 +117,9 @@ def _spend_changes(known: DataFrame, events: DataFrame) -> DataFrame:
 
 def _first_rows_over_limit(events: DataFrame, at_risk: DataFrame) -> DataFrame:
     accounts = Lookup.computed(at_risk.select(*_ACCOUNT_MONTH, "opening_charge", "spend_limit"))
-    blocks = range_blocks(
-        accounts.join(events.select(*_ACCOUNT_MONTH, *BATCH_ORDER, "charge"), _ACCOUNT_MONTH),
-        [*_ACCOUNT_MONTH, *BATCH_ORDER],
-    )
+    charges = accounts.join(events.select(*_ACCOUNT_MONTH, *BATCH_ORDER, "charge"), _ACCOUNT_MONTH)
     return (
-        running(blocks, _ACCOUNT_MONTH, BATCH_ORDER, F.col("block"), {"added": (F.sum, F.col("charge"))})
+        running(charges, _ACCOUNT_MONTH, BATCH_ORDER, {"added": (F.sum, F.col("charge"))})
         .withColumn("running_charge", measures.money(F.col("opening_charge") + measures.money(F.col("added"))))
         .where("running_charge > spend_limit")
         .groupBy(*_ACCOUNT_MONTH)

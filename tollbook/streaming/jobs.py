@@ -48,7 +48,8 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep customers' sessions from the stream, merging those that a late event bridges."""
-    return _stream_staged_rows(spark, data_dir, customers.maintain_sessions).read(customers.SESSION_TABLE).drop("increment")
+    warehouse = _stream_staged_rows(spark, data_dir, customers.maintain_sessions)
+    return warehouse.read(customers.SESSION_TABLE).drop("increment")
 
 
 def stream_spend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
