@@ -24,6 +24,15 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, conf
     assert numbered(spark, tmp_path) == [*((1, n, text) for n, text in enumerate(texts, start=1)), (2, 1, "only")]
 
 
+def test_numbering_survives_a_change_in_how_files_are_split(spark, configure, tmp_path):
+    (tmp_path / "usage.csv").write_text("".join(f"{number}\n" for number in range(1, 1001)))
+    configure({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "7"})
+    lines = read_lines(spark, list_deliveries(spark, str(tmp_path)))
+    # This is what losing executors between two steps of a load does.
+    configure({"spark.sql.files.minPartitionNum": "3"})
+    assert lines.where("line_no = bigint(raw_line)").count() == 1000
+
+
 def test_a_folder_of_parts_is_one_delivery(spark, tmp_path):
     parts = tmp_path / "week 1"
     parts.mkdir()

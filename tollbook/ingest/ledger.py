@@ -7,8 +7,7 @@ from pyspark.sql.types import StructType
 
 from tollbook.functions import utc
 from tollbook.operators import dedup
-from tollbook.schema import BATCH_ORDER, EVENT_IDENTITY, IDENTITY_BY_TIME
-from tollbook.sources.dataset import TABLE_SCHEMAS
+from tollbook.schema import BATCH_ORDER, EVENT_IDENTITY, IDENTITY_BY_TIME, STAGED_SCHEMA
 from tollbook.storage.increments import IncrementLog
 from tollbook.storage.warehouse import Warehouse
 
@@ -23,8 +22,7 @@ class EventLedger:
     def __init__(self, warehouse: Warehouse, consumer: str, details: Sequence[str] = ()) -> None:
         """``details`` are the staged columns, beyond the identifying ones, that the consumer needs."""
         self._details = list(details)
-        staged = StructType.fromDDL(TABLE_SCHEMAS["usage_staged"])
-        schema = StructType([staged[name] for name in (*EVENT_IDENTITY, *details)]).add("event_month", "string")
+        schema = StructType([STAGED_SCHEMA[name] for name in (*EVENT_IDENTITY, *details)]).add("event_month", "string")
         self._log = IncrementLog(warehouse, f"{consumer}_events", schema, ["event_month"])
 
     def admit(self, increment: int, staged: DataFrame, counted_elsewhere: DataFrame | None = None) -> DataFrame:

@@ -87,7 +87,7 @@ def stage_deliveries(
     """
     spark = warehouse.spark
     manifest = manifest_of(spark, deliveries)
-    parsed = scratch.materialize(parsing.parse_lines(read_lines(spark, deliveries, line_ending)))
+    parsed = read_lines(spark, deliveries, line_ending, convert=parsing.parse_lines)
     strict = OnError(on_error) != OnError.QUARANTINE
     judged = validation.judge_files(manifest, validation.tally_files(parsed), strict)
     verdicts = [Verdict(**row) for row in judged.toArrow().sort_by("file_id").to_pylist()]

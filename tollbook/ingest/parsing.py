@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         # own copy of every conversion, and each line would be split dozens of times.
         .selectExpr("*", f"explode(array(CASE {first_fault} END)) AS fault")
         .selectExpr(
-            *FILE_ORDER,
+            *(name for name in lines.columns if name != "raw_line"),
             "field_count",
             *(f"typed_{name} AS {name}" for name in USAGE_COLUMNS),
             "if(fault IS NULL, NULL, make_valid_utf8(raw_line)) AS raw_line",

@@ -31,6 +31,16 @@ USAGE_SCHEMA = StructType(
 )
 USAGE_COLUMNS = tuple(USAGE_SCHEMA.fieldNames())
 
+# Typed rows that have arrived in batches and are not yet checked or loaded.
+STAGED_SCHEMA = StructType(
+    [
+        StructField("row_id", LongType()),
+        StructField("batch_id", LongType()),
+        StructField("received_at", TimestampType()),
+        *USAGE_SCHEMA,
+    ]
+)
+
 # Rows that agree in the identity columns are one event, whatever their details say.
 EVENT_IDENTITY = ("customer_id", "event_start_time", "event_type", "rate_plan_id", "charge")
 EVENT_DETAILS = tuple(name for name in USAGE_COLUMNS if name not in EVENT_IDENTITY)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions import utc
-from tollbook.schema import USAGE_SCHEMA, ddl
+from tollbook.schema import STAGED_SCHEMA, USAGE_SCHEMA, ddl
 from tollbook.storage.warehouse import Warehouse
 
 # The moment at which the dataset was taken. The named jobs use it as their clock.
@@ -18,7 +18,7 @@ SNAPSHOT_TIME = datetime(2024, 8, 31, 12, tzinfo=UTC)
 TABLE_SCHEMAS = {
     "usage_files": "file_id bigint, file_name string, received_at timestamp",
     "usage_lines": "file_id bigint, line_no bigint, raw_line string",
-    "usage_staged": f"row_id bigint, batch_id bigint, received_at timestamp, {ddl(USAGE_SCHEMA)}",
+    "usage_staged": ddl(STAGED_SCHEMA),
     "usage_facts": ddl(USAGE_SCHEMA),
     "rate_plans": (
         "rate_plan_id bigint, plan_name string, plan_family string, monthly_fee decimal(18,8), voice_allowance bigint"

@@ -7,7 +7,7 @@ A byte-order mark at the very start of a file is taken as the encoding's signatu
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tollbook.operators.skew import Lookup
 from tollbook.sources.local import local_table
-from tollbook.storage import files
+from tollbook.storage import files, scratch
 
+_SPLIT = ("part", "split_start")
 _NAME_WITH_ID = re.compile(r".*/file_id=(-?\d+)")
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
 
@@ -77,19 +78,36 @@ def manifest_of(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFram
     return local_table(spark, rows, "file_id bigint, file_name string, received_at timestamp")
 
 
-def read_lines(spark: SparkSession, deliveries: Sequence[Delivery], line_ending: str | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession,
+    deliveries: Sequence[Delivery],
+    line_ending: str | None = None,
+    convert: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
     """The lines of the deliveries that came: file_id, line_no counting from 1, and raw_line.
 
-    Without a ``line_ending``, lines may end in LF, CRLF or CR.
+    The files are read once, into scratch space. ``convert`` may parse raw_line on the way there and must
+    keep the other columns. Without a ``line_ending``, lines may end in LF, CRLF or CR.
     """
     entries = {delivery.file_id: delivery.entry for delivery in deliveries if delivery.entry}
     depths = {entry.url_path.count("/") for entry in entries.values()}
     if len(depths) > 1:
         raise ValueError("Deliveries that are read together must lie equally deep in their folders.")
     paths = [_GLOB_SYNTAX.sub(r"\\\g<0>", entry.path) for entry in entries.values()]
-    text = located(spark.read.text(paths, lineSep=line_ending, recursiveFileLookup=True))
+    text = spark.read.text(paths, lineSep=line_ending, recursiveFileLookup=True)
+    stored = scratch.materialize(convert(with_counter(located(text))))
     ids = {entry.url_path: file_id for file_id, entry in entries.items()}
-    return number_lines(text, count_splits(text, max(depths, default=0)), ids)
+    return number_lines(stored, count_splits(stored, max(depths, default=0)), ids)
+
+
+def read_heads(spark: SparkSession, deliveries: Sequence[Delivery], count: int) -> DataFrame:
+    """Like ``read_lines``, but only the first ``count`` lines of each delivery."""
+
+    def head_of_each_split(text: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("counter"))
+        return text.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+    return read_lines(spark, deliveries, convert=head_of_each_split).where(F.col("line_no") <= count)
 
 
 def located(text: DataFrame) -> DataFrame:
@@ -99,28 +117,35 @@ def located(text: DataFrame) -> DataFrame:
     )
 
 
-def count_splits(text: DataFrame, depth: int) -> DataFrame:
-    """Count the ``located`` lines of each split. The first ``depth`` steps of its path are its ``delivery``."""
+def with_counter(text: DataFrame) -> DataFrame:
+    """Add a ``counter`` that rises by one from line to line within a split.
+
+    Store the result before using it twice: Spark cuts files into splits by the number of cores it has
+    at the moment, so two scans need not agree once an executor has come or gone.
+    """
+    return text.withColumn("counter", F.monotonically_increasing_id())
+
+
+def count_splits(stored: DataFrame, depth: int) -> DataFrame:
+    """Count the lines of each split. The first ``depth`` steps of its file's path are its ``delivery``."""
     url_path = F.regexp_replace("part", "^[^/]*:(//[^/]*)?", "")
     return (
-        text.withColumn("counter", F.monotonically_increasing_id())
-        .groupBy("part", "split_start")
+        stored.groupBy(*_SPLIT)
         .agg(F.count("*").alias("lines"), F.min("counter").alias("first_counter"))
         .withColumn("delivery", F.substring_index(url_path, "/", depth + 1))
     )
 
 
-def number_lines(text: DataFrame, splits: DataFrame, ids: dict[str, int]) -> DataFrame:
-    """Number ``located`` lines within their delivery by adding the lines of the splits before theirs.
+def number_lines(stored: DataFrame, splits: DataFrame, ids: dict[str, int]) -> DataFrame:
+    """Number lines within their delivery by adding the lines of the splits before theirs.
 
-    A large file is thus still read by many tasks, and the text is never sorted or gathered by file.
+    A large file is thus read by many tasks, and its text is never sorted or gathered in one place.
     """
     # Padding the numbers in a name makes part-100000 follow part-99999.
     part_order = F.expr(r"regexp_replace(regexp_replace(part, r'\d+', '000000000$0'), r'0*(\d{10,})', '$1')")
-    in_order = Window.partitionBy("file_id").orderBy(part_order, "part", "split_start")
+    in_order = Window.partitionBy("file_id").orderBy(part_order, *_SPLIT)
     shift = F.sum("lines").over(in_order) - F.expr("lines + first_counter - 1")
-    file_ids = local_table(text.sparkSession, ids.items(), "delivery string, file_id bigint")
-    shifts = splits.join(file_ids, "delivery").select("part", "split_start", "file_id", shift.alias("shift"))
-    counted = text.withColumn("counter", F.monotonically_increasing_id())
-    shifted = Lookup.computed(shifts).join(counted, ["part", "split_start"])
-    return shifted.selectExpr("file_id", "counter + shift AS line_no", "raw_line")
+    file_ids = local_table(stored.sparkSession, ids.items(), "delivery string, file_id bigint")
+    shifts = Lookup.computed(splits.join(file_ids, "delivery").select(*_SPLIT, "file_id", shift.alias("shift")))
+    content = [name for name in stored.columns if name not in (*_SPLIT, "counter")]
+    return shifts.join(stored, _SPLIT).selectExpr("file_id", "counter + shift AS line_no", *content)

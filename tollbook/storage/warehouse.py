@@ -1,5 +1,6 @@
 """A folder of tables and the catalog database through which SQL users reach them."""
 
+import atexit
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
@@ -34,7 +35,10 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
         """An empty warehouse in scratch space, which goes when the application ends."""
-        return cls(spark, scratch.new_folder(spark), f"tollbook_{uuid.uuid4().hex}")
+        warehouse = cls(spark, scratch.new_folder(spark), f"tollbook_{uuid.uuid4().hex}")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_unregister, warehouse.database)
+        return warehouse
 
     def reopened(self) -> Self:
         """The same warehouse as a new process would find it, knowing only what is stored."""
@@ -79,3 +83,9 @@ class Warehouse:
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view. It stores its SQL, not its rows, so it always shows current data."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
+
+
+def _unregister(temporary_database: str) -> None:
+    """Take a temporary warehouse out of a metastore, which would outlive its files."""
+    if spark := SparkSession.getActiveSession():
+        spark.sql(f"DROP DATABASE IF EXISTS {temporary_database} CASCADE")

@@ -4,7 +4,6 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.ingest import parsing
@@ -37,9 +36,10 @@ def load_on_arrival(
 
 
 def _load_increment(warehouse: Warehouse, depth: int, increment: int, text: DataFrame) -> None:
-    splits, arrived = scratch.materialize_measured(deliveries.count_splits(text, depth), F.collect_set("delivery"))
-    ids = deliveries.assign_ids(arrived)
-    parsed = scratch.materialize(parsing.parse_lines(deliveries.number_lines(text, splits, ids)))
+    stored = scratch.materialize(parsing.parse_lines(deliveries.with_counter(text)))
+    splits = deliveries.count_splits(stored, depth)
+    ids = deliveries.assign_ids([split.delivery for split in splits.select("delivery").distinct().collect()])
+    parsed = deliveries.number_lines(stored, splits, ids)
 
     names = [(file_id, unquote(path.rpartition("/")[2])) for path, file_id in ids.items()]
     named = Lookup.local(text.sparkSession, names, "file_id bigint, file_name string")

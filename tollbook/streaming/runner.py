@@ -5,14 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tollbook.sources.dataset import TABLE_SCHEMAS
+from tollbook.schema import STAGED_SCHEMA
 from tollbook.storage import scratch
 from tollbook.storage.warehouse import Warehouse
 
 
 def staged_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows from the Parquet files that land in a folder. Batches must land in their order."""
-    return spark.readStream.schema(TABLE_SCHEMAS["usage_staged"]).parquet(folder)
+    return spark.readStream.schema(STAGED_SCHEMA).parquet(folder)
 
 
 def start(
