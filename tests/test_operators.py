@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, at, plan_of, tuples
+from tollbook.functions.utc import HOUR
 from tollbook.operators import graphs
 from tollbook.operators.running import Blocks, as_of, running
 from tollbook.operators.skew import Lookup
@@ -46,9 +47,9 @@ def test_running_totals_equal_a_plain_scan_and_spread_the_hot_key(spark, configu
     configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "8"})
     rows = readings(1)
     frame = local_table(spark, rows, READINGS)
-    blocks = {"time": Blocks.of_time("instant"), "busy": Blocks.of_busy_keys(frame, "key", "instant"), "range": None}
+    blocks = {"time": Blocks.of_time("instant", HOUR), "busy": Blocks.of_busy_keys(frame, "key", "instant")}
     totals = {"total": (F.sum, F.col("amount"))}
-    result = running(frame, ["key"], ["instant", "id"], totals, blocks[cut_by], include_current)
+    result = running(frame, ["key"], ["instant", "id"], totals, blocks.get(cut_by), include_current)
 
     def expected(row):
         limit = (row[1], row[2] + include_current)
@@ -58,14 +59,23 @@ def test_running_totals_equal_a_plain_scan_and_spread_the_hot_key(spark, configu
     assert largest_task_share(result) < 0.3
 
 
-def test_as_of_includes_history_at_the_probes_own_instant(spark):
+def test_a_key_whose_rows_all_share_one_instant_is_still_spread(spark, configure):
+    configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "8"})
+    burst = local_table(spark, [(0, at("2024-01-01"), n, 1) for n in range(2000)], READINGS)
+    blocks = Blocks.of_busy_keys(burst, "key", "instant")
+    result = running(burst, ["key"], ["instant"], {"total": (F.sum, F.col("amount"))}, blocks)
+    assert sorted(tuples(result, "total")) == [(n,) for n in range(1, 2001)]
+    assert largest_task_share(result) < 0.3
+
+
+def test_as_of_includes_history_at_the_probes_own_instant(spark, configure):
+    configure(AS_IF_LARGE)
     history, probes = readings(2), readings(3, 200)
     result = as_of(
         local_table(spark, probes, READINGS),
         local_table(spark, history, READINGS),
         ["key"],
         {"total": (F.sum, F.col("amount")), "latest": (F.max, F.col("instant"))},
-        Blocks.of_time("instant"),
     )
     expected = []
     for key, instant, probe_id, _ in probes:

@@ -6,14 +6,27 @@ import pytest
 
 from tests.support import duck, plan_of, tuples
 from tollbook import catalog
+from tollbook.storage import scratch
 
 JOBS = catalog.jobs()
 
 
 @pytest.fixture
-def plan(spark, configure, sample_dir):
+def plan(spark, configure, monkeypatch, sample_dir):
+    """The physical plans of a job: those of its intermediate results, and that of its final one."""
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    return lambda name: plan_of(JOBS[name](spark, sample_dir))
+    materialize, plans = scratch.materialize, []
+
+    def note_and_materialize(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    def plans_of(name):
+        final = plan_of(JOBS[name](spark, sample_dir))
+        return "\n".join([*plans, final])
+
+    monkeypatch.setattr(scratch, "materialize", note_and_materialize)
+    return plans_of
 
 
 @pytest.mark.parametrize(

@@ -9,29 +9,25 @@ from tollbook.functions import measures, utc
 from tollbook.operators.running import Blocks, as_of, running
 from tollbook.operators.skew import Lookup
 from tollbook.schema import EVENT_IDENTITY
+from tollbook.storage import scratch
 
 # Events that agree in these differ only in their time.
 _SAME_CHARGE = [name for name in EVENT_IDENTITY if name != utc.EVENT_TIME]
 
 
 def repeated_charges(events: DataFrame, within: timedelta = timedelta(seconds=2)) -> DataFrame:
-    """Positive charges that follow an otherwise identical one by at most ``within``.
-
-    Events are compared inside short slots of time, so no window holds more than one slot of one
-    customer. The few events at the very end of a slot are also shown to the next one.
-    """
-    slot = 60 * within
-    reached_slots = F.sequence(utc.slot_number(slot), utc.slot_number(slot, "reach"))
-    in_slot = Window.partitionBy("slot", *_SAME_CHARGE).orderBy("event_start_time")
-    return (
-        events.where("charge > 0")
-        .withColumn("reach", utc.shifted("event_start_time", within))
-        .select(*EVENT_IDENTITY, F.explode(reached_slots).alias("slot"))
-        .withColumn("previous_time", F.lag("event_start_time").over(in_slot))
-        .withColumn("gap_micros", utc.micros_between("previous_time", "event_start_time"))
-        .where((F.col("slot") == utc.slot_number(slot)) & (F.col("gap_micros") <= utc.micros(within)))
-        .drop("slot")
+    """Positive charges that follow an otherwise identical one by at most ``within``."""
+    charges = events.where("charge > 0").select(*EVENT_IDENTITY)
+    compared = running(
+        charges,
+        keys=_SAME_CHARGE,
+        order=["event_start_time"],
+        aggregates={"previous_time": (F.max, F.col("event_start_time"))},
+        blocks=Blocks.of_busy_keys(charges, "customer_id", "event_start_time"),
+        include_current=False,
     )
+    gap = utc.micros_between("previous_time", "event_start_time")
+    return compared.withColumn("gap_micros", gap).where(F.col("gap_micros") <= utc.micros(within))
 
 
 def overlapping_calls(events: DataFrame) -> DataFrame:
@@ -59,24 +55,22 @@ def match_refunds(events: DataFrame, lookback: timedelta = timedelta(days=30)) -
     The count is the difference of two running counts, at the refund and just before its lookback, so
     refunds are never paired with charges, of which one customer can have millions alike.
     """
-    refunds = events.where("charge < 0").selectExpr(
-        "customer_id", "event_start_time", "event_type", "rate_plan_id", "-charge AS charge"
-    )
-    refunded = Lookup.computed(refunds.select(*_SAME_CHARGE).distinct())
-    charges = refunded.join(events, _SAME_CHARGE, "semi").withColumnRenamed("event_start_time", "instant")
+    opposite = -F.col("charge")
+    refunds = scratch.materialize(events.where("charge < 0").select(*EVENT_IDENTITY).withColumn("charge", opposite))
+    refunded = Lookup.of(refunds.select(*_SAME_CHARGE).distinct()).join(events, _SAME_CHARGE, "semi")
+    charges = scratch.materialize(refunded.select(*_SAME_CHARGE, F.col("event_start_time").alias("instant")))
     just_before = utc.shifted("event_start_time", -lookback - utc.MICROSECOND)
     counted = as_of(
         refunds.withColumn("instant", F.explode(F.array(just_before, "event_start_time"))),
         charges,
         keys=_SAME_CHARGE,
         aggregates={"charges": (F.sum, F.lit(1)), "latest": (F.max, F.col("instant"))},
-        blocks=Blocks.of_time("instant"),
     )
     return (
         counted.fillna(0, ["charges"])
         .groupBy(*EVENT_IDENTITY)
         .agg(F.expr("max(charges) - min(charges) AS candidate_count"), F.max("latest").alias("original_time"))
-        .withColumn("charge", -F.col("charge"))
+        .withColumn("charge", opposite)
         .withColumn("original_time", F.expr("if(candidate_count > 0, original_time, NULL)"))
     )
 

@@ -53,7 +53,7 @@ def exhausted_allowances(events: DataFrame, rate_plans: DataFrame) -> DataFrame:
         Lookup.of(rate_plans.select("rate_plan_id", "voice_allowance").dropna())
         .join(calls, ["rate_plan_id"])
         .withColumn("month_start", utc.month_start())
-        .select(*group, "event_start_time", "duration")
+        .select(*group, "event_start_time", "duration", "charge")
     )
     blocks = Blocks.of_busy_keys(calls, "customer_id", "event_start_time")
     return (

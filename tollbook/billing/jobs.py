@@ -39,8 +39,8 @@ def late_usage_rebilling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the corrections that newly staged events make to the bills of months already closed."""
     stored, staged, rate_plans = read_tables(spark, data_dir, "usage_facts", "usage_staged", "rate_plans")
     is_closed = f"event_start_time < {utc.instant_sql(utc.midnight(SNAPSHOT_TIME.replace(day=1)))}"
-    billed = stored.where(is_closed)
-    late_events = dedup.absent_from(dedup.distinct_events(staged.where(is_closed)), billed)
+    billed, late = stored.where(is_closed), staged.where(is_closed)
+    late_events = dedup.absent_from(dedup.distinct_events(late), dedup.possible_matches(billed, late))
     return bills.bill_corrections(billed, late_events, rate_plans)
 
 

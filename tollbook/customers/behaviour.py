@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tollbook.functions import measures, utc
 from tollbook.operators.running import Blocks, as_of, running
 from tollbook.operators.sessions import SESSION_GAP, activity_spans, session_totals, with_session_start
+from tollbook.schema import EVENT_IDENTITY
 
 
 def usage_profiles(events: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def plan_moves(events: DataFrame) -> DataFrame:
 
     If a customer has events under several plans at one instant, the greatest id is their plan then.
     """
-    usage = events.select("customer_id", "event_start_time", "rate_plan_id")
+    usage = events.select(*EVENT_IDENTITY)
     compared = running(
         usage,
         keys=["customer_id"],
@@ -103,7 +104,6 @@ def campaign_effects(contacts: DataFrame, events: DataFrame, span: timedelta = t
         events.withColumnRenamed("event_start_time", "instant"),
         keys=["customer_id"],
         aggregates={"events": (F.sum, F.lit(1)), "charge": (F.sum, F.col("charge"))},
-        blocks=Blocks.of_busy_keys(events, "customer_id", "instant"),
     )
     differences = {
         f"{measure}_{side}": f"CASE edge WHEN {edge} THEN -{measure} WHEN {edge + 1} THEN {measure} END"

@@ -69,23 +69,20 @@ def history(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
     ``valid_from`` is inclusive and null for the registered values; ``valid_to`` is exclusive and null
     for a period that still lasts. A deletion ends a period, and a change that alters nothing doesn't.
     """
-    dated = changes.where("changed_at IS NOT NULL")
-    effective = dated.groupBy("customer_id", "changed_at").agg(F.max(_version()).alias("version"))
-    registered = _as_registered(subscribers).select("customer_id", "changed_at", _version().alias("version"))
-    versions = registered.unionByName(effective)
-    hours = Blocks.of_time("changed_at")
-
+    versions = _versions(subscribers, changes)
+    blocks = Blocks.of_busy_keys(versions, "customer_id", "instant")
     previous = {"previous": (F.max, F.col("version"))}
-    turns = scratch.materialize(
-        running(versions, ["customer_id"], ["changed_at"], previous, hours, include_current=False)
+    turns = (
+        running(versions, ["customer_id"], ["instant"], previous, blocks, include_current=False)
         .where("previous.state IS DISTINCT FROM version.state")
-        .select("customer_id", "changed_at", "version.state.*")
+        .select("customer_id", "instant", "version.state.*")
     )
-    following = {"valid_to": (F.min, F.col("changed_at"))}
+    following = {"valid_to": (F.min, F.col("instant"))}
+    backwards = blocks and blocks.reversed()
     return (
-        running(turns, ["customer_id"], [F.desc("changed_at")], following, Blocks(-hours.number), include_current=False)
+        running(turns, ["customer_id"], [F.desc("instant")], following, backwards, include_current=False)
         .where("NOT is_deleted")
-        .selectExpr("customer_id", "changed_at AS valid_from", "valid_to", "segment", "area")
+        .selectExpr("customer_id", "instant AS valid_from", "valid_to", "segment", "area")
     )
 
 
@@ -133,14 +130,18 @@ def usage_without_subscription(events: DataFrame, subscribers: DataFrame, change
 def _with_version(events: DataFrame, subscribers: DataFrame, changes: DataFrame) -> DataFrame:
     """Each event's customer_id, instant and charge, with the ``version`` of the customer then, if any."""
     usage = events.selectExpr("customer_id", "event_start_time AS instant", "charge")
-    versions = (
+    return as_of(usage, _versions(subscribers, changes), ["customer_id"], {"version": (F.max, F.col("version"))})
+
+
+def _versions(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The one ``version`` that takes effect for a customer at each ``instant``, which is null for a registration."""
+    dated = changes.where("changed_at IS NOT NULL")
+    return scratch.materialize(
         _as_registered(subscribers)
-        .unionByName(changes.where("changed_at IS NOT NULL"), allowMissingColumns=True)
-        .withColumn("instant", F.col("changed_at"))
+        .unionByName(dated, allowMissingColumns=True)
+        .groupBy("customer_id", F.col("changed_at").alias("instant"))
+        .agg(F.max(_version()).alias("version"))
     )
-    both = usage.select("customer_id").unionByName(versions.select("customer_id"))
-    blocks = Blocks.of_busy_keys(both, "customer_id", "instant")
-    return as_of(usage, versions, ["customer_id"], {"version": (F.max, _version())}, blocks)
 
 
 def _as_registered(subscribers: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def month_of(column: str = EVENT_TIME) -> Column:
 
 def wall_clock(column: str = EVENT_TIME) -> Column:
     """The time as a UTC clock shows it, as a timestamp without a zone."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.000001' SECOND * unix_micros({column})")
 
 
 def shifted(column: str, by: timedelta) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
 from tollbook.functions.keys import event_key, is_identified
-from tollbook.operators.dedup import absent_from
+from tollbook.operators.dedup import absent_from, possible_matches
 from tollbook.schema import EVENT_DETAILS, EVENT_IDENTITY, IDENTITY_BY_TIME, USAGE_COLUMNS
 
 
@@ -18,7 +18,8 @@ def account_for_rows(staged: DataFrame, stored: DataFrame) -> DataFrame:
     complete = staged.groupBy("batch_id").agg(
         F.count_if(~is_identified()).alias("rows_incomplete"), F.count_if(is_identified()).alias("rows_staged")
     )
-    copies = absent_from(staged.where(is_identified()).groupBy(*IDENTITY_BY_TIME, "batch_id").count(), stored)
+    sent = staged.where(is_identified()).groupBy(*IDENTITY_BY_TIME, "batch_id").count()
+    copies = absent_from(sent, possible_matches(stored, staged))
     unstored = copies.groupBy("batch_id").agg(F.sum("count").alias("unstored"))
     first_sent = (
         copies.groupBy(*IDENTITY_BY_TIME)
@@ -47,7 +48,7 @@ def conflicting_copies(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Events whose copies differ in flags, duration or label, so that skipping duplicates loses something."""
     arriving = staged.where(is_identified()).groupBy(*USAGE_COLUMNS).agg(F.count("*").alias("copies"))
     # An event is stored at most once, so it can only be in conflict if it is also staged.
-    kept = stored.select(*IDENTITY_BY_TIME, F.struct(*EVENT_DETAILS).alias("kept"))
+    kept = possible_matches(stored, staged).select(*IDENTITY_BY_TIME, F.struct(*EVENT_DETAILS).alias("kept"))
     is_stored_variant = " AND ".join(["kept IS NOT NULL", *(f"kept.{name} <=> {name}" for name in EVENT_DETAILS)])
     stored_copies = "int(any(kept IS NOT NULL))"
     return (

@@ -33,7 +33,7 @@ class EventLedger:
         else:
             events = dedup.distinct_events(staged)
         if counted_elsewhere is not None:
-            events = dedup.absent_from(events, counted_elsewhere)
+            events = dedup.absent_from(events, dedup.possible_matches(counted_elsewhere, staged))
         if self._log.has_rows_before(increment):
             events = dedup.absent_from(events, dedup.possible_matches(self._log.before(increment), staged))
         by_time = events.repartitionByRange(*IDENTITY_BY_TIME)

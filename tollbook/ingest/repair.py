@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.running import Blocks, as_of
+from tollbook.operators.running import as_of
 from tollbook.operators.skew import Lookup
+from tollbook.storage import scratch
 
 
 def propose_plans(staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -14,15 +15,17 @@ def propose_plans(staged: DataFrame, stored: DataFrame) -> DataFrame:
     how fresh the evidence is. Both are null without such an event.
     """
     gaps = staged.where("rate_plan_id IS NULL AND customer_id IS NOT NULL AND event_start_time IS NOT NULL")
-    instant = F.col("event_start_time")
-    history = Lookup.computed(gaps.select("customer_id").distinct()).join(stored, ["customer_id"], "semi")
-    everyone = gaps.select("customer_id").unionByName(stored.select("customer_id"))
+    history = (
+        Lookup.computed(gaps.select("customer_id").distinct())
+        .join(stored, ["customer_id"], "semi")
+        .groupBy("customer_id", F.col("event_start_time").alias("instant"))
+        .agg(F.max("rate_plan_id").alias("rate_plan_id"))
+    )
     matched = as_of(
-        gaps.withColumn("instant", instant),
-        history.withColumn("instant", instant),
+        gaps.withColumn("instant", F.col("event_start_time")),
+        scratch.materialize(history),
         keys=["customer_id"],
         aggregates={"latest": (F.max, F.struct("instant", "rate_plan_id"))},
-        blocks=Blocks.of_busy_keys(everyone, "customer_id", "instant"),
     )
     return matched.selectExpr(
         *staged.columns, "latest.rate_plan_id AS proposed_plan_id", "latest.instant AS plan_seen_at"

@@ -4,7 +4,7 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tollbook.functions import utc
@@ -42,20 +42,25 @@ def absent_from(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def possible_matches(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Narrow a table partitioned by ``event_month`` to a superset of the events that are arriving.
+    """Narrow stored events to a superset of those that are arriving, ahead of a join with them.
 
-    Months without arrivals are not read. Months with only a few, the stragglers of a late feed, are
-    filtered by the broadcast hashes of those few, so that one late row doesn't cost the shuffle of a
-    whole month. As many months are filtered as fit into one broadcast; the others are passed on whole.
+    Months without arrivals are left out, and not even read if ``stored`` is partitioned by
+    ``event_month``. Months with only a few, the stragglers of a late feed, are filtered by the broadcast
+    hashes of those few, so that one late row doesn't cost the shuffle of a whole month. As many months
+    are filtered as fit into one broadcast; the others are passed on whole.
     """
     dated = arriving.where(is_identified()).select(utc.month_start().alias("first_day"), event_hash().alias("hash"))
     counts = dated.groupBy("first_day").agg(F.count("*").alias("rows"))
     months = sorted(counts.select("rows", "first_day", utc.month_text(F.col("first_day")).alias("name")).collect())
     room = MAX_BROADCAST_BYTES.value(arriving.sparkSession) // _BYTES_PER_HASH
     fitting = bisect_right(list(accumulate(month.rows for month in months)), room)
-    sparse, dense = (
-        stored.where(F.col("event_month").isin([month.name for month in part]))
-        for part in (months[:fitting], months[fitting:])
-    )
-    hashes = dated.where(F.col("first_day").isin([month.first_day for month in months[:fitting]])).select("hash")
-    return sparse.join(F.broadcast(hashes), event_hash() == F.col("hash"), "left_semi").unionByName(dense)
+    sparse, dense = months[:fitting], months[fitting:]
+    hashes = F.broadcast(dated.where(F.col("first_day").isin([month.first_day for month in sparse])).select("hash"))
+    filtered = _in_months(stored, sparse).join(hashes, event_hash() == F.col("hash"), "left_semi")
+    return filtered.unionByName(_in_months(stored, dense))
+
+
+def _in_months(events: DataFrame, months: list[Row]) -> DataFrame:
+    if "event_month" in events.columns:
+        return events.where(F.col("event_month").isin([month.name for month in months]))
+    return events.where(utc.month_start().isin([month.first_day for month in months]))

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import utc
 from tollbook.operators.skew import busy_keys, is_among
+from tollbook.session import BUSY_KEY_ROWS
 from tollbook.storage import scratch
 
 # Output name -> (function, input). The function must be able to merge its own results: sum, min or max.
 Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
 
 _BEFORE_ALL_BLOCKS = -(2**62)
+# A block is a burst if it has both this many times the rows of a busy key and this share of the busiest one.
+_BURST_FACTOR = 50
+_BURST_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -35,19 +39,30 @@ class Blocks:
     only: Column | None = None
 
     @classmethod
-    def of_time(cls, time: str, width: timedelta = utc.HOUR) -> Self:
+    def of_time(cls, time: str, width: timedelta) -> Self:
         """Blocks of equal length in time. Null times, which sort first, get a block before all others."""
         return cls(F.coalesce(utc.slot_number(width, time), F.lit(_BEFORE_ALL_BLOCKS)))
 
     @classmethod
-    def of_busy_keys(cls, rows: DataFrame, key: str, time: str) -> Self:
+    def of_busy_keys(cls, rows: DataFrame, key: str, time: str) -> Self | None:
         """Blocks of time for only the busiest values of an integer ``key``, which saves the others two shuffles.
 
-        Blocks narrow as the busiest key grows, which balances their size against their number.
+        Blocks narrow as the busiest key grows, which balances their size against their number. If its
+        rows come in a burst that time can't divide, the result is ``None``, which asks for ranges instead.
         """
         busy = busy_keys(rows, key)
-        width = min(utc.DAY, timedelta(days=90) / math.sqrt(max(busy.values(), default=1)))
-        return cls(cls.of_time(time, width).number, only=is_among(key, busy))
+        busiest = max(busy.values(), default=1)
+        width = min(utc.DAY, timedelta(days=90) / math.sqrt(busiest))
+        blocks = cls(cls.of_time(time, width).number, only=is_among(key, busy))
+        burst = max(_BURST_FACTOR * BUSY_KEY_ROWS.value(rows.sparkSession), _BURST_SHARE * busiest)
+        if busiest <= burst:
+            return blocks
+        sizes = rows.where(blocks.only).groupBy(key, blocks.number).count()
+        return blocks if sizes.where(F.col("count") > burst).isEmpty() else None
+
+    def reversed(self) -> Self:
+        """The same blocks, for the opposite order."""
+        return type(self)(-self.number, self.only)
 
 
 def running(
@@ -65,7 +80,8 @@ def running(
     """
     last_range = None
     if blocks is None:
-        ranges = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+        tie_breaker = F.xxhash64(*rows.columns)
+        ranges = rows.repartitionByRange(*keys, *order, tie_breaker).withColumn("_block", F.spark_partition_id())
         rows, last_range = scratch.materialize_measured(ranges, F.max("_block"))
         blocks = Blocks(F.col("_block"), only=F.lit(bool(last_range)))
 
@@ -100,18 +116,17 @@ def _opening_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, C
     )
 
 
-def as_of(
-    probes: DataFrame, history: DataFrame, keys: Sequence[str], aggregates: Aggregates, blocks: Blocks | None = None
-) -> DataFrame:
+def as_of(probes: DataFrame, history: DataFrame, keys: Sequence[str], aggregates: Aggregates) -> DataFrame:
     """Add to each probe the aggregates of its key's history up to the probe's instant, inclusive.
 
-    Both sides have the ``keys`` and a timestamp ``instant``. The two are merged into one timeline
-    instead of being joined, so the work is their sum, not their product, however many rows share a key.
-    The maximum of a struct that starts with the instant makes this an as-of join.
+    Both sides have a timestamp ``instant`` and the ``keys``, of which the first is an integer. They are
+    merged into one timeline instead of being joined, so the work is their sum, not their product, however
+    many rows share a key. The maximum of a struct that starts with the instant makes this an as-of join.
     """
     entries = history.select(*keys, "instant", *(value.alias(name) for name, (_, value) in aggregates.items()))
     timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(
         entries.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
     )
     by_name = {name: (function, F.col(name)) for name, (function, _) in aggregates.items()}
+    blocks = Blocks.of_busy_keys(timeline, keys[0], "instant")
     return running(timeline, keys, ["instant", "_is_probe"], by_name, blocks).where("_is_probe").drop("_is_probe")

@@ -1,12 +1,12 @@
 """How many customers use the network, how much, and how much at once."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
+from tollbook.functions.keys import event_hash
 from tollbook.operators.running import Blocks, running
 
 
@@ -41,7 +41,7 @@ def concurrent_call_peaks(events: DataFrame) -> DataFrame:
     """Each date's greatest number of voice calls in progress, and the first instant at which it is reached.
 
     Calls are cut at midnight, which makes every date a sweep of its own over the instants at which
-    calls begin and end. A call that ends just as another begins doesn't overlap it.
+    calls begin and end. At one instant ends come first, so a call doesn't overlap one that begins as it ends.
     """
     day = utc.micros(utc.DAY)
     days_touched = F.sequence(utc.slot_number(utc.DAY), utc.slot_number(utc.DAY, "last_moment"))
@@ -51,14 +51,11 @@ def concurrent_call_peaks(events: DataFrame) -> DataFrame:
         .withColumn("call_end", measures.call_end())
         .withColumn("last_moment", utc.shifted("call_end", -utc.MICROSECOND))
         .withColumn("day", F.explode(days_touched))
-        .selectExpr("day", f"stack(2, {begins}, 1, call_end, -1) AS (instant, change)")
+        .select("day", event_hash().alias("call"), F.expr(f"stack(2, {begins}, 1, call_end, -1) AS (instant, change)"))
         .where(f"unix_micros(instant) < (day + 1) * {day}")
-        .groupBy("day", "instant")
-        .agg(F.sum("change").alias("change"))
     )
-    blocks = Blocks.of_time("instant", timedelta(minutes=5))
     return (
-        running(changes, ["day"], ["instant"], {"calls": (F.sum, F.col("change"))}, blocks)
+        running(changes, ["day"], ["instant", "change", "call"], {"calls": (F.sum, F.col("change"))})
         .groupBy("day")
         .agg(F.expr("min(struct(-calls AS negated, instant AS peak_time)) AS peak"))
         .selectExpr("date_from_unix_date(int(day)) AS event_date", "-peak.negated AS peak_calls", "peak.peak_time")

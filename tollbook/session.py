@@ -43,11 +43,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def overridden(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change one of Spark's settings for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(value))
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

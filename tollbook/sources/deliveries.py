@@ -19,6 +19,7 @@ from tollbook.sources.local import local_table
 from tollbook.storage import files, scratch
 
 _SPLIT = ("part", "split_start")
+_UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
 _NAME_WITH_ID = re.compile(r".*/file_id=(-?\d+)")
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
 
@@ -89,25 +90,32 @@ def read_lines(
     The files are read once, into scratch space. ``convert`` may parse raw_line on the way there and must
     keep the other columns. Without a ``line_ending``, lines may end in LF, CRLF or CR.
     """
-    entries = {delivery.file_id: delivery.entry for delivery in deliveries if delivery.entry}
-    depths = {entry.url_path.count("/") for entry in entries.values()}
-    if len(depths) > 1:
-        raise ValueError("Deliveries that are read together must lie equally deep in their folders.")
-    paths = [_GLOB_SYNTAX.sub(r"\\\g<0>", entry.path) for entry in entries.values()]
-    text = spark.read.text(paths, lineSep=line_ending, recursiveFileLookup=True)
-    stored = scratch.materialize(convert(with_counter(located(text))))
-    ids = {entry.url_path: file_id for file_id, entry in entries.items()}
-    return number_lines(stored, count_splits(stored, max(depths, default=0)), ids)
+    text = _scan(spark, deliveries, line_ending)
+    # One task has to unpack such a file, but parsing costs far more and can be shared out.
+    if any(path.endswith(_UNSPLITTABLE) for path in text.inputFiles()):
+        text = text.repartition("counter")
+    return _store_and_number(convert(text), deliveries)
 
 
 def read_heads(spark: SparkSession, deliveries: Sequence[Delivery], count: int) -> DataFrame:
     """Like ``read_lines``, but only the first ``count`` lines of each delivery."""
+    place = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("counter"))
+    split_heads = _scan(spark, deliveries).withColumn("place", place).where(F.col("place") <= count).drop("place")
+    return _store_and_number(split_heads, deliveries).where(F.col("line_no") <= count)
+
 
-    def head_of_each_split(text: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("counter"))
-        return text.withColumn("place", place).where(F.col("place") <= count).drop("place")
+def _scan(spark: SparkSession, deliveries: Sequence[Delivery], line_ending: str | None = None) -> DataFrame:
+    paths = [_GLOB_SYNTAX.sub(r"\\\g<0>", delivery.entry.path) for delivery in deliveries if delivery.entry]
+    return with_counter(located(spark.read.text(paths, lineSep=line_ending, recursiveFileLookup=True)))
 
-    return read_lines(spark, deliveries, convert=head_of_each_split).where(F.col("line_no") <= count)
+
+def _store_and_number(text: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    ids = {delivery.entry.url_path: delivery.file_id for delivery in deliveries if delivery.entry}
+    depths = {url_path.count("/") for url_path in ids}
+    if len(depths) > 1:
+        raise ValueError("Deliveries that are read together must lie equally deep in their folders.")
+    stored = scratch.materialize(text)
+    return number_lines(stored, count_splits(stored, max(depths, default=0)), ids)
 
 
 def located(text: DataFrame) -> DataFrame:

@@ -34,9 +34,8 @@ def restore_files(lines: DataFrame) -> str:
         .withColumn("row_in_task", F.monotonically_increasing_id() % _ROWS_PER_TASK_ID)
     )
     # Readers drop a mark at the start of a file, so a line that begins with one needs a signature first.
-    needs_signature = F.expr("line_no = first_line_no OR row_in_task = 0") & F.col("raw_line").startswith(
-        _BYTE_ORDER_MARK
-    )
+    opens_a_part = F.expr("line_no = first_line_no OR row_in_task = 0")
+    needs_signature = opens_a_part & F.col("raw_line").startswith(_BYTE_ORDER_MARK)
     text = F.concat(F.when(needs_signature, _BYTE_ORDER_MARK).otherwise(""), "raw_line")
     folder = scratch.new_folder(lines.sparkSession)
     ordered.select("file_id", text).write.mode("append").partitionBy("file_id").text(folder, lineSep=LINE_ENDING)

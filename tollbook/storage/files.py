@@ -37,6 +37,11 @@ def url_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().getRawPath()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def ensure_folder(spark: SparkSession, path: str) -> bool:
     """Create a folder unless it exists, and say whether it had to be created."""
     file_system, hadoop_path = locate(spark, path)

@@ -10,6 +10,13 @@ from tollbook.schema import ddl
 from tollbook.session import overridden
 from tollbook.storage import files
 
+_WRITE_SETTINGS = {
+    # Spark's default timestamp encoding has no min/max statistics, so time filters couldn't skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task nearly always writes to one or two partitions, and then needn't sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 def sql_text(value: object) -> str:
     """Quote a value as a SQL string literal, for the statements that take no parameters."""
@@ -81,8 +88,7 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         data_columns = [name for name in self.columns if name not in self.partition_by]
-        # Spark's default timestamp encoding has no min/max statistics, so time filters couldn't skip data.
-        with overridden(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        with overridden(rows.sparkSession, _WRITE_SETTINGS):
             rows.select(*data_columns, *self.partition_by).write.insertInto(self.name, overwrite)
         # A stream writes through a copy of the session, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(self.name)

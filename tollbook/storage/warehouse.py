@@ -64,6 +64,8 @@ class Warehouse:
         """A table or view by name. A table that only earlier sessions opened is read from its folder."""
         if name in self._tables or self.spark.catalog.tableExists(self.sql_name(name)):
             return self.spark.table(self.sql_name(name))
+        if not files.exists(self.spark, self.path(name)):
+            raise FileNotFoundError(f"The warehouse at '{self.root}' has no table or view '{name}'.")
         return self.spark.read.parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:

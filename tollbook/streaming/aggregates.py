@@ -88,5 +88,5 @@ def maintain_quality_windows(warehouse: Warehouse, staged: DataFrame, every: str
         warehouse.replace(QUALITY_TABLE, windows)
 
     # A stream keeps as many state stores as its session had shuffle partitions when it first started.
-    with overridden(staged.sparkSession, "spark.sql.shuffle.partitions", _HOURLY_STATE_STORES):
+    with overridden(staged.sparkSession, {"spark.sql.shuffle.partitions": str(_HOURLY_STATE_STORES)}):
         return runner.start(hourly, warehouse, QUALITY_TABLE, consume, every, output_mode="complete")
