@@ -31,7 +31,15 @@ def plan(spark, configure, monkeypatch, sample_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["campaign_response", "cheapest_plan", "redelivered_files", "refund_matching", "service_mix_drift", "tariff_audit"],
+    [
+        "campaign_response",
+        "cheapest_plan",
+        "missing_type_inference",
+        "redelivered_files",
+        "refund_matching",
+        "service_mix_drift",
+        "tariff_audit",
+    ],
 )
 def test_jobs_that_compare_many_with_many_use_neither_cross_joins_nor_python(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|MapInArrow", plan(name))

@@ -3,7 +3,7 @@ WITH calls AS (
            sum(ceil(duration)::BIGINT) OVER (
                PARTITION BY customer_id, rate_plan_id, event_month ORDER BY event_start_time)::BIGINT AS used
     FROM usage_facts
-    WHERE event_type = 'VOICE' AND charge >= 0 AND duration BETWEEN 0 AND 1e9
+    WHERE event_type = 'VOICE' AND charge >= 0 AND isfinite(duration) AND duration BETWEEN 0 AND 1e9
 )
 SELECT customer_id, rate_plan_id, event_month, max(used) AS used_seconds,
        max(used - voice_allowance) AS excess_seconds, min(event_start_time) AS exceeded_at

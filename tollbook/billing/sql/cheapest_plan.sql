@@ -10,7 +10,7 @@ WITH current_tariffs AS (
     SELECT customer_id, c.rate_plan_id, count(DISTINCT date_trunc('month', event_start_time::DATE)) AS active_months,
            monthly_fee * active_months + sum(setup_fee + unit_price::DECIMAL(28, 8) * ceil(duration)::INTEGER) AS cost
     FROM usage_facts JOIN candidates c USING (event_type)
-    WHERE charge >= 0 AND duration BETWEEN 0 AND 1e9
+    WHERE charge >= 0 AND isfinite(duration) AND duration BETWEEN 0 AND 1e9
     GROUP BY customer_id, c.rate_plan_id, monthly_fee
 )
 SELECT customer_id, active_months, rate_plan_id AS best_plan_id, cost AS best_cost

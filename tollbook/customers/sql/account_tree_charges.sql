@@ -11,5 +11,6 @@ paths AS (
     FROM (SELECT unnest(lineage) AS customer_id, own_charge FROM paths)
     GROUP BY ALL
 )
-SELECT customer_id, accounts.own_charge, lineage[1] AS root_id, (len(lineage) - 1)::INTEGER AS depth, tree_size, tree_charge
+SELECT customer_id, accounts.own_charge, lineage[1] AS root_id, (len(lineage) - 1)::INTEGER AS depth,
+       tree_size, tree_charge
 FROM accounts LEFT JOIN paths USING (customer_id) LEFT JOIN trees USING (customer_id)

@@ -14,7 +14,8 @@ SELECT file_id, file_name,
        if(received_at IS NULL, NULL, coalesce(malformed, unstorable)) AS bad_row,
        concat('File ''', file_name, '''', ', row ' || bad_row, ': ',
               CASE WHEN received_at IS NULL THEN 'was not received'
-                   WHEN malformed IS NOT NULL THEN 'needs 9 fields but has ' || coalesce(field_count::TEXT, 'broken quoting')
+                   WHEN malformed IS NOT NULL
+                   THEN 'needs 9 fields but has ' || coalesce(field_count::TEXT, 'broken quoting')
                    ELSE 'has an invalid value or lacks an identifying one'
               END, '.') AS body
 FROM usage_files LEFT JOIN faults USING (file_id)

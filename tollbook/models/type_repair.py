@@ -3,7 +3,8 @@
 Tariffs tie a service to a price for a duration under a plan, so these values give the service away.
 The model is a table of patterns of them, from very specific to very coarse, each with the type it
 mostly goes with. A row takes the type of the most convincing pattern it matches. Unlike a classifier
-with a weight per class, this needs no fixed list of types, and null is simply one more value.
+with a weight per class, this needs no fixed list of types, and null is simply one more value. Numbers
+enter by their magnitude, so the table stops growing long before the data does.
 """
 
 from pyspark.sql import DataFrame
@@ -20,14 +21,15 @@ def _size_class(value: str, steps: int) -> str:
 
 _PRICE_PER_UNIT = "try_divide(double(charge), duration)"
 _PATTERNS = [
-    ["rate_plan_id", "abs(charge)", "duration <= 1"],
+    ["rate_plan_id", _size_class("charge", 16), "duration <= 1"],
     ["rate_plan_id", _size_class("duration", 1), _size_class(_PRICE_PER_UNIT, 3)],
     [_size_class("duration", 2), _size_class("charge", 4)],
     [_size_class("duration", 1), _size_class("charge", 1)],
     [_size_class("duration", 1)],
     [_size_class("charge", 2)],
-    [],
 ]
+# The key of the pattern that every row matches.
+_ANY_ROW = 0
 
 
 def _pattern_keys() -> list[str]:
@@ -45,7 +47,7 @@ def learn_patterns(labelled: DataFrame) -> DataFrame:
     """
     return (
         labelled.where("event_type IS NOT NULL")
-        .selectExpr("event_type", f"explode(array({', '.join(_pattern_keys())})) AS pattern")
+        .selectExpr("event_type", f"explode(array({_ANY_ROW}L, {', '.join(_pattern_keys())})) AS pattern")
         .groupBy("pattern", "event_type")
         .count()
         .groupBy("pattern")
@@ -67,4 +69,5 @@ def predict_types(rows: DataFrame, patterns: DataFrame) -> DataFrame:
         if not model.is_small:
             guessed = scratch.materialize(guessed)
     best = F.greatest(*(f"guess_{number}" for number in range(len(keys))))
-    return guessed.select(*rows.columns, best["likely_type"].alias("predicted_type"))
+    commonest = model.rows.where(F.col("pattern") == _ANY_ROW).select("guess").scalar()
+    return guessed.select(*rows.columns, F.coalesce(best, commonest)["likely_type"].alias("predicted_type"))

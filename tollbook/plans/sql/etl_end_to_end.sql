@@ -1,6 +1,7 @@
 WITH accepted AS ${accepted_lines},
 inserted AS (
-    FROM ${csv_load_strict} ANTI JOIN usage_facts USING (customer_id, event_start_time, event_type, rate_plan_id, charge)
+    FROM ${csv_load_strict}
+    ANTI JOIN usage_facts USING (customer_id, event_start_time, event_type, rate_plan_id, charge)
 ), files AS (
     SELECT count(*) - count(subject) AS files_loaded, count(subject) AS files_failed
     FROM usage_files LEFT JOIN ${failure_alerts} USING (file_id)

@@ -16,7 +16,8 @@ WITH runs AS (
     SELECT * FROM fated QUALIFY coalesce(lag(deleted_in) OVER (PARTITION BY event_uuid ORDER BY run) < run, true)
 )
 SELECT file_id, succeeded,
-       if(succeeded, (SELECT coalesce(sum(copies), 0)::BIGINT FROM arrivals a WHERE a.run = r.run), NULL) AS rows_staged,
+       if(succeeded, (SELECT coalesce(sum(copies), 0)::BIGINT FROM arrivals a WHERE a.run = r.run), NULL)
+           AS rows_staged,
        if(succeeded, count(*) FILTER (i.run = r.run), NULL) AS rows_inserted,
        if(succeeded, count(*) FILTER (event_start_time > received_at), NULL) AS future_date_count,
        if(succeeded, count(*) FILTER (deleted_in = r.run), NULL) AS rows_deleted,

@@ -1,7 +1,7 @@
 WITH sums AS (
     SELECT event_type, rate_plan_id, sum(ceil(duration)::BIGINT)::BIGINT AS units
     FROM usage_facts
-    WHERE duration BETWEEN 0 AND 1e9
+    WHERE isfinite(duration) AND duration BETWEEN 0 AND 1e9
     GROUP BY event_type, rate_plan_id, customer_id, strftime(event_start_time, '%Y-%m')
 ), sorted AS (
     SELECT event_type, rate_plan_id, count(*) AS n, list(units ORDER BY units) AS units FROM sums GROUP BY ALL

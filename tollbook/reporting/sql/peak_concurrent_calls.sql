@@ -1,7 +1,7 @@
 WITH calls AS (
     SELECT event_start_time AS begins, event_start_time + to_seconds(ceil(duration)) AS ends
     FROM usage_facts
-    WHERE event_type = 'VOICE' AND charge >= 0 AND duration > 0 AND duration <= 604800
+    WHERE event_type = 'VOICE' AND charge >= 0 AND isfinite(duration) AND duration > 0 AND duration <= 604800
 ), changes AS (
     SELECT begins AS instant, 1 AS change FROM calls
     UNION ALL SELECT ends, -1 FROM calls

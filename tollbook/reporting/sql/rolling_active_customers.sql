@@ -3,5 +3,6 @@ SELECT event_date,
        count(DISTINCT customer_id) FILTER (active_on = event_date) AS active_1d,
        count(DISTINCT customer_id) FILTER (active_on > event_date - 7) AS active_7d,
        count(DISTINCT customer_id) AS active_30d
-FROM (SELECT DISTINCT active_on AS event_date FROM active) JOIN active ON active_on BETWEEN event_date - 29 AND event_date
+FROM (SELECT DISTINCT active_on AS event_date FROM active)
+JOIN active ON active_on BETWEEN event_date - 29 AND event_date
 GROUP BY event_date

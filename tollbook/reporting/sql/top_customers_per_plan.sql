@@ -5,7 +5,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT event_month, rate_plan_id,
-       row_number() OVER (PARTITION BY event_month, rate_plan_id ORDER BY total_charge DESC, customer_id)::INTEGER AS place,
+       row_number() OVER (
+           PARTITION BY event_month, rate_plan_id ORDER BY total_charge DESC, customer_id)::INTEGER AS place,
        customer_id, total_charge, event_count
 FROM totals
 QUALIFY place <= 10
