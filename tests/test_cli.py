@@ -30,9 +30,20 @@ def test_a_warehouse_can_be_run_from_the_command_line(tollbook, warehouse, tmp_p
     assert tollbook("audit", *stored) == (0, "")
     _, report = tollbook("show", "analytics_usage_distribution", *stored)
     assert "SMS" in report and "VOICE" not in report
+    assert tollbook("show", "no_such_table", *stored)[0] == 1
     assert tollbook("etl", tmp_path / "absent.csv", *stored, "--on-error", "fail")[0] == 1
 
 
+@pytest.mark.parametrize("command", ["catch-up", "watch"])
+def test_a_folder_is_worked_off_without_deleting_anything_by_default(tollbook, warehouse, tmp_path, command):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for customer in (1, 2):
+        (inbox / f"{customer}.csv").write_text(f"{customer},2001-01-05 08:00:00,VOICE,10,,,60,0.5,\n")
+        assert tollbook(command, inbox, "--warehouse", warehouse.root, "--database", warehouse.database)[0] == 0
+    assert warehouse.facts.read().count() == 2
+
+
 def test_jobs_are_listed_with_their_purpose_and_can_save_their_result(spark, tollbook, sample_dir, tmp_path):
     assert all(job.__doc__ for job in catalog.jobs().values())
     assert len(tollbook("jobs")[1].splitlines()) == len(catalog.jobs())
