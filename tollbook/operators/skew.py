@@ -1,5 +1,6 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
+import math
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -68,7 +69,8 @@ class Lookup:
         """Join ``left`` to these rows on equal ``keys`` and a SQL ``condition``: inner, left, semi or anti.
 
         A small lookup is broadcast. A large one is shuffled, except for the keys that are busy in
-        ``left``: their rows stay where they are and get just their own matches by broadcast.
+        ``left``: their rows stay where they are and get just their own matches by broadcast, or are
+        dealt over several tasks if even those matches are too many.
         """
         if self.is_small:
             return self._join_directly(left, keys, how, condition)
@@ -80,7 +82,11 @@ class Lookup:
         if not busy:
             return others
         busy_matches = Lookup.computed(self.rows.where(is_busy))
-        return others.unionByName(busy_matches._join_directly(left.where(is_busy), keys, how, condition))
+        if busy_matches.is_small:
+            return others.unionByName(busy_matches._join_directly(left.where(is_busy), keys, how, condition))
+        dealt, copied = _salted(left.where(is_busy), busy_matches.rows, key, busy)
+        joined = Lookup(copied, busy_matches.size)._join_directly(dealt, [*keys, "_salt"], how, condition)
+        return others.unionByName(joined.drop("_salt"))
 
     def _join_directly(self, left: DataFrame, keys: Sequence[str], how: str, condition: str) -> DataFrame:
         renamed = {name: f"_lookup_{name}" for name in keys}
@@ -89,6 +95,22 @@ class Lookup:
         return left.join(F.broadcast(right) if self.is_small else right, matches, how).drop(*renamed.values())
 
 
+def _salted(left: DataFrame, right: DataFrame, key: str, busy: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Give each busy key its share of the tasks: its left rows get one ``_salt``, its right rows every one."""
+    spark = left.sparkSession
+    rows_per_task = sum(busy.values()) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = [(value, math.ceil(count / rows_per_task)) for value, count in busy.items()]
+    salts = F.broadcast(local_table(spark, shares, "_key bigint, _salts bigint"))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(salts, F.expr(f"{key} = _key")).withColumn("_salt", salt).drop("_key", "_salts")
+
+    return (
+        with_salt(left, F.expr("pmod(xxhash64(to_json(struct(*))), _salts)")),
+        with_salt(right, F.expr("explode(sequence(0, _salts - 1))")),
+    )
+
+
 def _fixed_width(rows: DataFrame) -> int:
     return _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.columns)
 

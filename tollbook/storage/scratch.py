@@ -28,7 +28,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tollbook-"))
+    own_root = tempfile.mkdtemp(prefix="tollbook-")
+    file_system, path = files.locate(spark, own_root)
+    file_system.deleteOnExit(path)
+    context.setCheckpointDir(own_root)
     return context.getCheckpointDir()
 
 
@@ -57,10 +60,13 @@ def scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and return them as read from scratch space."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, now, and return them as read from scratch space.
+
+    To let them outlast a ``scope``, pass a ``new_folder`` that was made before it was entered.
+    """
     spark = rows.sparkSession
-    folder = new_folder(spark)
+    folder = folder or new_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
