@@ -11,6 +11,7 @@ nothing is shuffled.
 
 import base64
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import count
@@ -30,6 +31,17 @@ from tollbook.llm.documents import text_or_empty
 # The usual split pattern of byte-level vocabularies: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16. The regex package knows them; tiktoken takes them for marks.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F""".split()
+_NEWER_RANGES = ["-".join(chr(int(end, 16)) for end in span.split("-")) for span in _NEWER_CODE_POINTS]
+_NEWER = re.compile(f"[{''.join(_NEWER_RANGES)}]")
+_MAYBE_NEWER = re.compile("[\u0558-\U0003fc3f]")
+
 _BLOCK_BYTES = 2**23
 _NONE = -1
 
@@ -103,9 +115,9 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_block(texts: Sequence[str], vocabulary: Vocabulary) -> pa.ListArray:
     """Encode the distinct words of some texts together, and put each text together from its words' ids."""
-    split = regex.compile(vocabulary.pattern).findall
+    pattern = regex.compile(vocabulary.pattern)
     numbers = defaultdict(count().__next__)
-    by_text = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts]
+    by_text = [np.fromiter(map(numbers.__getitem__, _split(text, pattern)), np.int32) for text in texts]
     ids, first = _Replay([word.encode() for word in numbers], vocabulary).run()
 
     words = np.concatenate(by_text)
@@ -114,6 +126,12 @@ def encode_block(texts: Sequence[str], vocabulary: Vocabulary) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, ids.astype(np.int32)[ranges(first[words], lengths)])
 
 
+def _split(text: str, pattern: regex.Pattern) -> list[str]:
+    if _MAYBE_NEWER.search(text) and _NEWER.search(text):
+        return [text[slice(*word.span())] for word in pattern.finditer(_NEWER.sub("\N{REPLACEMENT CHARACTER}", text))]
+    return pattern.findall(text)
+
+
 class _Replay:
     """Words as linked lists of tokens. A token keeps the position of its first byte; the last position is no token."""
 
