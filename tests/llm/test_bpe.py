@@ -22,7 +22,8 @@ def vocabulary():
 
 def library_encoder(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,8 @@ def test_every_code_point_is_split_as_by_the_library(vocabulary, expected_ids):
 def test_ranks_in_any_order_are_replayed_as_by_the_library(seed):
     chance = random.Random(seed)
     merged = {bytes(chance.choices(b"ab", k=chance.randint(2, 5))): None for _ in range(30)}
-    vocabulary = bpe.Vocabulary({token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *merged])})
+    tokens = [*(bytes([byte]) for byte in range(256)), *merged]
+    vocabulary = bpe.Vocabulary({token: rank for rank, token in enumerate(tokens)})
     texts = ["".join(chance.choices("aaabb ", k=chance.randrange(40))) for _ in range(200)]
     assert bpe.encode_block(texts, vocabulary).to_pylist() == list(map(library_encoder(vocabulary), texts))
 

@@ -51,7 +51,8 @@ def test_a_random_reply_tree_is_recovered_and_walked_depth_first(spark, configur
     monkeypatch.setattr(chat, "_BLOCK_MESSAGES", 16)
     chance = random.Random(8)
     parents = [None, *(chance.choice([0, turn - 1, chance.randrange(turn)]) for turn in range(1, 120))]
-    rows = [(1, turn, "user", f"> {prose(parent, 9)}\n" * bool(turn) + prose(turn, 9)) for turn, parent in enumerate(parents)]
+    quoted = ["", *(f"> {prose(parent, 9)}\n" for parent in parents[1:])]
+    rows = [(1, turn, "user", quote + prose(turn, 9)) for turn, quote in enumerate(quoted)]
 
     def walk(turn, depth):
         yield turn, parents[turn], depth, prose(turn, 9)
@@ -59,12 +60,13 @@ def test_a_random_reply_tree_is_recovered_and_walked_depth_first(spark, configur
             yield from walk(child, depth + 1)
 
     linked = chat.link_replies(messages(spark, rows)).orderBy("position")
-    assert tuples(linked, "position", "turn", "reply_to", "depth", "text") == [(n, *row) for n, row in enumerate(walk(0, 0))]
+    expected = [(position, *row) for position, row in enumerate(walk(0, 0))]
+    assert tuples(linked, "position", "turn", "reply_to", "depth", "text") == expected
 
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = prose("long", 50_000)
-    rows = [(1, None, None, None), (1, 5, "b", f"> {long}\nok"), (1, 5, "a", long), (1, 5, "a", long), (None, 0, "a", "")]
+    rows = [(1, None, None, None), (1, 5, "b", f"> {long}\nok"), *[(1, 5, "a", long)] * 2, (None, 0, "a", "")]
     linked = chat.link_replies(messages(spark, rows)).orderBy("conv_id", "position")
     assert tuples(linked.selectExpr("conv_id", "position", "turn", "role", "text", "size(links)")) == [
         (None, 0, 0, "a", "", 0),

@@ -48,7 +48,8 @@ def test_edited_passages_match_brute_force_without_any_broadcast(spark, configur
         edited = (chance.choice([word, word, word.upper(), f"{word},", f"\n{word}", "other"]) for word in passage)
         rows.append((doc_id, f"{prose(doc_id, chance.choice([0, 20]), 5)} {' '.join(edited)} {prose(-doc_id, 9, 5)}"))
     found = decontamination.report(documents(spark, rows), benchmark(spark, items))
-    assert dict(tuples(found, "doc_id", "n_overlap_words")) == {doc_id: brute_force(text, items) for doc_id, text in rows}
+    expected = {doc_id: brute_force(text, items) for doc_id, text in rows}
+    assert dict(tuples(found, "doc_id", "n_overlap_words")) == expected
 
 
 def test_odd_rows_are_each_judged_and_clean_ones_pass_unchanged(spark):
@@ -56,7 +57,8 @@ def test_odd_rows_are_each_judged_and_clean_ones_pass_unchanged(spark):
     items = benchmark(spark, [(1, prose("shared", 20)), (1, prose("shared", 20)), (None, prose(80, 15)), (3, "")])
     found = decontamination.report(docs, items)
     assert found.count() == len(odd_rows())
-    assert dict(tuples(found.where("contaminated"), "doc_id", "item_ids")) == {5: [1], 6: [1], None: [1], -(2**63): [1], 8: []}
+    leaks = dict(tuples(found.where("contaminated"), "doc_id", "item_ids"))
+    assert leaks == {5: [1], 6: [1], None: [1], -(2**63): [1], 8: []}
     clean = [row for row in tuples(docs) if prose("shared", 20) not in (row[1] or "") and row[1] != prose(80, 75)]
     assert Counter(tuples(decontamination.uncontaminated(docs, items))) == Counter(clean)
 

@@ -42,7 +42,8 @@ def faults(spark, replicas):
 
 
 def test_odd_pages_round_trip_as_standard_records(spark, tmp_path):
-    rows = [(1, None, None), (None, "http://x/ü\r\nA: b", "\r\n\r\n"), (2, "u", prose(2, 300_000)), *[(3, "u", "é")] * 2]
+    rows = [(1, None, None), (None, "http://x/ü\r\nA: b", "\r\n\r\n"), (2, "u", prose(2, 300_000))]
+    rows += [(3, "u", "é")] * 2
     assert tuples(archive(spark, tmp_path / "odd 100%", rows), "records") == [(5,)]
     found = warc.read(spark, str(tmp_path / "odd 100%")).selectExpr("bigint(headers['page-id'])", "string(block)")
     assert Counter(tuples(found)) == Counter((page_id, html or "") for page_id, _, html in rows)

@@ -30,16 +30,17 @@ class PlainModel:
             for start in range(len(history) + 1):
                 self.after[history[start:]][token] += 1
         self.total = {context: following.total() for context, following in self.after.items()}
-        for context in sorted((context for context in self.total if context and self.total[context] >= min_count), key=len):
+        candidates = [context for context, total in self.total.items() if context and total >= min_count]
+        for context in sorted(candidates, key=len):
             gain, weight = max((self.gain(context, weight), weight) for weight in language_model._WEIGHTS)
             if gain > math.log(self.total[()]):
                 self.weight[context] = weight
 
     def gain(self, context, weight):
-        return sum(
-            count * math.log(1 - weight + weight * (count - 1) / (self.total[context] - 1) / self.chance(context[1:], token, 1))
-            for token, count in self.after[context].items()
-        )
+        def ratio(token):
+            return (self.after[context][token] - 1) / (self.total[context] - 1) / self.chance(context[1:], token, 1)
+
+        return sum(count * math.log(1 - weight + weight * ratio(token)) for token, count in self.after[context].items())
 
     def chance(self, context, token, left_out=0):
         if not context:

@@ -46,5 +46,6 @@ def test_held_out_documents_are_classified_well(spark, sample_dir, sample_labels
     scored = jobs.quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
-    right = [row.predicted == sample_labels[row.doc_id] for row in scored if row.held_out and row.doc_id in sample_labels]
+    tested = [row for row in scored if row.held_out and row.doc_id in sample_labels]
+    right = [row.predicted == sample_labels[row.doc_id] for row in tested]
     assert len(right) > 50 and np.mean(right) >= 0.97

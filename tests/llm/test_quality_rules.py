@@ -37,7 +37,8 @@ def measured(spark, symbols_by_stratum):
 
 def test_base_measures_match_brute_force_and_alone_decide_without_labels(spark):
     half = prose("half", 15)
-    rows = [*odd_rows(), *patchwork(3), (20, prose(20, 49)), (21, prose(21, 50)), (22, f"{half} {prose(22, 30)} {half}")]
+    at_the_limits = [(20, prose(20, 49)), (21, prose(21, 50)), (22, f"{half} {prose(22, 30)} {half}")]
+    rows = [*odd_rows(), *patchwork(3), *at_the_limits]
     judged = quality_rules.judge(documents(spark, rows), labels(spark, [(None, 0), (5, None)]))
     assert Counter(tuples(judged, *BASE)) == Counter(base_measures(*row) for row in rows)
     assert judged.where("kept = base_failed").isEmpty()
@@ -64,11 +65,12 @@ def test_each_stratum_gets_its_own_cutoff_and_small_ones_are_pooled(spark, confi
         },
     )
     cutoffs = quality_rules.choose_cutoffs(table, verdicts)
-    chosen = {row.stratum: [(rule, round(cutoff, 3)) for rule, cutoff in row.cutoffs or []] for row in cutoffs.collect()}
+    chosen = {row.stratum: [(rule, round(value, 3)) for rule, value in row.cutoffs or []] for row in cutoffs.collect()}
     rule = "symbols_per_word"
     assert chosen == {"prose": [(rule, 0.16)], "code": [(rule, 1.2)], "alike": [], POOLED: [(rule, 0.475)]}
     rejected = quality_rules.apply_cutoffs(table, cutoffs).where("NOT kept")
-    assert Counter(tuples(rejected, "stratum", "n_symbols")) == {("prose", 30): 100, ("code", 200): 100, ("rare", 90): 100}
+    junk = {("prose", 30): 100, ("code", 200): 100, ("rare", 90): 100}
+    assert Counter(tuples(rejected, "stratum", "n_symbols")) == junk
 
 
 def test_the_correction_for_many_strata_withholds_a_cutoff_that_one_alone_would_get(spark):
@@ -84,7 +86,8 @@ def test_false_rejections_stay_within_the_risk_where_good_and_bad_overlap(spark,
     chance = random.Random(risk)
     good = [(round(chance.gauss(100, 20)), 1) for _ in range(6000)]
     table, verdicts = measured(spark, {"all": good + [(round(chance.gauss(140, 20)), 0) for _ in range(6000)]})
-    cutoff = min(step.cutoff for step in quality_rules.choose_cutoffs(table, verdicts, Guarantee(risk=risk)).first().cutoffs)
+    chosen = quality_rules.choose_cutoffs(table, verdicts, Guarantee(risk=risk)).first()
+    cutoff = min(step.cutoff for step in chosen.cutoffs)
     true_risk = math.erfc((100 * cutoff - 100) / 20 / math.sqrt(2)) / 2
     assert risk / 50 < true_risk <= risk
 

@@ -36,7 +36,8 @@ def brute_force(rows):
     hashed = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     values = [value for _, value in hashed]
     group = smallest_reachable(values, near_pairs(values, 4))
-    names = {group[value]: doc_id for doc_id, value in sorted((row for row in hashed if row[0] is not None), reverse=True)}
+    smallest_last = sorted((row for row in hashed if row[0] is not None), reverse=True)
+    names = {group[value]: doc_id for doc_id, value in smallest_last}
     return Counter((doc_id, f"{value:016x}", names.get(group[value])) for doc_id, value in hashed)
 
 
@@ -61,7 +62,8 @@ def test_a_node_that_cannot_be_divided_is_searched_in_bounded_tiles(spark):
     # These agree in every bit that the first tree looks at.
     chance = random.Random(7)
     values = {sum(1 << bit for bit in chance.sample([bit for bit in range(62) if bit % 3], 5)) for _ in range(400)}
-    points = local_table(spark, [(value, 0, 1, 1) for value in values], "fingerprint long, node long, mask long, slack int")
+    columns = "fingerprint bigint, node bigint, mask bigint, slack int"
+    points = local_table(spark, [(value, 0, 1, 1) for value in values], columns)
     shards = vantage_trees._tiled(vantage_trees._grow(points, 50), 50)
     assert max(Counter(tuples(shards, "shard")).values()) < 150
     found = tuples(vantage_trees.links(points, 4, shard_points=50))
@@ -72,15 +74,16 @@ def test_odd_rows_match_brute_force(spark, configure):
     configure(AS_IF_LARGE)
     long = prose("long", 900)
     rows = [*odd_rows(), (30, long), (31, f"{long} More"), (32, long.upper()), (33, "a b c d e"), (34, "A  b\nc")]
-    groups = simhash.groups(documents(spark, rows + [(100 + copy, "the same") for copy in range(30)]))
-    found = [(doc_id, f"{value % 2**64:016x}", name) for doc_id, value, name in tuples(groups, "doc_id", "fingerprint", "component_id")]
-    assert Counter(found) == brute_force(rows + [(100 + copy, "the same") for copy in range(30)])
+    rows += [(100 + copy, "the same") for copy in range(30)]
+    groups = tuples(simhash.groups(documents(spark, rows)), "doc_id", "fingerprint", "component_id")
+    found = [(doc_id, f"{value % 2**64:016x}", name) for doc_id, value, name in groups]
+    assert Counter(found) == brute_force(rows)
     assert (31, f"{fingerprint(f'{long} more'):016x}", 30) in found
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other = prose(1, 900), prose(2, 900)
-    docs = documents(spark, [(5, one), (3, f"{one} x"), (3, f"{one} x"), (None, one), (5, other), (None, None), (None, "")])
+    docs = documents(spark, [(5, one), *[(3, f"{one} x")] * 2, (None, one), (5, other), (None, None), (None, "")])
     kept = simhash.without_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter((doc_id, text or "") for doc_id, text in tuples(kept, "doc_id", "text")) == Counter(

@@ -54,7 +54,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 
 def transcripts(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
-    """Each conversation as text, in numbered ``part``s of bounded length. Messages that were only quotes are skipped."""
+    """Each conversation as text, in numbered ``part``s. Messages that have nothing but quotes are skipped."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "formatted")))
     return (
         linked.where("text <> ''")
@@ -102,10 +102,10 @@ def _depth_first(replies: DataFrame) -> DataFrame:
     blocks = Blocks(F.expr(f"number DIV {_BLOCK_MESSAGES}"))
     with_elder = running(replies, siblings, ["number"], {"elder": (F.max, F.col("number"))}, blocks, False)
     youngest = replies.groupBy(siblings).agg(F.max("number")).toDF(*_MESSAGE, "youngest")
+    entering = "2 * number, coalesce(2 * elder + 1, 2 * reply_to), 1L, 0L"
+    leaving = "2 * number + 1, coalesce(2 * youngest + 1, 2 * number), 0L, 1L"
     steps = with_elder.join(youngest, _MESSAGE, "left").selectExpr(
-        "thread",
-        """stack(2, 2 * number, coalesce(2 * elder + 1, 2 * reply_to), 1L, 0L,
-                    2 * number + 1, coalesce(2 * youngest + 1, 2 * number), 0L, 1L) AS (step, before, entries, exits)""",
+        "thread", f"stack(2, {entering}, {leaving}) AS (step, before, entries, exits)"
     )
     finished = None
     while True:

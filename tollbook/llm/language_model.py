@@ -187,7 +187,7 @@ def _count_blocks(batches: Iterable[pa.RecordBatch], predictor: Predictor) -> It
 
 
 def _merge_counts(batches: Iterable[pa.RecordBatch], tree: ContextTree) -> Iterator[pa.RecordBatch]:
-    """Add up the blocks' counts as they stream in. Each was made for the longest context, and holds for its suffixes."""
+    """Add up the blocks' counts as they stream in. Each is for the longest context and holds for its suffixes too."""
     for shard, messages in groupby(records(batches), itemgetter(0)):
         parts, waiting = [], 0
         for *_, payload in messages:
