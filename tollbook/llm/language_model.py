@@ -164,7 +164,8 @@ class _Shard:
 
 
 def _by_shard(messages: DataFrame, shards: int) -> DataFrame:
-    return messages.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "kind")
+    partitions = min(shards, int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return messages.repartitionById(partitions, F.col("shard").cast("int")).sortWithinPartitions("shard", "kind")
 
 
 def _batch(messages: Iterable[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
