@@ -6,7 +6,6 @@ of features. The sums are kept by fold, so that every training row can be scored
 it; isotonic regression on those scores turns the ridge score into a probability.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from tollbook.llm import text_statistics
 from tollbook.llm.documents import quality_labels
 from tollbook.llm.steps import stored
+from tollbook.llm.sums import summed
 from tollbook.storage import scratch
 
 _FOLDS = 4
@@ -26,7 +26,6 @@ _FOLDS = 4
 _SCORE_STEP = 0.002
 _SCORE_RANGE = (-0.5, 1.5)
 _LEAST_SPREAD = 0.01
-_EQUATIONS = "line int, sums array<double>"
 
 
 @dataclass(frozen=True)
@@ -86,12 +85,8 @@ def train(described: DataFrame, labels: DataFrame, features: int = 256, ridge: f
         labelled.selectExpr("statistics", "int(is_good) AS label", f"int(pmod(text_hash, {_FOLDS})) AS fold")
     )
 
-    equations = np.zeros((_FOLDS, features + 1, features + 2))
-    partial_sums = examples.mapInArrow(lambda batches: _summed(_equations(batches, fourier)), _EQUATIONS)
-    for line, sums in partial_sums.repartition("line").mapInArrow(_summed, _EQUATIONS).collect():
-        equations[divmod(line, features + 1)] = sums
+    equations = summed(examples, partial(_equations, fourier=fourier), (_FOLDS, features + 1, features + 2))
     total = equations.sum(axis=0)
-
     without_fold = np.array([_solve(total - own, ridge) for own in equations])
     unseen = examples.mapInArrow(partial(_score_steps, fourier=fourier, weights=without_fold), "step int, label int")
     histogram = unseen.groupBy("step").agg(F.count("*"), F.sum("label")).collect()
@@ -120,22 +115,11 @@ def _draw_features(described: DataFrame, count: int) -> FourierFeatures:
     return FourierFeatures(frequencies, random.uniform(0, 2 * np.pi, count))
 
 
-def _equations(batches: Iterable[pa.RecordBatch], fourier: FourierFeatures) -> Iterator[pa.RecordBatch]:
-    """The lines of each fold's matrix [Z'Z | Z'y], for each batch."""
-    for batch in batches:
-        mapped, folds = fourier(batch["statistics"]), batch["fold"].to_numpy()
-        with_label = np.column_stack([mapped, batch["label"].to_numpy()])
-        lines = np.vstack([mapped[folds == fold].T @ with_label[folds == fold] for fold in range(_FOLDS)])
-        yield pa.record_batch({"line": np.arange(len(lines), dtype=np.int32), "sums": list(lines)})
-
-
-def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(float)
-    for batch in batches:
-        for line, sums in zip(batch["line"].to_pylist(), batch["sums"].to_numpy(zero_copy_only=False), strict=True):
-            totals[line] = totals[line] + sums
-    if totals:
-        yield pa.record_batch({"line": pa.array(list(totals), pa.int32()), "sums": list(totals.values())})
+def _equations(batch: pa.RecordBatch, fourier: FourierFeatures) -> np.ndarray:
+    """The batch's share of each fold's matrix [Z'Z | Z'y]."""
+    mapped, folds = fourier(batch["statistics"]), batch["fold"].to_numpy()
+    with_label = np.column_stack([mapped, batch["label"].to_numpy()])
+    return np.array([mapped[folds == fold].T @ with_label[folds == fold] for fold in range(_FOLDS)])
 
 
 def _solve(equations: np.ndarray, ridge: float) -> np.ndarray:
