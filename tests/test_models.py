@@ -102,6 +102,28 @@ def test_the_forecast_keeps_the_weekly_rhythm_through_an_outage(spark):
     assert [row[-1] for row in sorted(tuples(predicted))] == [0] * 7 + [6] * 5 + [2] * 2
 
 
+def test_the_forecast_learns_from_old_days_but_not_from_empty_decades(spark):
+    def mondays_forecast(*more):
+        days = [at("2024-08-05") + timedelta(n) for n in range(7)]
+        events = facts(spark, *(event(n, day) for day in days for n in range(4)), *more)
+        return forecast.forecast_daily_events(events, date(2024, 8, 12), 1, level_days=7).first().forecast_events
+
+    last_years_mondays = [event(n, at("2023-12-25") - timedelta(weeks=week)) for week in range(10) for n in range(9)]
+    assert mondays_forecast() == pytest.approx(4) == mondays_forecast(event(time="2000-01-03"))
+    assert mondays_forecast(*last_years_mondays) > 5
+
+
+def test_churn_is_learned_from_history_of_any_age(spark):
+    stayed_long_ago = [event(1, at("2022-01-01") + timedelta(days)) for days in range(0, 300, 10)]
+    scored = churn.score_churn(facts(spark, event(2, "2024-06-30"), *stayed_long_ago), date(2024, 7, 1))
+    assert scored.first().churn_probability != 0.5
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="still changing"):
+        clusters.cluster_by_mix(read_table(spark, sample_dir, "usage_facts"), max_passes=1)
+
+
 def test_predicted_types_are_mostly_right_on_held_out_rows(spark, sample_dir):
     sql = "SELECT row_id, event_type FROM usage_staged WHERE event_type IS NULL OR received_at >= '2024-08-18'"
     rows = tuples(jobs.missing_type_inference(spark, sample_dir))
@@ -138,3 +160,20 @@ def test_planted_fraud_tops_the_review_queue_and_a_steady_heavy_user_does_not(sp
     ranked = sorted(tuples(queue, "review_rank", "anomaly_score", "customer_id", "main_signal"))
     assert {row[2:] for row in ranked} == planted.keys()
     assert [row[0] for row in sorted(ranked, key=lambda row: -row[1])] == [1, 2, 3, 4]
+
+
+def test_a_switch_of_service_or_of_hours_alone_reaches_the_review_queue(spark):
+    def day(customer, number, hour=12, service="DATA"):
+        return [event(customer, at("2024-03-01") + timedelta(number, n, hours=hour), service) for n in range(3)]
+
+    rng = random.Random(4)
+    steady = [row for customer in (1, 2) for number in range(30) for row in day(customer, number)]
+    services = ["DATA", "VOICE", "SMS"]
+    habits = [(c, n, rng.randrange(6, 24), rng.choice(services)) for c in range(3, 20) for n in range(30)]
+    erratic = [row for habit in habits for row in day(*habit)]
+    events = facts(spark, *steady, *erratic, *day(1, 30, service="VOICE"), *day(2, 30, hour=22))
+    queue = anomalies.review_queue(anomalies.score_days(events, table(spark, "subscribers", [])))
+    assert sorted(tuples(queue, "customer_id", "event_date", "main_signal")) == [
+        (1, date(2024, 3, 31), "service_shift"),
+        (2, date(2024, 3, 31), "hour_shift"),
+    ]

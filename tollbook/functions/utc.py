@@ -94,9 +94,3 @@ def months_before(moment: datetime, months: int) -> datetime:
 
 def midnight(day: date) -> datetime:
     return datetime(day.year, day.month, day.day, tzinfo=UTC)
-
-
-def on_dates(origin: date, first: int, end: int) -> Column:
-    """True for events from ``first`` days after ``origin`` up to, but not on, the day ``end`` days after it."""
-    start, stop = (instant_sql(midnight(origin) + days * DAY) for days in (first, end))
-    return F.expr(f"{EVENT_TIME} >= {start} AND {EVENT_TIME} < {stop}")

@@ -4,7 +4,7 @@ A day is compared with the same customer's other days, so it can't hide behind i
 there are few of those, the customer's segment stands in: the baseline is a blend of the two.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
@@ -13,18 +13,23 @@ from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
 
 NIGHT_ENDS_AT_HOUR = 5
+HOURS_PER_BAND = 4
 
 # Logarithms make a doubling count the same for small and large customers.
-_SIGNALS = {
+_AMOUNTS = {
     "volume": "log1p(event_count)",
     "night_use": "log1p(night_events)",
     "service_mix": "log1p(other_events)",
     "spend": "log1p(greatest(double(total_charge), 0))",
 }
-# The segment counts as this many of the customer's own days.
-_PRIOR_DAYS = 5
-# No baseline is taken to be steadier than this, so a first small change isn't infinitely surprising.
-_MIN_VARIANCE = 0.1
+# A shift is the share of a day's events that would have to move to match the customer's other days.
+_SHIFTS = {
+    "service_shift": [f"{service.lower()}_events" for service in (*measures.CORE_SERVICES, "other")],
+    "hour_shift": [f"band_{band}" for band in range(24 // HOURS_PER_BAND)],
+}
+# For each signal: as how many of the customer's own days the segment counts, and the least variance of a
+# baseline, which keeps a first small change from being infinitely surprising.
+_SIGNALS = dict.fromkeys(_AMOUNTS, (5, 0.1)) | dict.fromkeys(_SHIFTS, (2, 0.04))
 
 
 def score_days(events: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -38,14 +43,15 @@ def score_days(events: DataFrame, subscribers: DataFrame) -> DataFrame:
         *(F.expr(f"struct(avg({name}) AS mean, avg({name} * {name}) AS square) AS peer_{name}") for name in _SIGNALS)
     )
     customer = Window.partitionBy("customer_id")
-    own_sums = {"weight": F.count("*").over(customer) + (_PRIOR_DAYS - 1)}
+    own_sums = {"other_days": F.count("*").over(customer) - 1}
     z_scores = []
-    for name in _SIGNALS:
+    for name, (prior, least_variance) in _SIGNALS.items():
         own_sums[f"sum_{name}"] = F.sum(name).over(customer)
         own_sums[f"squares_{name}"] = F.sum(F.expr(f"{name} * {name}")).over(customer)
-        mean = f"(sum_{name} - {name} + {_PRIOR_DAYS} * peer_{name}.mean) / weight"
-        square = f"(squares_{name} - {name} * {name} + {_PRIOR_DAYS} * peer_{name}.square) / weight"
-        z_scores.append(f"({name} - {mean}) / sqrt(greatest({square} - pow({mean}, 2), {_MIN_VARIANCE})) AS {name}_z")
+        mean = f"(sum_{name} - {name} + {prior} * peer_{name}.mean) / (other_days + {prior})"
+        square = f"(squares_{name} - {name} * {name} + {prior} * peer_{name}.square) / (other_days + {prior})"
+        variance = f"greatest({square} - pow({mean}, 2), {least_variance})"
+        z_scores.append(f"({name} - {mean}) / sqrt({variance}) AS {name}_z")
     length = " + ".join(f"pow(greatest({name}_z, 0), 2)" for name in _SIGNALS)
     named = ", ".join(f"struct({name}_z AS z, '{name}' AS name)" for name in _SIGNALS)
     return (
@@ -66,6 +72,7 @@ def review_queue(scored: DataFrame, min_score: float = 4.0) -> DataFrame:
 
 def _daily_signals(events: DataFrame, subscribers: DataFrame) -> DataFrame:
     at_night = F.pmod(utc.slot_number(utc.HOUR), F.lit(24)) < NIGHT_ENDS_AT_HOUR
+    band = F.pmod(utc.slot_number(HOURS_PER_BAND * utc.HOUR), F.lit(24 // HOURS_PER_BAND))
     return (
         events.groupBy("customer_id", utc.date_of().alias("event_date"))
         .agg(
@@ -73,7 +80,9 @@ def _daily_signals(events: DataFrame, subscribers: DataFrame) -> DataFrame:
             measures.total_charge(),
             F.count_if(at_night).alias("night_events"),
             *measures.service_counts(),
+            *(F.count_if(band == number).alias(name) for number, name in enumerate(_SHIFTS["hour_shift"])),
         )
+        .withColumns({name: _shift(counts) for name, counts in _SHIFTS.items()})
         .join(subscribers.select("customer_id", "segment"), "customer_id", "left")
         .selectExpr(
             "customer_id",
@@ -82,6 +91,17 @@ def _daily_signals(events: DataFrame, subscribers: DataFrame) -> DataFrame:
             "coalesce(lower(trim(segment)), '') AS peer_group",
             "event_count",
             "total_charge",
-            *(f"{value} AS {name}" for name, value in _SIGNALS.items()),
+            *(f"{value} AS {name}" for name, value in _AMOUNTS.items()),
+            *_SHIFTS,
         )
     )
+
+
+def _shift(counts: list[str]) -> Column:
+    """The total variation distance between a day's shares and those of the customer's other days, if any."""
+
+    def elsewhere(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("customer_id")) - F.col(name)
+
+    usual = {name: F.try_divide(elsewhere(name), elsewhere("event_count")) for name in counts}
+    return measures.or_zero(sum(F.abs(F.col(name) / F.col("event_count") - usual[name]) for name in counts) / 2)

@@ -1,7 +1,8 @@
 """Predicting which active customers are about to go silent.
 
 The model learns from earlier moments whose outcome is already known at the scoring time: what did
-customers' last weeks look like then, and who had no event in the weeks that followed?
+customers' last weeks look like then, and who had no event in the weeks that followed? Such moments are
+taken every half horizon through the whole history, and older ones weigh less.
 """
 
 from datetime import date
@@ -24,17 +25,17 @@ _FEATURES = {
     "log_days_missed": "log1p(silent_days * active_days / (known_days - silent_days + 7))",
     "acquaintance": "known_days / horizon",
 }
+_LEAST_WEIGHT = 1e-4
 
 
-def score_churn(events: DataFrame, scoring_date: date, horizon_days: int = 60) -> DataFrame:
+def score_churn(events: DataFrame, scoring_date: date, horizon_days: int = 60, half_life_days: int = 60) -> DataFrame:
     """Give each customer active in the ``horizon_days`` before ``scoring_date`` a ``churn_probability``.
 
     ``churned`` tells whether they really had no event in as many days from then on. It is there to
     test the model, which never sees an event of the scoring date or later.
     """
-    lags = [0, horizon_days, horizon_days * 3 // 2, horizon_days * 2]
     snapshots, training = scratch.materialize_measured(
-        _snapshots(events, scoring_date, horizon_days, lags),
+        _snapshots(events, scoring_date, horizon_days),
         F.expr("array(count_if(lag > 0 AND churned), count_if(lag > 0))"),
     )
     churners, examples = training
@@ -43,26 +44,34 @@ def score_churn(events: DataFrame, scoring_date: date, horizon_days: int = 60) -
     if 0 < churners < examples:
         # Logistic regression by reweighted least squares, which needs only a handful of passes.
         regression = GeneralizedLinearRegression(
-            family="binomial", regParam=1e-3, tol=1e-3, predictionCol="churn_probability"
+            family="binomial", regParam=1e-3, tol=1e-3, weightCol="weight", predictionCol="churn_probability"
         )
-        model = regression.fit(vectors.where("lag > 0").withColumn("label", F.col("churned").cast("double")))
+        weight = F.greatest(F.pow(0.5, F.col("lag") / half_life_days), F.lit(_LEAST_WEIGHT))
+        labelled = vectors.where("lag > 0").withColumns({"label": F.col("churned").cast("double"), "weight": weight})
+        model = regression.fit(labelled)
         scored = model.transform(current)
     else:
         scored = current.withColumn("churn_probability", F.lit((churners + 1) / (examples + 2)))
     return scored.select("customer_id", "churned", "churn_probability")
 
 
-def _snapshots(events: DataFrame, scoring_date: date, horizon: int, lags: list[int]) -> DataFrame:
-    """Features and outcome of the customers who were active ``lag`` days before the scoring date."""
+def _snapshots(events: DataFrame, scoring_date: date, horizon: int) -> DataFrame:
+    """Features and outcome of the customers who were active ``lag`` days before the scoring date.
+
+    The lags are 0, and every step from ``horizon`` on. A day is copied only to the few that it is near.
+    """
+    step = max(horizon // 2, 1)
+    steps = f"sequence(greatest(0, (-day - {2 * horizon}) div {step}), greatest(0, -day div {step}))"
+    lags = F.expr(f"array_prepend(transform({steps}, number -> {horizon} + number * {step}), 0)")
     time_of_day = utc.micros_between(utc.slot_start(utc.DAY), "event_start_time") / utc.micros(utc.DAY)
     days = (
         events.withColumn("day", F.datediff(utc.date_of(), F.lit(scoring_date)))
-        .where(utc.on_dates(scoring_date, -max(lags) - horizon, horizon))
+        .where(F.col(utc.EVENT_TIME) < utc.instant(utc.midnight(scoring_date) + horizon * utc.DAY))
         .groupBy("customer_id", "day")
         .agg(F.count("*").alias("events"), F.max(time_of_day).alias("last_use"))
     )
     return (
-        days.withColumn("lag", F.explode(F.lit(lags)))
+        days.withColumn("lag", F.explode(lags))
         .withColumn("day", F.expr("day + lag"))
         .where(f"day >= -{horizon} AND day < {horizon}")
         .groupBy("customer_id", "lag")

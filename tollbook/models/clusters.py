@@ -23,23 +23,26 @@ def service_mix(events: DataFrame) -> DataFrame:
     return counts.selectExpr("customer_id", *(f"{name}_events / event_count AS {name}_share" for name in SERVICES))
 
 
-def cluster_by_mix(events: DataFrame, clusters: int = 5, tolerance: float = 0.02, max_passes: int = 100) -> DataFrame:
+def cluster_by_mix(events: DataFrame, clusters: int = 5, tolerance: float = 0.02, max_passes: int = 1000) -> DataFrame:
     """Give each customer their shares and a ``cluster_id``.
 
     Passes end once at most the fraction ``tolerance`` of customers is nearer to another cluster's mean.
+    If ``max_passes`` aren't enough for that, the result would be unsound, and ``RuntimeError`` is raised.
     """
     customers = scratch.materialize(service_mix(events))
     # The nearest of the pure mixes is that of the largest share.
     centres = [[float(i == j) for j in range(len(SHARES))] for i in range(min(clusters, len(SHARES)))]
     groups = _regroup(customers, centres, centres)
-    for _ in range(max_passes if groups else 0):
-        proposed = [group.mean for group in groups] + _offshoot(groups, clusters)
-        regrouped = _regroup(customers, proposed, centres, kept_ids=[group.cluster_id for group in groups])
-        moved, total = (sum(group[name] for group in regrouped) for name in ("moved", "size"))
-        if moved <= tolerance * total and len(regrouped) <= len(groups):
-            break
-        centres, groups = proposed, regrouped
-    return customers.withColumn("cluster_id", _nearest(centres))
+    for _ in range(max_passes):
+        if groups:
+            proposed = [group.mean for group in groups] + _offshoot(groups, clusters)
+            regrouped = _regroup(customers, proposed, centres, kept_ids=[group.cluster_id for group in groups])
+            moved, total = (sum(group[name] for group in regrouped) for name in ("moved", "size"))
+            if moved > tolerance * total or len(regrouped) > len(groups):
+                centres, groups = proposed, regrouped
+                continue
+        return customers.withColumn("cluster_id", _nearest(centres))
+    raise RuntimeError(f"The clusters were still changing after {max_passes} passes.")
 
 
 def _nearest(centres: list[Centre]) -> Column:

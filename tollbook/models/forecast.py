@@ -1,8 +1,9 @@
 """Forecasting daily event volume from its weekly rhythm and its recent level.
 
-A weekday's typical volume is the mean of the middle half of its past counts, which outages and bursts
-don't move. The level is the median ratio of the latest days to their typical volume, which lets the
-forecast follow growth and decline.
+A weekday's typical volume is the mean of the middle half of all its past counts, which outages and bursts
+don't move; older days weigh less. Long spans in which no service had any event aren't taken for zeros, so
+a stray old row does no harm. The level is the median ratio of the latest days to their typical volume,
+which lets the forecast follow growth and decline.
 """
 
 from datetime import date
@@ -11,42 +12,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import utc
+from tollbook.storage import scratch
 
 
 def forecast_daily_events(
-    events: DataFrame, origin: date, horizon_days: int = 14, history_days: int = 182, level_days: int = 28
+    events: DataFrame, origin: date, horizon_days: int = 14, half_life_days: int = 120, level_days: int = 28
 ) -> DataFrame:
     """Forecast each service's events on the dates from ``origin``, learning only from earlier ones.
 
     For comparison, each row also has the ``actual_events`` and the ``naive_events``, which repeat the last week.
     """
-    # Days are numbered from the origin. All that lie before the history share one number.
-    day = F.greatest(F.datediff(utc.date_of(), F.lit(origin)), F.lit(-history_days - 1))
-    first_known_day = F.expr(f"greatest(least(first_day, -7), -{history_days})")
-    calendar = (
+    # Days are numbered from the origin.
+    daily = scratch.materialize(
         events.where(F.col("event_start_time") < utc.instant(utc.midnight(origin) + horizon_days * utc.DAY))
-        .groupBy(F.col("event_type").alias("service_type"), day.alias("day"))
+        .groupBy(F.col("event_type").alias("service_type"), F.datediff(utc.date_of(), F.lit(origin)).alias("day"))
         .count()
-        .groupBy("service_type")
-        .agg(F.min("day").alias("first_day"), F.expr("map_from_entries(collect_list(struct(day, count))) AS counts"))
+    )
+    recent_days = f"sequence(greatest(least(first_day, -7), -{max(level_days, 7)}), {horizon_days - 1})"
+    calendar = (
+        daily.groupBy("service_type")
+        .agg(F.min("day").alias("first_day"))
         .where("first_day < 0")
-        .withColumn("day", F.explode(F.sequence(first_known_day, F.lit(horizon_days - 1))))
-        .selectExpr(
-            "service_type",
-            "day",
-            "coalesce(try_element_at(counts, day), 0) AS actual_events",
-            "coalesce(try_element_at(counts, pmod(day, 7) - 7), 0) AS naive_events",
-        )
-        .withColumn("seen", F.expr("if(day < 0, actual_events, NULL)"))
+        .withColumn("busy_days", daily.where("day < 0").agg(F.collect_set("day")).scalar())
+        .withColumn("day", F.expr(f"explode(array_union(filter(busy_days, day -> day >= first_day), {recent_days}))"))
+        .join(daily, ["service_type", "day"], "left")
+        .selectExpr("service_type", "day", "coalesce(count, 0) AS actual_events")
+        .withColumn("weight", F.expr(f"if(day < 0, pow(2, day / {half_life_days}), 0)"))
     )
     service = Window.partitionBy("service_type")
     weekday = Window.partitionBy("service_type", F.expr("pmod(day, 7)"))
-    middle_half = "slice(past, int(size(past) / 4) + 1, size(past) - 2 * int(size(past) / 4))"
-    recent_ratio = F.expr(f"if(day >= -{level_days}, (seen + 1) / (typical + 1), NULL)")
+    total, through = (F.sum("weight").over(window) for window in (weekday, weekday.orderBy("actual_events", "day")))
+    in_middle_half = F.least(through, 0.75 * total) - F.greatest(through - F.col("weight"), 0.25 * total)
+    recent_ratio = F.expr(f"if(day BETWEEN -{level_days} AND -1, (actual_events + 1) / (typical + 1), NULL)")
     return (
-        calendar.withColumn("past", F.sort_array(F.collect_list("seen").over(weekday)))
-        .withColumn("past", F.expr(middle_half))
-        .withColumn("typical", F.expr("aggregate(past, 0D, (total, events) -> total + events) / size(past)"))
+        calendar.withColumn("share", F.greatest(in_middle_half, F.lit(0)) / (total / 2))
+        .withColumn("typical", F.round(F.sum(F.expr("share * actual_events")).over(weekday), 6))
+        .withColumn("naive_events", F.max(F.expr("if(day BETWEEN -7 AND -1, actual_events, NULL)")).over(weekday))
         .withColumn("forecast_events", F.col("typical") * F.median(recent_ratio).over(service))
         .where("day >= 0")
         .withColumn("event_date", F.date_add(F.lit(origin), "day"))

@@ -45,5 +45,5 @@ def missing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_usage_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the days on which a customer's volume, night use, service mix or spend was far above their norm."""
+    """Rank the days on which a customer's volume, timing, service mix or spend was far from their norm."""
     return anomalies.review_queue(anomalies.score_days(*read_tables(spark, data_dir, "usage_facts", "subscribers")))
