@@ -78,7 +78,19 @@ def awkward_tables(seed=5):
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | {"usage_corrections": _corrections(rng, lines)}
+
+
+def _corrections(rng, lines):
+    events = [row for row in (_event(rng) for _ in range(8)) if row[2] and row[6] in DURATIONS]
+    named = [line[:2] for line in lines if line[0] in (2, 11, 13)] + [(None, 2), (13, None), (777, 2)]
+
+    def text():
+        sound = ",".join(_csv_fields(rng, _varied(rng, rng.choice(events))))
+        return rng.choice(["", rng.choice(lines)[2], sound, sound])
+
+    rows = [(number, *rng.choice(named), text()) for number in range(2 * len(named))]
+    return rows + rows[::3]
 
 
 def _time(rng):

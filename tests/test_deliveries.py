@@ -7,7 +7,7 @@ import pytest
 from tests.support import at, table, tuples
 from tollbook.ingest.validation import validate_input
 from tollbook.sources import replay
-from tollbook.sources.deliveries import list_deliveries, read_lines
+from tollbook.sources.deliveries import list_deliveries, read_heads, read_lines
 
 NINE_FIELDS = "1,2024-03-05 08:00:00,VOICE,10,0,1,60,0.5,2024-03\n"
 
@@ -79,3 +79,14 @@ def test_validation_looks_at_the_first_five_lines_only(spark, tmp_path):
     path.write_text(NINE_FIELDS * 4 + "\n" + NINE_FIELDS)
     with pytest.raises(ValueError, match="'usage.csv', row 5: needs 9 fields but has 0"):
         validate_input(spark, str(path))
+
+
+@pytest.mark.parametrize("line_ending", [None, "\n"])
+def test_heads_are_the_first_lines_of_a_full_read(spark, tmp_path, line_ending):
+    (tmp_path / "parts").mkdir()
+    (tmp_path / "parts" / "part-9").write_bytes(b"\xef\xbb\xbfa\r\n\nb")
+    (tmp_path / "parts" / "part-10.gz").write_bytes(gzip.compress(b"c\rd\n" + b"x" * 30_000 + b"\ne\n"))
+    (tmp_path / "short.csv").write_bytes(b"one\n")
+    (tmp_path / "empty.csv").touch()
+    heads = read_heads(spark, list_deliveries(spark, str(tmp_path)), 5, line_ending)
+    assert sorted(tuples(heads)) == [row for row in numbered(spark, tmp_path, line_ending=line_ending) if row[1] <= 5]

@@ -6,12 +6,14 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, stored_files, tuples
-from tollbook.ingest.loading import LINE_QUARANTINE, OnError
+from tests.support import at, stored_files, table, tuples
+from tollbook.ingest.loading import FILE_LOG, LINE_QUARANTINE, OnError
+from tollbook.lifecycle import privacy
 from tollbook.plans import schedule
 from tollbook.plans.etl import RUN_LOG, RunReport, run_etl
 from tollbook.sources.deliveries import list_deliveries
 from tollbook.storage.warehouse import Warehouse
+from tollbook.streaming.file_load import load_on_arrival
 
 AS_OF = at("2016-08-31 12:00")
 
@@ -76,7 +78,7 @@ def test_a_run_loads_checks_publishes_and_expires(spark, warehouse, inbox):
         ("usage.csv", number, TEN_LINES.splitlines()[number - 1], "field_count") for number in (9, 10)
     ]
 
-    again = run_etl(warehouse.reopened(), str(path), AS_OF, retention_enabled=True)
+    again = run_etl(warehouse.reopened(), str(path), AS_OF, retention_enabled=True, reload=True)
     assert again == replace(first, rows_inserted=0, duplicates=8, rows_deleted=3)
     assert sorted(tuples(warehouse.facts.read(), "event_uuid")) == [
         ("24e6ce7d1f386ca573b87013a134133b",),
@@ -86,9 +88,10 @@ def test_a_run_loads_checks_publishes_and_expires(spark, warehouse, inbox):
     ]
     assert tuples(spark.sql("SELECT sum(event_count) FROM analytics_monthly_trends")) == [(4,)]
 
-    after_expiry = run_etl(warehouse, str(path), AS_OF, retention_enabled=True)
+    after_expiry = run_etl(warehouse, str(path), AS_OF, retention_enabled=True, reload=True)
     assert (after_expiry.rows_inserted, after_expiry.rows_deleted) == (3, 3)
     assert warehouse.read(RUN_LOG).count() == 3
+    assert warehouse.read(LINE_QUARANTINE).count() == 2
 
 
 def test_each_bad_file_raises_an_alert_and_adds_nothing_while_the_others_load(warehouse, inbox):
@@ -117,7 +120,9 @@ def test_a_run_told_to_fail_alerts_raises_and_stores_no_event(warehouse, inbox):
     with pytest.raises(ValueError, match="row 1: needs 9 fields but has 2"):
         run_etl(warehouse, str(inbox), on_error=OnError.FAIL)
     assert not stored_files(warehouse)
-    assert sorted(tuples(warehouse.read("alerts"), "subject")) == [("Data Validation Error",), ("Input File Missing",)]
+    subjects = [("Data Validation Error",), ("Input File Missing",)]
+    assert tuples(warehouse.read("alerts").where("source_id IS NOT NULL"), "source") == [("b.csv",)]
+    assert sorted(tuples(warehouse.read("alerts").where("body LIKE 'The run was aborted%'"), "subject")) == subjects
 
 
 def test_an_empty_file_passes_with_a_warning_and_later_steps_still_run(warehouse, inbox):
@@ -162,3 +167,70 @@ def test_catching_up_equals_running_file_by_file(spark, warehouse, inbox, monkey
         history = schedule.catch_up(target, deliveries, retention_enabled=True)
         assert tuples(history.orderBy("received_at"), *columns) == expected
         assert sorted(tuples(target.facts.events())) == sorted(tuples(one_by_one.facts.events()))
+
+
+@pytest.mark.parametrize("way", [OnError.REJECT, OnError.QUARANTINE, "stream"])
+def test_placeholder_dates_beyond_pythons_calendar_load_like_any_other(warehouse, inbox, way):
+    (inbox / "a.csv").write_bytes(SOUND_LINE)
+    run_etl(warehouse, str(inbox), AS_OF)
+    placeholders = (b"9999-12-31 23:59:59-05:00", b"0001-01-01 00:00:00+02:00")
+    (inbox / "b.csv").write_bytes(b"".join(SOUND_LINE.replace(b"2016-08-01 00:00:00", time) for time in placeholders))
+    if way == "stream":
+        load_on_arrival(warehouse, str(inbox)).awaitTermination()
+    else:
+        run_etl(warehouse, str(inbox), AS_OF, on_error=way, cluster=True)
+    assert warehouse.facts.read().count() == 3
+    replay = run_etl(warehouse.reopened(), str(inbox), AS_OF, retention_enabled=True, reload=True)
+    assert (replay.rows_staged, replay.rows_inserted, replay.future_date_count, replay.rows_deleted) == (3, 0, 1, 1)
+
+
+def test_files_that_come_and_go_never_make_another_run_again(spark, warehouse, inbox):
+    def arrive(customer, name):
+        (inbox / name).write_bytes(SOUND_LINE.replace(b"9,", b"%d," % customer, 1))
+
+    arrive(1, "jan.csv")
+    arrive(2, "jul.csv")
+    before = tuples(schedule.catch_up(warehouse, list_deliveries(spark, str(inbox))), "file_name", "file_id")
+    arrive(3, "aug.csv")
+    (inbox / "jan.csv").unlink()
+    runs = schedule.catch_up(warehouse.reopened(), list_deliveries(spark, str(inbox)))
+    history = tuples(runs, "file_name", "file_id")
+    ids = dict(history)
+    assert len(history) == len(set(ids.values())) == 3 and set(before) < set(history)
+    lineage = dict(tuples(warehouse.facts.read(), "customer_id", "source_id"))
+    assert lineage == {1: ids["jan.csv"], 2: ids["jul.csv"], 3: ids["aug.csv"]}
+
+
+def test_an_aborted_run_is_alerted_and_logged_and_the_next_does_only_the_rest(warehouse, inbox):
+    with pytest.raises(FileNotFoundError):
+        run_etl(warehouse, str(inbox))
+    (inbox / "a.csv").write_text(TEN_LINES)
+    (inbox / "b.csv").write_bytes(SOUND_LINE.replace(b",", b";") * 50)
+    with pytest.raises(ZeroDivisionError):
+        run_etl(warehouse, str(inbox), AS_OF, retention_enabled=True, after_load=lambda _: 1 / 0)
+    run_etl(warehouse.reopened(), str(inbox), AS_OF, retention_enabled=True)
+
+    runs = warehouse.read(RUN_LOG).orderBy("ended_at")
+    assert tuples(runs, "exit_status", "subject", "files_loaded", "rows_inserted", "rows_deleted") == [
+        (1, "Input File Missing", 0, 0, 0),
+        (1, "Unexpected System Error", 1, 7, 0),
+        (0, None, 0, 0, 3),
+    ]
+    critical = tuples(warehouse.read("alerts").where("severity = 'critical'").orderBy("raised_at"), "subject", "body")
+    subjects = [subject for subject, _ in critical]
+    assert subjects == ["Input File Missing", "Data Validation Error", "Unexpected System Error"]
+    assert "ZeroDivisionError" in critical[-1][1]
+    # The wrongly separated file was refused by its head, before its lines were read.
+    assert tuples(warehouse.read(LINE_QUARANTINE), "file_name") == [("a.csv",)] * 2
+
+
+def test_a_redelivery_does_not_bring_erased_events_back(spark, warehouse, inbox):
+    requests = table(spark, "customer_requests", [(1, 9, "ERASE", at("2016-08-01"), None, None, None)])
+    privacy.erase_customers(warehouse, requests)
+    later = SOUND_LINE.replace(b"00:00:00", b"00:00:00.000001")
+    (inbox / "a.csv").write_bytes(b'"009",2016-08-01T02:00:00+02,SMS,10,,,1,0.1,\n' + later)
+    report = run_etl(warehouse.reopened(), str(inbox), AS_OF)
+    assert (report.rows_inserted, report.duplicates) == (1, 0)
+    assert tuples(warehouse.read(FILE_LOG), "rows_suppressed") == [(1,)]
+    load_on_arrival(warehouse, str(inbox)).awaitTermination()
+    assert tuples(warehouse.facts.read(), "event_start_time") == [(at("2016-08-01 00:00:00.000001"),)]

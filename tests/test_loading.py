@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, event, facts, staged, stored_files, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, event, facts, plan_of, staged, stored_files, tuples
 from tollbook.ingest import accounting, loading
 from tollbook.ingest.loading import OnError
 from tollbook.operators import dedup
@@ -27,9 +27,14 @@ def test_stored_rows_win_then_the_first_to_arrive_and_a_repeat_adds_nothing(spar
     assert tuples(warehouse.read(loading.ROW_QUARANTINE), "row_id") == [(2002,)]
 
     files = stored_files(warehouse)
-    repeat = loading.load_batches(warehouse, staged(spark, BATCHES))
+    assert loading.load_batches(warehouse, staged(spark, BATCHES)).isEmpty()
+    repeat = loading.load_batches(warehouse, staged(spark, BATCHES), reload=True)
     assert set(tuples(repeat, "rows_inserted", "inserted_charge")) == {(0, Decimal(0))}
     assert stored_files(warehouse) == files
+    assert tuples(warehouse.read(loading.ROW_QUARANTINE), "row_id") == [(2002,)]
+
+    grown = loading.load_batches(warehouse, staged(spark, BATCHES | {1: [*BATCHES[1], event(4)], 3: [event(5)]}))
+    assert sorted(tuples(grown, "batch_id", "rows_inserted")) == [(1, 1), (3, 1)]
 
 
 def test_an_incomplete_batch_can_stop_the_load_or_be_rejected_whole(spark, warehouse):
@@ -45,9 +50,10 @@ def test_an_incomplete_batch_can_stop_the_load_or_be_rejected_whole(spark, wareh
 def test_a_load_that_crashed_while_committing_is_completed_by_running_it_again(spark, warehouse):
     events = [event(n, f"2024-0{1 + n % 3}-10") for n in range(12)]
     loading.load_batches(warehouse, staged(spark, {1: events}))
-    # Such a crash leaves only some of the files in place, and the catalog unaware of them.
-    stored_files(warehouse)[0].unlink()
-    spark.sql(f"DROP TABLE {warehouse.facts.name}")
+    # Such a crash leaves only some of the files in place, the catalog unaware of them, and nothing in the log.
+    for name in ("usage_events", loading.BATCH_LOG):
+        stored_files(warehouse, name)[0].unlink()
+        spark.sql(f"DROP TABLE {warehouse.sql_name(name)}")
 
     restarted = warehouse.reopened()
     assert tuples(loading.load_batches(restarted, staged(spark, {1: events})), "rows_inserted") == [(4,)]
@@ -56,12 +62,28 @@ def test_a_load_that_crashed_while_committing_is_completed_by_running_it_again(s
 
 def test_only_stored_rows_that_could_match_are_compared(spark, configure, warehouse):
     warehouse.facts.insert(facts(spark, *(event(n, f"2024-0{month}-10") for n in range(5) for month in (1, 2, 3))))
-    arriving = facts(spark, event(0, "2024-02-10"), *(event(n, "2024-03-20") for n in range(100)))
+    arriving = facts(spark, event(0, "2024-02-10"), *(event(n, "2024-03-10", plan=11) for n in range(100)))
     configure({MAX_BROADCAST_BYTES.name: "1000"})
     compared = dedup.possible_matches(warehouse.facts.read(), arriving).groupBy("event_month").count()
     assert dict(tuples(compared)) == {"2024-02": 1, "2024-03": 5}
 
 
+def test_without_a_broadcast_a_days_batch_still_meets_only_its_own_days(spark, configure, warehouse):
+    warehouse.facts.insert(facts(spark, *(event(day, f"2024-03-{day:02}") for day in range(1, 32))))
+    arriving = facts(spark, event(0, "2024-03-03"), event(0, "2024-03-20"), event(0, "2024-03-20 23:00"))
+    configure({**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"})
+    compared = dedup.possible_matches(warehouse.facts.read(), arriving)
+    assert sorted(tuples(compared, "customer_id")) == [(3,), (20,)]
+    assert plan_of(compared).partition("PushedFilters")[2].count("GreaterThanOrEqual(event_start_time") == 2
+
+
+def test_inserting_evaluates_the_new_events_once(spark, warehouse):
+    evaluated = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda customer: evaluated.add(1) or customer, "bigint")
+    warehouse.facts.insert(facts(spark, *map(event, range(9))).withColumn("customer_id", counted("customer_id")))
+    assert evaluated.value == 9
+
+
 def test_the_audit_finds_what_a_primary_key_would_have_prevented(spark, warehouse):
     table = warehouse.facts
     table.insert(facts(spark, *(event(time=f"2024-0{month}-10") for month in (1, 2, 3))))

@@ -97,6 +97,11 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows_and_spreads_the_hot
     assert_same_rows(tuples(shuffled), tuples(broadcast))
     assert largest_task_share(shuffled) < 0.3
 
+    configure({MAX_BROADCAST_BYTES.name: "0", "spark.sql.shuffle.partitions": "16"})
+    salted = lookup.join(left, ["key"], how, "amount > floor")
+    assert_same_rows(tuples(salted), tuples(broadcast))
+    assert largest_task_share(salted) < 0.3
+
 
 def test_a_lookups_size_counts_its_text(spark):
     assert Lookup.of(local_table(spark, [(1, "x" * 10_000), (2, None)], "key int, text string")).size > 10_000

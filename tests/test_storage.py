@@ -2,12 +2,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import event, facts, tuples
+from tests.support import event, facts, staged, tuples
+from tollbook.reporting.summary import UsageSummary
 from tollbook.sources.local import local_table
 from tollbook.storage import scratch
-from tollbook.storage.increments import UpsertTable
+from tollbook.storage.increments import UpsertTable, only_touched
 from tollbook.storage.warehouse import Warehouse
 
 
@@ -59,3 +61,30 @@ def test_upserts_insert_replace_and_delete_and_may_be_repeated(spark, warehouse)
     assert set(tuples(table.read())) == {("a", 1, 0), (None, 4, 1), ("c", 5, 1)}
     assert table.read().count() == 3
     assert set(tuples(table.before(1))) == {("a", 1), ("b", 2), (None, 3)}
+
+
+def test_old_increments_are_folded_so_that_reading_does_not_grow_with_their_number(spark, warehouse):
+    schema = StructType.fromDDL("month string, total int")
+    table = UpsertTable(warehouse, "totals", schema, ["month"], period=F.col("month"))
+    work = []
+    for increment in range(18):
+        rows = local_table(spark, [("open", increment), *[("closed", 0)] * (not increment)], "month string, total int")
+        versions = only_touched(table.versions.before(increment), rows.toDF("period", "total"), "period")
+        if increment in (5, 17):
+            work.append((versions.count(), len(table.versions.table.partitions())))
+            assert tuples(versions.agg(F.max("total"))) == [(increment - 1,)]
+        table.upsert(increment, rows)
+    assert work == [(2, 2), (2, 2)]
+    assert sorted(tuples(table.read(), "month", "total")) == [("closed", 0), ("open", 17)]
+    with pytest.raises(ValueError, match="can't follow"):
+        table.upsert(15, rows)
+
+
+def test_a_repeated_refresh_counts_no_event_twice(spark, warehouse):
+    base, arriving = facts(spark, event(1)), staged(spark, {1: [event(1), event(2)]})
+    for increment in (0, 0, 1):
+        summary = UsageSummary(warehouse.reopened(), "trends", ["month", "service_type"], base)
+        summary.refresh(increment, arriving)
+        assert tuples(summary.read(), "event_count", "customer_count") == [(2, 2)]
+    with pytest.raises(ValueError, match="started from a table"):
+        UsageSummary(warehouse.reopened(), "trends", ["month", "service_type"])

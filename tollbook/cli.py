@@ -9,7 +9,7 @@ from dataclasses import asdict
 from datetime import UTC, datetime
 
 from tollbook import catalog
-from tollbook.ingest import accounting
+from tollbook.ingest import accounting, validation
 from tollbook.ingest.loading import OnError
 from tollbook.lifecycle import archive, clustering, retention
 from tollbook.plans import etl, schedule
@@ -37,12 +37,24 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _etl(options: argparse.Namespace) -> bool:
     """Validate and load CSV deliveries, check quality, publish the views and apply retention."""
     report = etl.run_etl(
-        _warehouse(options), options.input, options.as_of, options.retention, options.months, on_error=options.on_error
+        _warehouse(options),
+        options.input,
+        options.as_of,
+        options.retention,
+        options.months,
+        on_error=options.on_error,
+        reload=options.reload,
+        cluster=options.cluster,
     )
     print(json.dumps(asdict(report), default=str))
     return report.files_failed > 0
 
 
+def _validate(options: argparse.Namespace) -> None:
+    """Check that deliveries are there and that their first lines have nine fields, without loading them."""
+    validation.validate_input(build_session(), options.input)
+
+
 def _catch_up(options: argparse.Namespace) -> None:
     """Make one run for each delivery that has had none, as of the time its file was last modified."""
     warehouse = _warehouse(options)
@@ -120,6 +132,8 @@ def _parser() -> argparse.ArgumentParser:
             "default": OnError.REJECT,
             "help": "stop, leave out an invalid file, or leave out only its bad lines (default: %(default)s)",
         },
+        "--reload": {"action": "store_true", "help": "also read the files that earlier runs loaded"},
+        "--cluster": {"action": "store_true", "help": "reorganise the months that gained events"},
         "--every": {"help": "keep running and look this often, as in '5 minutes' (default: look once)"},
         "--archive": {"action": "store_true", "help": "keep daily totals of what is deleted"},
         "--month": {"action": "append", "metavar": "YYYY-MM", "help": "only this month; may be repeated"},
@@ -136,7 +150,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **arguments[argument])
 
     stored = ("--warehouse", "--database")
-    add("etl", _etl, "input", *stored, "--as-of", "--retention", "--months", "--on-error")
+    add("etl", _etl, "input", *stored, "--as-of", "--retention", "--months", "--on-error", "--reload", "--cluster")
+    add("validate", _validate, "input")
     add("catch-up", _catch_up, "input", *stored, "--retention", "--months")
     add("watch", _watch, "input", *stored, "--every")
     add("expire", _expire, *stored, "--as-of", "--months", "--archive")

@@ -23,7 +23,7 @@ def event_key() -> Column:
     text = F.concat(
         F.col("customer_id").cast("string"),
         F.lit("_"),
-        utc.wall_clock().cast("string"),
+        F.ltrim(utc.wall_clock().cast("string"), F.lit("+")),
         F.lit("+00_"),
         F.col("event_type"),
         F.lit("_"),

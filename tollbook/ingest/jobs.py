@@ -1,10 +1,13 @@
 """Ingestion jobs over a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tollbook.functions import measures
 from tollbook.functions.keys import event_key
-from tollbook.ingest import accounting, loading, parsing, repair, validation
+from tollbook.ingest import accounting, corrections, loading, parsing, repair, rollback, validation
 from tollbook.ingest.loading import OnError
+from tollbook.lifecycle import clustering, privacy
 from tollbook.operators import dedup
 from tollbook.quality import alerts
 from tollbook.schema import BATCH_ORDER, USAGE_COLUMNS
@@ -15,6 +18,8 @@ from tollbook.sources.deliveries import list_deliveries
 from tollbook.storage import scratch
 from tollbook.storage.warehouse import Warehouse
 
+RESTART_STEPS = 3
+
 
 def csv_scan_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every delivered line as its field count and nine text fields."""
@@ -101,15 +106,59 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: stop a load halfway, run it again over all batches, and total the table by month."""
+    """Recovery drill: stop a load after its first step, resume it over all batches, and total the table by month."""
     staged = read_table(spark, data_dir, "usage_staged")
     stopped = Warehouse.temporary(spark)
-    loading.load_batches(stopped, next(replay.in_waves(staged, "batch_id", 2)), OnError.REJECT)
+    next(loading.load_in_steps(stopped, staged, RESTART_STEPS, OnError.REJECT))
     restarted = stopped.reopened()
-    loading.load_batches(restarted, staged, OnError.REJECT)
+    list(loading.load_in_steps(restarted, staged, RESTART_STEPS, OnError.REJECT))
     return accounting.control_totals(restarted.facts.read())
 
 
+def post_load_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged rows into a clustered table, reorganising just the months that gain events."""
+    warehouse = working_copy(spark, data_dir)
+    clustering.cluster_outstanding(warehouse)
+    loading.load_batches(warehouse, read_table(spark, data_dir, "usage_staged"), cluster=True)
+    months = warehouse.facts.read().groupBy("event_month").agg(
+        F.count("source_id").alias("rows_added"),
+        F.expr("max(loaded_at) FILTER (WHERE source_id IS NOT NULL) AS loaded_through"),
+        measures.event_count(),
+        F.count_distinct("event_uuid").alias("key_count"),
+        measures.total_charge(),
+    )
+    clustered = warehouse.read(clustering.CLUSTERING_LOG).withColumn("reorganised", F.lit(True))
+    return (
+        months.join(clustered, ["event_month", "loaded_through"], "left")
+        .fillna(False, ["reorganised"])
+        .select("event_month", "rows_added", "reorganised", "event_count", "key_count", "total_charge")
+    )
+
+
+def batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all batches, withdraw those with events from their own future, and return the rollback log."""
+    warehouse, staged = working_copy(spark, data_dir), read_table(spark, data_dir, "usage_staged")
+    loading.load_batches(warehouse, staged)
+    return rollback.withdraw(warehouse, rollback.ahead_of_their_time(staged), staged)
+
+
+def quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered lines and then their corrections, and report what became of each quarantined line."""
+    warehouse = working_copy(spark, data_dir)
+    loading.load_lines(warehouse, read_table(spark, data_dir, "usage_lines"))
+    corrections.reload(warehouse, read_table(spark, data_dir, "usage_corrections"))
+    return corrections.report(warehouse)
+
+
+def erased_customer_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers who asked for it, then load the delivered files without bringing their events back."""
+    warehouse = working_copy(spark, data_dir)
+    privacy.erase_customers(warehouse, read_table(spark, data_dir, "customer_requests"))
+    inbox = replay.restore_files(read_table(spark, data_dir, "usage_lines"))
+    loading.load_deliveries(warehouse, list_deliveries(spark, inbox), OnError.QUARANTINE, replay.LINE_ENDING)
+    return warehouse.facts.events()
+
+
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged events into an embedded relational database twice, and read its table back."""
     staged = read_table(spark, data_dir, "usage_staged")

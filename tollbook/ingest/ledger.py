@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tollbook.functions import utc
 from tollbook.operators import dedup
-from tollbook.schema import BATCH_ORDER, EVENT_IDENTITY, IDENTITY_BY_TIME, STAGED_SCHEMA
+from tollbook.schema import BATCH_ORDER, EVENT_IDENTITY, STAGED_SCHEMA
 from tollbook.storage.increments import IncrementLog
 from tollbook.storage.warehouse import Warehouse
 
@@ -36,5 +36,5 @@ class EventLedger:
             events = dedup.absent_from(events, dedup.possible_matches(counted_elsewhere, staged))
         if self._log.has_rows_before(increment):
             events = dedup.absent_from(events, dedup.possible_matches(self._log.before(increment), staged))
-        by_time = events.repartitionByRange(*IDENTITY_BY_TIME)
-        return self._log.write(increment, by_time.withColumn("event_month", utc.month_of()))
+        monthly = events.withColumn("event_month", utc.month_of()).hint("rebalance", "event_month")
+        return self._log.write(increment, monthly.sortWithinPartitions(utc.EVENT_TIME))

@@ -1,21 +1,25 @@
 """Loading delivered files and staged batches into the fact table.
 
 Every load validates first and then appends once, adding only events that the table lacks. Stored rows
-never change. So a load can simply be repeated, after a crash or a redelivery, and doubles nothing.
+never change. Quarantined lines and alerts are keyed by their source, and a file or batch is logged last and
+skipped from then on. So a load can simply be repeated, after a crash or a redelivery, and doubles nothing.
+Events that a customer had erased are never stored again.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tollbook.functions import measures, utc
 from tollbook.functions.keys import is_identified
-from tollbook.ingest import parsing, validation
+from tollbook.ingest import parsing, registry, validation
+from tollbook.lifecycle import clustering, privacy
 from tollbook.operators import dedup
 from tollbook.operators.skew import Lookup
 from tollbook.quality import alerts
@@ -23,8 +27,10 @@ from tollbook.schema import BATCH_ORDER, FILE_ORDER, USAGE_COLUMNS
 from tollbook.sources.database import EventDatabase
 from tollbook.sources.deliveries import Delivery, manifest_of, read_lines
 from tollbook.sources.local import local_table
+from tollbook.sources.replay import in_waves
 from tollbook.storage import scratch
 from tollbook.storage.facts import FactTable, Insertion
+from tollbook.storage.table import Table
 from tollbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,6 +40,16 @@ ROW_QUARANTINE = "quarantined_rows"
 FILE_LOG = "file_loads"
 BATCH_LOG = "batch_loads"
 
+_LOAD_COLUMNS = """
+    rows_staged bigint, rows_suppressed bigint, rows_inserted bigint, inserted_charge decimal(28,8),
+    duplicates bigint, loaded_at timestamp"""
+_SOURCE_COLUMNS = {
+    FILE_LOG: """
+        file_id bigint, file_name string, received_at timestamp, loaded boolean, lines_read bigint,
+        lines_quarantined bigint""",
+    BATCH_LOG: "batch_id bigint, loaded boolean, rows_incomplete bigint",
+}
+
 
 class OnError(StrEnum):
     """What a load does about a file or batch that fails validation."""
@@ -83,18 +99,28 @@ def stage_deliveries(
 ) -> tuple[list[Verdict], DataFrame]:
     """Parse and validate deliveries; return a verdict on each, and the rows that may be loaded.
 
-    Unusable lines go to the quarantine, and each failed file raises a critical alert.
+    A file whose first lines are malformed is refused without reading the rest. Of the others, unusable lines go
+    to the quarantine. Each failed file raises a critical alert.
     """
     spark = warehouse.spark
     manifest = manifest_of(spark, deliveries)
-    parsed = read_lines(spark, deliveries, line_ending, convert=parsing.parse_lines)
     strict = OnError(on_error) != OnError.QUARANTINE
-    judged = validation.judge_files(manifest, validation.tally_files(parsed), strict)
+    refused = validation.malformed_heads(spark, deliveries, line_ending) if strict else {}
+    readable = [delivery for delivery in deliveries if delivery.file_id not in refused]
+    parsed = read_lines(spark, readable, line_ending, convert=parsing.parse_lines)
+    head_faults = local_table(
+        spark,
+        [(file_id, *fault) for file_id, fault in refused.items()],
+        "file_id bigint, first_malformed bigint, field_count int",
+    )
+    tallies = validation.tally_files(parsed).unionByName(head_faults, allowMissingColumns=True)
+    judged = validation.judge_files(manifest, tallies, strict)
     verdicts = [Verdict(**row) for row in judged.toArrow().sort_by("file_id").to_pylist()]
 
-    if any(verdict.lines_quarantined for verdict in verdicts):
+    if faulty := [verdict.file_id for verdict in verdicts if verdict.lines_quarantined]:
         names = Lookup.counted(manifest.drop("received_at"), len(deliveries))
-        quarantine_lines(warehouse, names.join(parsing.rejected_lines(parsed), ["file_id"]))
+        rejects = names.join(parsing.rejected_lines(parsed), ["file_id"])
+        quarantine_lines(warehouse, rejects, among=f"file_id BETWEEN {min(faulty)} AND {max(faulty)}")
     failed = [verdict for verdict in verdicts if not verdict.passed]
     if not failed:
         return verdicts, parsing.usable_rows(parsed)
@@ -104,16 +130,19 @@ def stage_deliveries(
         [(verdict.file_id, verdict.file_name, verdict.subject, verdict.body) for verdict in failed],
         "file_id bigint, source string, subject string, body string",
     )
-    alerts.record(warehouse, alerts.CRITICAL, failures.rows)
+    alerts.record(warehouse, alerts.CRITICAL, failures.rows.withColumnRenamed("file_id", "source_id"))
+    if on_error == OnError.FAIL and failed[0].received_at:
+        raise validation.InvalidInput(failed[0].body, failed[0].subject)
     if on_error == OnError.FAIL:
-        raise (ValueError if failed[0].received_at else FileNotFoundError)(failed[0].body)
+        raise validation.MissingInput(failed[0].body)
     return verdicts, failures.join(parsing.usable_rows(parsed), ["file_id"], "anti")
 
 
-def quarantine_lines(warehouse: Warehouse, rejects: DataFrame) -> None:
-    """Keep rejected lines, with their ``file_name`` where it is known, for return to the provider."""
-    named = rejects if "file_name" in rejects.columns else rejects.withColumn("file_name", F.lit(None).cast("string"))
-    warehouse.append(LINE_QUARANTINE, named.hint("rebalance").withColumn("quarantined_at", F.current_timestamp()))
+def quarantine_lines(warehouse: Warehouse, rejects: DataFrame, among: str = "true") -> None:
+    """Keep rejected lines once each, with their ``file_name`` where it is known, for return to the provider."""
+    name = F.col("file_name") if "file_name" in rejects.columns else F.lit(None).cast("string")
+    stamped = rejects.withColumns({"file_name": name, "quarantined_at": F.current_timestamp()})
+    warehouse.append_missing(LINE_QUARANTINE, stamped, FILE_ORDER, among)
 
 
 def load_deliveries(
@@ -121,41 +150,65 @@ def load_deliveries(
     deliveries: Sequence[Delivery],
     on_error: OnError = OnError.REJECT,
     line_ending: str | None = None,
+    reload: bool = False,
 ) -> DataFrame:
-    """Load CSV deliveries. Returns the rows that this adds to the file log, one per delivery."""
+    """Load CSV deliveries, but those loaded before only on ``reload``. Returns what this adds to the file log."""
+    deliveries = registry.identify(warehouse, deliveries)
+    if not reload and warehouse.has(FILE_LOG):
+        listed = manifest_of(warehouse.spark, deliveries)
+        finished = listed.join(_log(warehouse, FILE_LOG).read().where("loaded"), listed.columns, "semi").collect()
+        finished_ids = {row.file_id for row in finished}
+        deliveries = [delivery for delivery in deliveries if delivery.file_id not in finished_ids]
     with scratch.scope(warehouse.spark):
         verdicts, rows = stage_deliveries(warehouse, deliveries, on_error, line_ending)
-        insertion = insert_new_events(warehouse.facts, rows, FILE_ORDER)
-    sources = local_table(
-        warehouse.spark,
-        [(v.file_id, v.file_name, v.passed, v.lines_read, v.lines_quarantined, v.rows_staged) for v in verdicts],
-        "file_id bigint, file_name string, loaded boolean, lines_read bigint, lines_quarantined bigint, "
-        "rows_staged bigint",
-    )
-    return _log_load(warehouse, FILE_LOG, sources, "file_id", insertion)
+        sources = local_table(
+            warehouse.spark,
+            [
+                (v.file_id, v.file_name, v.received_at, v.passed, v.lines_read, v.lines_quarantined, v.rows_staged)
+                for v in verdicts
+            ],
+            f"{_SOURCE_COLUMNS[FILE_LOG]}, rows_staged bigint",
+        )
+        return _insert_and_log(warehouse, rows, FILE_ORDER, FILE_LOG, sources)
 
 
-def load_batches(warehouse: Warehouse, staged: DataFrame, on_error: OnError = OnError.QUARANTINE) -> DataFrame:
-    """Load typed rows with a batch_id and row_id. Returns what this adds to the batch log, a row per batch."""
+def load_lines(warehouse: Warehouse, lines: DataFrame) -> Insertion:
+    """Load archived lines (file_id, line_no, raw_line) under their own numbers, quarantining the unusable ones."""
     with scratch.scope(warehouse.spark):
-        counts = validation.check_required_fields(staged).select("batch_id", "row_count", "rows_incomplete", "loadable")
-        batches, faulty = scratch.materialize_measured(counts, F.expr("count_if(NOT loadable)"))
-        loaded = F.lit(True) if OnError(on_error) == OnError.QUARANTINE else F.col("loadable")
-        if faulty:
-            incomplete = staged.where(~is_identified()).select(*BATCH_ORDER, *USAGE_COLUMNS).hint("rebalance")
-            warehouse.append(ROW_QUARANTINE, incomplete.withColumn("quarantined_at", F.current_timestamp()))
-        if faulty and on_error != OnError.QUARANTINE:
-            failed = batches.where(~loaded)
-            alerts.record(warehouse, alerts.CRITICAL, _batch_failures(failed))
-            if on_error == OnError.FAIL:
-                raise ValueError(f"Staged rows lack identifying values; see {warehouse.sql_name(ROW_QUARANTINE)}.")
-            staged = Lookup.counted(failed, faulty).join(staged, ["batch_id"], "anti")
-
-        insertion = insert_new_events(warehouse.facts, staged, BATCH_ORDER)
-        sources = batches.withColumn("loaded", loaded).selectExpr(
-            "batch_id", "loaded", "rows_incomplete", "if(loaded, row_count - rows_incomplete, 0) AS rows_staged"
-        )
-        return _log_load(warehouse, BATCH_LOG, sources, "batch_id", insertion)
+        parsed = scratch.materialize(parsing.parse_lines(lines))
+        quarantine_lines(warehouse, parsing.rejected_lines(parsed))
+        allowed, _ = privacy.split_off_erased(warehouse, parsing.usable_rows(parsed))
+        return insert_new_events(warehouse.facts, allowed, FILE_ORDER)
+
+
+def load_batches(
+    warehouse: Warehouse,
+    staged: DataFrame,
+    on_error: OnError = OnError.QUARANTINE,
+    reload: bool = False,
+    cluster: bool = False,
+) -> DataFrame:
+    """Load typed rows with a batch_id and row_id. Returns what this adds to the batch log, a row per batch.
+
+    A batch that was loaded before with as many rows is skipped, unless ``reload`` is set. With ``cluster``,
+    the load ends by reorganising the months that gained events, now or in a load that was stopped.
+    """
+    with scratch.scope(warehouse.spark):
+        entries = _load_due_batches(warehouse, staged, OnError(on_error), not reload and warehouse.has(BATCH_LOG))
+    if cluster:
+        clustering.cluster_outstanding(warehouse)
+    return entries
+
+
+def load_in_steps(
+    warehouse: Warehouse, staged: DataFrame, steps: int, on_error: OnError = OnError.QUARANTINE
+) -> Iterator[DataFrame]:
+    """Load the batches in their order, committing after each of at most ``steps`` groups and yielding its log.
+
+    Started again over the same input, it skips the batches that were finished.
+    """
+    for batches in in_waves(staged, "batch_id", steps):
+        yield load_batches(warehouse, batches, on_error)
 
 
 def load_database(database: EventDatabase, staged: DataFrame) -> int:
@@ -168,15 +221,55 @@ def load_database(database: EventDatabase, staged: DataFrame) -> int:
     return inserted
 
 
+def _load_due_batches(warehouse: Warehouse, staged: DataFrame, on_error: OnError, resume: bool) -> DataFrame:
+    logged = _log(warehouse, BATCH_LOG).read()
+    counts = validation.check_required_fields(staged).select("batch_id", "row_count", "rows_incomplete", "loadable")
+    if resume:
+        finished = logged.where("loaded").selectExpr("batch_id", "rows_staged + rows_incomplete AS row_count")
+        counts = counts.join(finished, finished.columns, "anti")
+    batches, (due, faulty, first, last) = scratch.materialize_measured(
+        counts.withColumn("loaded", F.col("loadable") | F.lit(on_error == OnError.QUARANTINE)),
+        F.expr("array(count(*), count_if(NOT loadable), min(batch_id), max(batch_id))"),
+    )
+    if not due:
+        return logged.where("false")
+    in_span = "true" if first is None else f"batch_id BETWEEN {first} AND {last}"
+    if resume:
+        staged = Lookup.counted(batches, due).join(staged.where(in_span), ["batch_id"], "semi")
+    if faulty:
+        incomplete = staged.where(~is_identified()).select(*BATCH_ORDER, *USAGE_COLUMNS)
+        stamped = incomplete.withColumn("quarantined_at", F.current_timestamp())
+        warehouse.append_missing(ROW_QUARANTINE, stamped, BATCH_ORDER, among=in_span)
+    if faulty and on_error != OnError.QUARANTINE:
+        failed = batches.where("NOT loaded")
+        alerts.record(warehouse, alerts.CRITICAL, _batch_failures(failed))
+        if on_error == OnError.FAIL:
+            complaint = f"Staged rows lack identifying values; see {warehouse.sql_name(ROW_QUARANTINE)}."
+            raise validation.InvalidInput(complaint, validation.UNSTORABLE_ROW)
+        staged = Lookup.counted(failed, faulty).join(staged, ["batch_id"], "anti")
+    sources = batches.withColumn("rows_staged", F.expr("if(loaded, row_count - rows_incomplete, 0)"))
+    return _insert_and_log(warehouse, staged, BATCH_ORDER, BATCH_LOG, sources)
+
+
 def _batch_failures(failed: DataFrame) -> DataFrame:
     return failed.selectExpr(
+        "batch_id AS source_id",
         "'batch ' || batch_id AS source",
         f"'{validation.UNSTORABLE_ROW}' AS subject",
         "format_string('Batch %d: %d rows lack an identifying value.', batch_id, rows_incomplete) AS body",
     )
 
 
-def _log_load(warehouse: Warehouse, table: str, sources: DataFrame, source_id: str, insertion: Insertion) -> DataFrame:
+def _log(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table(name, StructType.fromDDL(f"{_SOURCE_COLUMNS[name]}, {_LOAD_COLUMNS}"))
+
+
+def _insert_and_log(
+    warehouse: Warehouse, rows: DataFrame, order: Sequence[str], log_name: str, sources: DataFrame
+) -> DataFrame:
+    source_id = order[0]
+    allowed, erased = privacy.split_off_erased(warehouse, rows)
+    insertion = insert_new_events(warehouse.facts, allowed, order)
     inserted = (
         warehouse.facts.inserted_by(insertion)
         .groupBy(F.col("source_id").alias(source_id))
@@ -185,8 +278,10 @@ def _log_load(warehouse: Warehouse, table: str, sources: DataFrame, source_id: s
     loaded_at = utc.instant(insertion.loaded_at)
     entries = (
         sources.join(inserted, source_id, "left")
-        .fillna(0, ["rows_inserted", "inserted_charge"])
-        .withColumns({"duplicates": F.expr("rows_staged - rows_inserted"), "loaded_at": loaded_at})
+        .join(erased.groupBy(source_id).agg(F.count("*").alias("rows_suppressed")), source_id, "left")
+        .fillna(0, ["rows_suppressed", "rows_inserted", "inserted_charge"])
+        .withColumns({"duplicates": F.expr("rows_staged - rows_suppressed - rows_inserted"), "loaded_at": loaded_at})
     )
-    warehouse.append(table, entries.hint("rebalance"))
-    return warehouse.read(table).where(F.col("loaded_at") == loaded_at)
+    table = _log(warehouse, log_name)
+    table.append(table.balanced(entries))
+    return table.read().where(F.col("loaded_at") == loaded_at)

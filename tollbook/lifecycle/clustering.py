@@ -1,20 +1,40 @@
 """Compacting the fact table and ordering it for lookups, in place of a database's secondary indexes."""
 
 from collections.abc import Collection
-from datetime import timedelta
 
-from tollbook.functions import utc
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tollbook.sources.local import local_table
 from tollbook.storage.facts import FactTable
+from tollbook.storage.warehouse import Warehouse
+
+CLUSTERING_LOG = "clustered_months"
+
+_LOG_COLUMNS = "event_month string, loaded_through timestamp"
 
 
 def cluster(facts: FactTable, months: Collection[str] | None = None) -> None:
     """Rewrite all months, or the given ones, as few well-sized files that readers can skip.
 
-    Within a month, rows are ordered by label, week, service, customer and time. Each of these has
-    few values for one value of those before it, so the min/max statistics of Parquet files and pages
-    are narrow for every one of them. The ranges come from the data, which splits even one huge customer.
+    A load orders each file by itself; this orders the whole month. The ranges come from the data, which
+    splits even one huge customer.
+    """
+    months = facts.partitions() if months is None else months
+    facts.replace_partitions(months, facts.ordered(facts.in_months(months).repartitionByRange(*facts.layout())))
+
+
+def cluster_outstanding(warehouse: Warehouse) -> list[str]:
+    """Cluster the months that gained events since this last finished, and return them.
+
+    Those are found by the rows' load time, for which the statistics of older files suffice.
     """
-    rows = facts.read() if months is None else facts.in_months(months)
-    layout = ["event_month", "month", "week", "event_type", "customer_id", "event_start_time"]
-    weekly = rows.withColumn("week", utc.slot_number(timedelta(weeks=1)))
-    facts.overwrite(weekly.repartitionByRange(*layout).sortWithinPartitions(*layout))
+    log = warehouse.table(CLUSTERING_LOG, StructType.fromDDL(_LOG_COLUMNS))
+    (covered,) = log.read().selectExpr("unix_micros(max(loaded_through))").first()
+    gained = warehouse.facts.read().where(f"loaded_at > timestamp_micros({covered or 0})")
+    latest = gained.groupBy("event_month").agg(F.max("loaded_at"))
+    outstanding = dict(month.values() for month in latest.toArrow().to_pylist())
+    if outstanding:
+        cluster(warehouse.facts, list(outstanding))
+        log.append(local_table(warehouse.spark, outstanding.items(), _LOG_COLUMNS).coalesce(1))
+    return sorted(outstanding)

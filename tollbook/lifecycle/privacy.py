@@ -1,18 +1,27 @@
 """Customers' requests about their data: to see it, or to have it erased."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tollbook.functions import measures, utc
 from tollbook.operators.running import running
 from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
+from tollbook.storage.table import Table
 from tollbook.storage.warehouse import Warehouse
 
+# An order is stored before anything is deleted, and enters the log once the deletion has been verified.
+ERASURE_ORDERS = "erasure_orders"
 ERASURE_LOG = "erasure_log"
 
+_IS_ERASED = "coalesce(event_start_time <= erased_until, false)"
+_LOG_COLUMNS = """
+    customer_id bigint, erased_until timestamp, request_count bigint, rows_erased bigint, rows_left bigint,
+    erased_at timestamp"""
 _ITEM_COLUMNS = ("customer_id", "event_start_time", "event_type", "rate_plan_id", "duration", "charge")
 _ITEM_ORDER = ("event_start_time", "event_type", "rate_plan_id", "charge")
 
@@ -20,33 +29,63 @@ _ITEM_ORDER = ("event_start_time", "event_type", "rate_plan_id", "charge")
 def erase_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Delete the events of customers with an ERASE request, up to and including their latest request.
 
-    Only months that hold such events are rewritten. Returns what this adds to the erasure log.
+    Only months that hold such events are rewritten. Returns what this adds to the erasure log. An earlier
+    erasure that was stopped is finished and logged first, with the counts that it had stored.
     """
-    facts = warehouse.facts
+    _carry_out_orders(warehouse)
+    erased_at = utc.instant(datetime.now(UTC))
     with scratch.scope(warehouse.spark):
-        orders = Lookup.computed(
+        wanted = Lookup.computed(
             requests.where("request_kind = 'ERASE' AND customer_id IS NOT NULL")
             .groupBy("customer_id")
             .agg(F.max("requested_at").alias("erased_until"), F.count("*").alias("request_count"))
         )
-        is_erased = F.expr("coalesce(event_start_time <= erased_until, false)")
-        tallies, months = scratch.materialize_measured(
-            orders.join(facts.read(), ["customer_id"])
-            .groupBy("customer_id", "event_month")
-            .agg(F.count_if(is_erased).alias("erased"), F.count_if(~is_erased).alias("kept")),
-            F.expr("collect_set(if(erased > 0, event_month, NULL))"),
+        doomed = (
+            wanted.join(warehouse.facts.read(), ["customer_id"], "semi", _IS_ERASED)
+            .groupBy("customer_id")
+            .agg(F.count("*").alias("rows_erased"), F.collect_set("event_month").alias("months"))
         )
-        if months:
-            survivors = orders.join(facts.in_months(months), ["customer_id"], "left").where(~is_erased)
-            facts.replace_partitions(months, survivors)
+        orders = wanted.rows.join(doomed, "customer_id", "left").fillna(0, ["rows_erased"])
+        warehouse.append(ERASURE_ORDERS, orders.withColumn("erased_at", erased_at))
+    _carry_out_orders(warehouse)
+    return _log(warehouse).read().where(F.col("erased_at") == erased_at).drop("erased_at")
+
+
+def split_off_erased(warehouse: Warehouse, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide arriving rows into those that may be stored and those that their customer had erased."""
+    recorded = [warehouse.read(name) for name in (ERASURE_LOG, ERASURE_ORDERS) if warehouse.has(name)]
+    if not recorded:
+        return rows, rows.where("false")
+    limits = reduce(DataFrame.unionByName, (table.select("customer_id", "erased_until") for table in recorded))
+    latest = Lookup.computed(limits.groupBy("customer_id").agg(F.max("erased_until").alias("erased_until")))
+    return tuple(latest.join(rows, ["customer_id"], how, _IS_ERASED) for how in ("anti", "semi"))
+
 
-        totals = tallies.groupBy("customer_id").agg(
-            F.sum("erased").alias("rows_erased"), F.sum("kept").alias("rows_left")
+def _log(warehouse: Warehouse) -> Table:
+    return warehouse.table(ERASURE_LOG, StructType.fromDDL(_LOG_COLUMNS))
+
+
+def _carry_out_orders(warehouse: Warehouse) -> None:
+    """Delete what the orders not yet logged ask for, count what the table still has of them, and log them."""
+    if not warehouse.has(ERASURE_ORDERS):
+        return
+    facts, log = warehouse.facts, _log(warehouse)
+    with scratch.scope(warehouse.spark):
+        pending = Lookup.computed(warehouse.read(ERASURE_ORDERS).join(log.read(), ["customer_id", "erased_at"], "anti"))
+        if not pending.size:
+            return
+        orders = Lookup(pending.rows.select("customer_id", "erased_until"), pending.size)
+        if months := [month for (month,) in pending.rows.select(F.explode("months")).distinct().collect()]:
+            facts.replace_partitions(months, orders.join(facts.in_months(months), ["customer_id"], "anti", _IS_ERASED))
+        left, survivors = scratch.materialize_measured(
+            orders.join(facts.read(), ["customer_id"])
+            .groupBy("customer_id")
+            .agg(F.count("*").alias("rows_left"), F.expr(f"count_if({_IS_ERASED}) AS survivors")),
+            F.sum("survivors"),
         )
-        proof = orders.rows.join(totals, "customer_id", "left").fillna(0, ["rows_erased", "rows_left"])
-        erased_at = utc.instant(datetime.now(UTC))
-        warehouse.append(ERASURE_LOG, proof.withColumn("erased_at", erased_at))
-    return warehouse.read(ERASURE_LOG).where(F.col("erased_at") == erased_at).drop("erased_at")
+        if survivors:
+            raise RuntimeError(f"{survivors} events that were to be erased are still in {facts.name}.")
+        log.append(pending.rows.join(left, "customer_id", "left").fillna(0, ["rows_left"]))
 
 
 def itemise(events: DataFrame, requests: DataFrame) -> DataFrame:
@@ -58,15 +97,14 @@ def itemise(events: DataFrame, requests: DataFrame) -> DataFrame:
     """
     periods = requests.where("request_kind = 'ITEMISE'").select("request_id", "customer_id", "period_from", "period_to")
     dated = events.select(*_ITEM_COLUMNS, utc.slot_start(utc.DAY).alias("day"))
-    asked_days = (
-        Lookup.of(periods.select("customer_id"))
-        .join(dated, ["customer_id"], "semi")
+    asking = Lookup.of(periods)
+    active_days = scratch.materialize(
+        asking.join(dated, ["customer_id"], "semi")
         .groupBy("customer_id", "day")
         .agg(F.min("event_start_time").alias("earliest"), F.max("event_start_time").alias("latest"))
-        .join(periods, "customer_id")
-        .where("coalesce(latest >= period_from, true) AND coalesce(earliest < period_to, true)")
-        .drop("earliest", "latest")
     )
+    in_period = "coalesce(latest >= period_from, true) AND coalesce(earliest < period_to, true)"
+    asked_days = asking.join(active_days, ["customer_id"], condition=in_period).drop("earliest", "latest")
     items = (
         Lookup.computed(asked_days)
         .join(dated, ["customer_id", "day"])

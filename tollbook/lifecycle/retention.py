@@ -43,7 +43,7 @@ def delete_before(facts: FactTable, limit: datetime) -> int:
         .collect()
     )
     if boundary := [month.event_month for month in months if month.expired and month.kept]:
-        facts.overwrite(facts.in_months(boundary).where(~expired))
+        facts.replace_partitions(boundary, facts.in_months(boundary).where(~expired))
     facts.drop_partitions([month.event_month for month in months if not month.kept])
     deleted = sum(month.expired for month in months)
     log.info("Deleted %d events before %s from %s.", deleted, limit.isoformat(), facts.name)

@@ -2,17 +2,19 @@
 
 from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tollbook.functions import utc
 from tollbook.functions.keys import event_hash, is_identified
+from tollbook.operators.skew import is_among
 from tollbook.schema import IDENTITY_BY_TIME
 from tollbook.session import MAX_BROADCAST_BYTES
 
 _BYTES_PER_HASH = 48
+_PUSHED_PERIODS = 16
 
 
 def first_per_event(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -44,23 +46,39 @@ def absent_from(events: DataFrame, stored: DataFrame) -> DataFrame:
 def possible_matches(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Narrow stored events to a superset of those that are arriving, ahead of a join with them.
 
-    Months without arrivals are left out, and not even read if ``stored`` is partitioned by
-    ``event_month``. Months with only a few, the stragglers of a late feed, are filtered by the broadcast
-    hashes of those few, so that one late row doesn't cost the shuffle of a whole month. As many months
-    are filtered as fit into one broadcast; the others are passed on whole.
+    Days without arrivals are left out, and mostly not even read: the scan is given the months and the periods
+    that have any. Days with only a few, the stragglers of a late feed, are filtered by the broadcast hashes of
+    those few. As many days are filtered as fit into one broadcast; the others are passed on whole.
     """
-    dated = arriving.where(is_identified()).select(utc.month_start().alias("first_day"), event_hash().alias("hash"))
-    counts = dated.groupBy("first_day").agg(F.count("*").alias("rows"))
-    months = sorted(counts.select("rows", "first_day", utc.month_text(F.col("first_day")).alias("name")).collect())
+    # Times stay numbers here, since Python has no dates for the years 0 and 10000 that offsets can lead to.
+    dated = arriving.where(is_identified()).withColumn("day", utc.slot_number(utc.DAY))
+    days = sorted(
+        dated.groupBy("day")
+        .agg(F.count("*").alias("rows"), F.min(utc.EVENT_TIME).alias("first"), F.max(utc.EVENT_TIME).alias("last"))
+        .withColumn("month", utc.month_of("first"))
+        .selectExpr("rows", "day", "month", "unix_micros(first) AS first", "unix_micros(last) AS last")
+        .collect()
+    )
     room = MAX_BROADCAST_BYTES.value(arriving.sparkSession) // _BYTES_PER_HASH
-    fitting = bisect_right(list(accumulate(month.rows for month in months)), room)
-    sparse, dense = months[:fitting], months[fitting:]
-    hashes = F.broadcast(dated.where(F.col("first_day").isin([month.first_day for month in sparse])).select("hash"))
-    filtered = _in_months(stored, sparse).join(hashes, event_hash() == F.col("hash"), "left_semi")
-    return filtered.unionByName(_in_months(stored, dense))
+    fitting = bisect_right(list(accumulate(day.rows for day in days)), room)
+    sparse, dense = days[:fitting], days[fitting:]
+    hashes = dated.where(is_among("day", [day.day for day in sparse])).select(event_hash().alias("hash"))
+    filtered = _on_days(stored, sparse).join(F.broadcast(hashes), event_hash() == F.col("hash"), "left_semi")
+    return filtered.unionByName(_on_days(stored, dense))
 
 
-def _in_months(events: DataFrame, months: list[Row]) -> DataFrame:
+def _on_days(events: DataFrame, days: list[Row]) -> DataFrame:
+    if not days:
+        return events.where("false")
+    days = sorted(days, key=lambda day: day.day)
     if "event_month" in events.columns:
-        return events.where(F.col("event_month").isin([month.name for month in months]))
-    return events.where(utc.month_start().isin([month.first_day for month in months]))
+        events = events.where(F.col("event_month").isin({day.month for day in days}))
+    # The scan gets a few periods, parted at the widest gaps. The exact days are picked from what it returns.
+    by_gap = sorted(range(1, len(days)), key=lambda at: days[at - 1].day - days[at].day)
+    cuts = sorted(at for at in by_gap[: _PUSHED_PERIODS - 1] if days[at].day - days[at - 1].day > 1)
+    periods = (
+        f"{utc.EVENT_TIME} BETWEEN timestamp_micros({days[start].first}) AND timestamp_micros({days[end - 1].last})"
+        for start, end in pairwise([0, *cuts, len(days)])
+    )
+    dated = events.where(" OR ".join(periods)).withColumn("_day", utc.slot_number(utc.DAY))
+    return dated.where(is_among("_day", [day.day for day in days])).drop("_day")

@@ -1,14 +1,21 @@
 """Whole warehouse runs over a dataset folder, whose archived deliveries are first restored as CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import suppress
+from dataclasses import fields
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures
+from tollbook.ingest.validation import MissingInput
 from tollbook.plans import etl, schedule
+from tollbook.quality import alerts
 from tollbook.reporting import views
 from tollbook.sources import replay
 from tollbook.sources.dataset import SNAPSHOT_TIME, read_tables, working_copy
 from tollbook.sources.deliveries import list_deliveries
+from tollbook.storage import scratch
 from tollbook.storage.warehouse import Warehouse
 
 
@@ -17,16 +24,15 @@ def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest, lines = read_tables(spark, data_dir, "usage_files", "usage_lines")
     inbox = replay.restore_deliveries(manifest, lines)
     warehouse = working_copy(spark, data_dir)
-    etl.run_etl(
-        warehouse, inbox, SNAPSHOT_TIME, retention_enabled=True, manifest=manifest, line_ending=replay.LINE_ENDING
-    )
+    delivered = {"manifest": manifest, "line_ending": replay.LINE_ENDING, "require_input": False}
+    etl.run_etl(warehouse, inbox, SNAPSHOT_TIME, retention_enabled=True, **delivered)
     kept = warehouse.read(views.USAGE_DISTRIBUTION_VIEW).agg(
         F.struct(
             measures.or_zero(F.sum("event_count")).alias("rows_kept"),
             measures.money_sum("total_charge").alias("total_charge"),
         )
     )
-    counts = warehouse.read(etl.RUN_LOG).drop("as_of", "issues")
+    counts = warehouse.read(etl.RUN_LOG).select([field.name for field in fields(etl.RunReport)]).drop("as_of", "issues")
     return counts.withColumn("kept", kept.scalar()).select(*counts.columns, "kept.*")
 
 
@@ -37,3 +43,35 @@ def etl_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     history = schedule.catch_up(warehouse, deliveries, retention_enabled=True, line_ending=replay.LINE_ENDING)
     return history.drop("file_name", "received_at")
+
+
+def etl_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery drill: a run that finds nothing, one that dies after loading, and one that finishes the work."""
+    manifest, lines = read_tables(spark, data_dir, "usage_files", "usage_lines")
+    warehouse = working_copy(spark, data_dir)
+    run = partial(etl.run_etl, as_of=SNAPSHOT_TIME, retention_enabled=True, control_totals=True)
+    with suppress(MissingInput):
+        run(warehouse, scratch.new_folder(spark))
+    inbox = replay.restore_deliveries(manifest, lines)
+    for after_load in (_interrupt, None):
+        with suppress(MissingInput, InterruptedError):
+            run(warehouse.reopened(), inbox, manifest=manifest, line_ending=replay.LINE_ENDING, after_load=after_load)
+
+    # The timeline has one row per run and one per alerted file.
+    alerted = warehouse.read(alerts.ALERT_TABLE).groupBy("source_id").agg(F.min("raised_at").alias("ended_at"))
+    so_far = Window.orderBy("ended_at")
+    return (
+        warehouse.read(etl.RUN_LOG)
+        .unionByName(alerted, allowMissingColumns=True)
+        .select(
+            F.count("exit_status").over(so_far).cast("int").alias("run_no"),
+            *("exit_status", "subject", "rows_inserted", "rows_deleted"),
+            F.count("source_id").over(so_far).alias("files_alerted"),
+            *("table_rows", "total_charge"),
+        )
+        .where("exit_status IS NOT NULL")
+    )
+
+
+def _interrupt(_: etl.RunReport) -> None:
+    raise InterruptedError("The recovery drill stops this run after its load.")

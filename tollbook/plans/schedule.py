@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollbook.functions import utc
+from tollbook.ingest import registry
 from tollbook.ingest.loading import OnError, Verdict, stage_deliveries
-from tollbook.lifecycle import retention
+from tollbook.lifecycle import privacy, retention
 from tollbook.operators import dedup
 from tollbook.operators.skew import Lookup
 from tollbook.quality import alerts, checks
@@ -48,12 +49,14 @@ def catch_up(
     A run's clock is its file's ``received_at``. A run whose file fails validation changes nothing.
     """
     spark = warehouse.spark
+    deliveries = registry.identify(warehouse, deliveries)
     history = warehouse.table(HISTORY_TABLE, StructType.fromDDL(_HISTORY_COLUMNS))
     manifest = manifest_of(spark, deliveries).where("received_at IS NOT NULL")
     due = {row.file_id for row in manifest.join(history.read(), manifest.columns, "left_anti").collect()}
     with scratch.scope(spark):
         backlog = [delivery for delivery in deliveries if delivery.file_id in due]
         verdicts, rows = stage_deliveries(warehouse, backlog, OnError.REJECT, line_ending)
+        rows, _ = privacy.split_off_erased(warehouse, rows)
         verdicts.sort(key=lambda verdict: (verdict.received_at, verdict.file_id))
         for start in range(0, len(verdicts), RUNS_PER_PASS):
             runs = verdicts[start : start + RUNS_PER_PASS]

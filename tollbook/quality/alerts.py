@@ -19,11 +19,23 @@ QUALITY_SUBJECT = "Data Quality Issues Found"
 
 
 def record(warehouse: Warehouse, severity: str, alerts: DataFrame) -> None:
-    """Append alerts, given as the ``source`` they concern, a ``subject`` and a ``body``."""
+    """Append alerts, given as the ``source`` they concern, a ``subject`` and a ``body``.
+
+    Those that also name their file or batch in a ``source_id`` are recorded only once, however often it is tried.
+    """
+    is_keyed = "source_id" in alerts.columns
     stamped = alerts.select(
-        F.current_timestamp().alias("raised_at"), F.lit(severity).alias("severity"), "source", "subject", "body"
+        F.current_timestamp().alias("raised_at"),
+        F.lit(severity).alias("severity"),
+        "source",
+        "subject",
+        "body",
+        (F.col("source_id") if is_keyed else F.lit(None)).cast("bigint").alias("source_id"),
     )
-    warehouse.append(ALERT_TABLE, stamped.hint("rebalance"))
+    if is_keyed:
+        warehouse.append_missing(ALERT_TABLE, stamped, ["source_id", "source", "subject", "body"])
+    else:
+        warehouse.append(ALERT_TABLE, stamped.hint("rebalance"))
 
 
 def record_one(warehouse: Warehouse, severity: str, source: str, subject: str, body: str) -> None:

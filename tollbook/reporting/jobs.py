@@ -38,9 +38,8 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_trends_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly trends, then update only the groups to which the staged rows add events."""
     stored, staged = read_tables(spark, data_dir, "usage_facts", "usage_staged")
-    trends = UsageSummary(Warehouse.temporary(spark), "monthly_trends", ["month", "service_type"])
-    trends.start_from(stored)
-    trends.refresh(1, staged, started_from=stored)
+    trends = UsageSummary(Warehouse.temporary(spark), "monthly_trends", ["month", "service_type"], base=stored)
+    trends.refresh(1, staged)
     return trends.read().withColumn("events_added", F.expr("if(increment = 1, events_added, 0)")).drop("increment")
 
 

@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 
 from tollbook.functions import measures
 from tollbook.ingest.ledger import EventLedger
-from tollbook.storage.increments import IncrementLog, UpsertTable
+from tollbook.storage.increments import IncrementLog, UpsertTable, only_touched
 from tollbook.storage.warehouse import Warehouse
 
+_BASE_INCREMENT = -1
+_MEMBER_BUCKETS = 16
 _DIMENSION_TYPES = {"month": "string", "service_type": "string", "rate_plan_id": "bigint"}
 _MEASURE_COLUMNS = (
     "event_count bigint, customer_count bigint, total_duration double, total_charge decimal(28,8), events_added bigint"
@@ -24,37 +26,46 @@ class UsageSummary:
     customers each group has had, and only those new to a group raise its count.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, dimensions: Sequence[str]) -> None:
-        self._dimensions = list(dimensions)
+    def __init__(
+        self, warehouse: Warehouse, name: str, dimensions: Sequence[str], base: DataFrame | None = None
+    ) -> None:
+        """``base`` holds the distinct events that the summary starts from, and must be the same at every opening."""
+        self._dimensions, self._base = list(dimensions), base
         keys = ", ".join(f"{dimension} {_DIMENSION_TYPES[dimension]}" for dimension in dimensions)
         self._totals = UpsertTable(warehouse, name, StructType.fromDDL(f"{keys}, {_MEASURE_COLUMNS}"), dimensions)
-        self._members = IncrementLog(warehouse, f"{name}_customers", StructType.fromDDL(f"{keys}, customer_id bigint"))
+        members = StructType.fromDDL(f"{keys}, customer_id bigint, bucket bigint")
+        self._members = IncrementLog(warehouse, f"{name}_customers", members, ["bucket"])
         self._ledger = EventLedger(warehouse, name, details=["duration", "month"])
 
+        written = set(map(int, self._totals.versions.table.partitions()))
+        if base is None and _BASE_INCREMENT in written:
+            raise ValueError(f"The summary '{name}' was started from a table, which it needs to tell new events.")
+        if base is not None and not written:
+            self._add(_BASE_INCREMENT, base)
+
     def read(self) -> DataFrame:
-        """The groups, each with the ``increment`` that last changed it and the ``events_added`` then."""
+        """The groups, each with the ``increment`` by which it had last changed and the ``events_added`` then."""
         return self._totals.read()
 
-    def start_from(self, events: DataFrame) -> None:
-        """Summarise the distinct events of an existing table, as increment 0."""
-        self._add(0, events)
-
-    def refresh(self, increment: int, staged: DataFrame, started_from: DataFrame | None = None) -> None:
-        """Add the staged events that neither the initial table nor an earlier increment had.
+    def refresh(self, increment: int, staged: DataFrame) -> None:
+        """Add the staged events that neither the base nor an earlier increment had.
 
-        Only the groups that gain events are written. Increments must be numbered in rising order.
+        Only the groups that gain events are written. Increments count up from 0; the latest may be repeated.
         """
-        self._add(increment, self._ledger.admit(increment, staged, started_from))
+        self._add(increment, self._ledger.admit(increment, staged, self._base))
 
     def _add(self, increment: int, new_events: DataFrame) -> None:
         dimensions = self._dimensions
-        events = new_events.withColumnRenamed("event_type", "service_type")
+        bucket = F.pmod(F.xxhash64(dimensions[0]), F.lit(_MEMBER_BUCKETS))
+        events = new_events.withColumnRenamed("event_type", "service_type").withColumn("bucket", bucket)
 
         # As part of a struct, a null label matches a null label.
-        member = F.struct(*dimensions, "customer_id").alias("member")
-        present = events.select(*dimensions, "customer_id").distinct().select(member)
-        unknown = present.join(self._members.before(increment).select(member), "member", "left_anti")
-        newcomers = self._members.write(increment, unknown.select("member.*"))
+        member = F.struct(*dimensions, "customer_id", "bucket").alias("member")
+        unknown = events.select(*dimensions, "customer_id", "bucket").distinct().select(member)
+        if self._members.has_rows_before(increment):
+            known = only_touched(self._members.before(increment), events, "bucket")
+            unknown = unknown.join(known.select(member), "member", "left_anti")
+        newcomers = self._members.write(increment, unknown.select("member.*").hint("rebalance", "bucket"))
 
         additions = events.selectExpr(
             *dimensions, "1L AS event_count", "1L AS events_added", "duration AS total_duration", "charge"

@@ -13,7 +13,6 @@ from pyspark.sql.types import (
 
 MONEY = DecimalType(18, 8)
 MONEY_TOTAL = DecimalType(28, 8)
-WIDE_MONEY = DecimalType(38, 8)
 
 # The nine columns of a usage record, in the order of a delivered file.
 USAGE_SCHEMA = StructType(

@@ -18,6 +18,7 @@ SNAPSHOT_TIME = datetime(2024, 8, 31, 12, tzinfo=UTC)
 TABLE_SCHEMAS = {
     "usage_files": "file_id bigint, file_name string, received_at timestamp",
     "usage_lines": "file_id bigint, line_no bigint, raw_line string",
+    "usage_corrections": "correction_id bigint, file_id bigint, line_no bigint, raw_line string",
     "usage_staged": ddl(STAGED_SCHEMA),
     "usage_facts": ddl(USAGE_SCHEMA),
     "rate_plans": (

@@ -6,10 +6,13 @@ located and quarantined as it was sent; ``tollbook.ingest.parsing`` applies the
 A byte-order mark at the very start of a file is taken as the encoding's signature and dropped.
 """
 
+import codecs
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,17 +24,23 @@ from tollbook.storage import files, scratch
 _SPLIT = ("part", "split_start")
 _UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
 _NAME_WITH_ID = re.compile(r".*/file_id=(-?\d+)")
+_HEAD_READ_SIZES = (2**11, 2**18)
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One announced file. ``received_at`` and ``entry`` are ``None`` if it never came."""
+    """One announced file. ``received_at`` and ``entry`` are ``None`` if it never came.
+
+    An id that the provider didn't state ``is_provisional``: it only orders one listing, until a warehouse
+    gives the delivery a lasting one.
+    """
 
     file_id: int
     file_name: str
     received_at: datetime | None = None
     entry: files.Entry | None = None
+    is_provisional: bool = False
 
 
 def list_deliveries(spark: SparkSession, path: str, manifest: DataFrame | None = None) -> list[Delivery]:
@@ -45,12 +54,10 @@ def list_deliveries(spark: SparkSession, path: str, manifest: DataFrame | None =
         entries = files.list_entries(spark, path)
     except FileNotFoundError:
         if manifest is None:
-            return [Delivery(1, path)]
+            return [Delivery(1, path, is_provisional=True)]
         entries = []
     if manifest is None:
-        ids = assign_ids([entry.url_path for entry in entries])
-        listed = (Delivery(ids[entry.url_path], entry.name, entry.modified_at, entry) for entry in entries)
-        return sorted(listed, key=lambda delivery: delivery.file_id)
+        return deliveries_of(entries)
     found = {_stated_id(entry.url_path): entry for entry in entries}
     announced = manifest.select("file_id", "file_name", "received_at").toArrow().to_pylist()
     return [
@@ -61,12 +68,17 @@ def list_deliveries(spark: SparkSession, path: str, manifest: DataFrame | None =
     ]
 
 
-def assign_ids(url_paths: Sequence[str]) -> dict[str, int]:
-    """Each delivery's id: that in its name if all are named ``file_id=<id>``, else its place in name order."""
-    ids = {path: _stated_id(path) for path in url_paths}
-    if len(set(ids.values()) - {None}) == len(url_paths):
-        return ids
-    return {path: place for place, path in enumerate(sorted(url_paths), start=1)}
+def deliveries_of(entries: Sequence[files.Entry]) -> list[Delivery]:
+    """An entry named ``file_id=<id>`` has that id, unless another claims it too. The rest follow in name order."""
+    claims = Counter(_stated_id(entry.url_path) for entry in entries)
+    places = count(max(claims.keys() - {None}, default=0) + 1)
+    deliveries = []
+    for entry in sorted(entries, key=lambda entry: entry.url_path):
+        stated = _stated_id(entry.url_path)
+        is_provisional = stated is None or claims[stated] > 1
+        file_id = next(places) if is_provisional else stated
+        deliveries.append(Delivery(file_id, entry.name, entry.modified_at, entry, is_provisional))
+    return sorted(deliveries, key=lambda delivery: delivery.file_id)
 
 
 def _stated_id(url_path: str) -> int | None:
@@ -97,11 +109,39 @@ def read_lines(
     return _store_and_number(convert(text), deliveries)
 
 
-def read_heads(spark: SparkSession, deliveries: Sequence[Delivery], count: int) -> DataFrame:
-    """Like ``read_lines``, but only the first ``count`` lines of each delivery."""
-    place = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("counter"))
-    split_heads = _scan(spark, deliveries).withColumn("place", place).where(F.col("place") <= count).drop("place")
-    return _store_and_number(split_heads, deliveries).where(F.col("line_no") <= count)
+def read_heads(
+    spark: SparkSession, deliveries: Sequence[Delivery], lines: int, line_ending: str | None = None
+) -> DataFrame:
+    """Like ``read_lines``, but only the first ``lines`` of each delivery, for which only their bytes are read.
+
+    A line that doesn't end within 256 KiB is left out, with those after it.
+    """
+    separator = re.compile(re.escape(line_ending.encode()) if line_ending else rb"\r\n|\n|\r")
+    rows = [
+        (delivery.file_id, number, line.decode(errors="replace"))
+        for delivery in deliveries
+        if delivery.entry
+        for number, line in enumerate(_head(spark, delivery.entry, lines, separator)[:lines], start=1)
+    ]
+    return local_table(spark, rows, "file_id bigint, line_no bigint, raw_line string")
+
+
+def _head(spark: SparkSession, entry: files.Entry, wanted: int, separator: re.Pattern) -> list[bytes]:
+    lines = []
+    parts = files.files_under(spark, entry.path)
+    for part in sorted(parts, key=lambda path: re.sub(r"\d+", lambda digits: digits[0].zfill(20), path)):
+        with files.opened(spark, part) as read:
+            data = b""
+            for size in _HEAD_READ_SIZES:
+                data += (more := read(size))
+                *ended, rest = separator.split(data.removeprefix(codecs.BOM_UTF8))
+                if len(more) < size or len(lines) + len(ended) >= wanted:
+                    break
+        lines += ended
+        if len(more) == size or len(lines) >= wanted:
+            break
+        lines += [rest] if rest else []
+    return lines
 
 
 def _scan(spark: SparkSession, deliveries: Sequence[Delivery], line_ending: str | None = None) -> DataFrame:

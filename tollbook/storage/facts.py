@@ -2,21 +2,22 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tollbook.functions import utc
 from tollbook.functions.keys import event_key
-from tollbook.schema import IDENTITY_BY_TIME, USAGE_COLUMNS, USAGE_SCHEMA
+from tollbook.schema import USAGE_COLUMNS, USAGE_SCHEMA
 from tollbook.storage.table import Table
 
 FACT_SCHEMA = StructType(
     [
         StructField("event_uuid", StringType()),
         *USAGE_SCHEMA,
+        StructField("source_kind", StringType()),
         StructField("source_id", LongType()),
         StructField("loaded_at", TimestampType()),
         StructField("event_month", StringType()),
@@ -34,7 +35,7 @@ class Insertion:
 
 
 class FactTable(Table):
-    """Events with their key, and with the file or batch (``source_id``) and load they came from."""
+    """Events with their key, and with the file or batch (``source_kind``, ``source_id``) and load they came from."""
 
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
         super().__init__(spark, name, location, FACT_SCHEMA, partition_by=["event_month"])
@@ -61,23 +62,32 @@ class FactTable(Table):
         last = utc.as_utc(moment)
         return [month for month in self.partitions() if _year_and_month(month) <= (last.year, last.month)]
 
+    def layout(self) -> list[str | Column]:
+        """The order of rows for lookups: by month, label, week, service, customer and time.
+
+        Each of these has few values for one value of those before it, so the min/max statistics of Parquet
+        files and pages are narrow for every one of them.
+        """
+        return ["event_month", "month", _week(), "event_type", "customer_id", "event_start_time"]
+
+    def ordered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.layout())
+
     def insert(self, events: DataFrame, source_column: str | None = None) -> Insertion:
         """Append events that are known to be complete, distinct and absent from the table.
 
-        Tasks get equal ranges of time, so a huge month is split and each file covers a narrow period.
+        Rows are dealt out by week, which needs no sampling pass over ``events``; a huge week is split.
         """
         loaded_at = datetime.now(UTC)
-        source = F.col(source_column) if source_column else F.lit(None).cast("bigint")
+        weekly = events.select(*USAGE_COLUMNS, *filter(None, [source_column]), _week().alias("week"))
+        dealt = weekly.hint("rebalance", "week").withColumn("event_month", utc.month_of())
         written = Observation()
         # Keys are added after the shuffle, which they would widen by a third. Counting there, in the
         # stage that writes, stays exact when tasks are retried.
-        self.append(
-            events.select(*USAGE_COLUMNS, source.alias("source_id"))
-            .repartitionByRange(*IDENTITY_BY_TIME)
-            .withColumn("event_month", utc.month_of())
-            .observe(written, F.count("*").alias("rows"), F.collect_set("event_month").alias("months"))
-            .withColumns({"event_uuid": event_key(), "loaded_at": utc.instant(loaded_at)})
+        counted = self.ordered(dealt).observe(
+            written, F.count("*").alias("rows"), F.collect_set("event_month").alias("months")
         )
+        self.append(with_lineage(counted, source_column, loaded_at))
         totals = written.get
         return Insertion(loaded_at, totals["rows"], tuple(sorted(totals["months"])))
 
@@ -86,6 +96,22 @@ class FactTable(Table):
         return self.in_months(insertion.months).where(F.col("loaded_at") == utc.instant(insertion.loaded_at))
 
 
+def with_lineage(events: DataFrame, source_column: str | None, loaded_at: datetime) -> DataFrame:
+    """Add the key, and where and when events came from. ``source_column`` is file_id, batch_id or ``None``."""
+    return events.withColumns(
+        {
+            "event_uuid": event_key(),
+            "source_kind": F.lit(source_column and source_column.removesuffix("_id")).cast("string"),
+            "source_id": F.col(source_column) if source_column else F.lit(None).cast("bigint"),
+            "loaded_at": utc.instant(loaded_at),
+        }
+    )
+
+
+def _week() -> Column:
+    return utc.slot_number(timedelta(weeks=1))
+
+
 def _year_and_month(month: str) -> tuple[int, int]:
     year, _, number = month.rpartition("-")
     return int(year), int(number)

@@ -1,7 +1,10 @@
 """File-system calls made through Hadoop, so that every scheme Spark can read works here too."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -54,7 +57,7 @@ def move_into(spark: SparkSession, entry: Entry, folder: str) -> None:
         raise OSError(f"'{entry.path}' could not be moved into '{folder}'.")
 
 
-def list_entries(spark: SparkSession, path: str) -> list[Entry]:
+def list_entries(spark: SparkSession, path: str, limit: int | None = None) -> list[Entry]:
     """What a folder holds, or what a file name or glob matches, without hidden entries."""
     file_system, hadoop_path = locate(spark, path)
     if file_system.isDirectory(hadoop_path):
@@ -62,10 +65,53 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     elif not (statuses := file_system.globStatus(hadoop_path)):
         raise FileNotFoundError(f"Nothing was found at '{path}'.")
     entries = (_entry(status) for status in statuses)
-    return [entry for entry in entries if not entry.name.startswith(("_", "."))]
+    return list(islice((entry for entry in entries if not entry.name.startswith(("_", "."))), limit))
 
 
 def _entry(status: JavaObject) -> Entry:
     path = status.getPath()
     modified_at = EPOCH + timedelta(milliseconds=status.getModificationTime())
     return Entry(path.getName(), path.toString(), path.toUri().getRawPath(), modified_at)
+
+
+def entry_at(spark: SparkSession, path: str) -> Entry:
+    file_system, hadoop_path = locate(spark, path)
+    return _entry(file_system.getFileStatus(hadoop_path))
+
+
+def files_under(spark: SparkSession, path: str) -> list[str]:
+    """The path itself if it is a file, or else all files below it that aren't hidden."""
+    file_system, hadoop_path = locate(spark, path)
+    found = []
+    for status in file_system.listStatus(hadoop_path):
+        if not (child := status.getPath().toString()).rpartition("/")[2].startswith(("_", ".")):
+            found += files_under(spark, child) if status.isDirectory() else [child]
+    return found
+
+
+@contextmanager
+def opened(spark: SparkSession, path: str) -> Iterator[Callable[[int], bytes]]:
+    """Open a file, unpacking it if it is compressed. Yields a function that reads up to so many more bytes."""
+    open_stream = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams").createInputStream
+    stream = open_stream(spark._jsc.hadoopConfiguration(), locate(spark, path)[1])
+    try:
+        yield lambda count: bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file, or an empty one if there is no such file."""
+    if not exists(spark, path):
+        return ""
+    with opened(spark, path) as read:
+        return read(2**31 - 1).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    file_system, hadoop_path = locate(spark, path)
+    stream = file_system.create(hadoop_path)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()

@@ -3,70 +3,128 @@
 An increment reads only what earlier increments wrote and overwrites only its own partition. Running it
 again after a crash, at whatever point, therefore gives the same rows. This is what makes streams and
 refreshes exactly-once on plain Parquet, and it keeps the cost of a write proportional to the change.
+
+Old increments are folded together: four into one, four of those into one, and so on. A million increments
+leave at most about thirty partitions, and no row is rewritten more than ten times on the way.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tollbook.storage.warehouse import Warehouse
 
+FOLD = 4
 
-class IncrementLog:
-    """An append-only table with one partition per increment."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+def only_touched(stored: DataFrame, arriving: DataFrame, partition_column: str) -> DataFrame:
+    """Read only the partitions for which ``arriving`` has rows."""
+    touched = [value for (value,) in arriving.select(partition_column).distinct().collect()]
+    return stored.where(F.col(partition_column).isin(touched))
+
+
+class IncrementLog:
+    """An append-only table partitioned by increment. Folded rows have the number of their last increment."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """``condense`` may leave out rows that others in the same fold supersede."""
         numbered = StructType([*schema, StructField("increment", LongType())])
         self.table = warehouse.table(name, numbered, ["increment", *partition_by])
+        self._condense = condense
+        self._current: tuple[int, bool] | None = None
 
     def has_rows_before(self, increment: int) -> bool:
-        return any(int(written) < increment for written in self.table.partitions())
+        """The first call for an increment also folds those before it, which can't be repeated any more."""
+        if not self._current or self._current[0] != increment:
+            written = sorted(map(int, self.table.partitions()))
+            if written and increment < written[-1]:
+                raise ValueError(f"Increment {increment} can't follow {written[-1]} in {self.table.name}.")
+            # The newest stays by itself, so that the test above protects every folded partition.
+            for _, block in groupby(written[:-1], lambda old: _block_of(old, increment)):
+                self._fold(list(block))
+            self._current = increment, bool(written) and written[0] < increment
+        return self._current[1]
 
     def before(self, increment: int) -> DataFrame:
         """The rows of earlier increments. If there are none, Spark can tell while planning and skips joins."""
-        return self.table.read().where(f"increment < {increment}" if self.has_rows_before(increment) else "false")
+        earlier = f"increment < {increment}" if self.has_rows_before(increment) else "false"
+        return self.table.read().where(earlier)
 
     def write(self, increment: int, rows: DataFrame) -> DataFrame:
         """Store an increment's rows and return them as stored."""
+        self.has_rows_before(increment)
         self.table.overwrite(rows.withColumn("increment", F.lit(increment)))
         return self.table.read().where(F.col("increment") == increment).drop("increment")
 
+    def _fold(self, increments: list[int]) -> None:
+        if len(increments) > 1:
+            rows = self._condense(self.table.read().where(F.col("increment").isin(increments)))
+            renumbered = rows.withColumn("increment", F.lit(increments[-1]))
+            self.table.replace_partitions(increments, self.table.balanced(renumbered))
+
+
+def _block_of(old: int, current: int) -> tuple[int, int]:
+    """The longest aligned run of ``FOLD ** n`` increments that holds ``old`` and is over."""
+    length = 1
+    while length <= current and old // (length * FOLD) < (current - 1) // (length * FOLD):
+        length *= FOLD
+    return length, old // length
+
 
 class UpsertTable:
     """A keyed table to which increments write only the rows they change.
 
-    The versions lie in ``<name>_versions``; the view ``<name>`` shows each key's newest one.
+    The versions lie in ``<name>_versions``; the view ``<name>`` shows each key's newest one. With a ``period``,
+    the versions are also partitioned by that text, which must be a function of the row.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str]) -> None:
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str], period: Column | None = None
+    ) -> None:
         self.keys = list(keys)
         self._warehouse = warehouse
         self._name = name
-        with_tombstones = StructType([*schema, StructField("is_deleted", BooleanType())])
-        self._versions = IncrementLog(warehouse, f"{name}_versions", with_tombstones)
+        self._periods = {} if period is None else {"period": period}
+        periods = (StructField(column, StringType()) for column in self._periods)
+        stored = StructType([*schema, StructField("is_deleted", BooleanType()), *periods])
+        self.versions = IncrementLog(warehouse, f"{name}_versions", stored, [*self._periods], self._without_superseded)
         self._newest_versions_sql = f"""
             SELECT {", ".join(schema.fieldNames())}, increment
             FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY increment DESC) AS age
                   FROM {{versions}})
             WHERE age = 1 AND NOT is_deleted"""
-        warehouse.publish_view(name, self._newest_versions_sql.format(versions=self._versions.table.name))
+        warehouse.publish_view(name, self._newest_versions_sql.format(versions=self.versions.table.name))
 
     def read(self) -> DataFrame:
-        """The current rows, each with the ``increment`` that last changed it."""
+        """The current rows, each with the ``increment`` by which it had last changed."""
         return self._warehouse.read(self._name)
 
     def before(self, increment: int, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as an increment finds it.
 
-        ``narrow`` filters the versions before the newest is picked, which saves shuffling those of
-        untouched keys. Whenever it keeps a version, it must keep that key's newer ones too.
+        ``narrow`` filters the versions before the newest is picked, which saves reading and shuffling those
+        of untouched keys. Whenever it keeps a version, it must keep that key's newer ones too.
         """
-        versions = narrow(self._versions.before(increment))
+        versions = self.versions.before(increment)
+        versions = narrow(versions) if self.versions.has_rows_before(increment) else versions
         return versions.sparkSession.sql(self._newest_versions_sql, versions=versions).drop("increment")
 
     def upsert(self, increment: int, rows: DataFrame) -> DataFrame:
         """Insert or replace rows by key, or delete those marked ``is_deleted``. Returns them as stored."""
         marked = rows if "is_deleted" in rows.columns else rows.withColumn("is_deleted", F.lit(False))
-        return self._versions.write(increment, marked)
+        placed = marked.withColumns(self._periods).hint("rebalance", "period") if self._periods else marked
+        return self.versions.write(increment, placed).drop("period")
+
+    def _without_superseded(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("increment")))
+        return versions.withColumn("age", age).where("age = 1")

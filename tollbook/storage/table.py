@@ -1,6 +1,8 @@
 """A Parquet table in the Spark catalog."""
 
+import json
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ class Table:
         self.spark = spark
         self.name = name
         self.location = location
+        self.schema = schema
         self.columns = schema.fieldNames()
         self.partition_by = tuple(partition_by)
         is_new = files.ensure_folder(spark, location)
@@ -47,14 +50,22 @@ class Table:
         )
         if partition_by and not is_new:
             spark.catalog.recoverPartitions(name)
+        self._note = f"{location}/_replacing"
+        self._may_be_unfinished = not is_new
+        self._finish_replacement()
 
     def read(self) -> DataFrame:
+        self._finish_replacement()
         return self.spark.table(self.name)
 
     def partitions(self) -> list[str]:
         """The values of the first partition column, from the catalog."""
-        specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted({spec.partition.split("/")[0].partition("=")[2] for spec in specs})
+        self._finish_replacement()
+        return sorted({spec[0] for spec in self._specs()})
+
+    def ordered(self, rows: DataFrame) -> DataFrame:
+        """Put each task's rows into the order that this table's files have, if they have any."""
+        return rows
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for well-sized files: small partitions share a task and large ones are split."""
@@ -68,25 +79,60 @@ class Table:
         self._insert(rows, overwrite=True)
 
     def replace_partitions(self, values: Collection[object], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of these partitions, even of those it has no rows for.
+        """Make ``rows`` the whole content of these partitions, or of a table that has none.
 
-        ``rows`` may be read from the partitions themselves: old files stay until the write commits.
+        ``rows`` may be read from the table itself. They are written aside first, and a note says that they are
+        complete. If the process stops after that, whoever uses the table next finishes the replacement.
         """
-        (column,) = self.partition_by
-        written = Observation()
-        self.overwrite(rows.observe(written, F.collect_set(F.col(column).cast("string")).alias("values")))
-        self.drop_partitions({str(value) for value in values} - set(written.get["values"]))
+        self._finish_replacement()
+        aside, written = self._aside(), Observation()
+        spec = F.array(*(F.col(column).cast("string") for column in self.partition_by))
+        aside.overwrite(rows.observe(written, F.collect_set(F.to_json(spec)).alias("specs")))
+        filled, replaced = {tuple(json.loads(spec)) for spec in written.get["specs"]}, set(map(str, values))
+        emptied = [spec for spec in self._specs() - filled if spec[0] in replaced]
+        self._may_be_unfinished = True
+        files.write_note(self.spark, self._note, json.dumps(emptied))
+        self._finish_replacement()
 
     def drop_partitions(self, values: Collection[object]) -> None:
         """Remove whole partitions from storage and catalog without reading them."""
-        (column,) = self.partition_by
-        no_rows = f"SELECT {', '.join(['NULL'] * (len(self.columns) - 1))} WHERE false"
-        for value in sorted(values):
-            partition = f"PARTITION ({column} = {sql_text(value)})"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {no_rows}")
+        if dropped := {str(value) for value in values}:
+            self._drop({spec for spec in self._specs() if spec[0] in dropped})
+
+    def _aside(self) -> "Table":
+        return Table(self.spark, f"{self.name}_aside", f"{self.location}_aside", self.schema)
+
+    def _finish_replacement(self) -> None:
+        if not self._may_be_unfinished:
+            return
+        self._may_be_unfinished = False
+        try:
+            if emptied := files.read_note(self.spark, self._note):
+                aside = self._aside()
+                self.overwrite(self.ordered(aside.read()))
+                self._drop(json.loads(emptied))
+                files.write_note(self.spark, self._note, "")
+                self.spark.sql(f"INSERT OVERWRITE {aside.name} {aside._no_rows()}")
+        except BaseException:
+            self._may_be_unfinished = True
+            raise
+
+    def _specs(self) -> set[tuple[str, ...]]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.partition_by else []
+        return {tuple(unquote(step.partition("=")[2]) for step in row.partition.split("/")) for row in listed}
+
+    def _drop(self, specs: Collection[Sequence[str]]) -> None:
+        for spec in sorted(specs):
+            values = (f"{column} = {sql_text(value)}" for column, value in zip(self.partition_by, spec, strict=True))
+            partition = f"PARTITION ({', '.join(values)})"
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {self._no_rows()}")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
+    def _no_rows(self) -> str:
+        return f"SELECT {', '.join(['NULL'] * (len(self.columns) - len(self.partition_by)))} WHERE false"
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        self._finish_replacement()
         data_columns = [name for name in self.columns if name not in self.partition_by]
         with overridden(rows.sparkSession, _WRITE_SETTINGS):
             rows.select(*data_columns, *self.partition_by).write.insertInto(self.name, overwrite)

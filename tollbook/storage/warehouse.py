@@ -7,7 +7,8 @@ from functools import cached_property
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollbook.storage import files, scratch
@@ -72,13 +73,30 @@ class Warehouse:
         """Add rows to a log-like table, such as the alerts or the quarantine."""
         self.table(name, rows.schema).append(rows)
 
+    def has(self, name: str) -> bool:
+        """Whether anything is stored in that table."""
+        return files.exists(self.spark, self.path(name)) and bool(files.list_entries(self.spark, self.path(name), 1))
+
+    def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str], among: str = "true") -> None:
+        """Append the rows whose ``keys`` the table lacks, so that repeating the step doubles nothing.
+
+        Null keys match each other. ``among`` may narrow the stored rows to those that could match.
+        """
+        table = self.table(name, rows.schema)
+        if self.has(name):
+            stored = table.read().where(among).select(F.struct(*keys).alias("_stored"))
+            rows = rows.join(stored, F.struct(*keys) == F.col("_stored"), "anti")
+        table.append(table.balanced(rows))
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and return them as stored."""
+        """Make ``rows``, which come from elsewhere, the whole content of a table, and return them as stored."""
+        table = self.table(name, rows.schema, [partition_by] if partition_by else [])
         if partition_by:
-            table = self.table(name, rows.schema, [partition_by])
-            table.replace_partitions(table.partitions(), table.balanced(rows))
+            before, written = table.partitions(), Observation()
+            values = F.collect_set(F.col(partition_by).cast("string")).alias("values")
+            table.overwrite(table.balanced(rows).observe(written, values))
+            table.drop_partitions(set(before) - set(written.get["values"]))
         else:
-            table = self.table(name, rows.schema)
             table.overwrite(rows)
         return table.read()
 

@@ -14,7 +14,7 @@ from tollbook.ingest.ledger import EventLedger
 from tollbook.quality.checks import LOOKBACK
 from tollbook.reporting.summary import UsageSummary
 from tollbook.session import overridden
-from tollbook.storage.increments import UpsertTable
+from tollbook.storage.increments import UpsertTable, only_touched
 from tollbook.storage.warehouse import Warehouse
 from tollbook.streaming import runner
 
@@ -42,18 +42,20 @@ def maintain_hourly_usage(
 ) -> StreamingQuery:
     """Keep events and revenue by clock hour and plan family, writing only the hours that change."""
     ledger = EventLedger(warehouse, HOURLY_TABLE)
-    hours = UpsertTable(warehouse, HOURLY_TABLE, StructType.fromDDL(_HOURLY_COLUMNS), ["hour_start", "plan_family"])
+    schema = StructType.fromDDL(_HOURLY_COLUMNS)
+    hours = UpsertTable(warehouse, HOURLY_TABLE, schema, ["hour_start", "plan_family"], utc.month_of("hour_start"))
 
     def consume(increment: int, rows: DataFrame) -> None:
+        events = ledger.admit(increment, rows).withColumnRenamed("event_month", "period")
+        known = hours.before(increment, lambda versions: only_touched(versions, events, "period"))
         additions = (
-            ledger.admit(increment, rows)
-            .groupBy(utc.slot_start(utc.HOUR).alias("hour_start"), "rate_plan_id")
+            events.groupBy(utc.slot_start(utc.HOUR).alias("hour_start"), "rate_plan_id")
             .agg(measures.event_count(), measures.total_charge())
             .join(rate_plans, "rate_plan_id", "left")
             .selectExpr(*hours.keys, "event_count", "total_charge", "true AS is_new")
         )
         changed = (
-            additions.unionByName(hours.before(increment).withColumn("is_new", F.lit(False)))
+            additions.unionByName(known.withColumn("is_new", F.lit(False)))
             .groupBy(*hours.keys)
             .agg(
                 F.sum("event_count").alias("event_count"),

@@ -13,13 +13,15 @@ from tollbook.operators.running import running
 from tollbook.operators.sessions import SESSION_GAP, activity_spans, session_totals, with_session_start
 from tollbook.operators.skew import Lookup
 from tollbook.schema import BATCH_ORDER
-from tollbook.storage.increments import IncrementLog, UpsertTable
+from tollbook.storage.increments import IncrementLog, UpsertTable, only_touched
 from tollbook.storage.warehouse import Warehouse
 from tollbook.streaming import runner
 
 SESSION_TABLE = "live_sessions"
 SPEND_ALERT_TABLE = "spend_alerts"
 
+# Sessions are stored by month. The few that reach into another share a period that is always read.
+_ACROSS_MONTHS = "several"
 _SESSION_KEY = ["customer_id", "session_start"]
 _ACCOUNT_MONTH = ["customer_id", "event_month"]
 _SESSION_COLUMNS = """
@@ -37,7 +39,9 @@ def maintain_sessions(
 ) -> StreamingQuery:
     """Keep every customer's sessions. A late event may extend a session or join several into one."""
     ledger = EventLedger(warehouse, SESSION_TABLE)
-    sessions = UpsertTable(warehouse, SESSION_TABLE, StructType.fromDDL(_SESSION_COLUMNS), _SESSION_KEY)
+    month = utc.month_of("session_start")
+    period = F.when(month == utc.month_of("last_event_time"), month).otherwise(_ACROSS_MONTHS)
+    sessions = UpsertTable(warehouse, SESSION_TABLE, StructType.fromDDL(_SESSION_COLUMNS), _SESSION_KEY, period)
 
     def consume(increment: int, rows: DataFrame) -> None:
         events = ledger.admit(increment, rows)
@@ -54,7 +58,11 @@ def _within_reach(sessions: DataFrame, events: DataFrame, gap: timedelta) -> Dat
         F.max(utc.shifted("event_start_time", gap)).alias("latest"),
     )
     is_near = F.expr("customer_id = active_id AND last_event_time >= earliest AND session_start <= latest")
-    return sessions.join(reach, is_near, "left_semi")
+    bounds = events.select(*(utc.shifted(utc.EVENT_TIME, by) for by in (-gap, gap))).toDF("first", "last")
+    spans = bounds.select(*(utc.month_start(name).alias(name) for name in bounds.columns)).distinct()
+    months = F.transform(F.expr("sequence(first, last, INTERVAL 1 MONTH)"), utc.month_text)
+    periods = spans.select(F.explode(F.array_append(months, _ACROSS_MONTHS)).alias("period"))
+    return only_touched(sessions, periods, "period").join(reach, is_near, "left_semi")
 
 
 def _session_changes(known: DataFrame, new_spans: DataFrame, gap: timedelta) -> DataFrame:
@@ -81,13 +89,16 @@ def raise_spend_alerts(
     A refund lowers the running total but never withdraws an alert or allows a second one.
     """
     ledger = EventLedger(warehouse, SPEND_ALERT_TABLE, details=BATCH_ORDER)
-    spend = UpsertTable(warehouse, "monthly_spend", StructType.fromDDL(_SPEND_COLUMNS), _ACCOUNT_MONTH)
+    month = F.col("event_month")
+    spend = UpsertTable(warehouse, "monthly_spend", StructType.fromDDL(_SPEND_COLUMNS), _ACCOUNT_MONTH, month)
     alerts = IncrementLog(warehouse, SPEND_ALERT_TABLE, StructType.fromDDL(_ALERT_COLUMNS))
 
     def consume(increment: int, rows: DataFrame) -> None:
         events = ledger.admit(increment, rows)
-        touched = events.select(*_ACCOUNT_MONTH).distinct()
-        known = spend.before(increment, lambda versions: versions.join(touched, _ACCOUNT_MONTH, "left_semi"))
+        touched = events.select(*_ACCOUNT_MONTH, month.alias("period")).distinct()
+        known = spend.before(
+            increment, lambda versions: only_touched(versions, touched, "period").join(touched, _ACCOUNT_MONTH, "semi")
+        )
         at_risk = (
             spend.upsert(increment, _spend_changes(known, events))
             .join(subscribers.select("customer_id", "spend_limit"), "customer_id")

@@ -1,13 +1,16 @@
 """Loading CSV deliveries as they arrive in a folder."""
 
+from datetime import timedelta
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tollbook.ingest import parsing
+from tollbook.functions import utc
+from tollbook.ingest import parsing, registry
 from tollbook.ingest.loading import insert_new_events
+from tollbook.lifecycle import privacy
 from tollbook.operators.skew import Lookup
 from tollbook.schema import FILE_ORDER
 from tollbook.sources import deliveries
@@ -20,29 +23,36 @@ STREAM_QUARANTINE = "stream_quarantined_lines"
 
 
 def load_on_arrival(
-    warehouse: Warehouse, inbox: str, every: str | None = None, line_ending: str | None = None
+    warehouse: Warehouse,
+    inbox: str,
+    every: str | None = None,
+    line_ending: str | None = None,
+    max_file_age: timedelta = timedelta(days=36_500),
 ) -> StreamingQuery:
     """Watch the folder ``inbox``, add new events to the fact table and quarantine unusable lines.
 
     Move each delivery in only once it is complete. The fact table itself is what events are checked
     against, so none is ever too late and a repeated increment adds nothing.
+
+    Spark remembers the names of the files that are within ``max_file_age`` of the newest, and passes over
+    older ones. Lower it only if files never arrive with an old modification time.
     """
-    spark = warehouse.spark
-    # By default Spark would pass over a file that was last modified a week before the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = warehouse.spark.readStream.option("maxFileAge", f"{max_file_age // utc.SECOND}s")
     text = deliveries.located(reader.text(inbox, lineSep=line_ending, recursiveFileLookup=True))
-    depth = files.url_path(spark, inbox).rstrip("/").count("/") + 1
-    return runner.start(text, warehouse, "file_load", partial(_load_increment, warehouse, depth), every)
+    return runner.start(text, warehouse, "file_load", partial(_load_increment, warehouse, inbox), every)
 
 
-def _load_increment(warehouse: Warehouse, depth: int, increment: int, text: DataFrame) -> None:
+def _load_increment(warehouse: Warehouse, inbox: str, increment: int, text: DataFrame) -> None:
+    spark = text.sparkSession
     stored = scratch.materialize(parsing.parse_lines(deliveries.with_counter(text)))
-    splits = deliveries.count_splits(stored, depth)
-    ids = deliveries.assign_ids([split.delivery for split in splits.select("delivery").distinct().collect()])
-    parsed = deliveries.number_lines(stored, splits, ids)
+    splits = deliveries.count_splits(stored, files.url_path(spark, inbox).rstrip("/").count("/") + 1)
+    names = [unquote(path.rpartition("/")[2]) for (path,) in splits.select("delivery").distinct().collect()]
+    listed = deliveries.deliveries_of([files.entry_at(spark, f"{inbox}/{name}") for name in names])
+    arrived = registry.identify(warehouse, listed)
+    parsed = deliveries.number_lines(stored, splits, {each.entry.url_path: each.file_id for each in arrived})
 
-    names = [(file_id, unquote(path.rpartition("/")[2])) for path, file_id in ids.items()]
-    named = Lookup.local(text.sparkSession, names, "file_id bigint, file_name string")
+    named = Lookup.counted(deliveries.manifest_of(spark, arrived).drop("received_at"), len(arrived))
     rejects = named.join(parsing.rejected_lines(parsed), ["file_id"]).hint("rebalance")
     IncrementLog(warehouse, STREAM_QUARANTINE, rejects.schema).write(increment, rejects)
-    insert_new_events(warehouse.facts, parsing.usable_rows(parsed), FILE_ORDER)
+    allowed, _ = privacy.split_off_erased(warehouse, parsing.usable_rows(parsed))
+    insert_new_events(warehouse.facts, allowed, FILE_ORDER)

@@ -10,9 +10,14 @@ from tollbook.storage import scratch
 from tollbook.storage.warehouse import Warehouse
 
 
-def staged_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged rows from the Parquet files that land in a folder. Batches must land in their order."""
-    return spark.readStream.schema(STAGED_SCHEMA).parquet(folder)
+def staged_stream(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """Staged rows from the Parquet files that land in a folder. Batches must land in their order.
+
+    With ``max_bytes`` a backlog is worked off in increments of that size. They are cut by the files' times,
+    so then even the files of one batch must land in the order of their rows.
+    """
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return spark.readStream.schema(STAGED_SCHEMA).options(**limit).parquet(folder)
 
 
 def start(
