@@ -1,4 +1,4 @@
-"""A star schema: a usage fact table with customer, rate-plan and date dimensions.
+"""A star schema: a usage fact table, partitioned by month, with customer, rate-plan and date dimensions.
 
 Keys are derived from the values they stand for, the ids themselves and YYYYMMDD. They are thus the same
 in every build, and the fact table is written without a single lookup. An id that has usage but isn't
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
 from tollbook.operators.skew import Lookup
+from tollbook.storage import scratch
 from tollbook.storage.warehouse import Warehouse
 
 FACT_TABLE = "fact_usage"
@@ -26,20 +27,34 @@ def build(warehouse: Warehouse, events: DataFrame, subscribers: DataFrame, rate_
         "year(event_date) * 10000 + month(event_date) * 100 + day(event_date) AS date_key",
         "* EXCEPT (customer_id, rate_plan_id, event_date)",
     )
-    facts = warehouse.replace(FACT_TABLE, keyed)
+    warehouse.replace(FACT_TABLE, keyed.withColumn("event_month", utc.month_of()), partition_by="event_month")
 
-    customers = subscribers.select("customer_id", "parent_id", "segment", "area", "activated_on")
-    warehouse.replace("dim_customer", _with_unlisted(customers, "customer_id", facts, "customer_key"))
-    warehouse.replace("dim_rate_plan", _with_unlisted(rate_plans, "rate_plan_id", facts, "rate_plan_key"))
-    warehouse.replace("dim_date", _calendar(facts))
-    validate(warehouse)
+    with scratch.scope(warehouse.spark):
+        used = _used_keys(warehouse)
+        customers = subscribers.select("customer_id", "parent_id", "segment", "area", "activated_on")
+        warehouse.replace("dim_customer", _with_unlisted(customers, "customer_id", used["customer_key"]))
+        warehouse.replace("dim_rate_plan", _with_unlisted(rate_plans, "rate_plan_id", used["rate_plan_key"]))
+        warehouse.replace("dim_date", _calendar(used["date_key"]))
+        _validate(warehouse, used)
 
 
 def validate(warehouse: Warehouse) -> None:
     """Raise ``ValueError`` unless keys are unique and every fact row finds its row in each dimension."""
+    with scratch.scope(warehouse.spark):
+        _validate(warehouse, _used_keys(warehouse))
 
+
+def _used_keys(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The distinct values of each key in the stored fact table, from a single scan."""
+    keys = list(DIMENSION_KEYS.values())
+    sets = warehouse.read(FACT_TABLE).groupingSets([[key] for key in keys], *keys)
+    used = scratch.materialize(sets.agg(*((F.grouping(key) == 0).alias(f"has_{key}") for key in keys)))
+    return {key: used.where(f"has_{key}").select(key) for key in keys}
+
+
+def _validate(warehouse: Warehouse, used: dict[str, DataFrame]) -> None:
     def bad_keys(dimension: str, key: str) -> DataFrame:
-        wanted = warehouse.read(FACT_TABLE).selectExpr(f"bigint({key}) AS key", "0 AS found")
+        wanted = used[key].selectExpr(f"bigint({key}) AS key", "0 AS found")
         offered = warehouse.read(dimension).selectExpr(f"bigint({key}) AS key", f"int({key} IS NOT NULL) AS found")
         counts = wanted.unionByName(offered).groupBy("key").agg(F.sum("found").alias("found"))
         return counts.where("found <> 1").withColumn("dimension", F.lit(dimension))
@@ -52,7 +67,7 @@ def quarterly_report(warehouse: Warehouse) -> DataFrame:
     """Events, customers and revenue by quarter, weekend or not, customer segment and plan family."""
     # Summing per customer before joining the large customer dimension leaves no busy key in that join.
     per_customer = (
-        Lookup.of(warehouse.read("dim_date"))
+        Lookup.of(warehouse.read("dim_date").select("date_key", "event_quarter", "is_weekend"))
         .join(warehouse.read(FACT_TABLE), ["date_key"])
         .groupBy("event_quarter", "is_weekend", "customer_key", "rate_plan_key")
         .agg(measures.event_count(), F.sum("charge").alias("charge"))
@@ -66,17 +81,16 @@ def quarterly_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _with_unlisted(listed: DataFrame, natural_id: str, facts: DataFrame, key: str) -> DataFrame:
+def _with_unlisted(listed: DataFrame, natural_id: str, used: DataFrame) -> DataFrame:
+    (key,) = used.columns
     members = listed.withColumnRenamed(natural_id, key).withColumn("is_listed", F.lit(True))
-    everyone = members.join(facts.select(key).distinct(), key, "full").fillna(False, ["is_listed"])
+    everyone = members.join(used, key, "full").fillna(False, ["is_listed"])
     return everyone.selectExpr(key, f"{key} AS {natural_id}", f"* EXCEPT ({key})")
 
 
-def _calendar(facts: DataFrame) -> DataFrame:
+def _calendar(used: DataFrame) -> DataFrame:
     return (
-        facts.select("date_key")
-        .distinct()
-        .selectExpr("date_key", "make_date(date_key div 10000, date_key div 100 % 100, date_key % 100) AS event_date")
+        used.withColumn("event_date", F.expr("make_date(date_key div 10000, date_key div 100 % 100, date_key % 100)"))
         .selectExpr(
             "*",
             "format_string('%04d-Q%d', year(event_date), quarter(event_date)) AS event_quarter",

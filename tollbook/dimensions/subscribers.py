@@ -50,7 +50,7 @@ class SubscriberDimension:
         The merge is one aggregation over records and changes together, so a customer with any number
         of changes leaves each task as a single row.
         """
-        self._warehouse.append(UNDATED_CHANGES, changes.where("changed_at IS NULL").distinct())
+        self._warehouse.append_missing(UNDATED_CHANGES, changes.where("changed_at IS NULL").distinct(), ["change_id"])
         self._store(
             self._records.read()
             .unionByName(changes.where("changed_at IS NOT NULL"), allowMissingColumns=True)
