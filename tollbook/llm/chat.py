@@ -64,7 +64,7 @@ def transcripts(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
 
 
 def _parsed_in_order(messages: DataFrame) -> DataFrame:
-    distinct = messages.select("conv_id", "turn", "role", text_or_empty().alias("text")).distinct()
+    distinct = messages.select("conv_id", "turn", "role", F.make_valid_utf8(text_or_empty()).alias("text")).distinct()
     # Stored first, because choosing ranges would otherwise parse everything twice.
     parsed = scratch.materialize(
         distinct.withColumn("parsed", F.udf(quotes.parse, quotes.PARSED_SCHEMA, useArrow=True)("text")).selectExpr(

@@ -165,7 +165,10 @@ def _covered_bytes(candidates: DataFrame, unique: DataFrame, length: int) -> Dat
     return (
         edges(candidates, 1)
         .unionByName(edges(unique, -1))
+        .groupBy(*KEY, "start")
+        .agg(F.sum("change").alias("change"))
+        .where("change <> 0")
         .withColumns({"open": F.sum("change").over(in_order), "next": F.lead("start").over(in_order)})
-        .where("open > 0 AND next > start")
+        .where("open > 0")
         .select(*KEY, "start", (F.col("next") + length - 1).alias("end"))
     )
