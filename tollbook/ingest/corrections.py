@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tollbook.functions import utc
 from tollbook.functions.keys import event_key
 from tollbook.ingest import parsing
-from tollbook.ingest.loading import LINE_QUARANTINE
+from tollbook.ingest.loading import line_quarantine
 from tollbook.lifecycle import privacy
 from tollbook.operators import dedup
 from tollbook.operators.skew import Lookup
@@ -34,8 +34,7 @@ def reload(warehouse: Warehouse, corrections: DataFrame) -> None:
 
     Only a line's latest correction counts, even if it is faulty. Those that name no such line are set aside.
     """
-    facts, log = warehouse.facts, _log(warehouse)
-    quarantine = warehouse.table(LINE_QUARANTINE, warehouse.read(LINE_QUARANTINE).schema)
+    facts, log, quarantine = warehouse.facts, _log(warehouse), line_quarantine(warehouse)
     with scratch.scope(warehouse.spark):
         newest = F.max(F.struct("correction_id", "raw_line")).alias("newest")
         latest = scratch.materialize(corrections.groupBy(_LINE).agg(newest).select(*_LINE, "newest.*"))
@@ -74,7 +73,7 @@ def report(warehouse: Warehouse) -> DataFrame:
     events = Lookup.computed(Lookup.of(corrected.select("event_uuid")).join(stored, ["event_uuid"], "semi"))
     return (
         events.join(corrected, ["event_uuid"], "left")
-        .join(warehouse.read(LINE_QUARANTINE).select(*_LINE, "reason"), _LINE, "full")
+        .join(line_quarantine(warehouse).read().select(*_LINE, "reason"), _LINE, "full")
         .selectExpr(*_CORRECTION, "coalesce(outcome, 'uncorrected') AS outcome", "reason", "event_uuid", "duration")
     )
 

@@ -40,6 +40,9 @@ ROW_QUARANTINE = "quarantined_rows"
 FILE_LOG = "file_loads"
 BATCH_LOG = "batch_loads"
 
+_QUARANTINE_COLUMNS = """
+    file_id bigint, line_no bigint, raw_line string, reason string, column_name string, file_name string,
+    quarantined_at timestamp"""
 _LOAD_COLUMNS = """
     rows_staged bigint, rows_suppressed bigint, rows_inserted bigint, inserted_charge decimal(28,8),
     duplicates bigint, loaded_at timestamp"""
@@ -138,11 +141,15 @@ def stage_deliveries(
     return verdicts, failures.join(parsing.usable_rows(parsed), ["file_id"], "anti")
 
 
+def line_quarantine(warehouse: Warehouse) -> Table:
+    return warehouse.table(LINE_QUARANTINE, StructType.fromDDL(_QUARANTINE_COLUMNS))
+
+
 def quarantine_lines(warehouse: Warehouse, rejects: DataFrame, among: str = "true") -> None:
     """Keep rejected lines once each, with their ``file_name`` where it is known, for return to the provider."""
     name = F.col("file_name") if "file_name" in rejects.columns else F.lit(None).cast("string")
     stamped = rejects.withColumns({"file_name": name, "quarantined_at": F.current_timestamp()})
-    warehouse.append_missing(LINE_QUARANTINE, stamped, FILE_ORDER, among)
+    warehouse.append_missing(LINE_QUARANTINE, stamped.select(line_quarantine(warehouse).columns), FILE_ORDER, among)
 
 
 def load_deliveries(

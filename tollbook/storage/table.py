@@ -50,7 +50,8 @@ class Table:
         )
         if partition_by and not is_new:
             spark.catalog.recoverPartitions(name)
-        self._note = f"{location}/_replacing"
+        # Beside the table's folder, since an overwrite may empty that.
+        self._note = f"{location}_replacing"
         self._may_be_unfinished = not is_new
         self._finish_replacement()
 
@@ -91,7 +92,7 @@ class Table:
         filled, replaced = {tuple(json.loads(spec)) for spec in written.get["specs"]}, set(map(str, values))
         emptied = [spec for spec in self._specs() - filled if spec[0] in replaced]
         self._may_be_unfinished = True
-        files.write_note(self.spark, self._note, json.dumps(emptied))
+        files.write_note(self.spark, self._note, json.dumps(emptied) + "\n")
         self._finish_replacement()
 
     def drop_partitions(self, values: Collection[object]) -> None:
@@ -107,7 +108,7 @@ class Table:
             return
         self._may_be_unfinished = False
         try:
-            if emptied := files.read_note(self.spark, self._note):
+            if (emptied := files.read_note(self.spark, self._note)).endswith("\n"):
                 aside = self._aside()
                 self.overwrite(self.ordered(aside.read()))
                 self._drop(json.loads(emptied))
