@@ -13,7 +13,7 @@ import base64
 import heapq
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
 from pathlib import Path
 from typing import Self
@@ -115,9 +115,8 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_block(texts: Sequence[str], vocabulary: Vocabulary) -> pa.ListArray:
     """Encode the distinct words of some texts together, and put each text together from its words' ids."""
-    pattern = regex.compile(vocabulary.pattern)
     numbers = defaultdict(count().__next__)
-    by_text = [np.fromiter(map(numbers.__getitem__, _split(text, pattern)), np.int32) for text in texts]
+    by_text = [np.fromiter(map(numbers.__getitem__, own), np.int32) for own in _split(texts, vocabulary.pattern)]
     ids, first = _Replay([word.encode() for word in numbers], vocabulary).run()
 
     words = np.concatenate(by_text)
@@ -126,10 +125,13 @@ def encode_block(texts: Sequence[str], vocabulary: Vocabulary) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, ids.astype(np.int32)[ranges(first[words], lengths)])
 
 
-def _split(text: str, pattern: regex.Pattern) -> list[str]:
-    if _MAYBE_NEWER.search(text) and _NEWER.search(text):
-        return [text[slice(*word.span())] for word in pattern.finditer(_NEWER.sub("\N{REPLACEMENT CHARACTER}", text))]
-    return pattern.findall(text)
+def _split(texts: Sequence[str], pattern: str) -> Iterator[list[str]]:
+    words = regex.compile(pattern)
+    for text in texts:
+        if _MAYBE_NEWER.search(text) and _NEWER.search(text):
+            yield [text[slice(*word.span())] for word in words.finditer(_NEWER.sub("\N{REPLACEMENT CHARACTER}", text))]
+        else:
+            yield words.findall(text)
 
 
 class _Replay:
