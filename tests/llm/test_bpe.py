@@ -75,4 +75,6 @@ def test_the_sample_corpus_matches_the_library(spark, sample_dir, sample_rows, e
         packed = struct.pack(f"<{len(ids)}I", *ids)
         return doc_id, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
-    assert set(tuples(jobs.token_round_trip(spark, sample_dir))) == {digests(*row) for row in sample_rows}
+    result = jobs.token_round_trip(spark, sample_dir)
+    assert set(tuples(result)) == {digests(*row) for row in sample_rows}
+    assert plan_of(result).count("encode_batch(") == 1

@@ -86,7 +86,8 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
         blocks = runs(offsets(pc.binary_length(texts).to_numpy())[:-1] // _BLOCK_BYTES)
         return pa.concat_arrays([encode_block(texts[start:end].to_pylist(), vocabulary) for start, end in blocks])
 
-    return F.arrow_udf(encode_batch, "array<int>")(F.make_valid_utf8(text))
+    # Unless it is declared nondeterministic, Spark repeats the encoding for every column made from the ids.
+    return F.arrow_udf(encode_batch, "array<int>").asNondeterministic()(F.make_valid_utf8(text))
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
