@@ -60,7 +60,8 @@ def test_odd_rows_round_trip_without_a_shuffle(spark, vocabulary, expected_ids,
     found = tuples(tokenized.select("doc_id", "token_ids", "n_tokens", bpe.decoded(F.col("token_ids"), vocabulary)))
     expected = ((doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows)
     assert Counter(map(repr, found)) == Counter(repr((doc_id, ids, len(ids), data)) for doc_id, ids, data in expected)
-    assert "Exchange" not in plan_of(bpe.tokenize(jobs.read_table(spark, sample_dir, "documents"), vocabulary))
+    plan = plan_of(bpe.tokenize(jobs.read_table(spark, sample_dir, "documents"), vocabulary))
+    assert "Exchange" not in plan and plan.count("encode_batches(") == 1
     assert bpe.tokenize(documents(spark, []), vocabulary).isEmpty()
 
 
@@ -75,6 +76,4 @@ def test_the_sample_corpus_matches_the_library(spark, sample_dir, sample_rows, e
         packed = struct.pack(f"<{len(ids)}I", *ids)
         return doc_id, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
-    result = jobs.token_round_trip(spark, sample_dir)
-    assert set(tuples(result)) == {digests(*row) for row in sample_rows}
-    assert plan_of(result).count("encode_batch(") == 1
+    assert set(tuples(jobs.token_round_trip(spark, sample_dir))) == {digests(*row) for row in sample_rows}

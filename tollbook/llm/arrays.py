@@ -35,7 +35,7 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
 def portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``size`` bytes of ``text``, or with one text that is longer."""
     for batch in batches:
-        starts = offsets(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        starts = offsets(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, end in runs(starts // size):
             yield batch.slice(start, end - start)
 

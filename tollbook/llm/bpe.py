@@ -13,7 +13,7 @@ import base64
 import heapq
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import count
 from pathlib import Path
 from typing import Self
@@ -24,9 +24,9 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from tollbook.llm.arrays import offsets, ranges, run_starts, runs
-from tollbook.llm.documents import text_or_empty
+from tollbook.llm.arrays import offsets, portions, ranges, run_starts, runs
 
 # The usual split pattern of byte-level vocabularies: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,7 +42,6 @@ _NEWER_RANGES = ["-".join(chr(int(end, 16)) for end in span.split("-")) for span
 _NEWER = re.compile(f"[{''.join(_NEWER_RANGES)}]")
 _MAYBE_NEWER = re.compile("[\u0558-\U0003fc3f]")
 
-_BLOCK_BYTES = 2**23
 _NONE = -1
 
 
@@ -78,18 +77,6 @@ class Vocabulary:
         return np.where(self._pair_keys[places] == keys, self._pair_ranks[places], _NONE)
 
 
-def encoded(text: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of a text, without special tokens. A null text has none."""
-
-    def encode_batch(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        blocks = runs(offsets(pc.binary_length(texts).to_numpy())[:-1] // _BLOCK_BYTES)
-        return pa.concat_arrays([encode_block(texts[start:end].to_pylist(), vocabulary) for start, end in blocks])
-
-    # Unless it is declared nondeterministic, Spark repeats the encoding for every column made from the ids.
-    return F.arrow_udf(encode_batch, "array<int>").asNondeterministic()(F.make_valid_utf8(text))
-
-
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that ids stand for. The result is null if the list is, or if it has an id that is null or unknown."""
     tokens = vocabulary.tokens
@@ -103,15 +90,24 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(decode_batch, "binary")(ids)
 
 
-def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``docs`` with the ``token_ids`` of each text and their number ``n_tokens``.
+def tokenize(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 2**22) -> DataFrame:
+    """``docs`` with the ``token_ids`` of each text, without special tokens, and their number ``n_tokens``.
 
     Null and empty texts have no ids, and a text or word of any length is encoded whole. Of two equal merges that
     overlap the left one is made. Every row is kept, repeated or not, as are all columns but any with these two
     names, which are replaced. An empty table gives an empty result.
+
+    ``block_bytes`` of text are replayed together. More takes less time and more memory, for the same ids.
     """
-    with_ids = docs.withColumn("token_ids", encoded(text_or_empty(), vocabulary))
-    return with_ids.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+
+    def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in portions(batches, block_bytes):
+            texts = [(text or b"").decode(errors="replace") for text in block["text"].cast(pa.binary()).to_pylist()]
+            yield block.append_column("token_ids", encode_block(texts, vocabulary))
+
+    rows = docs.drop("token_ids").withColumn("text", F.col("text").cast("string"))
+    schema = StructType([*rows.schema, StructField("token_ids", ArrayType(IntegerType()))])
+    return rows.mapInArrow(encode_batches, schema).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 def encode_block(texts: Sequence[str], vocabulary: Vocabulary) -> pa.ListArray:

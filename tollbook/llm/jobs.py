@@ -19,6 +19,7 @@ from tollbook.llm import (
     substring_dedup,
     suffix_dedup,
 )
+from tollbook.llm.steps import stored
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 GOOD_FROM_SCORE = 0.3
@@ -86,8 +87,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, and decode its ids again."""
-    vocabulary = load_vocabulary()
-    return bpe.tokenize(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return _round_trip_digests(read_table(spark, data_dir, "documents"), load_vocabulary())
+
+
+@stored
+def _round_trip_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
+    return bpe.tokenize(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         "n_tokens",
         F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
