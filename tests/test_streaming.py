@@ -121,3 +121,14 @@ def test_a_spend_alert_is_raised_once_in_the_increment_that_passes_the_limit(spa
     feed(start, 3, [event(charge="20")])
     alerts = warehouse.read(customers.SPEND_ALERT_TABLE)
     assert tuples(alerts) == [(1, "2024-03", 2001, Decimal("10.5"), Decimal(10), 1)]
+
+
+def test_a_backlog_is_taken_in_bounded_increments_and_folding_them_loses_nothing(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    for batch_id in range(7):
+        events = [event(0, "2024-01-01"), event(batch_id + 1, "2024-01-01")]
+        staged(spark, {batch_id: events}).coalesce(1).write.mode("append").parquet(str(landing))
+    stream = runner.staged_stream(spark, str(landing), max_bytes=1)
+    aggregates.maintain_hourly_usage(warehouse, stream, table(spark, "rate_plans", [])).awaitTermination()
+    assert tuples(warehouse.read(aggregates.HOURLY_TABLE)) == [(at("2024-01-01"), None, 8, Decimal(8), 6)]
+    assert set(tuples(warehouse.read("hourly_usage_events"), "increment")) == {(3,), (4,), (5,), (6,)}

@@ -110,6 +110,7 @@ class Table:
         try:
             if (emptied := files.read_note(self.spark, self._note)).endswith("\n"):
                 aside = self._aside()
+                self.spark.catalog.refreshTable(aside.name)
                 self.overwrite(self.ordered(aside.read()))
                 self._drop(json.loads(emptied))
                 files.write_note(self.spark, self._note, "")
