@@ -30,6 +30,7 @@ from tollbook.llm.arrays import pack, records, runs, unpack
 from tollbook.llm.context_tree import ContextTree, blocks, grow, tally
 from tollbook.llm.documents import KEY, keyed_bytes
 from tollbook.llm.steps import steps, stored
+from tollbook.llm.sums import summed
 from tollbook.storage import scratch
 
 _WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98)
@@ -100,18 +101,10 @@ def train(
         counts = scratch.materialize(merged, lasting)
 
         for depth in range(1, tree.depth[-1] + 1):
-            measure = partial(_divergences, predictor=predictor, depth=depth)
-            passed = (
-                counts.mapInArrow(measure, "state bigint, weight double, gain double")
-                .groupBy("state", "weight")
-                .agg(F.sum("gain").alias("gain"))
-                .where(F.col("gain") > math.log(tokens))
-                .groupBy("state")
-                .agg(F.max_by("weight", "gain").alias("weight"))
-                .toArrow()
-            )
+            tested, measure = np.flatnonzero(tree.depth == depth), partial(_gains, predictor=predictor, depth=depth)
+            gains = summed(counts, measure, (len(_WEIGHTS), len(tested)))
             weight = predictor.weight.copy()
-            weight[passed["state"].to_numpy()] = passed["weight"].to_numpy()
+            weight[tested] = np.take(_WEIGHTS, gains.argmax(axis=0)) * (gains.max(axis=0) > math.log(tokens))
             predictor = replace(predictor, weight=weight)
     return Model(predictor, counts)
 
@@ -205,19 +198,19 @@ def _merge_counts(batches: Iterable[pa.RecordBatch], tree: ContextTree) -> Itera
         yield _dealt(_COUNTS, 0, np.full(entries.shape[1], shard), *entries)
 
 
-def _divergences(batches: Iterable[pa.RecordBatch], predictor: Predictor, depth: int) -> Iterator[pa.RecordBatch]:
-    """Each shard's share of count * divergence, for the contexts of one depth under every weight."""
+def _gains(shards: pa.RecordBatch, predictor: Predictor, depth: int) -> np.ndarray:
+    """Some shards' share of count * divergence, under every weight for each context of one depth."""
     tree = predictor.tree
-    for *_, payload in records(batches):
+    gains = np.zeros((len(_WEIGHTS), len(tree.depth)))
+    for *_, payload in records([shards]):
         entries = unpack(payload)
         words, states, counts = entries[:, tree.depth[entries[1]] == depth]
         shorter = _Shard(*entries[:, tree.depth[entries[1]] < depth], predictor)
         *_, by_parent = shorter.predict(words, tree.parent[states], left_out=1)
         ratio = (counts - 1) / (tree.count[states] - 1) / by_parent
-        present = np.flatnonzero(np.bincount(states))
-        for weight in _WEIGHTS:
-            gains = np.bincount(states, counts * np.log(weight * ratio + 1 - weight))[present].astype(float)
-            yield pa.record_batch({"state": present, "weight": np.full(len(present), weight), "gain": gains})
+        for gain, weight in zip(gains, _WEIGHTS, strict=True):
+            gain += np.bincount(states, counts * np.log(weight * ratio + 1 - weight), len(gain))
+    return gains[:, tree.depth == depth]
 
 
 def _send_counts(batches: Iterable[pa.RecordBatch], predictor: Predictor) -> Iterator[pa.RecordBatch]:
