@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.llm.arrays import portions
-from tollbook.llm.tokens import word_codes
+from tollbook.llm.tokens import Words
 from tollbook.storage import scratch
 
-# No word contains a space, so a space can stand for the end of a text.
-_END = b" "
-END = word_codes([[_END]]).view(np.int64)[0]
+END = -1
+
 _BLOCK_TOKENS = 2**20
 _PORTION_BYTES = 2**18
 
@@ -38,10 +37,10 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """Turn doc_id and binary text into blocks large enough for repeats within them to be worth combining."""
     ids, lengths, words, size = [], [], [], 0
     for batch in portions(batches, _PORTION_BYTES):
-        tokens = [[*text.lower().split(), _END] for text in batch["text"].to_pylist()]
+        tokens = Words([text.lower() for text in batch["text"].to_pylist()])
         ids += batch["doc_id"].to_pylist()
-        lengths += map(len, tokens)
-        words.append(word_codes(tokens).view(np.int64))
+        lengths += (np.diff(tokens.first) + 1).tolist()
+        words.append(np.insert(tokens.codes().view(np.int64), tokens.first[1:], END))
         if (size := size + len(words[-1])) >= _BLOCK_TOKENS:
             yield Block(pa.array(ids, pa.int64()), np.array(lengths), np.concatenate(words))
             ids, lengths, words, size = [], [], [], 0

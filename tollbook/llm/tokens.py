@@ -1,17 +1,14 @@
 """A batch of texts as one sequence of bytes or of words."""
 
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from tollbook.llm.arrays import offsets
 
-
-def word_codes(words: Sequence[Sequence[bytes]]) -> np.ndarray:
-    """A 64-bit hash of each word of each text, end to end."""
-    return np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sum(map(len, words)))
+# Words up to this length are hashed all at once, eight bytes at a time. The few longer ones are hashed one by one.
+_SHORT_WORD_BYTES = 32
 
 
 class Bytes:
@@ -26,21 +23,50 @@ class Bytes:
 
     def spell(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The text of each range of tokens."""
-        joined = self._joined
-        return [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+        return _slices(self._joined, starts, ends)
 
 
 class Words:
     """Like ``Bytes``, for the runs between ASCII white space. A range of words is spelled with single spaces."""
 
     def __init__(self, texts: Sequence[bytes]) -> None:
-        self._words = [text.split() for text in texts]
-        self.first = offsets([len(words) for words in self._words])
+        self._joined = b" ".join([b"", *texts, b" " * 8])
+        data = np.frombuffer(self._joined, np.uint8)
+        self._in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+        self._starts, self._ends = (np.flatnonzero(np.diff(self._in_word)) + 1).reshape(-1, 2).T.copy()
+        self.first = np.searchsorted(self._starts, offsets([len(text) + 1 for text in texts]))
 
     def codes(self) -> np.ndarray:
-        return word_codes(self._words)
+        """A 64-bit hash of each word."""
+        eight_bytes = np.ndarray(len(self._joined) - 7, "<u8", self._joined, strides=1)
+        lengths = self._ends - self._starts
+
+        def chunk(words: np.ndarray | slice, done: int) -> np.ndarray:
+            beyond_the_word = 8 * np.maximum(done + 8 - lengths[words], 0).view(np.uint64)
+            return eight_bytes[self._starts[words] + done] << beyond_the_word
+
+        codes = _mixed(_mixed(lengths.view(np.uint64)) ^ chunk(slice(None), 0))
+        for done in range(8, _SHORT_WORD_BYTES, 8):
+            longer = np.flatnonzero(lengths > done)
+            codes[longer] = _mixed(codes[longer] ^ chunk(longer, done))
+        long = np.flatnonzero(lengths > _SHORT_WORD_BYTES)
+        spelled = _slices(self._joined, self._starts[long], self._ends[long])
+        codes[long] = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64)
+        return codes
 
     def spell(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        spaced = Bytes([b" ", *(b" ".join(words) + b" " for words in self._words if words)])
-        spaces = np.flatnonzero(spaced.codes() == ord(" "))
-        return spaced.spell(spaces[starts] + 1, spaces[ends])
+        data, is_kept = np.frombuffer(self._joined, np.uint8).copy(), self._in_word.copy()
+        data[self._ends], is_kept[self._ends] = ord(" "), True
+        bounds = offsets(self._ends - self._starts + 1)
+        return _slices(data[is_kept].tobytes(), bounds[starts], bounds[ends] - 1)
+
+
+def _slices(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    return [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, a permutation in which every bit affects every other."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
