@@ -6,9 +6,12 @@ again, now with whole windows. That settles everything but hash collisions, whic
 Matches that continue one another are then joined into maximal repeats. Words are compared, not their hashes.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +24,38 @@ from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
 
 
+class _Seeder(Winnower):
+    """Matches a seed at once if its own document had it before in the same context, ``echo`` words earlier.
+
+    Such seeds need no join, and a run of them becomes one row. Periodic text would otherwise give one per word.
+    """
+
+    COLUMNS = Winnower.COLUMNS | {"echo": "bigint"}
+
+    def cut_batches(self, batches: Iterable[pa.RecordBatch], carried: list[str]) -> Iterator[pa.RecordBatch]:
+        for seeds in filter(len, super().cut_batches(batches, carried)):
+            starts, windows = seeds["start"].to_numpy(), seeds["windows"].to_numpy()
+            ids, hashes, texts = (
+                seeds[name].dictionary_encode("encode").indices.to_numpy().astype(np.int64) for name in (*KEY, "text")
+            )
+            documents = ids * len(seeds) + hashes
+            order = np.lexsort([starts, texts, documents])
+            is_repeat = (np.diff(documents[order]) == 0) & (np.diff(texts[order]) == 0)
+            echoes = np.zeros(len(seeds), np.int64)
+            echoes[order[1:]] = np.diff(starts[order]) * is_repeat
+
+            is_adjacent = (np.diff(documents) == 0) & (np.diff(starts) == windows[:-1])
+            firsts = np.flatnonzero(np.append(True, ~is_adjacent | (echoes[1:] == 0) | (np.diff(echoes) != 0)))
+            own = {"windows": np.add.reduceat(windows, firsts, dtype=np.int32), "echo": echoes[firsts]}
+            yield pa.record_batch({name: seeds[name].take(firsts) for name in seeds.column_names} | own)
+
+
 @stored
 def maximal_repeats(docs: DataFrame, min_words: int = 20, seed_words: int = 8) -> DataFrame:
     """Passages of at least ``min_words`` that also start earlier: the key, start, end, source_id and source_start.
 
     Positions count words. Together the passages cover every window of ``min_words`` that occurred before,
-    and each runs on for as long as the earliest occurrences of its windows follow each other in the source.
+    and each runs on for as long as the occurrences matched to its windows follow each other in the source.
     Shorter ``seed_words`` mean fewer seeds but more chance matches; they don't change the result.
     """
     if min(min_words, seed_words) < 1:
@@ -34,14 +63,20 @@ def maximal_repeats(docs: DataFrame, min_words: int = 20, seed_words: int = 8) -
     pieces = keyed_bytes(docs).withColumn("start", F.lit(0).cast("bigint"))
     matches = []
     for attempt in count():
-        winnower = Winnower(Words, min_words, min_words if attempt else min(seed_words, min_words), seed=attempt)
-        seeds = scratch.materialize(winnower.shared_fragments(pieces))
-        extended, unsettled = scratch.materialize_measured(_extend(seeds, min_words), F.sum(F.size("rest")))
+        seeder = _Seeder(Words, min_words, min_words if attempt else min(seed_words, min_words), seed=attempt)
+        seeds = scratch.materialize(seeder.shared_fragments(pieces))
+        own_source = ("doc_id AS source_id", "text_hash AS source_hash", "-echo AS shift")
+        end = f"start + windows + {min_words - 1} AS end"
+        matches.append(seeds.where("echo > 0").selectExpr(*KEY, "start", end, *own_source))
+
+        extensions = _extend(seeds.where("echo = 0"), min_words)
+        extended, unsettled = scratch.materialize_measured(extensions, F.sum(F.size("rest")))
         matches.append(extended.where(F.col("end") - F.col("start") >= min_words).drop("rest"))
         if not unsettled:
             break
         pieces = extended.select(*KEY, F.inline("rest"))
-    diagonals = spans.merged(reduce(DataFrame.unionByName, matches), within=["source_id", "source_hash", "shift"])
+    distinct = reduce(DataFrame.unionByName, matches).distinct()
+    diagonals = spans.merged(distinct, within=["source_id", "source_hash", "shift"])
     return diagonals.selectExpr(*KEY, "start", "end", "source_id", "start + shift AS source_start")
 
 

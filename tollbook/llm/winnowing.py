@@ -11,7 +11,7 @@ stretch has its ``start``. Fragments are pieces too, so they can be cut again wi
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ from tollbook.llm.documents import KEY, KEY_SCHEMA
 from tollbook.llm.tokens import Bytes, Words
 
 _PIECE = (*KEY, "start")
-_FRAGMENT_COLUMNS = {"start": "bigint", "windows": "int", "anchor": "bigint", "anchor_at": "int", "text": "binary"}
 _PORTION_BYTES = 2**17
 _MAX_WINDOWS = 512
 _POSITION_BITS = np.uint64(2**32 - 1)
@@ -50,6 +49,8 @@ class Winnower:
     fragment instead of one per period, at the price that ``anchor_at`` holds only for its first window.
     """
 
+    COLUMNS: ClassVar = {"start": "bigint", "windows": "int", "anchor": "bigint", "anchor_at": "int", "text": "binary"}
+
     unit: type[Bytes] | type[Words]
     window: int
     gram: int
@@ -61,9 +62,9 @@ class Winnower:
 
         A fragment has its number of ``windows``, its ``anchor``, and in ``anchor_at`` the tokens before that.
         """
-        carried = {name: kind for name, kind in pieces.dtypes if name not in (*_FRAGMENT_COLUMNS, "lone")}
-        schema = ", ".join(f"{name} {kind}" for name, kind in (carried | _FRAGMENT_COLUMNS).items())
-        return pieces.mapInArrow(lambda batches: self._cut(batches, list(carried)), schema)
+        carried = {name: kind for name, kind in pieces.dtypes if name not in (*self.COLUMNS, "lone")}
+        schema = ", ".join(f"{name} {kind}" for name, kind in (carried | self.COLUMNS).items())
+        return pieces.mapInArrow(lambda batches: self.cut_batches(batches, list(carried)), schema)
 
     def shared_fragments(self, pieces: DataFrame) -> DataFrame:
         """Only the fragments whose anchor occurs more than once. The text of the others is never copied.
@@ -93,7 +94,8 @@ class Winnower:
             }
             yield pa.record_batch({name: batch[name].take(found.row) for name in _PIECE} | own)
 
-    def _cut(self, batches: Iterable[pa.RecordBatch], carried: list[str]) -> Iterator[pa.RecordBatch]:
+    def cut_batches(self, batches: Iterable[pa.RecordBatch], carried: list[str]) -> Iterator[pa.RecordBatch]:
+        """The work of one task: the ``carried`` columns and ``COLUMNS`` of each fragment that isn't ``lone``."""
         for batch in portions(batches, _PORTION_BYTES):
             tokens = self.unit(batch["text"].to_pylist())
             found = self._runs(tokens)
