@@ -36,9 +36,13 @@ def keyed_rows(docs: DataFrame, *columns: Column) -> DataFrame:
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join keyed ``rows`` to ``findings``, which has at most one row per key. Null ids match each other."""
+    """Join keyed ``rows`` to ``findings``, which has at most one row per key. Null ids match each other.
+
+    Findings grow with the corpus, and their compressed size says little about them, so they are never broadcast.
+    """
     key = F.struct(*KEY)
-    return rows.withColumn("key", key).join(findings.withColumn("key", key).drop(*KEY), "key", how).drop("key")
+    by_key = findings.withColumn("key", key).drop(*KEY).hint("merge")
+    return rows.withColumn("key", key).join(by_key, "key", how).drop("key")
 
 
 def quality_labels(labels: DataFrame) -> DataFrame:
