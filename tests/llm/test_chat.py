@@ -4,7 +4,7 @@ import random
 
 from tests.llm.corpora import prose
 from tests.support import AS_IF_LARGE, tuples
-from tollbook.llm import chat, quotes
+from tollbook.llm import chat, quotes, reply_order
 from tollbook.sources.local import local_table
 
 
@@ -64,6 +64,19 @@ def test_a_random_reply_tree_is_recovered_and_walked_depth_first(spark, configur
     assert tuples(linked, "position", "turn", "reply_to", "depth", "text") == expected
 
 
+def test_threads_of_one_block_and_of_many_are_walked_alike(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    shapes = {"lone": [None], "short": [None, 0, 0, 1], "chain": [None, *range(20)], "star": [None, *[0] * 20]}
+    rows = [(thread, number, parent) for thread, parents in shapes.items() for number, parent in enumerate(parents)]
+    replies = local_table(spark, rows, "thread string, number bigint, reply_to bigint")
+    assert sorted(tuples(reply_order.depth_first(replies, block_messages=4))) == [
+        *(("chain", number, number, number) for number in range(21)),
+        ("lone", 0, 0, 0),
+        *[("short", 0, 0, 0), ("short", 1, 1, 1), ("short", 2, 3, 1), ("short", 3, 2, 2)],
+        *(("star", number, number, min(number, 1)) for number in range(21)),
+    ]
+
+
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = prose("long", 50_000)
     rows = [(1, None, None, None), (1, 5, "b", f"> {long}\nok"), *[(1, 5, "a", long)] * 2, (None, 0, "a", "")]

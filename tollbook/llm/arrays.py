@@ -40,6 +40,18 @@ def portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Move the borders of batches sorted by an integer ``key``, whose groups are bounded, so that none is cut."""
+    held = []
+    for batch in batches:
+        joined = pa.concat_batches([*held, batch])
+        last = run_starts(joined[key].to_numpy())[-1]
+        held = [joined.slice(last)]
+        if last:
+            yield joined.slice(0, last)
+    yield from held
+
+
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of the batches as plain tuples."""
     for batch in batches:

@@ -3,15 +3,16 @@
 The hashes of each quoted passage are joined to the message of the same conversation that first had them as its
 own words. A message replies to the original of its shallowest quote, or else to the message before it. The
 reply tree is then walked depth first. No step gathers a conversation in one place, so one may be of any length.
+All that is done on hashes and numbers: the texts wait in storage, and are shuffled once, to meet the result.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.llm import quotes
+from tollbook.llm import quotes, reply_order
 from tollbook.llm.documents import text_or_empty
 from tollbook.llm.steps import stored
-from tollbook.operators.running import Blocks, running
+from tollbook.operators.running import running
 from tollbook.operators.skew import Lookup
 from tollbook.storage import scratch
 
@@ -23,7 +24,6 @@ _MESSAGE = ["thread", "number"]
 _BLOCK_MESSAGES = 2**14
 
 
-@stored
 def link_replies(messages: DataFrame) -> DataFrame:
     """Give each message (conv_id, turn, role, text) its ``position`` in reply order and its text without quotes.
 
@@ -36,21 +36,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     whole. A quote with two equally good originals links to the later. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    numbered = scratch.materialize(_parsed_in_order(messages))
-    links = scratch.materialize(_link_quotes(numbered))
-    quoted = F.expr("array_min(transform(links, link -> struct(link.level, -link.source AS lateness))).lateness")
-    parents = (
-        numbered.select(_MESSAGE)
-        .join(links, _MESSAGE, "left")
-        .withColumn("reply_to", F.coalesce(-quoted, F.expr("nullif(number - 1, -1)")))
-    )
-    replies = scratch.materialize(parents.withColumn("links", F.coalesce("links", F.array())))
-    return (
-        numbered.join(replies, _MESSAGE)
-        .join(_depth_first(replies.drop("links")), _MESSAGE)
-        .select("conv_id", "position", "depth", "number", "reply_to", "turn", "role", "text", "n_quotes", "links")
-        .withColumn("formatted", _formatted())
-    )
+    return _linked(messages).withColumn("formatted", _formatted())
 
 
 def transcripts(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
@@ -63,25 +49,60 @@ def transcripts(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
     )
 
 
-def _parsed_in_order(messages: DataFrame) -> DataFrame:
-    distinct = messages.select("conv_id", "turn", "role", F.make_valid_utf8(text_or_empty()).alias("text")).distinct()
-    # Stored first, because choosing ranges would otherwise parse everything twice.
-    parsed = scratch.materialize(
-        distinct.withColumn("parsed", F.udf(quotes.parse, quotes.PARSED_SCHEMA, useArrow=True)("text")).selectExpr(
-            "coalesce(string(conv_id), '') AS thread", "conv_id", "turn", "role", "xxhash64(text) AS tie", "parsed.*"
-        )
+@stored
+def _linked(messages: DataFrame) -> DataFrame:
+    parsed = scratch.materialize(_parsed(messages))
+    numbered = scratch.materialize(_in_turn_order(parsed))
+    links = _link_quotes(scratch.materialize(numbered.join(parsed.select("row_id", "units"), "row_id")))
+    quoted = F.expr("array_min(transform(links, link -> struct(link.level, -link.source AS lateness))).lateness")
+    replies = scratch.materialize(
+        numbered.join(links, _MESSAGE, "left")
+        .withColumn("reply_to", F.coalesce(-quoted, F.expr("nullif(number - 1, -1)")))
+        .withColumn("links", F.coalesce("links", F.array()))
+    )
+    placed = replies.join(reply_order.depth_first(replies.select(*_MESSAGE, "reply_to"), _BLOCK_MESSAGES), _MESSAGE)
+    return (
+        parsed.drop("thread")
+        .join(placed.hint("merge"), "row_id")
+        .select("conv_id", "position", "depth", "number", "reply_to", "turn", "role", "text", "n_quotes", "links")
+    )
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row parsed, under a ``row_id`` that is only good once the rows have been stored."""
+    text = F.make_valid_utf8(text_or_empty())
+    return messages.select(
+        "conv_id",
+        "turn",
+        "role",
+        F.xxhash64(text).alias("tie"),
+        F.arrow_udf(quotes.parse_all, quotes.PARSED_SCHEMA)(text).alias("parsed"),
+    ).selectExpr(
+        "monotonically_increasing_id() AS row_id",
+        "coalesce(string(conv_id), '') AS thread",
+        "conv_id",
+        "turn",
+        "role",
+        "tie",
+        "parsed.*",
     )
-    order = [F.asc_nulls_last("turn"), "role", "tie"]
-    counted = running(parsed, ["thread"], order, {"number": (F.sum, F.lit(1))})
-    return counted.withColumn("number", F.col("number") - 1).drop("tie")
+
+
+def _in_turn_order(parsed: DataFrame) -> DataFrame:
+    """The ``number`` of each distinct message, and the ``row_id`` of one of its copies."""
+    distinct = parsed.groupBy("thread", "turn", "role", "tie").agg(F.min("row_id").alias("row_id"))
+    counted = running(distinct, ["thread"], [F.asc_nulls_last("turn"), "role", "tie"], {"number": (F.sum, F.lit(1))})
+    return counted.selectExpr("row_id", "thread", "number - 1 AS number")
 
 
 def _link_quotes(messages: DataFrame) -> DataFrame:
     """Per message its ``links``. A passage's source is the earlier message that originated most of its text."""
     units = messages.select(*_MESSAGE, F.inline("units"))
-    originals = units.where("level = 0").groupBy("thread", "hash").agg(F.min("number").alias("source"))
+    uses = units.groupBy("thread", "hash").agg(
+        F.expr("min(number) FILTER (WHERE level = 0) AS source"), F.expr("bool_or(level > 0) AS is_quoted")
+    )
     return (
-        Lookup.computed(originals)
+        Lookup.computed(uses.where("is_quoted AND source IS NOT NULL").drop("is_quoted"))
         .join(units.where("level > 0"), ["thread", "hash"], condition="source < number")
         .groupBy(*_MESSAGE, "passage", "level", "source")
         .agg(F.sum("chars").alias("chars"))
@@ -92,37 +113,6 @@ def _link_quotes(messages: DataFrame) -> DataFrame:
     )
 
 
-def _depth_first(replies: DataFrame) -> DataFrame:
-    """Each message's ``position`` and ``depth``, in a number of passes logarithmic in the longest conversation.
-
-    A walk around the tree enters message n at step 2n and leaves it at step 2n + 1. Each step knows the one
-    ``before`` it, and pointer doubling counts the entries and exits up to it (Tarjan and Vishkin, 1985).
-    """
-    siblings = ["thread", "reply_to"]
-    blocks = Blocks(F.expr(f"number DIV {_BLOCK_MESSAGES}"))
-    with_elder = running(replies, siblings, ["number"], {"elder": (F.max, F.col("number"))}, blocks, False)
-    youngest = replies.groupBy(siblings).agg(F.max("number")).toDF(*_MESSAGE, "youngest")
-    entering = "2 * number, coalesce(2 * elder + 1, 2 * reply_to), 1L, 0L"
-    leaving = "2 * number + 1, coalesce(2 * youngest + 1, 2 * number), 0L, 1L"
-    steps = with_elder.join(youngest, _MESSAGE, "left").selectExpr(
-        "thread", f"stack(2, {entering}, {leaving}) AS (step, before, entries, exits)"
-    )
-    finished = None
-    while True:
-        steps, unfinished = scratch.materialize_measured(steps, F.count("before"))
-        done, steps = steps.where("before IS NULL"), steps.where("before IS NOT NULL")
-        finished = done if finished is None else finished.unionByName(done)
-        if not unfinished:
-            entered = finished.where("step % 2 = 0")
-            return entered.selectExpr(
-                "thread", "step DIV 2 AS number", "entries - 1 AS position", "entries - exits - 1 AS depth"
-            )
-        known = steps.unionByName(finished).selectExpr("thread", "step AS before", "struct(*) AS earlier")
-        steps = steps.join(known, ["thread", "before"]).selectExpr(
-            "thread", "step", "earlier.before", "entries + earlier.entries AS entries", "exits + earlier.exits AS exits"
-        )
-
-
 def _formatted() -> Column:
     """The message between its markers. Markers inside it are broken up, so that no text can forge a turn."""
     body = F.concat(F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.lit("\n"), "text")

@@ -6,13 +6,17 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
-PARSED_SCHEMA = "text string, n_quotes int, units array<struct<passage: int, level: int, hash: bigint, chars: int>>"
+_UNIT = pa.struct({"passage": pa.int32(), "level": pa.int32(), "hash": pa.int64(), "chars": pa.int32()})
+_PARSED = pa.struct({"text": pa.string(), "n_quotes": pa.int32(), "units": pa.list_(_UNIT)})
+PARSED_SCHEMA = from_arrow_type(_PARSED)
 
 _MARKERS = re.compile(r"(?:[ \t]{0,3}>)*")
 _ATTRIBUTION = re.compile(r".{1,200} (?:wrote|writes|said):\s*")
-_SENTENCE_END = re.compile(r"(?<=[.!?]) ")
+_SENTENCE_END = re.compile(r" (?<=[.!?] )")
 _FENCE = "```"
 
 
@@ -47,6 +51,10 @@ def parse(text: str | None) -> Parsed:
     return Parsed("\n".join(own) if is_untouched else "\n".join(own).strip("\r\n"), quotes, units)
 
 
+def parse_all(texts: pa.Array) -> pa.Array:
+    return pa.array([parse(text) for text in texts.to_pylist()], _PARSED)
+
+
 def _levels(text: str) -> list[tuple[int, str]]:
     lines, in_code = [], False
     for line in text.split("\n"):

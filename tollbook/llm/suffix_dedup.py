@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.llm import spans
-from tollbook.llm.arrays import ranges, run_starts
+from tollbook.llm.arrays import ranges, run_starts, whole_groups
 from tollbook.llm.difference_cover import suffix_array
 from tollbook.llm.documents import KEY, KEY_SCHEMA, keyed_bytes, keyed_rows
 from tollbook.llm.steps import stored
@@ -121,7 +121,7 @@ def _unique_suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator
 
     Reporting these, and not the repeated ones, means that no result has to be sent to many copies.
     """
-    for batch in _whole_anchors(batches):
+    for batch in whole_groups(batches, "anchor"):
         fragments = Bytes(batch["text"].to_pylist())
         data, first = fragments.codes(), fragments.first
         prefixes = sliding_window_view(data, length)
@@ -143,18 +143,6 @@ def _unique_suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator
         yield pa.record_batch({name: batch[name].take(rows) for name in KEY} | place)
 
 
-def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move the borders of sorted batches so that no anchor is in two of them."""
-    held = []
-    for batch in batches:
-        joined = pa.concat_batches([*held, batch])
-        last = run_starts(joined["anchor"].to_numpy())[-1]
-        held = [joined.slice(last)]
-        if last:
-            yield joined.slice(0, last)
-    yield from held
-
-
 def _covered_bytes(candidates: DataFrame, unique: DataFrame, length: int) -> DataFrame:
     """The bytes under the candidate suffixes that didn't turn out to be unique."""
 
