@@ -32,9 +32,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     found, and the ``formatted`` message. Numbers and positions count from 0.
 
     Rows that repeat are one message. Rows without a conv_id form one conversation, a null turn comes last, equal
-    turns are ordered by role and a hash of the text, and a null text is empty. A text of any length is parsed
-    whole. A quote with two equally good originals links to the later. Other columns are ignored, and an empty
-    table gives an empty result.
+    turns are told apart and ordered by role and a 64-bit hash of the text, and a null text is empty. A text of
+    any length is parsed whole. A quote with two equally good originals links to the later. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     return _linked(messages).withColumn("formatted", _formatted())
 
