@@ -6,9 +6,11 @@ import pytest
 import regex
 
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import AS_IF_LARGE, tuples
+from tests.support import AS_IF_LARGE, plan_of, tuples
 from tollbook.llm import decontamination, jobs
+from tollbook.operators.skew import Lookup
 from tollbook.sources.local import local_table
+from tollbook.storage import scratch
 
 
 def benchmark(spark, items):
@@ -63,6 +65,20 @@ def test_odd_rows_are_each_judged_and_clean_ones_pass_unchanged(spark):
     assert Counter(tuples(decontamination.uncontaminated(docs, items))) == Counter(clean)
 
 
+def test_a_small_benchmark_is_probed_in_place_and_gives_the_same_hits_as_a_large_one(spark):
+    docs, seeds = scratch.materialize(documents(spark, odd_rows())), decontamination.SpacedSeeds()
+    windows = decontamination._benchmark_windows(benchmark(spark, [(1, prose("shared", 20))]), seeds)
+    known = Lookup.computed(decontamination._seeded(windows, seeds).select("seed").distinct())
+    in_place = decontamination._around_hits(docs, known, seeds)
+    shuffled = decontamination._around_hits(docs, Lookup(known.rows, 2**40), seeds)
+    hits = Counter(map(str, in_place.collect()))
+    assert hits and hits == Counter(map(str, shuffled.collect()))
+
+    plan = plan_of(in_place)
+    assert "hashpartitioning" not in plan
+    assert regex.search(r"\*\((\d+)\) Project \[[^\n]*slice\(words.*\*\(\1\) Generate posexplode", plan, regex.DOTALL)
+
+
 def test_empty_tables(spark):
     assert decontamination.report(documents(spark, []), benchmark(spark, [(1, prose(1, 20))])).isEmpty()
     assert decontamination.uncontaminated(documents(spark, [(1, prose(1, 20))]), benchmark(spark, [])).count() == 1

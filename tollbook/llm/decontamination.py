@@ -63,18 +63,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedS
     """
     known = Lookup.computed(_seeded(_benchmark_windows(benchmark, seeds), seeds, "words", "item_id"))
     known_seeds = Lookup.computed(known.rows.select("seed").distinct())
-    hits = known_seeds.join(_seeded(keyed(docs, _words(text_or_empty())), seeds, *KEY), ["seed"], "semi")
-    hit_lists = scratch.materialize(hits.groupBy(*KEY).agg(F.collect_set(F.struct("at", "seed")).alias("hits")))
-
-    # Only the documents with hits are split into words again, and only the words around a hit move on.
-    first = f"greatest(0, hit.at - {seeds.window})"
-    around = f"slice(words, {first} + 1, {2 * seeds.window})"
-    surrounded = f"struct(hit.seed AS seed, hit.at AS hit_at, {first} AS first, {around} AS around)"
-    contexts = (
-        with_findings(keyed(docs, text_or_empty().alias("text")), hit_lists, "inner")
-        .select(*KEY, "hits", F.explode_outer(F.array(_words(F.col("text")))).alias("words"))
-        .selectExpr(*KEY, f"inline(transform(hits, hit -> {surrounded}))")
-    )
+    contexts = scratch.materialize(_around_hits(docs, known_seeds, seeds))
     is_inside = "hit_at >= at AND hit_at - at - first + size(words) <= size(around)"
     differing = F.expr("size(filter(words, (word, i) -> word <> get(around, hit_at - at - first + i)))")
     return (
@@ -126,6 +115,27 @@ def _benchmark_windows(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
+def _around_hits(docs: DataFrame, known_seeds: Lookup, seeds: SpacedSeeds) -> DataFrame:
+    """Per hit: the document's key, the ``seed``, ``hit_at``, and the words ``around`` it, from the ``first`` on."""
+    first = f"greatest(0, hit.at - {seeds.window})"
+    around = f"slice(words, {first} + 1, {2 * seeds.window})"
+    context = ["hit.seed AS seed", "hit.at AS hit_at", f"{first} AS first", f"{around} AS around"]
+    split, hit = keyed(docs, _words(text_or_empty())), F.struct("at", "seed")
+    if known_seeds.is_small:
+        # Seeds are probed in one generated loop that only points to the words, so no text is copied or shuffled.
+        hits = known_seeds.join(_seeded(split, seeds, *KEY, "words"), ["seed"], "semi")
+        return hits.withColumn("hit", hit).selectExpr(*KEY, *context)
+
+    # Seeds are shuffled without their words, and only the documents with hits are split again.
+    hits = known_seeds.join(_seeded(split, seeds, *KEY), ["seed"], "semi")
+    hit_lists = scratch.materialize(hits.groupBy(*KEY).agg(F.collect_set(hit).alias("hits")))
+    return (
+        with_findings(keyed(docs, text_or_empty().alias("text")), hit_lists, "inner")
+        .select(*KEY, "hits", F.explode_outer(F.array(_words(F.col("text")))).alias("words"))
+        .selectExpr(*KEY, f"inline(transform(hits, hit -> struct({', '.join(context)})))")
+    )
+
+
 def _seeded(rows: DataFrame, seeds: SpacedSeeds, *columns: str) -> DataFrame:
     """One row per ``seed`` of the rows' ``words``, with the position ``at`` which its mask begins."""
     by_mask = F.array(*(seeds.along(F.col("words"), mask) for mask in seeds.masks))
