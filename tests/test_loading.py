@@ -1,6 +1,7 @@
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, event, facts, plan_of, staged, stored_files, tuples
@@ -98,19 +99,24 @@ def test_the_audit_finds_what_a_primary_key_would_have_prevented(spark, warehous
     ]
 
 
-def test_the_database_keeps_every_value_and_takes_only_new_events(spark):
+@pytest.fixture
+def database(spark):
+    with EventDatabase.embedded(spark) as embedded:
+        yield embedded
+
+
+def test_the_database_keeps_every_value_and_takes_only_new_events(spark, database):
     events = [
         event(1, "2023-11-05 05:30:00.000001", "📞" * 50, charge="-9999999999.99999999", duration=None),
         event(1, service="SMS", charge="0.00000001", duration=float("-inf"), month="📅" * 7),
         event(1, service="SMS ", charge="0.00000001", duration=float("nan"), month=""),
     ]
-    database = EventDatabase.embedded(spark)
     assert loading.load_database(database, staged(spark, {1: events[:2]})) == 2
     assert loading.load_database(database, staged(spark, {1: [*events, event(service="x" * 51)]})) == 1
     assert_same_rows(tuples(database.read(), *USAGE_COLUMNS), events)
 
 
-def test_a_database_load_resumes_after_a_task_is_retried_past_its_commit(spark, monkeypatch):
+def test_a_database_load_resumes_after_a_task_is_retried_past_its_commit(spark, database, monkeypatch):
     append = EventDatabase._append
 
     def commit_one_row_twice(database, rows):
@@ -119,6 +125,12 @@ def test_a_database_load_resumes_after_a_task_is_retried_past_its_commit(spark,
         append(database, rows)
 
     monkeypatch.setattr(EventDatabase, "_append", commit_one_row_twice)
-    database = EventDatabase.embedded(spark)
     assert loading.load_database(database, staged(spark, {1: [event(n) for n in range(5)]})) == 5
     assert sorted(tuples(database.read(), "customer_id")) == [(n,) for n in range(5)]
+
+
+def test_an_embedded_database_is_gone_after_its_block(spark):
+    with EventDatabase.embedded(spark) as database:
+        database.create_table()
+    with pytest.raises(Py4JJavaError, match="not found"):
+        database.create_table()

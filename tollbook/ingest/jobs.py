@@ -162,10 +162,10 @@ def erased_customer_suppression(spark: SparkSession, data_dir: str) -> DataFrame
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged events into an embedded relational database twice, and read its table back."""
     staged = read_table(spark, data_dir, "usage_staged")
-    database = EventDatabase.embedded(spark)
-    loading.load_database(database, staged)
-    loading.load_database(database, staged)
-    return database.read()
+    with EventDatabase.embedded(spark) as database:
+        loading.load_database(database, staged)
+        loading.load_database(database, staged)
+        return scratch.materialize(database.read())
 
 
 def fact_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
