@@ -73,11 +73,34 @@ def test_scores_match_a_plain_implementation_however_it_is_sharded(spark):
     model = language_model.train(documents(spark, training), shard_tokens=900)
     plain = PlainModel([text for _, text in training], depth=3, min_count=8)
     assert_same_rows(tuples(language_model.score(documents(spark, rows), model)), [plain.score(*row) for row in rows])
-    assert (model.predictor.weight > 0).sum() == len(plain.weight) < len(model.predictor.weight) / 2
+    assert model.contexts().where("weight > 0").count() == len(plain.weight) < model.contexts().count() / 2
     assert plain.weight[b"a", b"b"] > 0.5 and (b"d", b"e") not in plain.weight
     assert sum(plain.chance((b"a", b"b"), token) for token in [*plain.after[()], b"unknown"]) == pytest.approx(1)
 
 
+def test_a_context_seen_eight_times_is_tested_however_large_the_corpus(spark):
+    # Made up for the test: rare phrases among some 470,000 tokens, with more words than get short codes.
+    phrases = [(1, "one rare pair left")] * 8 + [(2, "other rare pair right")] * 8 + [(3, "too rare pair up")] * 7
+    singles = [(4, " ".join(f"w{n}" for n in range(start, start + 700))) for start in range(0, 70_000, 700)]
+    training = [*habits(3, 5000), *phrases, *singles, (5, " ".join(f"a v{n} few u{n}" for n in range(200)))]
+    rows = [*habits(4, 5), *set(phrases), singles[0], training[-1], (6, "one rare pair right")]
+    model = language_model.train(documents(spark, training))
+    plain = PlainModel([text for _, text in training], depth=3, min_count=8)
+    assert model.train_tokens > 400_000 and (b"one",) in plain.weight
+    assert_same_rows(tuples(language_model.score(documents(spark, rows), model)), [plain.score(*row) for row in rows])
+    tested = [plain.weight.get(context, 0) for context, total in plain.total.items() if context and total >= 8]
+    assert Counter(weight for (weight,) in tuples(model.contexts(), "weight")) == Counter(tested)
+
+
+@pytest.mark.parametrize("depth", [1, 4])
+def test_scores_do_not_depend_on_which_words_have_short_codes(spark, monkeypatch, depth):
+    monkeypatch.setattr(language_model, "NARROW", 4)
+    training, rows = [*habits(1, 120), *odd_rows()[:-1]], [*habits(2, 10), *odd_rows()[:-1]]
+    model = language_model.train(documents(spark, training), max_depth=depth, min_count=2, shard_tokens=900)
+    plain = PlainModel([text for _, text in training], depth, min_count=2)
+    assert_same_rows(tuples(language_model.score(documents(spark, rows), model)), [plain.score(*row) for row in rows])
+
+
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []))
     assert tuples(language_model.score(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0)]

@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+# ``pack`` takes at most two bytes for a number from 0 up to but excluding this.
+NARROW = 2**16 - 1
+
 
 def offsets(lengths: Iterable[int]) -> np.ndarray:
     """Where items of these lengths start when laid end to end, followed by their total."""
@@ -60,10 +63,20 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def pack(table: np.ndarray) -> bytes:
     """Compress a few equally long columns of bigints. Bytes of equal significance go together, as they are alike."""
-    planes = np.ascontiguousarray(table, "<i8").view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1)
-    return bytes([len(table)]) + zstandard.compress(planes.tobytes(), 1)
+    table = np.ascontiguousarray(table, "<i8")
+    narrow = np.minimum(table.view("<u8"), NARROW).astype("<u2")
+    planes = [plane for column in narrow.view(np.uint8) for plane in (column[::2], column[1::2])]
+    stream, parts = zstandard.ZstdCompressor(1).compressobj(), [np.array(table.shape, "<u4").tobytes()]
+    for values in (*planes, table[narrow == NARROW]):
+        parts += stream.compress(values.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(payload: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8).reshape(payload[0], 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
+    columns, rows = np.frombuffer(payload, "<u4", 2).tolist()
+    data = zstandard.ZstdDecompressor().decompressobj().decompress(payload[8:])
+    planes = np.frombuffer(data, np.uint8, 2 * columns * rows).reshape(columns, 2, rows)
+    narrow = planes[:, 1].astype(np.uint16) << 8 | planes[:, 0]
+    table = narrow.astype(np.int64)
+    table[narrow == NARROW] = np.frombuffer(data[planes.size :], "<i8")
+    return table

@@ -1,25 +1,23 @@
-"""The states of a probabilistic suffix tree: the word sequences frequent enough to serve as contexts.
+"""The contexts of a probabilistic suffix tree, and how they are divided among shards.
 
 A text's tokens are its words, with A to Z lower-cased, and one end token, which is also what its first word
-follows. A token is known by a 64-bit hash.
+follows. Tokens and contexts are known by 64-bit hashes. A *gram* is a token and then its context, read backwards.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tollbook.llm.arrays import portions
 from tollbook.llm.tokens import Words
-from tollbook.storage import scratch
 
 END = -1
+# Fills a gram whose context would reach back beyond the start of its text.
+NOTHING = 0
 
 _BLOCK_TOKENS = 2**20
 _PORTION_BYTES = 2**18
@@ -48,66 +46,63 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         yield Block(pa.array(ids, pa.int64()), np.array(lengths), np.concatenate(words))
 
 
-def tally(words: np.ndarray, states: np.ndarray, counts: np.ndarray | None = None) -> list[np.ndarray]:
-    """The distinct pairs of word and state, and the sum of their ``counts``, which default to 1."""
-    pairs = pa.table({"word": words, "state": states, "n": np.ones_like(words) if counts is None else counts})
-    summed = pairs.group_by(["word", "state"], use_threads=False).aggregate([("n", "sum")])
-    return [summed[name].to_numpy() for name in ("word", "state", "n_sum")]
+def tally(*columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of the columns, and how often each occurs."""
+    names = [str(number) for number in range(len(columns))]
+    counted = pa.table(list(columns), names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+    return [counted[name].to_numpy() for name in (*names, "count_all")]
+
+
+def extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hash of each context together with one more word. The empty context is 0."""
+    return _hashed(_hashed(~contexts) + words)
+
+
+def _hashed(values: np.ndarray) -> np.ndarray:
+    return pd.util.hash_array(values).view(np.int64)
 
 
 @dataclass(frozen=True)
-class ContextTree:
-    """State 0 is the empty context. Any other is its ``parent`` preceded by ``word``, and occurs ``count`` times."""
-
-    parent: np.ndarray
-    word: np.ndarray
-    count: np.ndarray
-    depth: np.ndarray
-
-    @classmethod
-    def of(cls, states: list[tuple[int, int, int, int]]) -> Self:
-        return cls(*np.array(states, np.int64).T.copy())
-
-    def states(self, words: np.ndarray) -> np.ndarray:
-        """For each token of whole texts, the longest context that it follows."""
-        symbols = pd.Index(np.unique(self.word[1:]))
-        children = pd.Index(self.parent[1:] << 32 | symbols.get_indexer(self.word[1:]))
-        text = symbols.get_indexer(words)
-        states, open_ = np.zeros_like(words), np.arange(len(words))
-        for back in range(1, self.depth[-1] + 1):
-            longer = children.get_indexer(states[open_] << 32 | text.take(open_ - back, mode="wrap")) + 1
-            open_ = open_[longer > 0]
-            states[open_] = longer[longer > 0]
-        return states
-
-
-def grow(texts: DataFrame, max_depth: int, min_share: float, min_count: int) -> tuple[ContextTree, int]:
-    """The contexts that precede at least ``min_share`` of all tokens, and the number of distinct tokens.
-
-    Each level is counted exactly over the whole corpus. Its contexts divide the tokens among them, so no more
-    than ``1 / min_share`` can qualify, however large the corpus is.
+class Layout:
+    """Where each context lies and how words are written on their way there. No score depends on either.
+
+    The contexts that end in one word form a branch of the tree, which lies in one shard. The branch of a *busy*
+    word is dealt over several, by the word before it. The ``common`` words, which occur ``counts`` times, are
+    written as their rank from 1 on; all others keep their hash.
     """
-    states, vocabulary = [(0, 0, 0, 0)], 0
-    for depth in range(1, max_depth + 1):
-        extend = partial(_extensions, tree=ContextTree.of(states), depth=depth)
-        counts = texts.mapInArrow(extend, "word bigint, state bigint, count bigint").groupBy("state", "word")
-        counts = counts.agg(F.sum("count").alias("count"))
-        if depth == 1:
-            totals = F.expr("array(coalesce(sum(count), 0), count(*))")
-            counts, (tokens, vocabulary) = scratch.materialize_measured(counts, totals)
-            states = [(0, 0, tokens, 0)]
-        frequent = counts.where(F.col("count") >= max(2, min_count, min_share * tokens)).collect()
-        if not frequent:
-            break
-        states += [(*context, depth) for context in sorted(frequent)]
-    return ContextTree.of(states), vocabulary
-
-
-def _extensions(batches: Iterable[pa.RecordBatch], tree: ContextTree, depth: int) -> Iterator[pa.RecordBatch]:
-    """Count the contexts of this depth that are frequent both without their first word and without their last."""
-    is_deepest = tree.depth == depth - 1
-    can_grow = is_deepest & (tree.word != END)
-    for block in blocks(batches):
-        states = tree.states(block.words)
-        at = np.flatnonzero(can_grow[states] & np.roll(is_deepest[states], 1))
-        yield pa.record_batch(tally(block.words.take(at - depth, mode="wrap"), states[at]), ["word", "state", "count"])
+
+    common: np.ndarray
+    counts: np.ndarray
+    tokens: int
+    shards: int
+
+    def grams(self, words: np.ndarray, depth: int) -> list[np.ndarray]:
+        """The tokens of whole texts, then those one place before them, and so on."""
+        words = np.append(words, END)
+        ranks = pd.Index(self.common).get_indexer(words) + 1
+        written = np.where(ranks > 0, ranks, words)
+        words, end = written[:-1], written[-1]
+        grams, is_open = [words], np.ones(len(words), bool)
+        for back in range(1, depth + 1):
+            grams.append(np.where(is_open, np.roll(words, back), NOTHING))
+            is_open &= grams[-1] != end
+        return grams
+
+    def count(self, words: np.ndarray) -> np.ndarray:
+        """How often each word occurs if it is common, and else 0."""
+        return np.pad(self.counts, 1).take(words, mode="clip")
+
+    def spread(self, words: np.ndarray) -> np.ndarray:
+        """Over how many consecutive shards each word's branch is dealt, so that no frequent word overloads one."""
+        needed = np.minimum(-(-4 * self.shards * self.counts // self.tokens), self.shards)
+        return np.pad(needed, 1, constant_values=1).take(words, mode="clip")
+
+    def first_shard(self, words: np.ndarray) -> np.ndarray:
+        return _hashed(words) % self.shards
+
+    def shard(self, grams: list[np.ndarray]) -> np.ndarray:
+        """The shard that has all contexts of each gram."""
+        shards, spread = self.first_shard(grams[1]), self.spread(grams[1])
+        busy, salt = np.flatnonzero(spread > 1), grams[2 if len(grams) > 2 else 0]
+        shards[busy] = (shards[busy] + _hashed(salt[busy]) % spread[busy]) % self.shards
+        return shards

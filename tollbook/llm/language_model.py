@@ -6,17 +6,18 @@ distribution of tokens, with one more symbol for all unknown ones. A context is
 diverges enough from its parent's. The Kullback-Leibler divergence is estimated leaving each occurrence out,
 since otherwise any rare context would pass; the same estimate picks the weight.
 
-The counts cover the whole vocabulary and grow with the corpus. They are never gathered, but lie in shards by
-next token, so that everything needed for one token's probability is in one place. Scoring sends the tokens to
-the shards and gets sums per document back. Counts and tokens travel as packed arrays, since a row for each
-would take several times the space of the corpus.
+Contexts and counts grow with the corpus. They are never gathered, but lie in shards by the context's last word,
+so that a context is tested where its suffixes are. Scoring sends the tokens to the shards and gets sums per
+document back. Counts and tokens travel as packed arrays, since a row for each would take several times the
+space of the corpus.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -26,87 +27,86 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.llm.arrays import pack, records, runs, unpack
-from tollbook.llm.context_tree import ContextTree, blocks, grow, tally
+from tollbook.llm.arrays import NARROW, pack, ranges, records, run_starts, runs, unpack
+from tollbook.llm.context_tree import NOTHING, Layout, blocks, extended, tally
 from tollbook.llm.documents import KEY, keyed_bytes
 from tollbook.llm.steps import steps, stored
-from tollbook.llm.sums import summed
 from tollbook.storage import scratch
 
 _WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98)
-_MERGE_ENTRIES = 2**19
+# A task learns the branches of a shard in this many parts, a power of two, to keep its working arrays small.
+_PARTS = 8
+_BATCHES_AT_ONCE = 16
 # Log probabilities are summed as whole multiples of this, so that no sum depends on the order of its terms.
 _UNIT = 2.0**-32
 
 # A shard gets its counts before any tokens, and a block its roster of documents before any sums.
-_COUNTS, _ROSTER, _TOKENS = range(3)
+_WORDS, _CONTEXTS, _FOLLOWERS, _ROSTER, _TOKENS = range(5)
 _MESSAGES = "shard bigint, kind bigint, block bigint, payload binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """The part of a model whose size is bounded. A context of ``weight`` 0 failed the divergence test."""
+    """The part of a model whose size is bounded."""
 
-    tree: ContextTree
-    weight: np.ndarray
+    layout: Layout
+    depth: int
     vocabulary: int
-    shards: int
 
-    def longest_retained(self) -> np.ndarray:
-        """For each context, its longest suffix that passed the test."""
-        states = np.arange(len(self.weight))
-        for _ in range(self.tree.depth[-1]):
-            states = np.where(self.weight[states] > 0, states, self.tree.parent[states])
-        return states
-
-    def spread(self, words: np.ndarray) -> np.ndarray:
-        """Over how many consecutive shards each word's tokens are dealt, so that no frequent word overloads one."""
-        is_word = self.tree.depth == 1
-        needed = np.minimum(-(-4 * self.shards * self.tree.count[is_word] // self.tree.count[0]), self.shards)
-        return np.append(needed, 1)[pd.Index(self.tree.word[is_word]).get_indexer(words)]
+    def at_root(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """The probability, without any context, of words that occur ``counts`` times."""
+        return (counts - left_out + 1) / (self.layout.tokens - left_out + self.vocabulary + 1)
 
 
 @dataclass(frozen=True)
 class Model:
-    """``counts`` has one row per shard, whose payload packs the words, states and counts of its entries."""
+    """``tree`` packs, per shard, the counts of words, the weights of contexts and the followers of retained ones."""
 
     predictor: Predictor
-    counts: DataFrame
+    tree: DataFrame
 
     @property
     def train_tokens(self) -> int:
-        return int(self.predictor.tree.count[0])
+        return self.predictor.layout.tokens
+
+    def contexts(self) -> DataFrame:
+        """The hash of every ``context`` that was tested, and its ``weight``, which is 0 if it failed."""
+        packed = self.tree.where(F.col("kind") == _CONTEXTS)
+        return packed.mapInArrow(_list_contexts, "context bigint, weight double").distinct()
 
 
-def train(
-    docs: DataFrame, max_depth: int = 3, min_share: float = 2e-5, min_count: int = 8, shard_tokens: int = 4_000_000
-) -> Model:
+def train(docs: DataFrame, max_depth: int = 3, min_count: int = 8, shard_tokens: int = 4_000_000) -> Model:
     """Learn from every token of ``docs``; rows that repeat count each time.
 
-    Contexts of up to ``max_depth`` tokens are tested if they have ``min_count`` occurrences and ``min_share`` of
-    all. A context passes if its divergence times its count exceeds the logarithm of the corpus's length.
-    ``shard_tokens`` bounds the memory of a task and has no effect on the result.
+    Every context of up to ``max_depth`` tokens is tested if it has ``min_count`` occurrences, and at least two.
+    A context passes if its divergence times its count exceeds the logarithm of the corpus's length.
+    ``shard_tokens`` bounds the average size of a shard and has no effect on the result.
     """
-    if max_depth < 1 or min_share <= 0:
-        raise ValueError("max_depth and min_share must be positive.")
+    if max_depth < 1:
+        raise ValueError("max_depth must be positive.")
     spark, texts = docs.sparkSession, keyed_bytes(docs).drop("text_hash")
     with steps(spark) as lasting:
-        tree, vocabulary = grow(texts, max_depth, min_share, min_count)
-        tokens = int(tree.count[0])
+        words = texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("total"))
+        totals = F.expr("array(coalesce(sum(total), 0), count(*))")
+        words, (tokens, vocabulary) = scratch.materialize_measured(words, totals)
         shards = max(math.ceil(tokens / shard_tokens), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        predictor = Predictor(tree, np.zeros(len(tree.count)), vocabulary, shards)
-        partial_counts = texts.mapInArrow(partial(_count_blocks, predictor=predictor), _MESSAGES)
-        merged = _by_shard(partial_counts, shards).mapInArrow(partial(_merge_counts, tree=tree), _MESSAGES)
-        counts = scratch.materialize(merged, lasting)
-
-        for depth in range(1, tree.depth[-1] + 1):
-            tested, measure = np.flatnonzero(tree.depth == depth), partial(_gains, predictor=predictor, depth=depth)
-            gains = summed(counts, measure, (len(_WEIGHTS), len(tested)))
-            weight = predictor.weight.copy()
-            weight[tested] = np.take(_WEIGHTS, gains.argmax(axis=0)) * (gains.max(axis=0) > math.log(tokens))
-            predictor = replace(predictor, weight=weight)
-    return Model(predictor, counts)
+        common = np.array(words.orderBy(F.desc("total"), "word").take(NARROW - 1), np.int64).reshape(-1, 2)
+        predictor = Predictor(Layout(*common.T.copy(), tokens, shards), max_depth, vocabulary)
+
+        shared = (
+            texts.mapInArrow(partial(_count_shared, layout=predictor.layout), "word bigint, place bigint, n bigint")
+            .repartition("word")
+            .groupBy("word", "place")
+            .agg(F.sum("n").alias("n"))
+            .join(words.hint("merge"), "word", "left")
+            .selectExpr("word", "place", "n", "coalesce(total, 0) AS total")
+            .mapInArrow(partial(_send_shared, layout=predictor.layout), _MESSAGES)
+        )
+        grams = texts.mapInArrow(partial(_count_grams, predictor=predictor), _MESSAGES)
+        learn = partial(_learn_shards, predictor=predictor, min_count=max(2, min_count))
+        tree = scratch.materialize(_by_shard(grams.unionByName(shared), shards).mapInArrow(learn, _MESSAGES), lasting)
+    return Model(predictor, tree)
 
 
 @stored
@@ -121,9 +121,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     # In a fixed order, a task that has to be repeated forms the same blocks again.
     texts = keyed_bytes(docs).sortWithinPartitions(*KEY)
     tokens = texts.mapInArrow(partial(_send_tokens, predictor=predictor), _MESSAGES)
-    counts = model.counts.mapInArrow(partial(_send_counts, predictor=predictor), _MESSAGES)
     return (
-        _by_shard(tokens.unionByName(counts), predictor.shards)
+        _by_shard(tokens.unionByName(model.tree), predictor.layout.shards)
         .mapInArrow(partial(_score_tokens, predictor=predictor), _MESSAGES)
         .repartition("block")
         .sortWithinPartitions("block", "kind")
@@ -131,29 +130,20 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     )
 
 
-class _Shard:
-    """The counts of some words after every context."""
+class _Table:
+    """Values by key, from pairs of columns that hold the bits of both. A missing key has the value 0."""
+
+    def __init__(self, parts: Iterable[np.ndarray], dtype: type = np.int64) -> None:
+        keys, values = _stacked(parts, 2)
+        is_first = ~pd.Index(keys).duplicated()
+        self._keys, self._values = pd.Index(keys[is_first]), np.append(values[is_first], 0).view(dtype)
 
-    def __init__(self, words: np.ndarray, states: np.ndarray, counts: np.ndarray, predictor: Predictor) -> None:
-        ranks, distinct = pd.factorize(words)
-        self._words, self._entries = pd.Index(distinct), pd.Index(ranks << 32 | states)
-        self._counts, self._predictor = np.append(counts, 0), predictor
-        self._totals = np.zeros(len(distinct) + 1, np.int64)
-        self._totals[ranks[states == 0]] = counts[states == 0]
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        return self._values[self._keys.get_indexer(keys)]
 
-    def predict(self, words: np.ndarray, states: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, ...]:
-        """Whether each word is known, and its probability at the root and in its state."""
-        tree, weight = self._predictor.tree, self._predictor.weight
-        ranks = self._words.get_indexer(words)
-        at_root = (self._totals[ranks] - left_out + 1) / (tree.count[0] - left_out + self._predictor.vocabulary + 1)
-        found, passed_on, at = np.zeros(len(words)), np.ones(len(words)), np.arange(len(words))
-        while states.any():
-            at, states = at[states > 0], states[states > 0]
-            counts = self._counts[self._entries.get_indexer(ranks[at] << 32 | states)]
-            found[at] += passed_on[at] * weight[states] * (counts - left_out) / (tree.count[states] - left_out)
-            passed_on[at] *= 1 - weight[states]
-            states = tree.parent[states]
-        return ranks >= 0, at_root, found + passed_on * at_root
+
+def _stacked(parts: Iterable[np.ndarray], columns: int) -> np.ndarray:
+    return np.hstack([np.zeros((columns, 0), np.int64), *parts])
 
 
 def _by_shard(messages: DataFrame, shards: int) -> DataFrame:
@@ -167,93 +157,170 @@ def _batch(messages: Iterable[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
 
 
 def _dealt(kind: int, block: int, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One message per shard with its part of the columns, of which the first has the words."""
-    # Bringing equal words together makes them compress.
-    order = np.argsort(shards << 32 | columns[0] & 2**32 - 1, kind="stable")
+    """One message per shard with its part of the columns, in their order."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards, table = shards[order], np.array([column[order] for column in columns])
     return _batch((shards[start], kind, block, pack(table[:, start:end])) for start, end in runs(shards))
 
 
-def _count_blocks(batches: Iterable[pa.RecordBatch], predictor: Predictor) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        yield pa.record_batch(tally(block.words), ["word", "n"])
+
+
+def _count_shared(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """Count what a shard can't tell from its own grams: the followers of busy words, and uncommon words.
+
+    ``place`` is the busy word, negated, or else the shard in which the uncommon word turns up.
+    """
+    for block in blocks(batches):
+        words, last = layout.grams(block.words, 1)
+        is_busy = layout.spread(last) > 1
+        at = np.flatnonzero(is_busy | (layout.count(words) == 0))
+        places = np.where(is_busy[at], -last[at], layout.first_shard(last[at]))
+        yield pa.record_batch(tally(words[at], places), ["word", "place", "n"])
+
+
+def _send_shared(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """Give each shard the totals of its uncommon words, and all followers of the busy words that it has a part of."""
+    batches = iter(batches)
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        rows = np.array([column.to_numpy() for column in pa.concat_batches(some).columns])
+        spread = layout.spread(-rows[1])
+        words, places, counts, totals = np.repeat(rows, spread, axis=1)
+        shards = ranges(np.where(rows[1] < 0, layout.first_shard(-rows[1]), rows[1]), spread) % layout.shards
+        uncommon, busy = totals > 0, places < 0
+        yield _dealt(_WORDS, 0, shards[uncommon], words[uncommon], totals[uncommon])
+        yield _dealt(_FOLLOWERS, 0, shards[busy], words[busy], -places[busy], counts[busy])
+
+
+def _count_grams(batches: Iterable[pa.RecordBatch], predictor: Predictor) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        words, states, counts = tally(block.words, predictor.tree.states(block.words))
-        yield _dealt(_COUNTS, 0, words % predictor.shards, words, states, counts)
+        *grams, counts = tally(*predictor.layout.grams(block.words, predictor.depth))
+        yield _dealt(_TOKENS, 0, predictor.layout.shard(grams), *grams, counts)
 
 
-def _merge_counts(batches: Iterable[pa.RecordBatch], tree: ContextTree) -> Iterator[pa.RecordBatch]:
-    """Add up the blocks' counts as they stream in. Each is for the longest context and holds for its suffixes too."""
+def _learn_shards(batches: Iterable[pa.RecordBatch], predictor: Predictor, min_count: int) -> Iterator[pa.RecordBatch]:
     for shard, messages in groupby(records(batches), itemgetter(0)):
-        parts, waiting = [], 0
-        for *_, payload in messages:
-            parts.append(unpack(payload))
-            if (waiting := waiting + parts[-1].shape[1]) > _MERGE_ENTRIES:
-                parts, waiting = [np.array(tally(*np.hstack(parts)))], 0
-        levels, entries = [], np.hstack(parts)
-        for depth in range(tree.depth[-1], -1, -1):
-            is_level = tree.depth[entries[1]] == depth
-            words, states, counts = tally(*entries[:, is_level])
-            levels.append([words, states, counts])
-            entries = np.hstack([entries[:, ~is_level], [words, tree.parent[states], counts]])
-        entries = np.hstack(levels)
-        yield _dealt(_COUNTS, 0, np.full(entries.shape[1], shard), *entries)
-
-
-def _gains(shards: pa.RecordBatch, predictor: Predictor, depth: int) -> np.ndarray:
-    """Some shards' share of count * divergence, under every weight for each context of one depth."""
-    tree = predictor.tree
-    gains = np.zeros((len(_WEIGHTS), len(tree.depth)))
-    for *_, payload in records([shards]):
-        entries = unpack(payload)
-        words, states, counts = entries[:, tree.depth[entries[1]] == depth]
-        shorter = _Shard(*entries[:, tree.depth[entries[1]] < depth], predictor)
-        *_, by_parent = shorter.predict(words, tree.parent[states], left_out=1)
-        ratio = (counts - 1) / (tree.count[states] - 1) / by_parent
-        for gain, weight in zip(gains, _WEIGHTS, strict=True):
-            gain += np.bincount(states, counts * np.log(weight * ratio + 1 - weight), len(gain))
-    return gains[:, tree.depth == depth]
-
-
-def _send_counts(batches: Iterable[pa.RecordBatch], predictor: Predictor) -> Iterator[pa.RecordBatch]:
-    """Pass each shard on, and copy the entries of its frequent words to the further shards that serve them."""
-    for shard, _, _, payload in records(batches):
-        yield _batch([(shard, _COUNTS, 0, payload)])
-        entries = unpack(payload)
-        spread = predictor.spread(entries[0])
-        for further in range(1, spread.max()):
-            entries, spread = entries[:, spread > further], spread[spread > further]
-            yield _batch([((shard + further) % predictor.shards, _COUNTS, 0, pack(entries))])
+        payloads = defaultdict(list)
+        for _, kind, _, payload in messages:
+            payloads[kind].append(payload)
+        uncommon, followers = _Table(map(unpack, payloads[_WORDS])), _stacked(map(unpack, payloads[_FOLLOWERS]), 3)
+        # In a fixed order, all shards of a busy word sum its gains alike and give it the same weight.
+        followers, parts = followers[:, np.argsort(followers[0])], defaultdict(list)
+        for grams in map(unpack, payloads.pop(_TOKENS, [])):
+            for part in range(_PARTS):
+                parts[part].append(grams.compress(grams[1] & _PARTS - 1 == part, axis=1))
+        for part in list(parts):
+            own = followers.compress(followers[1] & _PARTS - 1 == part, axis=1)
+            tables = _learn(np.hstack(parts.pop(part)), own, uncommon, predictor, min_count)
+            yield _batch((shard, kind, 0, pack(np.array(columns))) for kind, *columns in tables)
+
+
+def _learn(
+    grams: np.ndarray, followers: np.ndarray, uncommon: _Table, predictor: Predictor, min_count: int
+) -> Iterator[tuple]:
+    """Test the contexts of some branches, shortest first. Yields the kind and columns of the model's tables."""
+    # A busy word itself is judged by all its followers, in place of the share of them that this shard's grams have.
+    counts = np.append(followers[-1], grams[-1] * (predictor.layout.spread(grams[1]) == 1))
+    grams = np.hstack([np.insert(followers, [2] * (predictor.depth - 1), NOTHING, axis=0), grams])
+    uncommon_totals = uncommon[grams[0]]
+    by_parent = predictor.at_root(predictor.layout.count(grams[0]) + uncommon_totals, left_out=1)
+    at, contexts = np.arange(len(counts)), np.zeros_like(counts)
+    for depth in range(1, predictor.depth + 1):
+        at = at[grams[depth, at] != NOTHING]
+        contexts[at] = extended(contexts[at], grams[depth, at])
+        states, keys, totals = _grouped(contexts[at], counts[at])
+        if depth == 1:
+            yield _WORDS, keys, totals
+        at = at[totals[states] >= min_count]
+
+        entries, _, seen = _grouped(extended(contexts[at], grams[0, at]), counts[at])
+        example = np.empty_like(seen)
+        example[entries] = at
+        states, keys, totals = _grouped(contexts[example], seen)
+        share = (seen - 1) / (totals[states] - 1)
+        weights = _best_weights(states, seen, share / by_parent[example], predictor.layout.tokens)
+        yield _CONTEXTS, keys, weights.view(np.int64)
+
+        # With a context's followers side by side, its hash is stored once, as a step from the one before.
+        weight = weights[states]
+        retained = np.flatnonzero(weight)
+        retained = retained[np.argsort(states[retained])]
+        rows = example[retained]
+        yield _FOLLOWERS, np.diff(contexts[rows], prepend=0), grams[0, rows], seen[retained], uncommon_totals[rows]
+
+        by_parent[at] = (weight * share + (1 - weight) * by_parent[example])[entries]
+        counts = grams[-1]
+
+
+def _grouped(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key's place among the distinct keys, those keys, and the sums of their counts."""
+    places, distinct = pd.factorize(keys)
+    return places, distinct, np.bincount(places, counts).astype(np.int64)
+
+
+def _best_weights(states: np.ndarray, counts: np.ndarray, ratios: np.ndarray, tokens: int) -> np.ndarray:
+    """For each context the weight with the greatest count * divergence, or 0 if even that fails the test."""
+    gains = np.array([np.bincount(states, counts * np.log(weight * ratios + 1 - weight)) for weight in _WEIGHTS])
+    return np.take(_WEIGHTS, gains.argmax(axis=0)) * (gains.max(axis=0) > math.log(tokens))
+
+
+def _list_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for *_, payload in records(batches):
+        contexts, weights = unpack(payload)
+        yield pa.record_batch([contexts, weights.view(np.float64)], ["context", "weight"])
 
 
 def _send_tokens(batches: Iterable[pa.RecordBatch], predictor: Predictor) -> Iterator[pa.RecordBatch]:
-    retained = predictor.longest_retained()
+    layout = predictor.layout
     for number, (doc_ids, lengths, words) in enumerate(blocks(batches), TaskContext.get().partitionId() << 32):
-        salt = int(np.random.default_rng(number).integers(2**62))
         roster = np.array([doc_ids.fill_null(0), doc_ids.is_null(), lengths], np.int64)
-        yield _batch([(salt % predictor.shards, _ROSTER, number, pack(roster))])
-        documents = np.repeat(np.arange(len(lengths)), lengths)
-        shards = (words % predictor.shards + (salt + documents) % predictor.spread(words)) % predictor.shards
-        yield _dealt(_TOKENS, number, shards, words, retained[predictor.tree.states(words)], documents)
+        yield _batch([(np.random.default_rng(number).integers(layout.shards), _ROSTER, number, pack(roster))])
+        grams = layout.grams(words, predictor.depth)
+        yield _dealt(_TOKENS, number, layout.shard(grams), *grams, np.repeat(np.arange(len(lengths)), lengths))
 
 
 def _score_tokens(batches: Iterable[pa.RecordBatch], predictor: Predictor) -> Iterator[pa.RecordBatch]:
     """Answer each message of tokens with its documents' known tokens and log probabilities."""
     for _, messages in groupby(records(batches), itemgetter(0)):
-        counts = _Shard(*np.zeros((3, 0), np.int64), predictor)
+        tables = dict.fromkeys((_WORDS, _CONTEXTS, _FOLLOWERS), _Table([]))
         for kind, of_kind in groupby(messages, itemgetter(1)):
-            if kind == _COUNTS:
-                counts = _Shard(*np.hstack([unpack(payload) for *_, payload in of_kind]), predictor)
+            if kind in tables:
+                parts = (unpack(payload) for *_, payload in of_kind)
+                if kind == _FOLLOWERS:
+                    parts = map(partial(_lifts, predictor=predictor), parts)
+                tables[kind] = _Table(parts, np.int64 if kind == _WORDS else np.float64)
                 continue
             for shard, _, block, payload in of_kind:
-                yield _batch([(shard, kind, block, payload if kind == _ROSTER else _sums(counts, *unpack(payload)))])
-
-
-def _sums(counts: _Shard, words: np.ndarray, states: np.ndarray, documents: np.ndarray) -> bytes:
-    is_known, *probabilities = counts.predict(words, states)
-    places, present = pd.factorize(documents, sort=True)
-    sums = np.zeros((3, len(present)), np.int64)
-    for total, terms in zip(sums, [is_known, *np.rint(-np.log10(probabilities) / _UNIT)], strict=True):
-        np.add.at(total, places, terms.astype(np.int64))
-    return pack(np.vstack([present, sums]))
+                yield _batch([(shard, kind, block, payload if kind == _ROSTER else _sums(tables, predictor, payload))])
+
+
+def _lifts(followers: np.ndarray, predictor: Predictor) -> np.ndarray:
+    """The hash of each context and follower, and count(s, w) / count(s) over the follower's probability at the root."""
+    context_steps, words, counts, uncommon_totals = followers
+    contexts = np.cumsum(context_steps)
+    states, _, totals = _grouped(contexts, counts)
+    lifts = counts / totals[states] / predictor.at_root(predictor.layout.count(words) + uncommon_totals)
+    return np.array([extended(contexts, words), lifts.view(np.int64)])
+
+
+def _sums(tables: dict[int, _Table], predictor: Predictor, tokens: bytes) -> bytes:
+    """A token's probability is taken as that at the root, times the ``ratio`` by which its contexts change it."""
+    words, *before, documents = unpack(tokens)
+    contexts, ratio = np.zeros_like(words), np.ones(len(words))
+    # Each token of a text is also the last word of exactly one context in it, so the root's terms can be summed
+    # over those last words, whose counts are in this shard.
+    counts = tables[_WORDS][extended(contexts, before[0])]
+    at_root = np.log10(predictor.at_root(counts))
+    for earlier in before:
+        contexts = extended(contexts, earlier)
+        weights = tables[_CONTEXTS][contexts]
+        at = np.flatnonzero(weights)
+        ratio[at] += weights[at] * (tables[_FOLLOWERS][extended(contexts[at], words[at])] - ratio[at])
+    terms = np.rint([counts > 0, -at_root / _UNIT, -(at_root + np.log10(ratio)) / _UNIT]).astype(np.int64)
+    starts = run_starts(documents)
+    return pack(np.vstack([documents[starts], np.add.reduceat(terms, starts, axis=1)]))
 
 
 def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
