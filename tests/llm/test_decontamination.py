@@ -25,8 +25,9 @@ def brute_force(text, items):
     words, covered = words_of(text), set()
     for item in (words_of(text) for _, text in items):
         for window in (item[at : at + 13] for at in range(max(1, len(item) - 12)) if len(item) >= 8):
+            tolerance = 2 if len(window) == 13 else 1
             for at in range(len(words) - len(window) + 1):
-                if sum(a != b for a, b in zip(window, words[at : at + 13], strict=False)) <= 2 * (len(window) == 13):
+                if sum(a != b for a, b in zip(window, words[at : at + 13], strict=False)) <= tolerance:
                     covered.update(range(at, at + len(window)))
     return len(covered)
 
@@ -40,6 +41,19 @@ def test_any_two_substitutions_are_found_and_no_three(spark):
     assert sorted(tuples(found, "doc_id", "contaminated", "item_ids")) == expected
 
 
+def test_any_one_substitution_in_a_short_item_is_found_and_no_two(spark):
+    # The items and their altered copies are made up for the test.
+    items, rows, expected = [(length, prose(f"short {length}", length)) for length in range(8, 13)], [], []
+    for length, item in items:
+        for hit in (*combinations(range(length), 1), *combinations(range(length), 2)):
+            expected.append((len(rows), [length] * (len(hit) == 1)))
+            rows.append((len(rows), " ".join("x" if at in hit else word for at, word in enumerate(item.split()))))
+    docs, items = documents(spark, rows), benchmark(spark, items)
+    assert sorted(tuples(decontamination.report(docs, items), "doc_id", "item_ids")) == expected
+    clean = [(doc_id,) for doc_id, item_ids in expected if not item_ids]
+    assert sorted(tuples(decontamination.uncontaminated(docs, items), "doc_id")) == clean
+
+
 def test_edited_passages_match_brute_force_without_any_broadcast(spark, configure):
     configure(AS_IF_LARGE)
     chance = random.Random(6)

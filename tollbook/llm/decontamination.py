@@ -7,8 +7,9 @@ substitutions wherever these fall, so joining the seeds misses no overlap. Each
 word. Words are runs of letters and digits, in lower case. Everything runs in Spark's own functions.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,24 +31,39 @@ def _ones(mask: str) -> list[int]:
 class SpacedSeeds:
     """Overlaps of ``window`` words with up to ``substitutions``, and the ``masks`` that find them all.
 
-    An item shorter than the window must occur whole and unchanged. One under ``min_words`` is too common a
-    phrase to prove anything, and is ignored.
+    An item shorter than the window must occur whole, with up to ``short_substitutions``. It leaves the masks less
+    room, so it is seeded with the ``short_masks`` too. One under ``min_words`` is too common a phrase to prove
+    anything, and is ignored.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111101", "1011000111")
     min_words: int = 8
+    short_substitutions: int = 1
+    short_masks: tuple[str, ...] = ("1010111",)
 
     def __post_init__(self) -> None:
         if not min(map(len, self.masks)) <= self.min_words <= self.window:
             raise ValueError("min_words must lie between the length of the shortest mask and the window.")
-        placed = [
-            {shift + at for at in _ones(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(ones.isdisjoint(replaced) for ones in placed):
-                raise ValueError(f"These masks would miss an overlap with substitutions at {replaced}.")
+        for length in range(self.min_words, self.window + 1):
+            masks = self.masks if length == self.window else self.all_masks
+            placed = [{shift + at for at in _ones(mask)} for mask in masks for shift in range(length - len(mask) + 1)]
+            for replaced in combinations(range(length), self.tolerance(length)):
+                if not any(ones.isdisjoint(replaced) for ones in placed):
+                    raise ValueError(f"These masks would miss {length} words with substitutions at {replaced}.")
+
+    @property
+    def all_masks(self) -> tuple[str, ...]:
+        return (*self.masks, *self.short_masks)
+
+    def tolerance(self, length: int) -> int:
+        """How many of ``length`` words may be replaced; never more than in a full window."""
+        return self.substitutions if length == self.window else min(self.substitutions, self.short_substitutions)
+
+    def for_full_windows(self) -> Self:
+        """These seeds without the masks that only short items need."""
+        return replace(self, min_words=self.window, short_masks=())
 
     def along(self, words: Column, mask: str) -> Column:
         """The seeds of one mask at each position of ``words`` where it fits."""
@@ -61,15 +77,19 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedS
 
     ``benchmark`` has item_id and text. A window that several items share is put down to the smallest id.
     """
-    known = Lookup.computed(_seeded(_benchmark_windows(benchmark, seeds), seeds, "words", "item_id"))
+    is_short = F.size("words") < seeds.window
+    windows, has_short = scratch.materialize_measured(_benchmark_windows(benchmark, seeds), F.bool_or(is_short))
+    full = _seeded(windows.where(~is_short), seeds.for_full_windows(), *windows.columns)
+    known = Lookup.computed(full.unionByName(_seeded(windows.where(is_short), seeds, *windows.columns)))
     known_seeds = Lookup.computed(known.rows.select("seed").distinct())
-    contexts = scratch.materialize(_around_hits(docs, known_seeds, seeds))
+    contexts = scratch.materialize(_around_hits(docs, known_seeds, seeds if has_short else seeds.for_full_windows()))
+    tolerance = F.when(is_short, seeds.tolerance(seeds.window - 1)).otherwise(seeds.substitutions)
     is_inside = "hit_at >= at AND hit_at - at - first + size(words) <= size(around)"
     differing = F.expr("size(filter(words, (word, i) -> word <> get(around, hit_at - at - first + i)))")
     return (
         known.join(contexts, ["seed"], condition=is_inside)
         .withColumn("substitutions", differing)
-        .where(f"substitutions <= if(size(words) < {seeds.window}, 0, {seeds.substitutions})")
+        .where(F.col("substitutions") <= tolerance)
         .selectExpr(*KEY, "hit_at - at AS start", "hit_at - at + size(words) AS end", "item_id", "substitutions")
         .distinct()
     )
@@ -138,7 +158,7 @@ def _around_hits(docs: DataFrame, known_seeds: Lookup, seeds: SpacedSeeds) -> Da
 
 def _seeded(rows: DataFrame, seeds: SpacedSeeds, *columns: str) -> DataFrame:
     """One row per ``seed`` of the rows' ``words``, with the position ``at`` which its mask begins."""
-    by_mask = F.array(*(seeds.along(F.col("words"), mask) for mask in seeds.masks))
+    by_mask = F.array(*(seeds.along(F.col("words"), mask) for mask in seeds.all_masks))
     return rows.select(*columns, F.explode(by_mask).alias("seeds")).select(
         *columns, F.posexplode("seeds").alias("at", "seed")
     )
