@@ -68,6 +68,17 @@ def test_edited_passages_match_brute_force_without_any_broadcast(spark, configur
     assert dict(tuples(found, "doc_id", "n_overlap_words")) == expected
 
 
+def test_every_item_that_has_a_leaked_window_is_listed(spark):
+    whole = prose("whole", 30)
+    inner = " ".join(whole.split()[5:18])
+    items = benchmark(spark, [(1, whole), (2, whole), (3, inner), (4, prose("unrelated", 20))])
+    docs = documents(spark, [(10, whole), (11, inner), (12, " ".join(whole.split()[15:])), (13, prose(13, 40))])
+    found = sorted(tuples(decontamination.report(docs, items), "doc_id", "item_ids", "n_overlap_words"))
+    assert found == [(10, [1, 2, 3], 30), (11, [1, 2, 3], 13), (12, [1, 2], 15), (13, [], 0)]
+    of_inner = decontamination.overlaps(docs, items).where("doc_id = 11")
+    assert sorted(tuples(of_inner, "item_id", "start", "end")) == [(1, 0, 13), (2, 0, 13), (3, 0, 13)]
+
+
 def test_odd_rows_are_each_judged_and_clean_ones_pass_unchanged(spark):
     docs = documents(spark, odd_rows())
     items = benchmark(spark, [(1, prose("shared", 20)), (1, prose("shared", 20)), (None, prose(80, 15)), (3, "")])

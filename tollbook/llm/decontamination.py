@@ -75,10 +75,18 @@ class SpacedSeeds:
 def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Every overlap: the document's key, its words from ``start`` to ``end``, ``item_id`` and ``substitutions``.
 
-    ``benchmark`` has item_id and text. A window that several items share is put down to the smallest id.
+    ``benchmark`` has item_id and text. A window that several items share gives a row for each of them.
     """
+    members = _benchmark_windows(benchmark, seeds)
+    found = _matches(docs, members, seeds).join(members, "words")
+    return found.select(*KEY, "start", "end", "item_id", "substitutions").distinct()
+
+
+@stored
+def _matches(docs: DataFrame, members: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The overlaps by the window's ``words``, so that text which many items share is looked for only once."""
     is_short = F.size("words") < seeds.window
-    windows, has_short = scratch.materialize_measured(_benchmark_windows(benchmark, seeds), F.bool_or(is_short))
+    windows, has_short = scratch.materialize_measured(members.select("words").distinct(), F.bool_or(is_short))
     full = _seeded(windows.where(~is_short), seeds.for_full_windows(), *windows.columns)
     known = Lookup.computed(full.unionByName(_seeded(windows.where(is_short), seeds, *windows.columns)))
     known_seeds = Lookup.computed(known.rows.select("seed").distinct())
@@ -90,7 +98,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedS
         known.join(contexts, ["seed"], condition=is_inside)
         .withColumn("substitutions", differing)
         .where(F.col("substitutions") <= tolerance)
-        .selectExpr(*KEY, "hit_at - at AS start", "hit_at - at + size(words) AS end", "item_id", "substitutions")
+        .selectExpr(*KEY, "hit_at - at AS start", "hit_at - at + size(words) AS end", "words", "substitutions")
         .distinct()
     )
 
@@ -102,8 +110,10 @@ def report(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSee
     whole. Rows that repeat or lack an id are judged like the rest, and an item without an id contaminates
     without being listed. Other columns are ignored; an empty table gives an empty result.
     """
-    found = overlaps(docs, benchmark, seeds)
-    items = found.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    members = _benchmark_windows(benchmark, seeds)
+    found = _matches(docs, members, seeds)
+    leaked = found.select(*KEY, "words").distinct().join(members, "words")
+    items = leaked.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return spans.attached(keyed(docs), with_findings(spans.listed(found), items)).select(
         "doc_id",
         (F.size("spans") > 0).alias("contaminated"),
@@ -115,7 +125,7 @@ def report(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSee
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows of ``docs`` that ``report`` finds clean, unchanged."""
-    contaminated = overlaps(docs, benchmark, seeds).select(*KEY).distinct()
+    contaminated = _matches(docs, _benchmark_windows(benchmark, seeds), seeds).select(*KEY).distinct()
     return with_findings(keyed_rows(docs), contaminated, "anti").select("row.*")
 
 
@@ -124,14 +134,13 @@ def _words(text: Column) -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each distinct window as ``words``, so that text which many items share is looked for only once."""
+    """Which items have which windows: each distinct pair of ``item_id`` and ``words``."""
     starts = f"sequence(1, greatest(1, size(words) - {seeds.window - 1}))"
     return (
         benchmark.select("item_id", _words(text_or_empty()))
         .where(F.size("words") >= seeds.min_words)
         .selectExpr("item_id", f"explode(transform({starts}, at -> slice(words, at, {seeds.window}))) AS words")
-        .groupBy("words")
-        .agg(F.min("item_id").alias("item_id"))
+        .distinct()
     )
 
 
