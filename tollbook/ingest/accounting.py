@@ -1,11 +1,11 @@
 """Accounting for a load: what deduplication does to staged rows, and what the table adds up to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
 from tollbook.functions.keys import event_key, is_identified
-from tollbook.operators.dedup import absent_from, possible_matches
+from tollbook.operators.dedup import absent_from, possible_matches, repeated_keys
 from tollbook.schema import EVENT_DETAILS, EVENT_IDENTITY, IDENTITY_BY_TIME, USAGE_COLUMNS
 
 
@@ -67,12 +67,14 @@ def conflicting_copies(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
 def control_totals(facts: DataFrame) -> DataFrame:
     """Total the fact table by event month. ``key_count`` below ``event_count`` would mean doubled events."""
-    return facts.groupBy("event_month").agg(
-        measures.event_count(),
-        F.count_distinct("event_uuid").alias("key_count"),
-        measures.total_duration(),
-        measures.total_charge(),
-    )
+    return monthly_totals(facts, measures.total_duration(), measures.total_charge())
+
+
+def monthly_totals(facts: DataFrame, *totals: Column) -> DataFrame:
+    """Each event month's ``event_count``, its exact ``key_count`` of distinct keys, and the given aggregates."""
+    months = facts.groupBy("event_month").agg(measures.event_count(), F.count("event_uuid").alias("key_count"), *totals)
+    compared = months.join(repeated_keys(facts, "event_month"), "event_month", "left")
+    return compared.withColumn("key_count", F.col("key_count") - measures.or_zero("repeats")).drop("repeats")
 
 
 def audit_constraints(facts: DataFrame) -> DataFrame:

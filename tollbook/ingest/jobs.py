@@ -120,11 +120,10 @@ def post_load_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir)
     clustering.cluster_outstanding(warehouse)
     loading.load_batches(warehouse, read_table(spark, data_dir, "usage_staged"), cluster=True)
-    months = warehouse.facts.read().groupBy("event_month").agg(
+    months = accounting.monthly_totals(
+        warehouse.facts.read(),
         F.count("source_id").alias("rows_added"),
         F.expr("max(loaded_at) FILTER (WHERE source_id IS NOT NULL) AS loaded_through"),
-        measures.event_count(),
-        F.count_distinct("event_uuid").alias("key_count"),
         measures.total_charge(),
     )
     clustered = warehouse.read(clustering.CLUSTERING_LOG).withColumn("reorganised", F.lit(True))

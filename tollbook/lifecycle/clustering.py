@@ -1,5 +1,6 @@
 """Compacting the fact table and ordering it for lookups, in place of a database's secondary indexes."""
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tollbook.sources.local import local_table
 from tollbook.storage.facts import FactTable
+from tollbook.storage.table import ROWS_PER_FILE
 from tollbook.storage.warehouse import Warehouse
 
 CLUSTERING_LOG = "clustered_months"
@@ -21,7 +23,12 @@ def cluster(facts: FactTable, months: Collection[str] | None = None) -> None:
     splits even one huge customer.
     """
     months = facts.partitions() if months is None else months
-    facts.replace_partitions(months, facts.ordered(facts.in_months(months).repartitionByRange(*facts.layout())))
+    rows, layout = facts.lean(facts.in_months(months)), facts.layout()
+    # Spark merges small ranges only if their number is left to it, but never splits those too large to sort.
+    needed = math.ceil(rows.count() / ROWS_PER_FILE)
+    has_enough = needed <= int(facts.spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.repartitionByRange(*layout) if has_enough else rows.repartitionByRange(needed, *layout)
+    facts.replace_partitions(months, facts.ordered(ranges))
 
 
 def cluster_outstanding(warehouse: Warehouse) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import utc
 from tollbook.functions.keys import event_hash, is_identified
-from tollbook.operators.skew import is_among
+from tollbook.operators.skew import Lookup, dealt_by, is_among
 from tollbook.schema import IDENTITY_BY_TIME
 from tollbook.session import MAX_BROADCAST_BYTES
 
@@ -43,6 +43,17 @@ def absent_from(events: DataFrame, stored: DataFrame) -> DataFrame:
     return events.join(stored, IDENTITY_BY_TIME, "left_anti")
 
 
+def repeated_keys(stored: DataFrame, *within: str) -> DataFrame:
+    """Count the ``repeats``, rows beyond the first with their ``event_uuid``. A group without any may be absent.
+
+    Only short hashes of all keys are shuffled. The keys themselves are compared where a hash occurs twice.
+    """
+    keys = stored.select(*within, "event_uuid", F.xxhash64("event_uuid").alias("hash"))
+    shared = dealt_by(keys.select("hash"), "hash").groupBy("hash").count().where("count > 1").select("hash")
+    suspects = Lookup.computed(shared).join(keys, ["hash"], "semi")
+    return suspects.groupBy(*within).agg(F.expr("count(event_uuid) - count(DISTINCT event_uuid) AS repeats"))
+
+
 def possible_matches(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Narrow stored events to a superset of those that are arriving, ahead of a join with them.
 

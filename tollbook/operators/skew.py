@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows."""
+"""Joins and groupings that stay balanced when a few keys hold a large share of the rows."""
 
 import math
 from collections.abc import Collection, Iterable, Sequence
@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.session import BUSY_KEY_ROWS, MAX_BROADCAST_BYTES
+from tollbook.session import BUSY_KEY_ROWS, MAX_BROADCAST_BYTES, TASK_ROWS
 from tollbook.sources.local import local_table
 from tollbook.storage import scratch
 
@@ -34,6 +34,17 @@ def is_among(key: str, values: Collection[int]) -> Column:
     return F.expr(f"{key} IN ({', '.join(map(str, values))})" if values else "false")
 
 
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows that are cheap to read again by ``key``, over as many tasks as give each about ``TASK_ROWS``.
+
+    Groupings and windows that include the key then need no shuffle of their own, and no more memory as the data
+    grows.
+    """
+    spark = rows.sparkSession
+    tasks = max(math.ceil(rows.count() / TASK_ROWS.value(spark)), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, key)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join, with the ``size`` in bytes that it would take as a broadcast."""

@@ -25,6 +25,8 @@ class Setting:
 MAX_BROADCAST_BYTES = Setting("spark.tollbook.maxBroadcastBytes", 64 * 2**20)
 # The number of rows beyond which a key is worth splitting across tasks.
 BUSY_KEY_ROWS = Setting("spark.tollbook.busyKeyRows", 2_000)
+# The number of rows that one task should have to group or sort in memory.
+TASK_ROWS = Setting("spark.tollbook.taskRows", 500_000)
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",

@@ -73,6 +73,9 @@ class FactTable(Table):
     def ordered(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.layout())
 
+    def derived(self) -> dict[str, Column]:
+        return {"event_uuid": event_key()}
+
     def insert(self, events: DataFrame, source_column: str | None = None) -> Insertion:
         """Append events that are known to be complete, distinct and absent from the table.
 

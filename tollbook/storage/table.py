@@ -4,7 +4,7 @@ import json
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,16 @@ _WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task nearly always writes to one or two partitions, and then needn't sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Hexadecimal keys are most of an event's bytes. This halves them, where Snappy saves nothing.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
+ROWS_PER_FILE = 2_000_000
+# Rows written aside take few bytes, so a split of the usual size would be too many for one task to sort.
+_ASIDE_FILES = {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_FILE)}
+_ASIDE_SPLITS = {"spark.sql.files.maxPartitionBytes": "24m"}
+
 
 def sql_text(value: object) -> str:
     """Quote a value as a SQL string literal, for the statements that take no parameters."""
@@ -68,6 +76,14 @@ class Table:
         """Put each task's rows into the order that this table's files have, if they have any."""
         return rows
 
+    def derived(self) -> dict[str, Column]:
+        """The columns that follow from the others, which a rewrite computes again instead of carrying them along."""
+        return {}
+
+    def lean(self, rows: DataFrame) -> DataFrame:
+        """Blank the ``derived`` values. One that doesn't follow from its row stays, so that an audit still finds it."""
+        return rows.withColumns({name: F.nullif(name, value) for name, value in self.derived().items()})
+
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for well-sized files: small partitions share a task and large ones are split."""
         return rows.hint("rebalance", *self.partition_by)
@@ -88,7 +104,8 @@ class Table:
         self._finish_replacement()
         aside, written = self._aside(), Observation()
         spec = F.array(*(F.col(column).cast("string") for column in self.partition_by))
-        aside.overwrite(rows.observe(written, F.collect_set(F.to_json(spec)).alias("specs")))
+        with overridden(rows.sparkSession, _ASIDE_FILES):
+            aside.overwrite(self.lean(rows).observe(written, F.collect_set(F.to_json(spec)).alias("specs")))
         filled, replaced = {tuple(json.loads(spec)) for spec in written.get["specs"]}, set(map(str, values))
         emptied = [spec for spec in self._specs() - filled if spec[0] in replaced]
         self._may_be_unfinished = True
@@ -111,7 +128,9 @@ class Table:
             if (emptied := files.read_note(self.spark, self._note)).endswith("\n"):
                 aside = self._aside()
                 self.spark.catalog.refreshTable(aside.name)
-                self.overwrite(self.ordered(aside.read()))
+                filled = {name: F.coalesce(name, value) for name, value in self.derived().items()}
+                with overridden(self.spark, _ASIDE_SPLITS):
+                    self.overwrite(self.ordered(aside.read()).withColumns(filled))
                 self._drop(json.loads(emptied))
                 files.write_note(self.spark, self._note, "")
                 self.spark.sql(f"INSERT OVERWRITE {aside.name} {aside._no_rows()}")
