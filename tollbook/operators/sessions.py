@@ -11,22 +11,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
+from tollbook.operators.skew import dealt_by
 
 SESSION_GAP = timedelta(minutes=30)
 
 
 def activity_spans(events: DataFrame, gap: timedelta, *split_by: str) -> DataFrame:
-    """Sum events into spans with ``first_event_time``, ``last_event_time``, count and charge."""
-    return (
-        events.groupBy("customer_id", utc.slot_number(gap).alias("slot"), *split_by)
-        .agg(
-            F.min("event_start_time").alias("first_event_time"),
-            F.max("event_start_time").alias("last_event_time"),
-            measures.event_count(),
-            measures.total_charge(),
+    """Sum events into spans with ``first_event_time``, ``last_event_time``, count and charge.
+
+    The spans come dealt out by customer over tasks of bounded size, where they can be joined into sessions.
+    """
+
+    def merged(spans: DataFrame) -> DataFrame:
+        return (
+            spans.groupBy("customer_id", utc.slot_number(gap, "first_event_time").alias("slot"), *split_by)
+            .agg(F.min("first_event_time").alias("first_event_time"), *session_totals())
+            .drop("slot")
         )
-        .drop("slot")
+
+    singles = events.select(
+        "customer_id",
+        *split_by,
+        F.col("event_start_time").alias("first_event_time"),
+        F.col("event_start_time").alias("last_event_time"),
+        F.lit(1).alias("event_count"),
+        F.col("charge").alias("total_charge"),
     )
+    return merged(dealt_by(singles, "customer_id", merged))
 
 
 def with_session_start(spans: DataFrame, gap: timedelta) -> DataFrame:

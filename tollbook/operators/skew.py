@@ -1,7 +1,7 @@
 """Joins and groupings that stay balanced when a few keys hold a large share of the rows."""
 
 import math
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -34,14 +34,18 @@ def is_among(key: str, values: Collection[int]) -> Column:
     return F.expr(f"{key} IN ({', '.join(map(str, values))})" if values else "false")
 
 
-def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+def dealt_by(rows: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Shuffle rows that are cheap to read again by ``key``, over as many tasks as give each about ``TASK_ROWS``.
 
     Groupings and windows that include the key then need no shuffle of their own, and no more memory as the data
-    grows.
+    grows. ``condense`` merges rows into fewer with the same columns; those of busy keys go through it first.
     """
     spark = rows.sparkSession
     tasks = max(math.ceil(rows.count() / TASK_ROWS.value(spark)), spark.sparkContext.defaultParallelism)
+    hashed = f"xxhash64({key})"
+    if condense and (busy := busy_keys(rows, hashed)):
+        is_busy = is_among(hashed, busy)
+        rows = rows.where(~is_busy).unionByName(condense(rows.where(is_busy)))
     return rows.repartition(tasks, key)
 
 
