@@ -40,12 +40,13 @@ def withdraw(warehouse: Warehouse, batches: DataFrame, loaded: DataFrame) -> Dat
     warehouse.append_missing(WITHDRAWN_BATCHES, batches.select("batch_id").distinct(), ["batch_id"])
     withdrawn = Lookup.of(warehouse.read(WITHDRAWN_BATCHES))
     own_batch = F.expr("if(source_kind = 'batch', source_id, NULL)")
+    is_resumed = warehouse.has(WITHDRAWN_EVENTS) and not _unlogged(warehouse).isEmpty()
     with scratch.scope(warehouse.spark):
-        removed, months = scratch.materialize_measured(
+        removed, (months, first_load) = scratch.materialize_measured(
             withdrawn.join(facts.read().withColumn("batch_id", own_batch), ["batch_id"], "semi").selectExpr(
-                "event_uuid", "batch_id AS withdrawn_batch_id", "event_month", *IDENTITY_BY_TIME
+                "event_uuid", "batch_id AS withdrawn_batch_id", "event_month", "loaded_at", *IDENTITY_BY_TIME
             ),
-            F.collect_set("event_month"),
+            F.expr("struct(collect_set(event_month), unix_micros(min(loaded_at)))"),
         )
         warehouse.append_missing(WITHDRAWN_EVENTS, removed.select(*_ENTRY, "event_month"), _ENTRY)
         if months:
@@ -55,15 +56,24 @@ def withdraw(warehouse: Warehouse, batches: DataFrame, loaded: DataFrame) -> Dat
             kept = withdrawn.join(facts.in_months(months).withColumn("batch_id", own_batch), ["batch_id"], "anti")
             dated = restored.withColumn("event_month", utc.month_of()).select(facts.columns)
             facts.replace_partitions(months, kept.select(facts.columns).unionByName(facts.balanced(dated)))
-        _log_outcomes(warehouse)
+        _log_outcomes(warehouse, None if is_resumed else first_load)
     return warehouse.read(ROLLBACK_LOG)
 
 
-def _log_outcomes(warehouse: Warehouse) -> None:
-    """Look up what the table now has of each withdrawn event that isn't logged yet."""
-    pending = warehouse.read(WITHDRAWN_EVENTS)
-    if warehouse.has(ROLLBACK_LOG):
-        pending = pending.join(warehouse.read(ROLLBACK_LOG), _ENTRY, "anti")
-    pending, months = scratch.materialize_measured(pending, F.collect_set("event_month"))
-    outcomes = pending.select(_ENTRY).join(warehouse.facts.in_months(months), "event_uuid", "left")
+def _unlogged(warehouse: Warehouse) -> DataFrame:
+    withdrawn = warehouse.read(WITHDRAWN_EVENTS)
+    return withdrawn.join(warehouse.read(ROLLBACK_LOG), _ENTRY, "anti") if warehouse.has(ROLLBACK_LOG) else withdrawn
+
+
+def _log_outcomes(warehouse: Warehouse, first_load: int | None) -> None:
+    """Look up what the table now has of each withdrawn event that isn't logged yet.
+
+    ``first_load`` is when the first of them was inserted, in microseconds, if that is known. A load inserts only
+    what the table lacks, so older rows hold none of them and stay out of the join.
+    """
+    pending, months = scratch.materialize_measured(_unlogged(warehouse), F.collect_set("event_month"))
+    stored = warehouse.facts.in_months(months)
+    if first_load is not None:
+        stored = stored.where(f"loaded_at >= timestamp_micros({first_load})")
+    outcomes = pending.select(_ENTRY).join(stored, "event_uuid", "left")
     warehouse.append(ROLLBACK_LOG, outcomes.selectExpr(*_ENTRY, "source_id AS restored_batch_id", *EVENT_DETAILS))
