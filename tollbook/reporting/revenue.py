@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import measures, utc
 from tollbook.operators.running import running
+from tollbook.operators.skew import dealt_by
 from tollbook.storage import scratch
 
 
@@ -12,20 +13,30 @@ def cube(events: DataFrame) -> DataFrame:
     """Every subtotal by month label, service and plan, with exact customer counts.
 
     ``rolled_up`` adds 4, 2 and 1 for a month, service and plan that are summed over, which tells a
-    subtotal from a null label. Events are summed per customer before the cube multiplies them by eight.
+    subtotal from a null label. Events are summed per customer before the cube multiplies them by eight,
+    and each task counts its own customers, so the multiplied rows are never shuffled.
     """
+    bits = {"month": 4, "service_type": 2, "rate_plan_id": 1}
+
+    def per_customer(usage: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("event_count", "duration", "charge"))
+        return usage.groupBy("customer_id", *bits).agg(*sums)
+
+    singles = events.withColumn("service_type", F.col("event_type")).select(
+        "customer_id", *bits, F.lit(1).alias("event_count"), "duration", "charge"
+    )
     return (
-        events.groupBy("month", F.col("event_type").alias("service_type"), "rate_plan_id", "customer_id")
-        .agg(measures.event_count(), F.sum("duration").alias("duration"), F.sum("charge").alias("charge"))
-        .cube("month", "service_type", "rate_plan_id")
+        per_customer(dealt_by(singles, "customer_id", per_customer))
+        # After DataFrame.cube, unlike explode, Spark no longer knows that a customer's rows are in one task.
+        .withColumn("rolled_up", F.expr("explode(sequence(0, 7))"))
+        .withColumns({name: F.expr(f"if((rolled_up & {bit}) = 0, {name}, NULL)") for name, bit in bits.items()})
+        .groupBy("rolled_up", *bits)
         .agg(
-            F.expr("int(grouping_id()) AS rolled_up"),
             F.sum("event_count").alias("event_count"),
             measures.customer_count(),
             measures.total_duration(),
             measures.total_charge(),
         )
-        .selectExpr("rolled_up", "* EXCEPT (rolled_up)")
     )
 
 
