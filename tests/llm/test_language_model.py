@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpora import documents, odd_rows
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, tuples
 from tollbook.llm import jobs, language_model
+from tollbook.storage import scratch
 
 END = b""
 
@@ -101,6 +102,21 @@ def test_scores_do_not_depend_on_which_words_have_short_codes(spark, monkeypatch
     assert_same_rows(tuples(language_model.score(documents(spark, rows), model)), [plain.score(*row) for row in rows])
 
 
+def test_texts_are_scored_in_shares_that_are_each_stored_before_the_next(spark, monkeypatch):
+    docs = documents(spark, list(habits(1, 120)))
+    model, materialize, shares = language_model.train(docs), scratch.materialize, []
+
+    def materialize_and_count(rows, *folder):
+        stored = materialize(rows, *folder)
+        if "Exchange" in plan_of(rows):
+            shares.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "materialize", materialize_and_count)
+    assert sorted(tuples(language_model.score(docs, model), "doc_id")) == sorted(tuples(docs, "doc_id"))
+    assert sum(shares) == 120 and max(shares) < 80
+
+
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []))
     assert tuples(language_model.score(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0)]

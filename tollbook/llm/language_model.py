@@ -16,7 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -37,6 +37,8 @@ _WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98)
 # A task learns the branches of a shard in this many parts, a power of two, to keep its working arrays small.
 _PARTS = 8
 _BATCHES_AT_ONCE = 16
+# Texts are scored in this many shares, one after another, so that only one share's tokens are on disk at a time.
+_SCORING_PASSES = 2
 # Log probabilities are summed as whole multiples of this, so that no sum depends on the order of its terms.
 _UNIT = 2.0**-32
 
@@ -94,7 +96,8 @@ def train(docs: DataFrame, max_depth: int = 3, min_count: int = 8, shard_tokens:
         common = np.array(words.orderBy(F.desc("total"), "word").take(NARROW - 1), np.int64).reshape(-1, 2)
         predictor = Predictor(Layout(*common.T.copy(), tokens, shards), max_depth, vocabulary)
 
-        shared = (
+        # Stored, so that its shuffle is freed before the far larger one of the grams.
+        shared = scratch.materialize(
             texts.mapInArrow(partial(_count_shared, layout=predictor.layout), "word bigint, place bigint, n bigint")
             .repartition("word")
             .groupBy("word", "place")
@@ -117,10 +120,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     length is scored whole. Equal texts get equal scores, and rows that repeat or lack an id are scored like the
     rest. A model trained on nothing gives 0. Other columns are ignored; an empty table gives an empty result.
     """
+    texts, turn = keyed_bytes(docs), F.pmod(F.xxhash64(*KEY), _SCORING_PASSES)
+    shares = (texts.where(turn == number) for number in range(_SCORING_PASSES))
+    return reduce(DataFrame.unionByName, (scratch.materialize(_scores(share, model)) for share in shares))
+
+
+def _scores(texts: DataFrame, model: Model) -> DataFrame:
     predictor = model.predictor
     # In a fixed order, a task that has to be repeated forms the same blocks again.
-    texts = keyed_bytes(docs).sortWithinPartitions(*KEY)
-    tokens = texts.mapInArrow(partial(_send_tokens, predictor=predictor), _MESSAGES)
+    tokens = texts.sortWithinPartitions(*KEY).mapInArrow(partial(_send_tokens, predictor=predictor), _MESSAGES)
     return (
         _by_shard(tokens.unionByName(model.tree), predictor.layout.shards)
         .mapInArrow(partial(_score_tokens, predictor=predictor), _MESSAGES)
