@@ -34,6 +34,11 @@ def is_among(key: str, values: Collection[int]) -> Column:
     return F.expr(f"{key} IN ({', '.join(map(str, values))})" if values else "false")
 
 
+def is_lopsided(spark: SparkSession, largest: int, total: int) -> bool:
+    """Whether the ``largest`` piece of some work is twice one core's share of the ``total``, or more."""
+    return largest * spark.sparkContext.defaultParallelism >= 2 * total
+
+
 def dealt_by(rows: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Shuffle rows that are cheap to read again by ``key``, over as many tasks as give each about ``TASK_ROWS``.
 

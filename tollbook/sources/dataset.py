@@ -59,5 +59,5 @@ def past_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse whose fact table starts as ``usage_facts``; the dataset is never changed."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.facts.insert(read_table(spark, data_dir, "usage_facts"))
+    warehouse.facts.insert(read_table(spark, data_dir, "usage_facts"), from_files=True)
     return warehouse

@@ -17,7 +17,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollbook.operators.skew import Lookup
+from tollbook.operators.skew import Lookup, is_lopsided
 from tollbook.sources.local import local_table
 from tollbook.storage import files, scratch
 
@@ -104,7 +104,7 @@ def read_lines(
     """
     text = _scan(spark, deliveries, line_ending)
     # One task has to unpack such a file, but parsing costs far more and can be shared out.
-    if any(path.endswith(_UNSPLITTABLE) for path in text.inputFiles()):
+    if any(path.endswith(_UNSPLITTABLE) for path in text.inputFiles()) and _has_outsized_file(spark, deliveries):
         text = text.repartition("counter")
     return _store_and_number(convert(text), deliveries)
 
@@ -144,9 +144,20 @@ def _head(spark: SparkSession, entry: files.Entry, wanted: int, separator: re.Pa
     return lines
 
 
+def _paths(deliveries: Sequence[Delivery]) -> list[str]:
+    return [_GLOB_SYNTAX.sub(r"\\\g<0>", delivery.entry.path) for delivery in deliveries if delivery.entry]
+
+
 def _scan(spark: SparkSession, deliveries: Sequence[Delivery], line_ending: str | None = None) -> DataFrame:
-    paths = [_GLOB_SYNTAX.sub(r"\\\g<0>", delivery.entry.path) for delivery in deliveries if delivery.entry]
-    return with_counter(located(spark.read.text(paths, lineSep=line_ending, recursiveFileLookup=True)))
+    return with_counter(located(spark.read.text(_paths(deliveries), lineSep=line_ending, recursiveFileLookup=True)))
+
+
+def _has_outsized_file(spark: SparkSession, deliveries: Sequence[Delivery]) -> bool:
+    """Whether one of the files that can't be split would keep the other cores waiting. Only sizes are read."""
+    names = f"*{{{','.join(_UNSPLITTABLE)}}}"
+    packed = spark.read.load(_paths(deliveries), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+    largest, total = packed.agg(F.max("length"), F.sum("length")).first()
+    return bool(total) and is_lopsided(spark, largest, total)
 
 
 def _store_and_number(text: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:

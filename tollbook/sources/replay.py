@@ -24,6 +24,7 @@ def restore_files(lines: DataFrame) -> str:
     """Write archived lines (file_id, line_no, raw_line) into a new scratch folder, and return it.
 
     Each delivery becomes a folder ``file_id=<id>``. A large one is written by many tasks, as consecutive parts.
+    The parts are compressed with gzip, as plain text would take several times the room of the archive.
     """
     first_lines = lines.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"))
     ordered = (
@@ -38,7 +39,8 @@ def restore_files(lines: DataFrame) -> str:
     needs_signature = opens_a_part & F.col("raw_line").startswith(_BYTE_ORDER_MARK)
     text = F.concat(F.when(needs_signature, _BYTE_ORDER_MARK).otherwise(""), "raw_line")
     folder = scratch.new_folder(lines.sparkSession)
-    ordered.select("file_id", text).write.mode("append").partitionBy("file_id").text(folder, lineSep=LINE_ENDING)
+    writer = ordered.select("file_id", text).write.mode("append").partitionBy("file_id")
+    writer.text(folder, compression="gzip", lineSep=LINE_ENDING)
     return folder
 
 

@@ -10,8 +10,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tollbook.functions import utc
 from tollbook.functions.keys import event_key
+from tollbook.operators.skew import is_lopsided
 from tollbook.schema import USAGE_COLUMNS, USAGE_SCHEMA
-from tollbook.storage.table import Table
+from tollbook.session import overridden
+from tollbook.storage.table import ROWS_PER_FILE, Table
 
 FACT_SCHEMA = StructType(
     [
@@ -24,6 +26,11 @@ FACT_SCHEMA = StructType(
     ]
 )
 
+# About a million events in Parquet, which one task can sort in memory.
+_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+_MAX_ROWS_PER_SPLIT = 2 * ROWS_PER_FILE
+_MIN_ROWS_PER_FILE = 20_000
+
 
 @dataclass(frozen=True)
 class Insertion:
@@ -76,21 +83,24 @@ class FactTable(Table):
     def derived(self) -> dict[str, Column]:
         return {"event_uuid": event_key()}
 
-    def insert(self, events: DataFrame, source_column: str | None = None) -> Insertion:
+    def insert(self, events: DataFrame, source_column: str | None = None, from_files: bool = False) -> Insertion:
         """Append events that are known to be complete, distinct and absent from the table.
 
         Rows are dealt out by week, which needs no sampling pass over ``events``; a huge week is split.
+        Events that come straight ``from_files`` are cheap to count first. If their splits make even tasks and
+        well-sized files as they are, each task sorts and writes what it reads, without a shuffle.
         """
         loaded_at = datetime.now(UTC)
         weekly = events.select(*USAGE_COLUMNS, *filter(None, [source_column]), _week().alias("week"))
-        dealt = weekly.hint("rebalance", "week").withColumn("event_month", utc.month_of())
         written = Observation()
-        # Keys are added after the shuffle, which they would widen by a third. Counting there, in the
-        # stage that writes, stays exact when tasks are retried.
-        counted = self.ordered(dealt).observe(
-            written, F.count("*").alias("rows"), F.collect_set("event_month").alias("months")
-        )
-        self.append(with_lineage(counted, source_column, loaded_at))
+        with overridden(events.sparkSession, _SORTABLE_SPLITS if from_files else {}):
+            dealt = weekly if from_files and _is_well_split(events) else weekly.hint("rebalance", "week")
+            # Keys are added after the shuffle, which they would widen by a third. Counting there, in the
+            # stage that writes, stays exact when tasks are retried.
+            counted = self.ordered(dealt.withColumn("event_month", utc.month_of())).observe(
+                written, F.count("*").alias("rows"), F.collect_set("event_month").alias("months")
+            )
+            self.append(with_lineage(counted, source_column, loaded_at))
         totals = written.get
         return Insertion(loaded_at, totals["rows"], tuple(sorted(totals["months"])))
 
@@ -111,6 +121,17 @@ def with_lineage(events: DataFrame, source_column: str | None, loaded_at: dateti
     )
 
 
+def _is_well_split(events: DataFrame) -> bool:
+    """Whether no split is too much for one task, and a file for each split and month is on average large enough."""
+    splits = events.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.size(F.collect_set(utc.month_of())).alias("files")
+    )
+    largest, rows, files = splits.agg(F.max("rows"), F.sum("rows"), F.sum("files")).first()
+    if not rows or is_lopsided(events.sparkSession, largest, rows):
+        return False
+    return largest <= _MAX_ROWS_PER_SPLIT and rows >= files * _MIN_ROWS_PER_FILE
+
+
 def _week() -> Column:
     return utc.slot_number(timedelta(weeks=1))
 
