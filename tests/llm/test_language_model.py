@@ -1,13 +1,16 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_same_rows, plan_of, tuples
-from tollbook.llm import jobs, language_model
+from tollbook.llm import arrays, context_tree, jobs, language_model
 from tollbook.storage import scratch
 
 END = b""
@@ -117,6 +120,52 @@ def test_texts_are_scored_in_shares_that_are_each_stored_before_the_next(spark,
     assert sum(shares) == 120 and max(shares) < 80
 
 
+def scattered_words(tokens, shards):
+    """Batches of made-up texts in which hardly any gram repeats, and a predictor for them."""
+    numbers = np.random.default_rng(1).integers(5000, size=(tokens // 500, 499))
+    texts = [b" ".join(b"w%d" % number for number in row) for row in numbers.tolist()]
+    batches = [pa.record_batch({"doc_id": range(len(texts)), "text": texts})]
+    words, counts = context_tree.tally(np.concatenate([block.words for block in context_tree.blocks(batches)]))
+    return batches, language_model.Predictor(context_tree.Layout(words, counts, tokens, shards), 3, len(words))
+
+
+def test_a_block_is_counted_in_small_parts_and_each_shard_still_gets_one_message(monkeypatch):
+    (batches, predictor), sizes = scattered_words(100_000, shards=50), []
+
+    def tally_and_measure(*columns):
+        sizes.append(len(columns[0]))
+        return context_tree.tally(*columns)
+
+    monkeypatch.setattr(language_model, "tally", tally_and_measure)
+    messages = list(arrays.records(language_model._count_grams(batches, predictor)))
+    assert sorted(shard for shard, *_ in messages) == list(range(50))
+    assert sum(arrays.unpack(payload)[-1].sum() for *_, payload in messages) == 100_000
+    assert max(sizes) < 10_000
+
+
+def test_learning_a_shard_takes_less_memory_than_its_grams_would_as_bigints():
+    batches, predictor = scattered_words(1_000_000, shards=1)
+    portions = arrays.portions(batches, 2**17)
+    messages = [sent for portion in portions for sent in language_model._count_grams([portion], predictor)]
+    as_bigints = sum(arrays.unpack(payload).nbytes for *_, payload in arrays.records(messages))
+    tracemalloc.start()
+    try:
+        tree = list(arrays.records(language_model._learn_shards(messages, predictor, min_count=8)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    totals = [arrays.unpack(payload)[1].sum() for _, kind, _, payload in tree if kind == language_model._WORDS]
+    assert sum(totals) == 1_000_000
+    assert peak < 0.6 * as_bigints
+
+
+def test_a_busy_word_is_known_in_shards_that_got_none_of_its_grams(spark):
+    training, rows = [(1, "a b c " * 200)], [(2, " ".join(f"unseen{n} a b new{n} b c odd{n} c a" for n in range(40)))]
+    model = language_model.train(documents(spark, training))
+    plain = PlainModel([text for _, text in training], depth=3, min_count=8)
+    assert_same_rows(tuples(language_model.score(documents(spark, rows), model)), [plain.score(*row) for row in rows])
+
+
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []))
     assert tuples(language_model.score(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0)]

@@ -1,6 +1,6 @@
 """Small NumPy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +35,26 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([*run_starts(values).tolist(), len(values)])
 
 
+def split(labels: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the small, non-negative labels with its rows of the columns, which are copied only when it is reached."""
+    order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
+    for start, end in runs(labels[order]):
+        rows = order[start:end]
+        yield labels[rows[0]], np.array([column.take(rows) for column in columns])
+
+
+def gathered(tables: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
+    """Join consecutive tables of the same columns, each time until they have ``rows`` rows."""
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        if (size := size + table.shape[1]) >= rows:
+            yield np.hstack(held)
+            held, size = [], 0
+    if held:
+        yield np.hstack(held)
+
+
 def portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``size`` bytes of ``text``, or with one text that is longer."""
     for batch in batches:
@@ -61,13 +81,25 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
-def pack(table: np.ndarray) -> bytes:
-    """Compress a few equally long columns of bigints. Bytes of equal significance go together, as they are alike."""
+def narrowed(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bigints in two bytes each, and beside them those that need more."""
     table = np.ascontiguousarray(table, "<i8")
     narrow = np.minimum(table.view("<u8"), NARROW).astype("<u2")
-    planes = [plane for column in narrow.view(np.uint8) for plane in (column[::2], column[1::2])]
-    stream, parts = zstandard.ZstdCompressor(1).compressobj(), [np.array(table.shape, "<u4").tobytes()]
-    for values in (*planes, table[narrow == NARROW]):
+    return narrow, table.take(np.flatnonzero(narrow == NARROW))
+
+
+def widened(narrow: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    table = narrow.astype(np.int64)
+    table.put(np.flatnonzero(narrow == NARROW), wide)
+    return table
+
+
+def pack(table: np.ndarray) -> bytes:
+    """Compress a few equally long columns of bigints. Bytes of equal significance go together, as they are alike."""
+    narrow, wide = narrowed(table)
+    planes = [plane.astype(np.uint8) for column in narrow for plane in (column, column >> 8)]
+    stream, parts = zstandard.ZstdCompressor(1).compressobj(), [np.array(narrow.shape, "<u4").tobytes()]
+    for values in (*planes, wide):
         parts += stream.compress(values.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
@@ -76,7 +108,4 @@ def unpack(payload: bytes) -> np.ndarray:
     columns, rows = np.frombuffer(payload, "<u4", 2).tolist()
     data = zstandard.ZstdDecompressor().decompressobj().decompress(payload[8:])
     planes = np.frombuffer(data, np.uint8, 2 * columns * rows).reshape(columns, 2, rows)
-    narrow = planes[:, 1].astype(np.uint16) << 8 | planes[:, 0]
-    table = narrow.astype(np.int64)
-    table[narrow == NARROW] = np.frombuffer(data[planes.size :], "<i8")
-    return table
+    return widened(planes[:, 1].astype(np.uint16) << 8 | planes[:, 0], np.frombuffer(data[planes.size :], "<i8"))

@@ -17,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, islice
+from itertools import groupby, islice, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -27,15 +27,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.llm.arrays import NARROW, pack, ranges, records, run_starts, runs, unpack
+from tollbook.llm.arrays import NARROW, gathered, narrowed, pack, ranges, records, run_starts, split, unpack, widened
 from tollbook.llm.context_tree import NOTHING, Layout, blocks, extended, tally
 from tollbook.llm.documents import KEY, keyed_bytes
 from tollbook.llm.steps import steps, stored
 from tollbook.storage import scratch
 
 _WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98)
-# A task learns the branches of a shard in this many parts, a power of two, to keep its working arrays small.
-_PARTS = 8
+# A task counts a block, and learns a shard, in this many parts, a power of two, to keep its working arrays small.
+_PARTS = 32
+_GRAMS_AT_ONCE = 2**16
 _BATCHES_AT_ONCE = 16
 # Texts are scored in this many shares, one after another, so that only one share's tokens are on disk at a time.
 _SCORING_PASSES = 2
@@ -143,7 +144,7 @@ class _Table:
 
     def __init__(self, parts: Iterable[np.ndarray], dtype: type = np.int64) -> None:
         keys, values = _stacked(parts, 2)
-        is_first = ~pd.Index(keys).duplicated()
+        is_first = ~pd.Series(keys, copy=False).duplicated().to_numpy()
         self._keys, self._values = pd.Index(keys[is_first]), np.append(values[is_first], 0).view(dtype)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
@@ -166,9 +167,7 @@ def _batch(messages: Iterable[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
 
 def _dealt(kind: int, block: int, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One message per shard with its part of the columns, in their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards, table = shards[order], np.array([column[order] for column in columns])
-    return _batch((shards[start], kind, block, pack(table[:, start:end])) for start, end in runs(shards))
+    return _batch((shard, kind, block, pack(table)) for shard, table in split(shards, columns))
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +185,8 @@ def _count_shared(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator
         is_busy = layout.spread(last) > 1
         at = np.flatnonzero(is_busy | (layout.count(words) == 0))
         places = np.where(is_busy[at], -last[at], layout.first_shard(last[at]))
-        yield pa.record_batch(tally(words[at], places), ["word", "place", "n"])
+        for _, pairs in split(words[at] & _PARTS - 1, [words[at], places]):
+            yield pa.record_batch(tally(*pairs), ["word", "place", "n"])
 
 
 def _send_shared(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
@@ -204,27 +204,46 @@ def _send_shared(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[
 
 def _count_grams(batches: Iterable[pa.RecordBatch], predictor: Predictor) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        *grams, counts = tally(*predictor.layout.grams(block.words, predictor.depth))
-        yield _dealt(_TOKENS, 0, predictor.layout.shard(grams), *grams, counts)
+        yield from _send_counts(predictor.layout.grams(block.words, predictor.depth), predictor.layout)
+
+
+def _send_counts(grams: list[np.ndarray], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """One message per shard with its distinct grams and their counts, tallied a few shards at a time."""
+    shards = layout.shard(grams)
+    for _, columns in split(shards & _PARTS - 1, [shards, *grams]):
+        yield _dealt(_TOKENS, 0, *tally(*columns))
 
 
 def _learn_shards(batches: Iterable[pa.RecordBatch], predictor: Predictor, min_count: int) -> Iterator[pa.RecordBatch]:
     for shard, messages in groupby(records(batches), itemgetter(0)):
-        payloads = defaultdict(list)
-        for _, kind, _, payload in messages:
-            payloads[kind].append(payload)
-        uncommon, followers = _Table(map(unpack, payloads[_WORDS])), _stacked(map(unpack, payloads[_FOLLOWERS]), 3)
+        uncommon, followers, parts = _Table([]), _stacked([], 3), {}
+        for kind, of_kind in groupby(messages, itemgetter(1)):
+            received = (unpack(payload) for *_, payload in of_kind)
+            if kind == _WORDS:
+                uncommon = _Table(received)
+            elif kind == _FOLLOWERS:
+                followers = _stacked(received, 3)
+            else:
+                parts = _narrow_parts(received)
         # In a fixed order, all shards of a busy word sum its gains alike and give it the same weight.
-        followers, parts = followers[:, np.argsort(followers[0])], defaultdict(list)
-        for grams in map(unpack, payloads.pop(_TOKENS, [])):
-            for part in range(_PARTS):
-                parts[part].append(grams.compress(grams[1] & _PARTS - 1 == part, axis=1))
-        for part in list(parts):
+        followers = followers[:, np.argsort(followers[0])]
+        # Other texts may ask for a busy word in any of its shards, even one that got none of its grams.
+        for part in sorted({*parts, *pd.unique(followers[1] & _PARTS - 1)}):
             own = followers.compress(followers[1] & _PARTS - 1 == part, axis=1)
-            tables = _learn(np.hstack(parts.pop(part)), own, uncommon, predictor, min_count)
+            grams = starmap(widened, parts.pop(part, []))
+            tables = _learn(_stacked(grams, predictor.depth + 2), own, uncommon, predictor, min_count)
             yield _batch((shard, kind, 0, pack(np.array(columns))) for kind, *columns in tables)
 
 
+def _narrow_parts(received: Iterable[np.ndarray]) -> dict[int, list[tuple]]:
+    """Divide a shard's grams by their context's last word. They wait for their turn ``narrowed``, to save memory."""
+    parts = defaultdict(list)
+    for grams in gathered(received, _GRAMS_AT_ONCE):
+        for part, own in split(grams[1] & _PARTS - 1, grams):
+            parts[part].append(narrowed(own))
+    return parts
+
+
 def _learn(
     grams: np.ndarray, followers: np.ndarray, uncommon: _Table, predictor: Predictor, min_count: int
 ) -> Iterator[tuple]:
